@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.analytics.measures import by_number, dated_sales, members, sale_totals
 from starload.functions import calendar
+from starload.functions.clock import epoch_minute
 from starload.model import ARTICLE, MASTER_FEED, STAGE_SALE
 from starload.operators.cooccurrence import frequent_pairs
 from starload.operators.joins import star_join
@@ -96,7 +97,8 @@ def basket_rules(staging: Source, min_baskets: int = 3) -> DataFrame:
     contents = written(
         staging.read(STAGE_SALE)
         .where("sale_date IS NOT NULL AND amount > 0")
-        .selectExpr("id_customer", "id_store", "floor(unix_seconds(sale_date) / 60) AS minute", "id_article AS item")
+        .withColumn("minute", epoch_minute(F.col("sale_date")))
+        .select(*basket, F.col("id_article").alias("item"))
         .distinct()
     )
     all_baskets = contents.select(*basket).distinct().count()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from starload.functions.clock import local_day, on_days
 from starload.model import STAGE_SALE, Member
-from starload.operators.joins import lookup
 from starload.plans.calendars import FIRST_DAY, LAST_DAY
 from starload.sources.extracts import Source
 
@@ -40,15 +39,14 @@ def members(staging: Source, member: Member, *attributes: str) -> DataFrame:
     )
 
 
-def by_number(rows: DataFrame, staging: Source, member: Member, *attributes: str) -> DataFrame:
-    """Swap a member's staging id for its number, leaving out the rows of unknown members."""
-    others = [name for name in rows.columns if name != member.stage_id]
-    found = lookup(rows, members(staging, member, *attributes), member.stage_id)
+def by_number(totals: DataFrame, staging: Source, member: Member, *attributes: str) -> DataFrame:
+    """Swap a member's staging id for its number, leaving out unknown members. For few rows per member."""
+    others = [name for name in totals.columns if name != member.stage_id]
+    found = totals.join(members(staging, member, *attributes), member.stage_id)
     return found.select(member.feed_key, *attributes, *others)
 
 
 def each_day(first: date, last: date) -> Column:
     """A generator that repeats a row once per ``day`` of a span."""
-    start = F.lit(first.isoformat()).cast("date")
     offsets = F.sequence(F.lit(0), F.lit((last - first).days))
-    return F.explode(F.transform(offsets, lambda offset: F.date_add(start, offset))).alias("day")
+    return F.explode(F.transform(offsets, lambda offset: F.date_add(F.lit(first), offset))).alias("day")

@@ -17,7 +17,7 @@ from starload.analytics.measures import dated_sales, members
 from starload.model import ARTICLE, CUSTOMER
 from starload.operators.joins import lookup, star_join
 from starload.operators.ordering import number_rows
-from starload.scratch import WorkTable, written
+from starload.scratch import WorkTable, checkpoint, written
 from starload.sources.extracts import Source
 
 # An article with few buyers says little about taste; this many imaginary ones damp its vote.
@@ -39,19 +39,15 @@ def recommend(purchases: DataFrame, top: int = 5, passes: int = 2) -> DataFrame:
     """
     purchases = written(purchases)
     total = purchases.count()
-    popularity = purchases.groupBy("article_nk").agg(F.count("*").alias("buyers"))
+    popularity = written(purchases.groupBy("article_nk").agg(F.count("*").alias("buyers")))
     tastes = taste_groups(purchases, popularity, total, passes)
 
-    in_group = lookup(purchases, tastes, "customer_nk").groupBy("taste", "article_nk").count()
     fraction = F.col("buyers") / (total + 1)
-    by_taste = lookup(in_group, popularity, "article_nk").select(
+    by_taste = lookup(_buyers_in_groups(purchases, tastes), popularity, "article_nk").select(
         F.lit(True).alias("personal"), "taste", "article_nk", (F.col("count") + fraction).alias("score")
     )
     charts = written(_ranked(by_taste.union(popularity.select(F.lit(False), F.lit(0), "article_nk", fraction))))
-
-    # Someone who has bought n articles is sure to find their best new ones among a chart's first n + top.
-    places = tastes.select("customer_nk", "taste", F.explode(F.sequence(F.lit(1), F.col("bought") + top)).alias("rank"))
-    wanted = places.selectExpr("customer_nk", "rank", "stack(2, true, taste, false, 0L) AS (personal, taste)")
+    wanted = _places_to_read(tastes, charts, top)
     best_first = Window.partitionBy("customer_nk").orderBy(F.desc("score"), "article_nk")
     return (
         lookup(wanted, charts, ["personal", "taste", "rank"])
@@ -77,11 +73,10 @@ def taste_groups(purchases: DataFrame, popularity: DataFrame, total: int, passes
     )
     for _ in range(passes):
         shares = tastes.groupBy("taste").agg((F.sum("bought") / total).alias("share"))
-        in_group = lookup(purchases, tastes, "customer_nk").groupBy("taste", "article_nk").count()
         # Whole-number weights add up to the same total in any order, which keeps the groups repeatable.
         weight = F.floor(1e6 * F.max("surplus") / (F.max("buyers") + _DAMPING))
         votes = written(
-            star_join(in_group, {"taste": shares, "article_nk": popularity})
+            star_join(_buyers_in_groups(purchases, tastes), {"taste": shares, "article_nk": popularity})
             .withColumn("surplus", F.col("count") - F.col("buyers") * F.col("share"))
             .groupBy("article_nk")
             .agg(_best("taste", by="surplus").alias("taste"), weight.alias("weight"))
@@ -96,6 +91,23 @@ def taste_groups(purchases: DataFrame, popularity: DataFrame, total: int, passes
     return tastes
 
 
+def _buyers_in_groups(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
+    return checkpoint(lookup(purchases, tastes, "customer_nk").groupBy("taste", "article_nk").count())
+
+
+def _places_to_read(tastes: DataFrame, charts: DataFrame, top: int) -> DataFrame:
+    """The chart entries among which each customer's best new articles are certain to be.
+
+    For someone who has bought n articles, those are the first n + ``top`` of their group's chart, and as
+    many of the overall chart if the group's is shorter than that.
+    """
+    lengths = charts.where("personal").groupBy("taste").agg(F.max("rank").alias("length"))
+    needed = F.col("bought") + top
+    places = lookup(tastes, lengths, "taste").withColumn("rank", F.explode(F.sequence(F.lit(1), needed)))
+    own = places.select("customer_nk", F.lit(True).alias("personal"), "taste", "rank")
+    return own.union(places.where(needed > F.col("length")).select("customer_nk", F.lit(False), F.lit(0), "rank"))
+
+
 def _best(column: str, by: str) -> Column:
     return F.max(F.struct(by, column))[column]
 

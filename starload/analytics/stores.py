@@ -72,16 +72,17 @@ def sales_rollup(staging: Source) -> DataFrame:
     A customer's window has at most one row per store and month.
     """
     month = F.col("month")
+    sales = dated_sales(staging).select("id_store", "id_customer", "day", "amount", "price")
     monthly = (
-        dated_sales(staging)
-        .groupBy("id_store", "id_customer", calendar.month_start(F.col("day")).alias("month"))
+        lookup(sales, members(staging, STORE), "id_store")
+        .groupBy("store_nk", "id_customer", calendar.month_start(F.col("day")).alias("month"))
         .agg(*sale_totals())
     )
     previous = {
         "previous_here": F.lag(month).over(Window.partitionBy("id_customer", "store_nk").orderBy(month)),
         "previous_anywhere": F.lag(month).over(Window.partitionBy("id_customer").orderBy(month, "store_nk")),
     }
-    purchases = by_number(monthly, staging, STORE).repartition("id_customer").withColumns(previous)
+    purchases = monthly.repartition("id_customer").withColumns(previous)
 
     def cell(store: Column, before: Column, grain: str) -> Column:
         start = F.lit(FIRST_DAY) if grain == "all" else F.trunc(month, grain)

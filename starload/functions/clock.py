@@ -27,6 +27,11 @@ def minute_of_day(instant: Column, zone: str = "UTC") -> Column:
     return (F.pmod(_wall_seconds(instant, zone), F.lit(SECONDS_PER_DAY)) / 60).cast("int")
 
 
+def epoch_minute(instant: Column, zone: str = "UTC") -> Column:
+    """Day and minute in one number: two instants share it exactly when they share both."""
+    return F.floor(_wall_seconds(instant, zone) / 60)
+
+
 def on_days(instant: Column, first: date, last: date) -> Column:
     """Whether an instant falls on the UTC days ``first`` to ``last``, in a form that scans can push down."""
     start, end = (datetime.combine(day, time.min, UTC) for day in (first, last + timedelta(days=1)))

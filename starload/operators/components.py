@@ -5,11 +5,15 @@ Both algorithms keep a state no larger than the graph and never list the pairs w
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.joins import lookup, star_join
+from starload.operators.paths import longest_path_into
 from starload.scratch import WorkTable, written
+from starload.session import side_by_side
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,20 +53,22 @@ def _small_star(links: DataFrame) -> DataFrame:
 def cyclic_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node on a cycle: the lowest node that it reaches and is reached by.
 
-    Nodes on a common cycle agree on the lowest node upstream and on the lowest downstream. Where the two
-    are the same, that node names a strongly connected component. An edge whose ends disagree lies on no
-    cycle; it is dropped, and what remains is labelled again.
+    First the graph is trimmed to the edges that have a cycle both behind and ahead of them. Nodes on a
+    common cycle then agree on the lowest node upstream and on the lowest downstream. Where the two are the
+    same, that node names a strongly connected component. An edge whose ends disagree lies on no cycle; it
+    is dropped, and whatever remains goes through the same again.
     """
-    remaining_state, found_state = WorkTable(), WorkTable()
+    found_state = WorkTable()
     remaining = edges.select("parent", "child")
-    found = remaining.select(F.col("child").alias("node"), F.col("parent").alias("component")).limit(0)
+    found = remaining.toDF("node", "component").limit(0)
     while not remaining.isEmpty():
-        labels = written(_lowest_both_ways(remaining))
+        remaining = written(_between_cycles(remaining))
+        labels = _lowest_both_ways(remaining)
         ends = {
             "parent": labels.withColumnRenamed("node", "parent"),
             "child": labels.toDF("child", "child_upstream", "child_downstream"),
         }
-        agreeing = remaining_state.save(
+        agreeing = written(
             star_join(remaining, ends).where("upstream = child_upstream AND downstream = child_downstream")
         )
         closed = agreeing.where("upstream = downstream").select("child", "upstream").distinct()
@@ -71,26 +77,37 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
     return found
 
 
+def _between_cycles(edges: DataFrame) -> DataFrame:
+    searches = [partial(longest_path_into, edges), partial(longest_path_into, edges.toDF("child", "parent"))]
+    lengths = dict(zip(("parent", "child"), side_by_side(edges.sparkSession, searches), strict=True))
+    endless = {end: rows.where("length IS NULL").select(F.col("node").alias(end)) for end, rows in lengths.items()}
+    return star_join(edges, endless, "semi")
+
+
 def _lowest_both_ways(edges: DataFrame) -> DataFrame:
-    """Per ``node``, the lowest node ``upstream`` and the lowest ``downstream``, itself included."""
-    arrows = edges.select(F.lit(True).alias("forward"), F.col("parent").alias("origin"), F.col("child").alias("node"))
-    arrows = arrows.union(edges.select(F.lit(False), "child", "parent"))
-    ends = arrows.select("forward", "node", F.least("origin", "node").alias("lowest"))
-    ends = ends.union(arrows.select("forward", "origin", "origin"))
+    """Per ``node`` of a trimmed graph, the lowest node ``upstream`` and ``downstream``, itself included.
 
+    Besides its neighbours, each node listens to one ``remote`` node whose distance doubles with every step.
+    """
+    arrows = edges.selectExpr("stack(2, true, parent, child, false, child, parent) AS (forward, origin, node)")
     state = WorkTable()
-    labels = state.save(ends.groupBy("forward", "node").agg(F.min("lowest").alias("lowest")))
+    labels = state.save(
+        arrows.groupBy("forward", "node").agg(
+            F.least(F.min("origin"), "node").alias("lowest"), F.min(F.nullif("origin", "node")).alias("remote")
+        )
+    )
     while True:
-        # A node also inherits from the node that its label names, which skips ahead along chains.
-        routes = arrows.union(labels.where("lowest != node").select("forward", "lowest", "node"))
-        origins = labels.select("forward", F.col("node").alias("origin"), F.col("lowest").alias("offered"))
-        offers = lookup(routes, origins, ["forward", "origin"])
+        routes = arrows.withColumn("is_remote", F.lit(False)).union(
+            labels.where("remote IS NOT NULL").select("forward", "remote", "node", F.lit(True))
+        )
+        origins = labels.selectExpr("forward", "node AS origin", "lowest AS offered", "remote AS further")
         labels = state.save(
-            labels.unionByName(offers, allowMissingColumns=True)
+            labels.unionByName(lookup(routes, origins, ["forward", "origin"]), allowMissingColumns=True)
             .groupBy("forward", "node")
             .agg(
-                F.least(F.min("lowest"), F.min("offered")).alias("lowest"),
-                (F.min("offered") < F.min("lowest")).alias("changed"),
+                F.expr("least(min(lowest), min(offered)) AS lowest"),
+                F.expr("min(further) FILTER (WHERE is_remote) AS remote"),
+                F.expr("min(offered) < min(lowest) AS changed"),
             )
         )
         if labels.where("changed").isEmpty():

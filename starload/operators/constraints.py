@@ -15,7 +15,7 @@ from starload.functions.text import cut_excess_spaces, overruns
 from starload.session import union_all
 from starload.specs import TableSpec
 
-_EXAMPLES_IN_ERROR = 5
+EXAMPLES_IN_ERROR = 5
 
 
 def null_violations(rows: DataFrame, row_id: str, required: Sequence[str] | Mapping[str, Column]) -> DataFrame:
@@ -100,6 +100,11 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNotNull())
 
 
+def enforce_required(rows: DataFrame, spec: TableSpec) -> None:
+    """Raise, with examples, if a required value is missing. Parquet's null counts make this nearly free."""
+    _raise_if_any(spec, [_missing_values(rows, spec)])
+
+
 def enforce_keys(rows: DataFrame, spec: TableSpec) -> None:
     """Raise, with examples, if an id or key is repeated or a required value is missing."""
     _raise_if_any(spec, [_missing_values(rows, spec), *_repeated_keys(rows, spec)])
@@ -133,6 +138,6 @@ def _repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _raise_if_any(spec: TableSpec, problems: Sequence[DataFrame]) -> None:
-    examples = union_all(problems).toDF("problem").orderBy("problem").take(_EXAMPLES_IN_ERROR)
+    examples = union_all(problems).toDF("problem").orderBy("problem").take(EXAMPLES_IN_ERROR)
     if examples:
         raise ConstraintViolation(f"{spec.name}: {'; '.join(row.problem for row in examples)}")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.literals import long_array
+
 # The heaviest keys are salted; adaptive execution splits whatever skew remains beyond them.
 _HEAVIEST_KEYS = 256
 _ROWS_WORTH_SPLITTING = 1000
@@ -65,6 +66,5 @@ def _salts_of_hot_keys(rows: DataFrame, on: list[str]) -> dict[int, int]:
 
 
 def _salt_count(key_hash: Column, salts: Mapping[int, int]) -> Column:
-    hashes = F.from_json(F.lit(json.dumps(list(salts))), "array<bigint>")
-    counts = F.from_json(F.lit(json.dumps(list(salts.values()))), "array<int>")
-    return F.coalesce(F.try_element_at(F.map_from_arrays(hashes, counts), key_hash), F.lit(1))
+    counts = F.map_from_arrays(long_array(salts), long_array(salts.values()))
+    return F.coalesce(F.try_element_at(counts, key_hash), F.lit(1))

@@ -6,13 +6,13 @@ Each range then needs only one number from the others: the total of the ranges b
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.functions.literals import long_array
 from starload.scratch import checkpoint
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -27,12 +27,11 @@ def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str = "
     return _number_in_place(rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by), name)
 
 
-def number_by_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
-    """Sort by ``key`` and add ``position`` and ``is_shared``, true where another row has the same key.
+def mark_crowded(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``is_shared``, true for the rows of keys that are so frequent that a small probe sees them twice.
 
-    One shuffle does all three. A key with very many rows would make one huge window, so such keys are
-    spotted first in a small probe: a key seen twice there is shared for certain, and its rows need not
-    meet. The probe only balances the work; the answer is exact whatever it finds.
+    This only prepares ``number_by_key``, which finds all other shared keys: whatever the probe sees, no row
+    is dropped and the final answer is exact.
     """
     whole_key = F.struct(*key).alias("_key")
     crowded = (
@@ -43,13 +42,21 @@ def number_by_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame
         .orderBy(F.desc("_seen"))
         .limit(_CROWDED_KEYS)
     )
+    probed = rows.select("*", whole_key).join(F.broadcast(crowded), "_key", "left")
+    return probed.select(*rows.columns, F.col("_seen").isNotNull().alias("is_shared"))
+
+
+def number_by_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+    """Sort by ``key``, add each row's ``position``, and set ``is_shared`` where another row has the same key.
+
+    One shuffle does all three. Rows that arrive with ``is_shared`` set, as from ``mark_crowded``, need not
+    meet the others of their key, and are spread by ``row_id`` instead of making one huge window.
+    """
     group = [*key, "_apart"]
     flagged = (
-        rows.select("*", whole_key)
-        .join(F.broadcast(crowded), "_key", "left")
-        .select(*rows.columns, F.when(F.col("_seen").isNotNull(), F.col(row_id)).alias("_apart"))
+        rows.withColumn("_apart", F.when(F.col("is_shared"), F.col(row_id)))
         .repartitionByRange(*group)
-        .withColumn("is_shared", F.col("_apart").isNotNull() | (F.count("*").over(Window.partitionBy(*group)) > 1))
+        .withColumn("is_shared", F.col("is_shared") | (F.count("*").over(Window.partitionBy(*group)) > 1))
         .sortWithinPartitions(*group)
     )
     return _number_in_place(flagged.drop("_apart"), "position")
@@ -75,10 +82,10 @@ def _number_in_place(ordered: DataFrame, name: str) -> DataFrame:
 
 def _totals_of_earlier_ranges(ranged: DataFrame, aggregates: Sequence[Column]) -> list[Column]:
     """For each aggregate, its sum over all ranges before the row's own. Fetches one row per range."""
-    totals = {row[0]: row[1:] for row in ranged.groupBy("_range").agg(*aggregates).collect()}
+    totals = {row[0]: row[1:] for row in ranged.groupBy("_range").agg(*aggregates).fillna(0).collect()}
+    in_order = [totals.get(number, [0] * len(aggregates)) for number in range(max(totals, default=0))]
     offsets = []
     for index in range(len(aggregates)):
-        sizes = (totals[number][index] or 0 if number in totals else 0 for number in range(max(totals, default=0)))
-        table = F.from_json(F.lit(json.dumps(list(accumulate(sizes, initial=0)))), "array<bigint>")
-        offsets.append(F.get(table, F.col("_range")))
+        so_far = list(accumulate((total[index] for total in in_order), initial=0))
+        offsets.append(F.get(long_array(so_far), F.col("_range")))
     return offsets

@@ -11,7 +11,7 @@ from starload.model import META_TABLES, STAGE_TABLES, STAR_TABLES
 from starload.operators.constraints import enforce_keys
 from starload.plans.calendars import dim_date, dim_time
 from starload.session import side_by_side, union_all
-from starload.sources.catalog import create_namespace, publish_table, publish_view
+from starload.sources.catalog import create_namespace, list_objects, publish_table, publish_view
 from starload.sources.extracts import Source
 from starload.sources.warehouse import Warehouse
 from starload.specs import TableSpec
@@ -44,26 +44,32 @@ def publish_warehouse(warehouse: Warehouse, prefix: str = "") -> None:
     spark = warehouse.spark
     for namespace in NAMESPACES:
         create_namespace(spark, prefix + namespace, f"{warehouse.location}/{namespace}")
-    for spec in (*STAGE_TABLES, *STAR_TABLES, *META_TABLES):
+
+    def publish(spec: TableSpec) -> None:
         publish_table(warehouse.table(spec), prefix + spec.namespace)
-    for name, generate in _CALENDARS.items():
-        publish_view(warehouse.save("dwh", name, generate(spark)), f"{prefix}dwh")
+
+    def publish_calendar(name: str) -> None:
+        publish_view(warehouse.save("dwh", name, _CALENDARS[name](spark)), f"{prefix}dwh")
+
+    tables = [partial(publish, spec) for spec in (*STAGE_TABLES, *STAR_TABLES, *META_TABLES)]
+    side_by_side(spark, [*tables, *(partial(publish_calendar, name) for name in _CALENDARS)])
 
 
 def catalog_inventory(spark: SparkSession, prefix: str = "") -> DataFrame:
     """One row per table and view of the three namespaces, with its size as read through the catalog."""
-    entries = []
-    for namespace in NAMESPACES:
-        for item in spark.catalog.listTables(prefix + namespace):
-            if item.isTemporary:
-                continue
-            rows = spark.table(f"{prefix}{namespace}.{item.name}")
-            entry = rows.agg(
-                F.lit(namespace).alias("namespace"),
-                F.lit(item.name).alias("name"),
-                F.lit("view" if item.tableType == "VIEW" else "table").alias("kind"),
-                F.lit(len(rows.columns)).alias("column_count"),
-                F.count("*").alias("row_count"),
-            )
-            entries.append(entry)
-    return union_all(entries)
+
+    def entry(namespace: str, name: str, kind: str) -> DataFrame:
+        rows = spark.table(f"{prefix}{namespace}.{name}")
+        return rows.agg(
+            F.lit(namespace).alias("namespace"),
+            F.lit(name).alias("name"),
+            F.lit(kind).alias("kind"),
+            F.lit(len(rows.columns)).alias("column_count"),
+            F.count("*").alias("row_count"),
+        )
+
+    return union_all(
+        entry(namespace, name, kind)
+        for namespace in NAMESPACES
+        for name, kind in list_objects(spark, prefix + namespace).items()
+    )

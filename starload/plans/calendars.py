@@ -65,7 +65,7 @@ def time_attributes(minute: Column) -> dict[str, Column]:
 def dim_date(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY, **labels) -> DataFrame:
     """One row per day, in order. ``id`` is the date key as text; ``labels`` go to ``date_attributes``."""
     offsets = spark.range((last - first).days + 1, numPartitions=1)
-    days = offsets.select(F.date_add(F.lit(first.isoformat()).cast("date"), F.col("id").cast("int")).alias("date"))
+    days = offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date"))
     return days.withColumns(date_attributes(F.col("date"), **labels)).drop("date")
 
 

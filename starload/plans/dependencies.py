@@ -118,9 +118,7 @@ def _waves(graph: TaskGraph) -> DataFrame:
 
 def dependency_cycles(graph: TaskGraph) -> DataFrame:
     """The tasks that wait for themselves, grouped by the circles that they form together."""
-    # A cycle has to come back down to its lowest id, which clears most dags without a search.
-    suspects = graph.edges.where("parent >= child").select("id_dag").distinct()
-    members = cyclic_components(written(lookup(graph.edges, suspects, "id_dag", "semi")))
+    members = cyclic_components(graph.edges)
     sizes = members.groupBy("component").agg(F.count("*").alias("cycle_size"))
     return (
         lookup(members, sizes, "component")

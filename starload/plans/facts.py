@@ -9,26 +9,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.clock import local_day, minute_of_day
+from starload.errors import ConstraintViolation
+from starload.functions.clock import epoch_minute, local_day, minute_of_day
 from starload.functions.keys import date_key, fact_key, month_key, month_label, time_key
 from starload.model import FACT_SALE, MEMBERS, STAGE_SALE, Member
-from starload.operators.constraints import accepted, reject_where, rejected
+from starload.operators.constraints import EXAMPLES_IN_ERROR, accepted, reject_where, rejected
 from starload.operators.joins import lookup, star_join
-from starload.operators.ordering import number_by_key
-from starload.operators.upsert import collapse_changes, stamp
+from starload.operators.ordering import mark_crowded, number_by_key, number_rows
+from starload.operators.upsert import stamp
 from starload.plans.loading import commit_load, write_upsert
-from starload.scratch import checkpoint, written
+from starload.scratch import written
 from starload.sources.extracts import Source
-from starload.sources.tables import Run
+from starload.sources.tables import Run, Table
 from starload.sources.warehouse import Warehouse
 
 # The parts of the fact key, date first: facts are numbered and stored in this order.
 FACT_GRAIN = ("id_dim_date", "id_dim_time", "id_dim_store", "id_dim_customer", "id_dim_article")
 
+_SALE_COLUMNS = ("id", "id_customer", "id_article", "id_store", "sale_date", "price", "amount")
 _EPOCH = datetime.fromtimestamp(0, UTC)
 _LOADED_UNTIL = "loaded_until"
 _BEFORE_ANY_DAY = -(2**31)
@@ -61,56 +64,65 @@ def date_and_time_keys(zone: str = "UTC") -> dict[str, Column]:
 
 def key_sales(sales: DataFrame, id_maps: IdMaps, zone: str = "UTC", keep: Sequence[str] = ()) -> DataFrame:
     """Give staged sales the five parts of their fact key, and a ``reason`` if a part is missing."""
-    needed = sales.select("id", *(member.stage_id for member in MEMBERS), "sale_date", "price", "amount", *keep)
-    matched = star_join(needed, {member.stage_id: ids for member, ids in id_maps.items()}, "left")
+    tables = {member.stage_id: ids for member, ids in id_maps.items()}
+    matched = star_join(sales.select(*_SALE_COLUMNS, *keep), tables, "left")
     orphan = F.expr(" OR ".join(f"{member.dimension_id} IS NULL" for member in MEMBERS))
     reason = F.when(orphan, "orphan").when(F.col("sale_date").isNull(), "no_date")
     return matched.withColumns({**date_and_time_keys(zone), "reason": reason})
 
 
-def reject_collisions(keyed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Refuse all sales that share a fact key, and give every sale its ``position`` in key order."""
+def screen_sales(sales: DataFrame, id_maps: IdMaps, zone: str = "UTC", within: Sequence[str] = ()) -> DataFrame:
+    """``key_sales``, also refusing sales that share their key and the columns ``within``.
+
+    The result is checkpointed, sorted by fact key, and has each sale's ``position`` in that order.
+    """
+    minutes = sales.withColumn("minute", epoch_minute(F.col("sale_date"), zone))
+    probed = mark_crowded(minutes, [*(member.stage_id for member in MEMBERS), "minute", *within])
+    keyed = key_sales(probed, id_maps, zone, keep=["is_shared", *within])
+    # Sales that lack a part of their key all look alike, so they too are kept from meeting in one task.
+    keyed = keyed.withColumn("is_shared", F.expr("is_shared OR reason IS NOT NULL"))
     numbered = number_by_key(keyed, [*FACT_GRAIN, *within], row_id="id")
     return reject_where(numbered, F.col("is_shared"), "collision").drop("is_shared")
 
 
-def as_facts(keyed: DataFrame, load_time: datetime, *extra: Column | str) -> DataFrame:
-    """The fact rows of the sales that were not refused."""
+def last_per_key(keyed: DataFrame, order: str) -> DataFrame:
+    """Of the sales that were not refused, the last in ``order`` for each fact key, with its ``position``."""
+    measures = (F.max_by(name, order).alias(name) for name in ("amount", "price"))
+    ends = (F.min(order).alias(f"first_{order}"), F.max(order).alias(f"last_{order}"))
+    return number_rows(accepted(keyed).groupBy(*FACT_GRAIN).agg(*measures, *ends), FACT_GRAIN)
+
+
+def write_facts(table: Table, numbered: DataFrame, run: Run, as_patch: bool = False) -> Table:
+    """Write, but do not commit, the fact table after upserting sales with distinct keys and positions.
+
+    Every sale of a load draws an id by its position, as from a database sequence. Those of updated and
+    refused sales go unused, which spares sorting the new facts a second time.
+    """
     parts = (F.col(name) for name in (*(member.dimension_id for member in MEMBERS), "id_dim_date", "id_dim_time"))
-    facts = accepted(keyed).select(
-        fact_key(*parts).alias("nk"), *FACT_GRAIN, "amount", F.col("price").alias("value"), *extra
+    facts = numbered.withColumns(
+        {"id": F.col("position") + table.highest_id(), "nk": fact_key(*parts), "value": F.col("price")}
     )
-    return stamp(facts, load_time)
+    return write_upsert(table, stamp(facts, run.load_time), run, as_patch=as_patch)
 
 
 def left_out(keyed: DataFrame, *extra: str) -> DataFrame:
     """The refused sales, in the form in which they go to quarantine."""
-    members = (member.stage_id for member in MEMBERS)
-    return rejected(keyed).select("id", *members, "sale_date", "price", "amount", *extra, "reason")
+    return rejected(keyed).select(*_SALE_COLUMNS, *extra, "reason")
 
 
-def upsert_facts(
-    sales: DataFrame,
-    id_maps: IdMaps,
-    warehouse: Warehouse,
-    run: Run,
-    zone: str = "UTC",
-    as_patch: bool = False,
-    **notes: str,
-) -> None:
-    """Upsert the facts of some staged sales, touching only the months that they fall into.
-
-    Every sale of the load draws an id, as from a database sequence. Those of updated and refused sales
-    go unused, which spares sorting the new facts a second time.
-    """
+def upsert_facts(screened: DataFrame, warehouse: Warehouse, run: Run, as_patch: bool = False, **notes: str) -> None:
+    """Upsert the result of ``screen_sales``, touching only its months, and quarantine what it refused."""
     table = warehouse.table(FACT_SALE)
-    if table.has_finished(run):
-        return
-    keyed = reject_collisions(key_sales(sales, id_maps, zone))
-    facts = as_facts(keyed, run.load_time, (F.col("position") + table.highest_id()).alias("id"))
-    commit_load(
-        warehouse, table, lambda: write_upsert(table, facts, run, as_patch=as_patch), left_out(keyed), "id", run, **notes
-    )
+    write = partial(write_facts, table, accepted(screened), run, as_patch)
+    commit_load(warehouse, table, write, left_out(screened), "id", run, **notes)
+
+
+def fail_on_faulty_sales(screened: DataFrame) -> None:
+    """Raise, with examples, if a sale has no date or shares its key. Orphans are no error."""
+    faulty = screened.where("reason IN ('no_date', 'collision')").orderBy("id").take(EXAMPLES_IN_ERROR)
+    if faulty:
+        examples = "; ".join(f"{sale.reason} at sale id {sale.id}" for sale in faulty)
+        raise ConstraintViolation(f"{FACT_SALE.name}: {examples}")
 
 
 def load_fact_sale(
@@ -118,7 +130,8 @@ def load_fact_sale(
 ) -> None:
     """Load all staged sales into a fact table whose dimensions are the staged members under their own ids."""
     run = Run("load_fact_sale", load_time, run_id)
-    upsert_facts(staging.read(STAGE_SALE), staging_ids(staging), warehouse, run, zone)
+    if not warehouse.table(FACT_SALE).has_finished(run):
+        upsert_facts(screen_sales(staging.read(STAGE_SALE), staging_ids(staging), zone), warehouse, run)
 
 
 def load_fact_increment(
@@ -145,9 +158,8 @@ def load_fact_increment(
         since = datetime.fromisoformat(mark)
         until = max(since, until)
         due = (arrived >= F.lit(since)) & (arrived < F.lit(until))
-    run = Run("load_fact_increment", load_time, id=f"{mark} to {until.isoformat()}")
-    progress = {_LOADED_UNTIL: until.isoformat()}
-    upsert_facts(sales.where(due), id_maps or staging_ids(staging), warehouse, run, zone, **progress)
+    screened = screen_sales(sales.where(due), id_maps or staging_ids(staging), zone)
+    upsert_facts(screened, warehouse, Run("load_fact_increment", load_time), **{_LOADED_UNTIL: until.isoformat()})
 
 
 def monthly_changes(warehouse: Warehouse) -> DataFrame:
@@ -181,30 +193,26 @@ def load_fact_strict(
     Where committed deliveries overlap, the later day wins. Returns one row per delivery.
     """
     run = Run("load_fact_strict", load_time, run_id)
-    load_day = local_day(F.col("created_at"))
-    sales = staging.read(STAGE_SALE).withColumns(
-        {"load_day": load_day, "delivery": F.coalesce(F.unix_date(load_day), F.lit(_BEFORE_ANY_DAY))}
-    )
-    keyed = key_sales(sales, id_maps or staging_ids(staging), zone, keep=["load_day", "delivery"])
-    keyed = reject_collisions(keyed, within=["delivery"])
-    deliveries = written(_judge_deliveries(keyed))
+    sales = staging.read(STAGE_SALE).withColumn("load_day", local_day(F.col("created_at")))
+    screened = screen_sales(sales, id_maps or staging_ids(staging), zone, within=["load_day"])
+    screened = screened.withColumn("delivery", F.coalesce(F.unix_date("load_day"), F.lit(_BEFORE_ANY_DAY)))
+    deliveries = written(_judge_deliveries(screened))
 
     table = warehouse.table(FACT_SALE)
     if not table.has_finished(run):
         failed = deliveries.where("status = 'failed'").select("id_store", "delivery", "status")
-        judged = lookup(keyed, failed, ["id_store", "delivery"], "left")
+        judged = lookup(screened, failed, ["id_store", "delivery"], "left")
         judged = reject_where(judged, F.col("status").isNotNull(), "delivery_failed")
 
         def write() -> None:
-            facts = collapse_changes(as_facts(judged, load_time, "delivery"), FACT_SALE, order="delivery")
-            write_upsert(table, checkpoint(facts), run, FACT_GRAIN)
+            write_facts(table, last_per_key(judged, "delivery"), run)
 
         commit_load(warehouse, table, write, left_out(judged, "load_day"), "id", run)
     return deliveries.drop("delivery")
 
 
-def _judge_deliveries(keyed: DataFrame) -> DataFrame:
-    counts = keyed.groupBy("id_store", "load_day", "delivery").agg(
+def _judge_deliveries(screened: DataFrame) -> DataFrame:
+    counts = screened.groupBy("id_store", "load_day", "delivery").agg(
         F.count("*").alias("sale_count"),
         F.count_if(F.col("reason") == "orphan").alias("dropped"),
         F.count_if(F.col("reason") == "no_date").alias("null_dates"),

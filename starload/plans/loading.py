@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.constraints import accepted, rejected
+from starload.operators.constraints import accepted, enforce, rejected, screen
 from starload.operators.upsert import collapse_changes, upsert
 from starload.scratch import checkpoint
 from starload.session import side_by_side
@@ -45,13 +45,21 @@ def write_upsert(
     return write(rows.withColumns(dict(set_on_all or {})))
 
 
+def upsert_or_fail(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, load_time: datetime) -> None:
+    """Upsert rows as one statement: a repeated key or any broken rule fails it and leaves the table as it was."""
+    enforce(rows, spec)
+    run = Run("upsert", load_time)
+    table = write_upsert(warehouse.table(spec), accepted(screen(rows, spec, rows.columns)), run)
+    enforce(table.read(), spec)
+    table.commit()
+
+
 def set_aside(warehouse: Warehouse, spec: TableSpec, rejects: DataFrame, row_id: str, run: Run) -> None:
-    """Add rows with a ``reason`` to a table's quarantine, unless it holds them already."""
+    """Add distinct rows with a ``reason`` to a table's quarantine, unless it holds them already."""
     quarantine = warehouse.quarantine(spec)
-    record = F.to_json(F.struct(*(name for name in rejects.columns if name != "reason")), _RECORD_FORMAT)
+    record = F.to_json(F.struct(*sorted(set(rejects.columns) - {"reason"})), _RECORD_FORMAT)
     entries = (
         rejects.select(F.col(row_id).alias("row_id"), "reason", record.alias("record"))
-        .distinct()
         .join(quarantine.read(), list(quarantine.spec.key), "anti")
         .withColumns({"job": F.lit(run.job), "load_time": F.lit(run.load_time)})
     )
@@ -93,7 +101,7 @@ def apply_log(
         changes = collapse_changes(accepted(screened), spec, order)
         write_upsert(table, checkpoint(changes) if as_patch else changes, run, [f"first_{order}"], as_patch, set_on_all)
 
-    commit_load(warehouse, table, write, rejected(screened), "seq", run)
+    commit_load(warehouse, table, write, rejected(screened).distinct(), "seq", run)
 
 
 def load_summary(table: Table, rejects: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import UTC, datetime, time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.clock import next_daily_run
+from starload.functions.clock import epoch_minute, next_daily_run
 from starload.model import MASTER_FEED, SALE_FEED, STAGE_SALE, STAR_TABLES, instant, number, text
 from starload.operators.joins import lookup
 from starload.plans.loading import load_summary
@@ -103,7 +103,7 @@ def _sales_in_minutes_of(feed_rows: DataFrame, staged: DataFrame) -> DataFrame:
     A sale never changes its date, so these include every sale that it starts or stops colliding with.
     """
     # Undated sales count as one minute of their own, so that new ones still reach the quarantine.
-    dated = staged.withColumn("minute", F.coalesce(F.floor(F.unix_seconds("sale_date") / 60), F.lit(2**62)))
+    dated = staged.withColumn("minute", F.coalesce(epoch_minute(F.col("sale_date")), F.lit(2**62)))
     minutes = dated.join(feed_rows.select("nk").distinct(), "nk", "semi").select("minute").distinct()
     return checkpoint(lookup(dated, written(minutes), "minute", "semi").drop("minute"))
 

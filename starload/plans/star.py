@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import partial
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.model import FACT_SALE, MEMBERS, STAGE_SALE, STAGE_TABLES, STAR_TABLES, Member
-from starload.operators.constraints import enforce_keys
+from starload.model import FACT_SALE, MEMBERS, STAGE_SALE, Member
+from starload.operators.constraints import enforce_keys, enforce_required
 from starload.operators.joins import star_join
 from starload.plans.dimensions import write_dimension
-from starload.plans.facts import IdMaps, ids_by_number, same_ids, upsert_facts
+from starload.plans.facts import IdMaps, fail_on_faulty_sales, ids_by_number, same_ids, screen_sales, upsert_facts
 from starload.session import side_by_side
 from starload.sources.extracts import Source
 from starload.sources.tables import Run
 from starload.sources.warehouse import Warehouse
-from starload.specs import TableSpec
+
+MatchOn = Literal["number", "id"]
 
 
 def load_sale_star(
@@ -26,11 +27,12 @@ def load_sale_star(
     warehouse: Warehouse,
     load_time: datetime,
     zone: str = "UTC",
-    match_on: Literal["number", "id"] = "number",
+    match_on: MatchOn = "number",
+    strict: bool = False,
     run_id: str | None = None,
     only_sales: DataFrame | None = None,
-) -> list[TableSpec]:
-    """Load or reload the star from staging, and return the tables that were written.
+) -> None:
+    """Load or reload the star from staging.
 
     Ids survive a reload, corrections apply, and nothing is deleted. Each table commits on its own, so
     after a stop, a call with the same ``run_id`` (or load time) loads only what is missing.
@@ -38,55 +40,56 @@ def load_sale_star(
     Args:
         match_on: how a sale finds its dimension rows. ``number`` goes through the staged member's number.
             ``id`` equates staging and dimension ids, which is only right while both happen to agree.
+        strict: fail the fact load on an undated or colliding sale, instead of quarantining the sale.
         only_sales: staged sales to load instead of all. They must cover whole minutes, or collisions with
             the others go unseen. Their facts are written as a patch.
     """
+    if match_on not in get_args(MatchOn):
+        raise ValueError(f"cannot match members on {match_on!r}")
     run = Run("load_sale_star", load_time, run_id)
-    due = [spec for spec in STAR_TABLES if not warehouse.table(spec).has_finished(run)]
-    if not due:
-        return due
+    if warehouse.table(FACT_SALE).has_finished(run):
+        return
 
-    def read_checked(spec: TableSpec) -> DataFrame:
-        rows = only_sales if spec is STAGE_SALE and only_sales is not None else staging.read(spec)
-        enforce_keys(rows, spec)
+    def read_sales() -> DataFrame:
+        rows = staging.read(STAGE_SALE) if only_sales is None else only_sales
+        enforce_required(rows, STAGE_SALE)
         return rows
 
-    spark = warehouse.spark
-    checks = [partial(read_checked, spec) for spec in STAGE_TABLES]
-    staged = dict(zip(STAGE_TABLES, side_by_side(spark, checks), strict=True))
+    def read_members(member: Member) -> DataFrame:
+        rows = staging.read(member.stage)
+        enforce_keys(rows, member.stage)
+        return rows
 
-    def load_member(member: Member) -> None:
-        write_dimension(member, staged[member.stage], warehouse.table(member.dimension), run).commit(run)
+    def load_members(member: Member, rows: DataFrame) -> DataFrame:
+        table = warehouse.table(member.dimension)
+        if not table.has_finished(run):
+            write_dimension(member, rows, table, run).commit(run)
+        return same_ids(member, table.read()) if match_on == "id" else ids_by_number(member, rows, table.read())
 
-    side_by_side(spark, [partial(load_member, member) for member in MEMBERS if member.dimension in due])
-    id_maps = dimension_ids(staging, warehouse, match_on)
-    upsert_facts(staged[STAGE_SALE], id_maps, warehouse, run, zone, as_patch=only_sales is not None)
-    return due
+    spark = warehouse.spark
+    sales, *staged = side_by_side(spark, [read_sales, *(partial(read_members, member) for member in MEMBERS)])
+    id_maps = side_by_side(spark, [partial(load_members, *pair) for pair in zip(MEMBERS, staged, strict=True)])
+    screened = screen_sales(sales, dict(zip(MEMBERS, id_maps, strict=True)), zone)
+    if strict:
+        fail_on_faulty_sales(screened)
+    upsert_facts(screened, warehouse, run, as_patch=only_sales is not None)
+
+
+def dimension_ids(staging: Source, warehouse: Warehouse) -> IdMaps:
+    """The id maps from staging to a loaded star, for adding to its fact by increment or by stream."""
+    return {
+        member: ids_by_number(member, staging.read(member.stage), warehouse.read(member.dimension))
+        for member in MEMBERS
+    }
 
 
-def dimension_ids(staging: Source, warehouse: Warehouse, match_on: Literal["number", "id"] = "number") -> IdMaps:
-    """The id maps from staging to the warehouse's loaded dimensions."""
-    if match_on not in ("number", "id"):
-        raise ValueError(f"cannot match members on {match_on!r}")
+def describe_facts(warehouse: Warehouse, *attributes: str) -> DataFrame:
+    """The facts with their members' numbers, and any attributes asked for, such as ``article_name``."""
 
-    def id_map(member: Member) -> DataFrame:
+    def columns_of(member: Member) -> DataFrame:
+        labels = {name: f"{member.role}_{name}" for name in member.attributes}
+        wanted = (F.col(name).alias(label) for name, label in labels.items() if label in attributes)
         dimension = warehouse.read(member.dimension)
-        if match_on == "id":
-            return same_ids(member, dimension)
-        return ids_by_number(member, staging.read(member.stage), dimension)
-
-    maps = side_by_side(warehouse.spark, [partial(id_map, member) for member in MEMBERS])
-    return dict(zip(MEMBERS, maps, strict=True))
-
+        return dimension.select(F.col("id").alias(member.dimension_id), F.col("nk").alias(member.feed_key), *wanted)
 
-def describe_facts(warehouse: Warehouse, *attributes: str) -> DataFrame:
-    """The facts with their members' numbers, and any attributes asked for, such as ``article_name``."""
-    dimensions = {
-        member.dimension_id: warehouse.read(member.dimension).select(
-            F.col("id").alias(member.dimension_id),
-            F.col("nk").alias(member.feed_key),
-            *(F.col(name).alias(label) for name in member.attributes if (label := f"{member.role}_{name}") in attributes),
-        )
-        for member in MEMBERS
-    }
-    return star_join(warehouse.read(FACT_SALE), dimensions)
+    return star_join(warehouse.read(FACT_SALE), {member.dimension_id: columns_of(member) for member in MEMBERS})

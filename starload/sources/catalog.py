@@ -49,6 +49,13 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(namespace)} LOCATION {place}")
 
 
+def list_objects(spark: SparkSession, namespace: str) -> dict[str, str]:
+    """Whether each object of a namespace is a ``table`` or a ``view``."""
+    tables, views = (spark.sql(f"SHOW {kind} IN {_quoted(namespace)}").collect() for kind in ("TABLES", "VIEWS"))
+    view_names = {view.viewName for view in views if not view.isTemporary}
+    return {row.tableName: "view" if row.tableName in view_names else "table" for row in tables if not row.isTemporary}
+
+
 def publish_table(table: Table, namespace: str) -> None:
     """Declare a typed, external catalog table, or point the existing one at the table's current folders."""
     if table.has_patches:

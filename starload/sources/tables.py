@@ -66,8 +66,8 @@ class _Version:
 class Table:
     """A table as it stood when this handle was made.
 
-    ``replace``, ``patch`` and ``append`` write files; other readers see them only after ``commit``.
-    Until its first commit the table has the rows of ``seed``, or none.
+    ``replace``, ``patch`` and ``append`` write files that only this handle sees, until ``commit``.
+    Before its first commit the table has the rows of ``seed``, or none.
     """
 
     def __init__(
@@ -113,7 +113,7 @@ class Table:
 
     def tracked(self, months: Collection[int] | None = None) -> DataFrame:
         """Like ``read``, plus each row's feed positions and the ``action`` of the last commit on it."""
-        if self.exists or self._seed is None:
+        if self.exists or self.folders or self._seed is None:
             rows = self._scan([name for name in self._version.folders if months is None or _month_of(name) in months])
         else:
             rows = self._seed(self.spec).unionByName(self._scan([]), allowMissingColumns=True)

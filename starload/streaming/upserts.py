@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starload.model import FACT_SALE, Member
+from starload.operators.constraints import accepted, rejected
 from starload.operators.upsert import collapse_changes, stamp
-from starload.plans.facts import FACT_GRAIN, IdMaps, as_facts, key_sales, left_out
+from starload.plans.facts import IdMaps, key_sales, last_per_key, left_out, write_facts
 from starload.plans.loading import commit_load, write_upsert
 from starload.plans.staging import screen_member_rows, stage_sales
-from starload.operators.constraints import accepted, rejected
 from starload.scratch import checkpoint
 from starload.sources.tables import Run
 from starload.sources.warehouse import Warehouse
@@ -46,7 +46,7 @@ def stream_dimension(
             write_upsert(table, changes, run, ["first_seq"], as_patch=True)
 
         if not table.has_finished(run):
-            commit_load(warehouse, table, write, rejected(screened), "seq", run)
+            commit_load(warehouse, table, write, rejected(screened).distinct(), "seq", run)
 
     name = f"stream_{member.dimension.name}"
     return start_stream(name, screen_member_rows(member, master_feed), warehouse, load_batch, interval)
@@ -68,8 +68,7 @@ def stream_fact_sale(
         keyed = checkpoint(key_sales(batch, id_maps, zone))
 
         def write() -> None:
-            facts = collapse_changes(as_facts(keyed, run.load_time, F.col("id").alias("seq")), FACT_SALE)
-            write_upsert(table, checkpoint(facts), run, FACT_GRAIN, as_patch=True)
+            write_facts(table, last_per_key(keyed.withColumnRenamed("id", "seq"), "seq"), run, as_patch=True)
 
         commit_load(warehouse, table, write, left_out(keyed), "id", run)
 
