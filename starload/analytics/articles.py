@@ -21,7 +21,8 @@ from starload.sources.extracts import Source
 def weekly_trend(staging: Source) -> DataFrame:
     """Units and value per article and ISO week, with the units of the week before and of a year earlier."""
     monday = F.col("cwstart")
-    weekly = dated_sales(staging).groupBy("id_article", calendar.week_start(F.col("day")).alias("cwstart")).agg(*sale_totals())
+    week = calendar.week_start(F.col("day")).alias("cwstart")
+    weekly = dated_sales(staging).groupBy("id_article", week).agg(*sale_totals())
     of_article = Window.partitionBy("id_article")
     week_before = of_article.orderBy(F.unix_date(monday)).rangeBetween(-7, -7)
     year_before = of_article.orderBy(calendar.iso_year(monday) * 100 + F.weekofyear(monday)).rangeBetween(-100, -100)
@@ -46,7 +47,8 @@ def season_top_articles(staging: Source, top: int = 10) -> DataFrame:
     ranking = Window.partitionBy("year", "period").orderBy(F.desc("value"), "article_nk")
     return (
         by_number(totals, staging, ARTICLE, "name")
-        .select("year", "period", F.row_number().over(ranking).alias("position"), "article_nk", "name", "amount", "value")
+        .withColumn("position", F.row_number().over(ranking))
+        .select("year", "period", "position", "article_nk", "name", "amount", "value")
         .where(F.col("position") <= top)
     )
 
@@ -54,7 +56,7 @@ def season_top_articles(staging: Source, top: int = 10) -> DataFrame:
 def abc_classes(staging: Source, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """All articles ranked by value, and classed by the share of the total that comes before them."""
     totals = staging.read(STAGE_SALE).groupBy("id_article").agg(*sale_totals())
-    articles = members(staging, ARTICLE).join(totals, "id_article", "left").select("article_nk", "sale_count", "value").fillna(0)
+    articles = members(staging, ARTICLE).join(totals, "id_article", "left").drop("id_article", "amount").fillna(0)
     gain = F.greatest(F.col("value"), F.lit(0))
     ranked = running_total(articles, [F.desc("value"), "article_nk"], position=F.lit(1), so_far=gain)
     (total,) = ranked.agg(F.sum(gain)).first()
@@ -107,7 +109,10 @@ def basket_rules(staging: Source, min_baskets: int = 3) -> DataFrame:
     rules = frequent_pairs(contents, basket, min_baskets).selectExpr(
         "stack(2, item, other, other, item) AS (id_article, id_with)", "basket_count"
     )
-    counts = {"id_article": holding.toDF("id_article", "own_baskets"), "id_with": holding.toDF("id_with", "their_baskets")}
+    counts = {
+        "id_article": holding.toDF("id_article", "own_baskets"),
+        "id_with": holding.toDF("id_with", "their_baskets"),
+    }
     confidence = F.col("basket_count") / F.col("own_baskets")
     lift = confidence * all_baskets / F.col("their_baskets")
     return star_join(written(rules), counts).select(*rules.columns, confidence.alias("confidence"), lift.alias("lift"))

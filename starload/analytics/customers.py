@@ -35,7 +35,8 @@ def rfm_scores(staging: Source, levels: int = 5) -> DataFrame:
     count, last_day = customers.agg(F.count("*"), F.max("last_day")).first()
 
     scores = {"last_day": "r_score", "frequency": "f_score", "value": "m_score"}
-    ties = customers.select(F.posexplode(F.array(*scores)).alias("measure", "figure")).groupBy("measure", "figure").count()
+    each_figure = F.posexplode(F.array(*scores)).alias("measure", "figure")
+    ties = customers.select(each_figure).groupBy("measure", "figure").count()
     # The three measures lie end to end, each taking up one place per customer.
     worse = F.col("place") - F.col("count") - F.col("measure") * F.lit(count).cast("bigint")
     scale = written(
@@ -48,7 +49,9 @@ def rfm_scores(staging: Source, levels: int = 5) -> DataFrame:
         for measure, (figure, score) in enumerate(scores.items())
     }
     recency = (F.lit(last_day) - F.col("last_day")).cast("int")
-    return star_join(customers, tables).select("customer_nk", recency.alias("recency_days"), "frequency", "value", *scores.values())
+    return star_join(customers, tables).select(
+        "customer_nk", recency.alias("recency_days"), "frequency", "value", *scores.values()
+    )
 
 
 def cohorts(staging: Source) -> DataFrame:
@@ -97,7 +100,8 @@ def segments(staging: Source, count: int = 4, seed: int = 7) -> DataFrame:
     """Cluster the standardized ``shopping_habits`` with k-means. Segments are numbered from early to late shoppers."""
     # The seeding of k-means samples partition by partition, so a fixed layout makes it repeatable.
     partitions = int(staging.spark.conf.get("spark.sql.shuffle.partitions"))
-    habits = checkpoint(shopping_habits(staging).repartition(partitions, "customer_nk").sortWithinPartitions("customer_nk"))
+    spread = shopping_habits(staging).repartition(partitions, "customer_nk")
+    habits = checkpoint(spread.sortWithinPartitions("customer_nk"))
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
 

@@ -60,7 +60,8 @@ def heavy_keys(staging: Source, share: float = 0.01) -> DataFrame:
     listed, tracked = math.ceil(2 / share), math.ceil(16 / share)
     candidates = (
         F.struct(
-            F.lit(member.role).alias("role"), F.expr(f"approx_top_k({member.stage_id}, {listed}, {tracked})").alias("top")
+            F.lit(member.role).alias("role"),
+            F.expr(f"approx_top_k({member.stage_id}, {listed}, {tracked})").alias("top"),
         )
         for member in MEMBERS
     )

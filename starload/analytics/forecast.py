@@ -48,7 +48,8 @@ def forecast_store_sales(
     weekday = F.weekday("day").alias("weekday")
     by_weekday = history.groupBy("store_nk", weekday).agg(F.sum("actual").alias("on_weekday"))
     levels = by_weekday.groupBy("store_nk").agg((F.sum("on_weekday") / training_days).alias("baseline"))
-    grid = members(staging, STORE).join(levels, "store_nk", "left").select("store_nk", "baseline", each_day(forecast_from, forecast_to))
+    stores = members(staging, STORE).join(levels, "store_nk", "left")
+    grid = stores.select("store_nk", "baseline", each_day(forecast_from, forecast_to))
 
     baseline = F.col("baseline")
     deviation = (F.col("on_weekday") + _STORE_PRIOR) / (baseline * F.col("weekday_index_sum") + _STORE_PRIOR)
@@ -78,11 +79,13 @@ def _calendar_index(chain: DataFrame, forecast_from: date, holidays: Sequence[st
     }
 
     def training_sum(column: str, feature: str) -> Column:
-        whole_group = Window.partitionBy(feature).orderBy(day).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        in_order = Window.partitionBy(feature).orderBy(day)
+        whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return F.sum(F.when(is_training, F.col(column)).otherwise(0)).over(whole_group)
 
     fit = chain.withColumns({**features, "index": F.lit(1.0)})
     for feature in [*features] * _SWEEPS:
-        factor = (training_sum("sales", feature) + _CHAIN_PRIOR) / (training_sum("index", feature) * mean + _CHAIN_PRIOR)
+        observed, expected = training_sum("sales", feature), training_sum("index", feature) * mean
+        factor = (observed + _CHAIN_PRIOR) / (expected + _CHAIN_PRIOR)
         fit = fit.withColumn("index", F.col("index") * factor)
     return fit.select(day, "index", training_sum("index", "weekday").alias("weekday_index_sum"))

@@ -26,9 +26,9 @@ _DAMPING = 5
 
 def purchases_until(staging: Source, last_day: date) -> DataFrame:
     """The distinct ``customer_nk`` and ``article_nk`` of the sales up to a day. Returns do not count."""
-    pairs = dated_sales(staging, last=last_day).where("amount > 0").select("id_customer", "id_article")
+    pairs = dated_sales(staging, last=last_day).where("amount > 0").select("id_customer", "id_article").distinct()
     known = star_join(pairs, {member.stage_id: members(staging, member) for member in (CUSTOMER, ARTICLE)})
-    return known.select("customer_nk", "article_nk").distinct()
+    return known.select("customer_nk", "article_nk")
 
 
 def recommend(purchases: DataFrame, top: int = 5, passes: int = 2) -> DataFrame:

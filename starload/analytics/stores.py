@@ -1,4 +1,4 @@
-"""Sales by store and by time."""
+"""Sales by store."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from starload.analytics.measures import by_number, dated_sales, each_day, members, sale_totals, summed
 from starload.functions import calendar
-from starload.functions.calendar import HOLIDAYS, Period
-from starload.functions.clock import local_day, minute_of_day
+from starload.functions.calendar import HOLIDAYS
+from starload.functions.clock import minute_of_day
 from starload.functions.time_of_day import daypart, quarter_hour, quarter_hour_start
 from starload.model import DIM_STORE, FACT_SALE, STAGE_SALE, STAGE_STORE, STORE
 from starload.operators.joins import lookup
@@ -53,17 +53,6 @@ def store_quarter_sales(star: Source) -> DataFrame:
     )
 
 
-def period_sales(staging: Source, periods: Sequence[Period]) -> DataFrame:
-    """Totals per UTC year and period of the year. Where periods overlap, the first one listed wins."""
-    day = F.col("day")
-    dated = staging.read(STAGE_SALE).where("sale_date IS NOT NULL")
-    return (
-        dated.withColumn("day", local_day(F.col("sale_date")))
-        .groupBy(F.year(day).alias("year"), calendar.period_label(day, periods).alias("period"))
-        .agg(*sale_totals())
-    )
-
-
 def sales_rollup(staging: Source) -> DataFrame:
     """Totals and exact customer counts by month, quarter, year and overall, per store and for all stores.
 
@@ -72,12 +61,12 @@ def sales_rollup(staging: Source) -> DataFrame:
     A customer's window has at most one row per store and month.
     """
     month = F.col("month")
-    sales = dated_sales(staging).select("id_store", "id_customer", "day", "amount", "price")
-    monthly = (
-        lookup(sales, members(staging, STORE), "id_store")
-        .groupBy("store_nk", "id_customer", calendar.month_start(F.col("day")).alias("month"))
+    by_id = (
+        dated_sales(staging)
+        .groupBy("id_store", "id_customer", calendar.month_start(F.col("day")).alias("month"))
         .agg(*sale_totals())
     )
+    monthly = lookup(by_id, members(staging, STORE), "id_store")
     previous = {
         "previous_here": F.lag(month).over(Window.partitionBy("id_customer", "store_nk").orderBy(month)),
         "previous_anywhere": F.lag(month).over(Window.partitionBy("id_customer").orderBy(month, "store_nk")),
@@ -87,7 +76,9 @@ def sales_rollup(staging: Source) -> DataFrame:
     def cell(store: Column, before: Column, grain: str) -> Column:
         start = F.lit(FIRST_DAY) if grain == "all" else F.trunc(month, grain)
         is_first = F.coalesce(before < start, F.lit(True))
-        return F.struct(store.alias("store"), F.lit(grain).alias("grain"), start.alias("start"), is_first.alias("is_first"))
+        return F.struct(
+            store.alias("store"), F.lit(grain).alias("grain"), start.alias("start"), is_first.alias("is_first")
+        )
 
     labels = {
         "month": calendar.year_month(F.col("start")),
@@ -115,7 +106,8 @@ def daily_store_series(staging: Source) -> DataFrame:
     day = F.col("day")
     history = Window.partitionBy("store_nk").orderBy(day)
     this_month = Window.partitionBy("store_nk", calendar.month_start(day)).orderBy(day)
-    last_busy = F.coalesce(F.max(F.when(F.col("sale_count") > 0, day)).over(history), F.date_sub(F.min(day).over(history), 1))
+    eve = F.date_sub(F.min(day).over(history), 1)
+    last_busy = F.coalesce(F.max(F.when(F.col("sale_count") > 0, day)).over(history), eve)
     return (
         grid.join(daily, ["store_nk", "day"], "left")
         .fillna(0, ["sale_count", "value"])
@@ -153,7 +145,10 @@ def holiday_uplift(staging: Source, holidays: Mapping[str, Sequence[str]] = HOLI
     values = (
         daily.select("store_nk", "value", calendars)
         .groupBy("store_nk", "calendar")
-        .agg(F.expr("sum(IF(is_holiday, value, 0)) AS on_holidays"), F.expr("sum(IF(is_holiday, 0, value)) AS otherwise"))
+        .agg(
+            F.expr("sum(IF(is_holiday, value, 0)) AS on_holidays"),
+            F.expr("sum(IF(is_holiday, 0, value)) AS otherwise"),
+        )
     )
     return (
         lookup(values, day_counts, "calendar")

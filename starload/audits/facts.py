@@ -33,14 +33,18 @@ def reconcile(staging: Source, warehouse: Source, zone: str = "UTC") -> DataFram
     The outcomes are worked out by aggregation, independently of how the load finds collisions.
     """
     per_key = (
-        key_sales(staging.read(STAGE_SALE), staging_ids(staging), zone).groupBy(*FACT_GRAIN, "reason").agg(*sale_totals())
+        key_sales(staging.read(STAGE_SALE), staging_ids(staging), zone)
+        .groupBy(*FACT_GRAIN, "reason")
+        .agg(*sale_totals())
     )
     outcome = F.coalesce("reason", F.when(F.col("sale_count") > 1, "collision").otherwise("loaded"))
     month = month_key(F.col("id_dim_date")).alias("yearmonth")
     account = checkpoint(per_key.groupBy(month, outcome.alias("outcome")).agg(*summed("sale_count", "amount", "value")))
 
-    expected = account.where("outcome = 'loaded'").select("yearmonth", F.array("sale_count", "amount", "value").alias("staged"))
-    stored = warehouse.read(FACT_SALE).groupBy(month).agg(F.array(F.count("*"), F.sum("amount"), F.sum("value")).alias("stored"))
+    staged_totals = F.array("sale_count", "amount", "value").alias("staged")
+    stored_totals = F.array(F.count("*"), F.sum("amount"), F.sum("value")).alias("stored")
+    expected = account.where("outcome = 'loaded'").select("yearmonth", staged_totals)
+    stored = warehouse.read(FACT_SALE).groupBy(month).agg(stored_totals)
     differing = expected.join(stored, "yearmonth", "full").where("staged IS DISTINCT FROM stored")
     months = sorted(label for (label,) in differing.select(month_label(F.col("yearmonth"))).collect())
     if months:
@@ -52,7 +56,8 @@ def orphan_sales(staging: Source) -> DataFrame:
     """The sales that name an unknown customer, article or store."""
     keyed = key_sales(staging.read(STAGE_SALE), staging_ids(staging), keep=["nk"])
     missing = (F.col(member.dimension_id).isNull().alias(f"missing_{member.role}") for member in MEMBERS)
-    return keyed.where("reason = 'orphan'").select("id", "nk", *missing, "sale_date", "amount", F.col("price").alias("value"))
+    orphans = keyed.where("reason = 'orphan'")
+    return orphans.select("id", "nk", *missing, "sale_date", "amount", F.col("price").alias("value"))
 
 
 def key_collisions(staging: Source, zone: str = "UTC") -> DataFrame:
@@ -70,7 +75,8 @@ def key_collisions(staging: Source, zone: str = "UTC") -> DataFrame:
             F.max("id").alias("last_sale"),
         )
         .where("sale_count > 1")
-        .select(_fact_key(_MEMBER_IDS).alias("fact_nk"), "sale_count", "variant_count", "first_sale", "last_sale", "amount", "value")
+        .withColumn("fact_nk", _fact_key(_MEMBER_IDS))
+        .select("fact_nk", "sale_count", "variant_count", "first_sale", "last_sale", "amount", "value")
     )
 
 
@@ -122,7 +128,8 @@ def id_join_outcomes(staging: Source) -> DataFrame:
 def late_arrivals(staging: Source, load_starts_at: time = LOAD_STARTS_AT) -> DataFrame:
     """Per store and month, the sales that reached staging after the nightly load that should have taken them."""
     sold, arrived = F.col("sale_date"), F.col("created_at")
-    nights = F.greatest(F.date_diff(next_daily_run(arrived, load_starts_at), next_daily_run(sold, load_starts_at)), F.lit(0))
+    due, taken = next_daily_run(sold, load_starts_at), next_daily_run(arrived, load_starts_at)
+    nights = F.greatest(F.date_diff(taken, due), F.lit(0))
     late = F.col("nights_missed") > 0
     return (
         staging.read(STAGE_SALE)

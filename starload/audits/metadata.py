@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.keys import composite_key
+from starload.functions.templates import has_other_tags, placeholders, sections
 from starload.functions.text import first_character
 from starload.model import META_CLOSURE, META_DAG, META_LINK, META_SCHEDULE, META_TASK, META_TEMPLATE
 from starload.operators.joins import lookup
+from starload.plans.generator import DAG_VALUES, TASK_VALUES
 from starload.session import union_all
 from starload.sources.extracts import Source
 from starload.specs import TableSpec
@@ -30,8 +32,9 @@ def broken_foreign_keys(meta: Source) -> DataFrame:
 
     def broken(spec: TableSpec, column: str, target: TableSpec) -> DataFrame:
         pointers = meta.read(spec).select("id", F.col(column).alias("ref_value"))
-        unmatched = lookup(pointers, meta.read(target).select(F.col("id").alias("ref_value")), "ref_value", "anti")
-        return unmatched.select(F.lit(spec.name).alias("table_name"), "id", F.lit(column).alias("column_name"), "ref_value")
+        return lookup(pointers, meta.read(target).select(F.col("id").alias("ref_value")), "ref_value", "anti").select(
+            F.lit(spec.name).alias("table_name"), "id", F.lit(column).alias("column_name"), "ref_value"
+        )
 
     findings = union_all(broken(*foreign_key) for foreign_key in FOREIGN_KEYS)
     return findings.withColumn("problem", F.when(F.col("ref_value").isNull(), "null").otherwise("unknown"))
@@ -56,3 +59,39 @@ def short_key_collisions(meta: Source) -> DataFrame:
         )
         .where("pair_count > 1")
     )
+
+
+def template_problems(meta: Source) -> DataFrame:
+    """What would go wrong in rendering each template that is in use, and for how many dags or tasks.
+
+    The ``problem`` is ``no_text``, ``wrong_type``, ``unsupported_tag`` or ``unknown_placeholder``. The last
+    is the easiest to miss, because such a ``placeholder`` is silently rendered as empty text.
+    """
+    uses = union_all(
+        meta.read(spec).select("id_template", F.lit(spec.short_name).alias("used_by")) for spec in (META_DAG, META_TASK)
+    )
+    in_use = uses.groupBy("id_template", "used_by").agg(F.count("*").alias("use_count"))
+    text, for_dag = F.col("template_src"), F.col("used_by") == "dag"
+
+    def finding(problem: str, placeholder: Column | None = None) -> Column:
+        return F.struct(F.lit(problem).alias("problem"), F.lit(placeholder).cast("string").alias("placeholder"))
+
+    conditions = {
+        "no_text": text.isNull(),
+        "wrong_type": F.lower("type") != F.col("used_by"),
+        "unsupported_tag": F.when(for_dag, has_other_tags(sections(text))).otherwise(text.contains("{%")),
+    }
+    unknown_in_task = F.array_except(placeholders(text), F.lit([*TASK_VALUES]))
+    unknown = F.when(for_dag, _unknown_in_dag(text)).otherwise(unknown_in_task)
+    findings = F.concat(
+        F.array_compact(F.array(*(F.when(holds, finding(problem)) for problem, holds in conditions.items()))),
+        F.transform(F.coalesce(unknown, F.array()), lambda name: finding("unknown_placeholder", name)),
+    )
+    templates = meta.read(META_TEMPLATE).withColumnRenamed("id", "id_template")
+    return in_use.join(templates, "id_template").select("nk", "used_by", F.inline(findings), "use_count")
+
+
+def _unknown_in_dag(template: Column) -> Column:
+    """The placeholders that are neither a dag's value nor the item of the loop that they stand in."""
+    free = F.transform(sections(template), lambda part: F.array_except(placeholders(part.body), F.array(part["item"])))
+    return F.array_except(F.flatten(free), F.lit([*DAG_VALUES]))

@@ -45,7 +45,7 @@ def usual_prices(sales: DataFrame, min_prices: int = 5) -> DataFrame:
         .selectExpr("id_article", "start + (prices + 1) DIV 2 AS middle")
     )
     at_middle = F.col("middle").between(before + 1, F.col("last_place"))
-    return lookup(line, middles, "id_article").where(at_middle).select("id_article", F.col("price").alias("usual_price"))
+    return lookup(line, middles, "id_article").where(at_middle).selectExpr("id_article", "price AS usual_price")
 
 
 def price_outliers(staging: Source, factor: int = 10, min_prices: int = 5) -> DataFrame:

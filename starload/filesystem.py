@@ -54,11 +54,6 @@ def create_once(spark: SparkSession, location: str, content: str) -> bool:
     return not system.exists(path) and system.rename(draft, path)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    system, path = _resolve(spark, location)
-    return system.getContentSummary(path).getLength()
-
-
 class TemporaryFolder:
     """A new, uniquely named folder that is removed on request, or else when the application ends."""
 

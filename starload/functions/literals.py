@@ -1,4 +1,4 @@
-"""Constants that are too long to build one element at a time."""
+"""Constants and names in the forms in which Spark takes them."""
 
 from __future__ import annotations
 
@@ -12,3 +12,13 @@ from pyspark.sql import functions as F
 def long_array(values: Iterable[int]) -> Column:
     """A constant ``array<bigint>``, sent to the JVM in one call and folded by the optimizer."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+
+
+def quoted_name(identifier: str) -> str:
+    """An identifier for a statement that takes no parameters, such as ``CREATE TABLE``."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
+def quoted_text(value: str) -> str:
+    """A text constant for a statement that takes no parameters."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

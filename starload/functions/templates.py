@@ -21,15 +21,19 @@ def without_final_line_feed(template: Column) -> Column:
     return F.regexp_replace(template, r"\n\z", "")
 
 
-def named(values: Mapping[str, Column]) -> Callable[[Column], Column]:
-    """Turn a mapping into the function that ``fill`` asks for each placeholder's value."""
-    return lambda name: F.coalesce(*(F.when(name == key, value) for key, value in values.items()))
+def named(values: Mapping[str, str]) -> Callable[[Column], Column]:
+    """Turn a mapping from names to SQL expressions into the function that ``fill`` asks for values."""
+    return lambda name: F.coalesce(*(F.when(name == key, F.expr(value)) for key, value in values.items()))
+
+
+def placeholders(template: Column) -> Column:
+    """The names in a template's placeholders, in order."""
+    return F.regexp_extract_all(template, F.lit(_PLACEHOLDER), 1)
 
 
 def fill(template: Column, value_of: Callable[[Column], Column]) -> Column:
     """Replace each placeholder by ``value_of`` its name; a null value gives empty text."""
-    literals = F.split(template, _PLACEHOLDER)
-    names = F.regexp_extract_all(template, F.lit(_PLACEHOLDER), 1)
+    literals, names = F.split(template, _PLACEHOLDER), placeholders(template)
     return F.array_join(F.zip_with(literals, names, lambda text, name: F.concat_ws("", text, value_of(name))), "")
 
 

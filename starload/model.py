@@ -273,6 +273,7 @@ META_SCHEDULE = TableSpec(
 STAGE_TABLES = (STAGE_CUSTOMER, STAGE_ARTICLE, STAGE_STORE, STAGE_SALE)
 STAR_TABLES = (DIM_CUSTOMER, DIM_ARTICLE, DIM_STORE, FACT_SALE)
 META_TABLES = (META_TEMPLATE, META_DAG, META_TASK, META_LINK, META_CLOSURE, META_SCHEDULE)
+WAREHOUSE_TABLES = (*STAGE_TABLES, *STAR_TABLES, *META_TABLES)
 
 
 @dataclass(frozen=True)
@@ -304,3 +305,4 @@ CUSTOMER = Member("customer", STAGE_CUSTOMER, DIM_CUSTOMER, ("first_name", "last
 ARTICLE = Member("article", STAGE_ARTICLE, DIM_ARTICLE, ("name", "description"))
 STORE = Member("store", STAGE_STORE, DIM_STORE, ("name",))
 MEMBERS = (CUSTOMER, ARTICLE, STORE)
+STRICT_CUSTOMER = replace(CUSTOMER, dimension=STRICT_DIM_CUSTOMER)

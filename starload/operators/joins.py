@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.literals import long_array
 
+Key = tuple[str, ...]
+
 # The heaviest keys are salted; adaptive execution splits whatever skew remains beyond them.
 _HEAVIEST_KEYS = 256
 _ROWS_WORTH_SPLITTING = 1000
@@ -22,49 +24,67 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to ``table`` on columns of equal name and type.
+    """Join ``rows``, whose keys may be skewed, to ``table`` on columns of equal name.
 
     A table of checked, small size is broadcast. Otherwise one pass over the keys of ``rows`` finds
     those that would overfill a shuffle partition; their rows are spread over several partitions and
-    only their matches in ``table`` are repeated. ``how`` is inner, left, semi or anti.
+    only their matches in ``table`` are repeated. Rows are spread by their content, so exact copies should
+    be dropped or counted beforehand. ``how`` is inner, left, semi or anti.
     """
-    return _join(rows, table, [on] if isinstance(on, str) else list(on), how, key_source=rows)
+    return _join_all(rows, {(on,) if isinstance(on, str) else tuple(on): table}, how)
 
 
 def star_join(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
     """``lookup`` in several tables, each on the column of ``rows`` under which it is listed."""
-    joined = rows
-    for column, table in tables.items():
-        joined = _join(joined, table, [column], how, key_source=rows)
-    return joined
+    return _join_all(rows, {(column,): table for column, table in tables.items()}, how)
 
 
-def _join(rows: DataFrame, table: DataFrame, on: list[str], how: str, key_source: DataFrame) -> DataFrame:
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"a lookup cannot be a {how} join")
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, how)
-    salts = _salts_of_hot_keys(key_source, on)
-    if not salts:
-        return rows.join(table, on, how)
+def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key a table lacks. Neither side may repeat a key often.
 
-    # The salt depends on the row's content alone, so a retried task sends each row the same way.
-    key_types = {column: rows.schema[column].dataType for column in on}
-    count = _salt_count(F.xxhash64(*(F.col(column).try_cast(key_types[column]) for column in on)), salts)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), count))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+    Spark can only broadcast the right side of an anti join. So when the rows are few and the table is
+    large, they first pick out their matches, and the table is scanned but not shuffled.
+    """
+    key = list(key)
+    stored, wanted = table.select(*key), rows.select(*key)
+    if not fits_broadcast(stored) and fits_broadcast(wanted):
+        stored = stored.join(F.broadcast(wanted), key, "semi")
+    return rows.join(stored, key, "anti")
 
 
-def _salts_of_hot_keys(rows: DataFrame, on: list[str]) -> dict[int, int]:
-    """For the hash of each hot key, the number of average partitions that its rows would fill."""
-    hashes = rows.select(F.xxhash64(*on).alias("key"))
-    total, heaviest = hashes.selectExpr("count(*)", f"approx_top_k(key, {_HEAVIEST_KEYS})").first()
+def _join_all(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str) -> DataFrame:
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a lookup cannot be a {how} join")
+    salts = _salts_of_hot_values(rows, [key for key, table in tables.items() if not fits_broadcast(table)])
+    for key, table in tables.items():
+        if key not in salts:
+            rows = rows.join(F.broadcast(table), list(key), how)
+        elif salts[key]:
+            rows = _salted_join(rows, table, key, salts[key], how)
+        else:
+            rows = rows.join(table, list(key), how)
+    return rows
+
+
+def _salts_of_hot_values(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:
+    """Per key, the hash of each hot value and the number of partitions to spread it over. Takes one pass."""
+    if not keys:
+        return {}
+    sketches = (F.call_function("approx_top_k", F.xxhash64(*key), F.lit(_HEAVIEST_KEYS)) for key in keys)
+    total, *heaviest = rows.agg(F.count("*"), *sketches).first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(total / partitions / 2, _ROWS_WORTH_SPLITTING)
-    return {key: math.ceil(count / share) for key, count in heaviest if count > share}
+    share = max(total / partitions / 4, _ROWS_WORTH_SPLITTING)
+    return {
+        key: {value: math.ceil(count / share) for value, count in counts if count > share}
+        for key, counts in zip(keys, heaviest, strict=True)
+    }
 
 
-def _salt_count(key_hash: Column, salts: Mapping[int, int]) -> Column:
-    counts = F.map_from_arrays(long_array(salts), long_array(salts.values()))
-    return F.coalesce(F.try_element_at(counts, key_hash), F.lit(1))
+def _salted_join(rows: DataFrame, table: DataFrame, key: Key, salts: Mapping[int, int], how: str) -> DataFrame:
+    value = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+    salts_by_value = F.map_from_arrays(long_array(salts), long_array(salts.values()))
+    salt_count = F.coalesce(F.try_element_at(salts_by_value, value), F.lit(1))
+    # The salt depends on the row's content alone, so a retried task sends each row the same way.
+    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salt_count))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return spread.join(repeated, [*key, "_salt"], how).drop("_salt")

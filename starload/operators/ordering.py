@@ -1,6 +1,6 @@
 """Row numbers and running totals over a whole table, without sending it through one task.
 
-The rows are sorted into ranges and checkpointed, which fixes the sampled range bounds against retries.
+The rows are sorted into ranges and written out, which fixes the sampled range bounds against retries.
 Each range then needs only one number from the others: the total of the ranges before it.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.literals import long_array
-from starload.scratch import checkpoint
+from starload.scratch import written
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
@@ -64,9 +64,7 @@ def number_by_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame
 
 def running_total(rows: DataFrame, order_by: Sequence[str | Column], **amounts: Column) -> DataFrame:
     """Add a column per keyword: the sum of that whole-number amount up to and including the row."""
-    ranged = checkpoint(
-        rows.withColumns(amounts).repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = _fix_ranges(rows.withColumns(amounts).repartitionByRange(*order_by))
     before = _totals_of_earlier_ranges(ranged, [F.sum(name) for name in amounts])
     so_far = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: offset + F.sum(name).over(so_far) for name, offset in zip(amounts, before, strict=True)}
@@ -75,11 +73,15 @@ def running_total(rows: DataFrame, order_by: Sequence[str | Column], **amounts:
 
 def _number_in_place(ordered: DataFrame, name: str) -> DataFrame:
     in_range = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
-    ranged = checkpoint(ordered.withColumns({"_range": F.spark_partition_id(), name: in_range}))
+    ranged = _fix_ranges(ordered.withColumn(name, in_range))
     (before,) = _totals_of_earlier_ranges(ranged, [F.count("*")])
     return ranged.withColumn(name, before + F.col(name)).drop("_range")
 
 
+def _fix_ranges(ranged: DataFrame) -> DataFrame:
+    return written(ranged.withColumn("_range", F.spark_partition_id()), compression="snappy")
+
+
 def _totals_of_earlier_ranges(ranged: DataFrame, aggregates: Sequence[Column]) -> list[Column]:
     """For each aggregate, its sum over all ranges before the row's own. Fetches one row per range."""
     totals = {row[0]: row[1:] for row in ranged.groupBy("_range").agg(*aggregates).fillna(0).collect()}

@@ -1,7 +1,8 @@
 """Paths in a directed graph that is given as a table of ``parent`` and ``child``.
 
 Cycles are allowed and depth has no limit. No algorithm gathers a connected part in one task, and each
-doubles its reach per step where it can, so a chain of a thousand edges takes about ten steps.
+doubles its reach per step where it can, so a chain of a thousand edges takes about ten steps. The edges are
+read several times, so they should be a stored table.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def transitive_closure(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame
     shortest path. Extending only those pairs finds each new pair about once, not once per split point.
     """
     state = WorkTable()
-    pairs = state.save(_shortest(_single_steps(edges, group), group))
+    pairs = _single_steps(edges, group).where("parent != child")
     reach = 1
     while not (longest := pairs.where(F.col("depth") == reach)).isEmpty():
         pairs = state.save(_shortest(pairs.unionByName(_joined(longest, pairs, group)), group))
@@ -158,6 +159,6 @@ def _joined(first: DataFrame, second: DataFrame, group: Sequence[str]) -> DataFr
 
 
 def _two_hop_count(hops: DataFrame) -> float:
-    ends = hops.selectExpr("inline(array(struct(child AS node, true AS arrives), struct(parent AS node, false AS arrives)))")
+    ends = hops.selectExpr("stack(2, child, true, parent, false) AS (node, arrives)")
     through = ends.groupBy("node").agg(F.expr("double(count_if(arrives)) * count_if(NOT arrives) AS walks"))
     return through.agg(F.sum("walks")).first()[0] or 0.0

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.errors import ConstraintViolation
+from starload.operators.joins import absent_from, fits_broadcast
 from starload.operators.ordering import number_rows
 from starload.specs import TableSpec
 
@@ -41,44 +42,50 @@ def upsert(
     If both sides carry ``first_seq`` and ``last_seq``, changes may arrive in any order: one that is older
     than what the row has seen undoes nothing.
 
-    Stored and new rows are handled by two joins instead of one full outer join, so that a small set of
-    changes is broadcast and the target's rows are never shuffled.
+    A small set of changes is broadcast, so that the target is never shuffled. A large one that brings its
+    ids meets the target in a single full outer join.
     """
-    key = list(spec.key)
-    tracked = [column for column in SEQUENCE_COLUMNS if column in target.columns]
-    columns = [*spec.columns, *tracked]
-
-    conditions = _overwrite_conditions(spec, changes.columns, sequenced=bool(tracked))
-    incoming = changes.select(*key, F.struct(*conditions).alias("_new"))
-    stored = target.join(incoming, key, "left").select(
-        *(
-            F.when(conditions[column], F.col("_new")[column]).otherwise(F.col(column)).alias(column)
-            if column in conditions
-            else column
-            for column in columns
-        ),
-        F.when(F.col("_new").isNull(), "kept").otherwise("updated").alias("action"),
-    )
-
-    new = changes.join(target.select(*key), key, "anti")
-    if "id" in spec.columns and "id" not in new.columns:
-        new = assign_ids(new, [*id_order, *key], highest_id(target) if ids_after is None else ids_after)
-    new = apply_defaults(new, spec, load_time)
-    new = new.select(*(column for column in columns if column in new.columns), F.lit("inserted").alias("action"))
-    return stored.unionByName(new, allowMissingColumns=True)
-
-
-def _overwrite_conditions(spec: TableSpec, supplied: Sequence[str], sequenced: bool) -> dict[str, Column]:
-    """For each column that a change can overwrite, the condition under which it does."""
-    update = [column for column in spec.update if column in supplied]
-    matched = F.col("_new").isNotNull()
-    if not (sequenced and "last_seq" in supplied):
-        return dict.fromkeys(update, matched)
-    set_once = [column for column in spec.columns if column in supplied and column not in ("id", *spec.key, *update)]
-    newer = matched & (F.col("last_seq").isNull() | (F.col("_new.last_seq") > F.col("last_seq")))
+    needs_ids = "id" in spec.columns and "id" not in changes.columns
+    if not needs_ids and not fits_broadcast(changes):
+        return _merge(target, changes, spec, load_time, "full")
+
+    stored = _merge(target, changes, spec, load_time, "left")
+    new = absent_from(changes, target, spec.key)
+    if needs_ids:
+        new = assign_ids(new, [*id_order, *spec.key], highest_id(target) if ids_after is None else ids_after)
+    new = apply_defaults(new, spec, load_time).withColumn("action", F.lit("inserted"))
+    return stored.unionByName(new.drop(*set(new.columns) - set(stored.columns)), allowMissingColumns=True)
+
+
+def _merge(target: DataFrame, changes: DataFrame, spec: TableSpec, load_time: datetime, how: str) -> DataFrame:
+    """The stored rows after their changes and, if ``how`` is ``full``, the new rows as well."""
+    columns = [*spec.columns, *(name for name in SEQUENCE_COLUMNS if name in target.columns)]
+    supplied = [name for name in columns if name in changes.columns and name not in spec.key]
+    incoming = changes.selectExpr(*spec.key, *(f"{name} AS _new_{name}" for name in supplied), "true AS _supplied")
+    overwrites = _overwrite_conditions(spec, supplied)
+    defaults = _defaults(spec, changes.columns, load_time)
+    is_new = F.col("_stored").isNull()
+
+    def merged(name: str) -> Column:
+        if name in supplied:
+            return F.expr(f"IF(_stored IS NULL OR {overwrites.get(name, 'false')}, _new_{name}, {name}) AS {name}")
+        if name in defaults:
+            return F.when(is_new, defaults[name]).otherwise(F.col(name)).alias(name)
+        return F.col(name)
+
+    action = F.when(is_new, "inserted").when(F.col("_supplied"), "updated").otherwise("kept")
+    joined = target.withColumn("_stored", F.lit(True)).join(incoming, list(spec.key), how)
+    return joined.select(*map(merged, columns), action.alias("action"))
+
+
+def _overwrite_conditions(spec: TableSpec, supplied: Sequence[str]) -> dict[str, str]:
+    """For each column of a stored row that a change can overwrite, the condition under which it does."""
+    if "last_seq" not in supplied:
+        return dict.fromkeys(spec.update, "_supplied")
+    newer = "_supplied AND (last_seq IS NULL OR _new_last_seq > last_seq)"
     # A row that was there before the feed has no first_seq, so nothing in the feed is older than it.
-    older = F.col("_new.first_seq") < F.col("first_seq")
-    return dict.fromkeys([*update, "last_seq"], newer) | dict.fromkeys([*set_once, "first_seq"], older)
+    older = "_new_first_seq < first_seq"
+    return {name: newer if name in (*spec.update, "last_seq") else older for name in supplied if name != "id"}
 
 
 def collapse_changes(log: DataFrame, spec: TableSpec, order: str = "seq") -> DataFrame:
@@ -108,13 +115,15 @@ def assign_ids(rows: DataFrame, order_by: Sequence[str], after: int) -> DataFram
 
 def apply_defaults(rows: DataFrame, spec: TableSpec, load_time: datetime) -> DataFrame:
     """Add the table's omitted columns with their defaults. A null that was supplied stays null."""
-    return rows.withColumns(
-        {
-            field.name: F.lit(load_time if field.name == "created_at" else field.default).cast(field.type)
-            for field in spec.fields
-            if field.name not in rows.columns
-        }
-    )
+    return rows.withColumns(_defaults(spec, rows.columns, load_time))
+
+
+def _defaults(spec: TableSpec, supplied: Sequence[str], load_time: datetime) -> dict[str, Column]:
+    return {
+        field.name: F.lit(load_time if field.name == "created_at" else field.default).cast(field.type)
+        for field in spec.fields
+        if field.name not in supplied
+    }
 
 
 def stamp(rows: DataFrame, load_time: datetime, user: str = LOAD_USER) -> DataFrame:

@@ -24,12 +24,16 @@ def versions(states: DataFrame, key: str, order: str, attributes: Sequence[str])
 
     changes = number_rows(changes.drop("previous"), ["position"], "change")
     following = changes.select(
-        key, (F.col("change") - 1).alias("change"), F.col("valid_from").alias("valid_to"), F.lit(False).alias("is_current")
+        key,
+        (F.col("change") - 1).alias("change"),
+        F.col("valid_from").alias("valid_to"),
+        F.lit(False).alias("is_current"),
     )
     firsts = changes.groupBy(key).agg(F.min("change").alias("first_change"))
     return (
         lookup(changes, firsts, key)
         .join(following, [key, "change"], "left")
         .fillna({"is_current": True})
-        .select(key, F.expr("int(change - first_change + 1) AS version"), *attributes, "valid_from", "valid_to", "is_current")
+        .withColumn("version", F.expr("int(change - first_change + 1)"))
+        .select(key, "version", *attributes, "valid_from", "valid_to", "is_current")
     )

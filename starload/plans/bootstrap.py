@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.model import META_TABLES, STAGE_TABLES, STAR_TABLES
+from starload.model import META_TABLES, STAGE_TABLES, WAREHOUSE_TABLES
 from starload.operators.constraints import enforce_keys
 from starload.plans.calendars import dim_date, dim_time
 from starload.session import side_by_side, union_all
@@ -51,7 +51,7 @@ def publish_warehouse(warehouse: Warehouse, prefix: str = "") -> None:
     def publish_calendar(name: str) -> None:
         publish_view(warehouse.save("dwh", name, _CALENDARS[name](spark)), f"{prefix}dwh")
 
-    tables = [partial(publish, spec) for spec in (*STAGE_TABLES, *STAR_TABLES, *META_TABLES)]
+    tables = [partial(publish, spec) for spec in WAREHOUSE_TABLES]
     side_by_side(spark, [*tables, *(partial(publish_calendar, name) for name in _CALENDARS)])
 
 

@@ -104,7 +104,7 @@ def label_sales(sales: DataFrame, zone: str, country: str = "austrian") -> DataF
     """Each sale's keys and calendar labels on the wall clock of ``zone``; all null for an undated sale."""
     sold = F.col("sale_date")
     day, minute = F.col("date"), F.col("minute_of_day")
-    return sales.select("id", local_day(sold, zone).alias("date"), minute_of_day(sold, zone).alias("minute_of_day")).select(
+    return sales.withColumns({"date": local_day(sold, zone), "minute_of_day": minute_of_day(sold, zone)}).select(
         "id",
         date_key(day).alias("id_dim_date"),
         time_key(minute).alias("id_dim_time"),

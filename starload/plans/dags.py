@@ -20,7 +20,7 @@ from starload.sources.extracts import Source
 def dag_nodes(meta: Source) -> DataFrame:
     """The links, active or not, whose dag and task exist, with the columns of both."""
     dags = meta.read(META_DAG).select(F.col("id").alias("id_dag"), "dag_id")
-    tasks = meta.read(META_TASK).select(F.col("id").alias("id_task"), F.col("name").alias("task_name"), "cmd", "id_template")
+    tasks = meta.read(META_TASK).selectExpr("id AS id_task", "name AS task_name", "cmd", "id_template")
     links = meta.read(META_LINK).select("id", "id_dag", "id_task", "task_conn")
     return star_join(links, {"id_dag": dags, "id_task": tasks})
 
@@ -45,7 +45,15 @@ def dag_tasks(meta: Source, id_dag: int | None = None) -> DataFrame:
     """The nodes whose task has a template, with connection, command and template; of one dag, if given."""
     nodes = dag_nodes(meta) if id_dag is None else dag_nodes(meta).where(F.col("id_dag") == id_dag)
     return lookup(nodes, _templates(meta, "template_src_task"), "id_template").select(
-        F.col("id").alias("id_dag_task"), "id_dag", "dag_id", "id_task", "task_name", "task_conn", "cmd", "template_src_task", "nk"
+        F.col("id").alias("id_dag_task"),
+        "id_dag",
+        "dag_id",
+        "id_task",
+        "task_name",
+        "task_conn",
+        "cmd",
+        "template_src_task",
+        "nk",
     )
 
 
@@ -134,4 +142,4 @@ def connection_load(meta: Source) -> DataFrame:
 
 
 def _templates(meta: Source, text_column: str) -> DataFrame:
-    return meta.read(META_TEMPLATE).select(F.col("id").alias("id_template"), F.col("template_src").alias(text_column), "nk")
+    return meta.read(META_TEMPLATE).selectExpr("id AS id_template", f"template_src AS {text_column}", "nk")

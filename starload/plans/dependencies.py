@@ -44,7 +44,8 @@ class TaskGraph:
     def read(cls, meta: Source) -> TaskGraph:
         nodes = meta.read(META_LINK).where("id_dag IS NOT NULL").select(F.col("id").alias("node"), "id_dag", "active")
         first_stored = F.when(F.count("created_at") == F.count("*"), F.min("created_at"))
-        direct = meta.read(META_CLOSURE).where("depth = 1").groupBy("parent", "child").agg(first_stored.alias("created_at"))
+        stored = meta.read(META_CLOSURE).where("depth = 1")
+        direct = stored.groupBy("parent", "child").agg(first_stored.alias("created_at"))
         ends = {
             "parent": nodes.selectExpr("node AS parent", "id_dag"),
             "child": nodes.selectExpr("node AS child", "id_dag AS child_dag"),
@@ -107,7 +108,8 @@ def task_waves(graph: TaskGraph) -> DataFrame:
     """The wave in which each task can start, and how many start with it; null for tasks that never can."""
     waves = _waves(graph)
     sizes = waves.where("wave IS NOT NULL").groupBy("id_dag", "wave").agg(F.count("*").alias("wave_size"))
-    return lookup(waves, sizes, ["id_dag", "wave"], "left").selectExpr("node AS id_dag_task", "id_dag", "wave", "wave_size")
+    sized = lookup(waves, sizes, ["id_dag", "wave"], "left")
+    return sized.selectExpr("node AS id_dag_task", "id_dag", "wave", "wave_size")
 
 
 def _waves(graph: TaskGraph) -> DataFrame:
@@ -141,7 +143,8 @@ def redundant_edges(graph: TaskGraph) -> DataFrame:
     skipped = F.col("child_wave") - F.col("parent_wave") - 1
     shortcuts = edges.where(skipped > 0)
     nearby = paths_from(edges, shortcuts.groupBy("parent").agg(F.max(skipped).alias("radius")))
-    last_steps = lookup(edges, shortcuts.select("child").distinct(), "child", "semi").selectExpr("parent AS via", "child")
+    targets = shortcuts.select("child").distinct()
+    last_steps = lookup(edges, targets, "child", "semi").selectExpr("parent AS via", "child")
     detours = lookup(nearby.where("depth > 0").selectExpr("parent", "child AS via"), last_steps, "via")
     implied = detours.select("parent", "child", F.lit(True).alias("is_redundant")).distinct()
     return (
@@ -158,7 +161,11 @@ def blocked_tasks(graph: TaskGraph) -> DataFrame:
         F.count("*").alias("blocker_count"), F.min(F.struct("depth", "parent")).alias("nearest")
     )
     return blockers.join(graph.nodes.where("active"), "node").selectExpr(
-        "node AS id_dag_task", "id_dag", "blocker_count", "int(nearest.depth) AS distance", "nearest.parent AS nearest_blocker"
+        "node AS id_dag_task",
+        "id_dag",
+        "blocker_count",
+        "int(nearest.depth) AS distance",
+        "nearest.parent AS nearest_blocker",
     )
 
 
@@ -179,7 +186,7 @@ def dag_families(meta: Source) -> DataFrame:
         .select(F.col("id").alias("id_dag"), "dag_id")
         .join(components, "id_dag", "left")
         .join(own_tasks, "id_dag", "left")
-        .select("id_dag", "dag_id", F.coalesce("component", "id_dag").alias("family_id"), F.zeroifnull("tasks").alias("tasks"))
+        .selectExpr("id_dag", "dag_id", "coalesce(component, id_dag) AS family_id", "coalesce(tasks, 0) AS tasks")
     )
     families = dags.groupBy("family_id").agg(F.count("*").alias("family_dags"), F.sum("tasks").alias("family_tasks"))
     return lookup(dags, families, "family_id").select("id_dag", "dag_id", "family_id", "family_dags", "family_tasks")

@@ -74,7 +74,7 @@ def key_sales(sales: DataFrame, id_maps: IdMaps, zone: str = "UTC", keep: Sequen
 def screen_sales(sales: DataFrame, id_maps: IdMaps, zone: str = "UTC", within: Sequence[str] = ()) -> DataFrame:
     """``key_sales``, also refusing sales that share their key and the columns ``within``.
 
-    The result is checkpointed, sorted by fact key, and has each sale's ``position`` in that order.
+    The result is written out, sorted by fact key, and has each sale's ``position`` in that order.
     """
     minutes = sales.withColumn("minute", epoch_minute(F.col("sale_date"), zone))
     probed = mark_crowded(minutes, [*(member.stage_id for member in MEMBERS), "minute", *within])
@@ -162,6 +162,23 @@ def load_fact_increment(
     upsert_facts(screened, warehouse, Run("load_fact_increment", load_time), **{_LOADED_UNTIL: until.isoformat()})
 
 
+def retire_stale_facts(
+    staging: Source, warehouse: Warehouse, id_maps: IdMaps, load_time: datetime, zone: str = "UTC"
+) -> DataFrame:
+    """Move the facts that no staged sale stands for any more into quarantine, and return them.
+
+    Loads never delete, so a sale whose customer, article or store was corrected is counted twice until
+    this has run. ``id_maps`` and ``zone`` must be those with which the fact was loaded.
+    """
+    table = warehouse.table(FACT_SALE)
+    backed = accepted(key_sales(staging.read(STAGE_SALE), id_maps, zone)).select(*FACT_GRAIN).distinct()
+    stale = written(table.read().join(backed, list(FACT_GRAIN), "anti").select(*FACT_SALE.columns))
+    remove = partial(table.patch, stale.withColumn("action", F.lit("deleted")))
+    run = Run("retire_stale_facts", load_time)
+    commit_load(warehouse, table, remove, stale.withColumn("reason", F.lit("stale")), "id", run)
+    return stale
+
+
 def monthly_changes(warehouse: Warehouse) -> DataFrame:
     """Per month of the fact table: what the last load did to it, and its totals now."""
     return (

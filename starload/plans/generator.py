@@ -13,11 +13,15 @@ from starload.sources.extracts import Source
 from starload.sources.text_files import safe_file_name, write_text_files
 from starload.sources.warehouse import Warehouse
 
+# The placeholders that templates may use, and what each stands for.
+TASK_VALUES = {"task_id": "task_name", "task_conn": "coalesce(task_conn, 'None')", "cmd": "cmd"}
+DAG_VALUES = {"dag_id": "dag_id", "start_date": "dag_start_date", "schedule_interval": "execute_at"}
+
 
 def render_tasks(meta: Source) -> DataFrame:
     """``dag_tasks`` with the ``source`` that the task's template gives for ``task_id``, ``task_conn`` and ``cmd``."""
-    values = {"task_id": F.col("task_name"), "task_conn": F.coalesce("task_conn", F.lit("None")), "cmd": F.col("cmd")}
-    return dag_tasks(meta).withColumn("source", fill(without_final_line_feed(F.col("template_src_task")), named(values)))
+    template = without_final_line_feed(F.col("template_src_task"))
+    return dag_tasks(meta).withColumn("source", fill(template, named(TASK_VALUES)))
 
 
 def write_manifest(meta: Source, warehouse: Warehouse, anchored: bool = True) -> DataFrame:
@@ -59,14 +63,15 @@ def generate_dag_files(meta: Source, folder: str, suffix: str = ".py", anchored:
     """
     entries = written(_list_entries(meta, anchored))
     dags = written(_dags_to_write(meta, entries, suffix))
-    parts = dags.where("status = 'written'").select(
-        "id_dag", "file_name", "dag_id", "dag_start_date", "execute_at", F.posexplode("sections").alias("part", "section")
+    parts = (
+        dags.where("status = 'written'")
+        .select("*", F.posexplode("sections").alias("part", "section"))
+        .select("id_dag", "file_name", "dag_id", "dag_start_date", "execute_at", "part", "section.*")
     )
-    parts = parts.select("*", "section.*").drop("section")
     repeated = lookup(entries, parts, ["id_dag", "list"])
     pieces = repeated.unionByName(parts.where("list IS NULL"), allowMissingColumns=True)
 
-    of_dag = named({"dag_id": F.col("dag_id"), "start_date": F.col("dag_start_date"), "schedule_interval": F.col("execute_at")})
+    of_dag = named(DAG_VALUES)
     text = fill(F.col("body"), lambda name: F.when(name == F.col("item"), F.col("entry")).otherwise(of_dag(name)))
     ordered = ["part", "id_dag_task", "entry"]
     files = write_text_files(pieces.select("file_name", *ordered, text.alias("text")), folder, ordered)
@@ -97,7 +102,7 @@ def _list_entries(meta: Source, anchored: bool) -> DataFrame:
 
 def _dags_to_write(meta: Source, entries: DataFrame, suffix: str) -> DataFrame:
     details = F.struct("schedule_name", "dag_id", "dag_start_date", "execute_at", "template_src_dag")
-    dags = active_dags(meta).groupBy("id_dag").agg(F.max_by(details, "id_schedule").alias("dag")).select("id_dag", "dag.*")
+    dags = active_dags(meta).groupBy("id_dag").agg(F.max_by(details, "id_schedule").alias("dag"))
     counts = entries.groupBy("id_dag").agg(
         F.count_if(F.col("list") == "tasks").alias("task_count"),
         F.count_if(F.col("list") == "dependencies").alias("dependency_count"),
@@ -110,7 +115,8 @@ def _dags_to_write(meta: Source, entries: DataFrame, suffix: str) -> DataFrame:
         .otherwise("written")
     )
     return (
-        dags.join(counts, "id_dag", "left")
+        dags.select("id_dag", "dag.*")
+        .join(counts, "id_dag", "left")
         .fillna(0, ["task_count", "dependency_count"])
         .withColumn("sections", sections(without_final_line_feed(F.col("template_src_dag"))))
         .withColumns({"status": status, "file_name": safe_file_name(F.col("dag_id"), suffix)})

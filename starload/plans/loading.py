@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.constraints import accepted, enforce, rejected, screen
+from starload.operators.joins import absent_from
 from starload.operators.upsert import collapse_changes, upsert
-from starload.scratch import checkpoint
+from starload.scratch import written
 from starload.session import side_by_side
 from starload.sources.tables import Run, Table
 from starload.sources.warehouse import Warehouse
@@ -40,7 +42,7 @@ def write_upsert(
     write = table.replace
     if as_patch and table.exists:
         key = list(table.spec.key)
-        target, write = checkpoint(target.join(changes.select(*key), key, "semi")), table.patch
+        target, write = written(target.join(changes.select(*key), key, "semi")), table.patch
     rows = upsert(target, changes, table.spec, run.load_time, id_order, table.highest_id())
     return write(rows.withColumns(dict(set_on_all or {})))
 
@@ -58,12 +60,9 @@ def set_aside(warehouse: Warehouse, spec: TableSpec, rejects: DataFrame, row_id:
     """Add distinct rows with a ``reason`` to a table's quarantine, unless it holds them already."""
     quarantine = warehouse.quarantine(spec)
     record = F.to_json(F.struct(*sorted(set(rejects.columns) - {"reason"})), _RECORD_FORMAT)
-    entries = (
-        rejects.select(F.col(row_id).alias("row_id"), "reason", record.alias("record"))
-        .join(quarantine.read(), list(quarantine.spec.key), "anti")
-        .withColumns({"job": F.lit(run.job), "load_time": F.lit(run.load_time)})
-    )
-    quarantine.append(entries).commit(run)
+    entries = rejects.select(F.col(row_id).alias("row_id"), "reason", record.alias("record"))
+    new = absent_from(entries, quarantine.read(), quarantine.spec.key)
+    quarantine.append(new.withColumns({"job": F.lit(run.job), "load_time": F.lit(run.load_time)})).commit(run)
 
 
 def commit_load(
@@ -98,12 +97,17 @@ def apply_log(
         return
 
     def write() -> None:
-        changes = collapse_changes(accepted(screened), spec, order)
-        write_upsert(table, checkpoint(changes) if as_patch else changes, run, [f"first_{order}"], as_patch, set_on_all)
+        changes = written(collapse_changes(accepted(screened), spec, order))
+        write_upsert(table, changes, run, [f"first_{order}"], as_patch, set_on_all)
 
     commit_load(warehouse, table, write, rejected(screened).distinct(), "seq", run)
 
 
+def refused_at(warehouse: Warehouse, spec: TableSpec, load_time: datetime) -> DataFrame:
+    """The quarantine entries that the load at one time has added."""
+    return warehouse.quarantine(spec).read().where(F.col("load_time") == F.lit(load_time))
+
+
 def load_summary(table: Table, rejects: DataFrame) -> DataFrame:
     """One row on the table's last commit: keys inserted and updated, rows refused, and its size now."""
     outcomes = table.tracked().select("action").union(rejects.select(F.lit("rejected")))

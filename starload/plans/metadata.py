@@ -9,14 +9,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.keys import composite_key
-from starload.model import MASTER_FEED, META_CLOSURE, META_DAG, META_LINK, META_SCHEDULE, META_TASK, META_TEMPLATE
+from starload.model import (
+    MASTER_FEED,
+    META_CLOSURE,
+    META_DAG,
+    META_LINK,
+    META_SCHEDULE,
+    META_TABLES,
+    META_TASK,
+    META_TEMPLATE,
+)
 from starload.operators.constraints import reject_where, screen
 from starload.operators.joins import lookup, star_join
 from starload.operators.upsert import LOAD_USER, collapse_changes, single_value
 from starload.plans.dags import dag_nodes
 from starload.plans.loading import apply_log, write_upsert
 from starload.scratch import written
-from starload.session import side_by_side
+from starload.session import side_by_side, union_all
 from starload.sources.extracts import Source
 from starload.sources.tables import Run
 from starload.sources.warehouse import Warehouse
@@ -27,6 +36,21 @@ DAG_TEMPLATE = "plain_flow"
 TASK_TEMPLATE = "call_routine"
 
 
+def load_all_metadata(feeds: Source, warehouse: Warehouse, load_time: datetime, run_id: str | None = None) -> DataFrame:
+    """Run all steps of the metadata load in order, so that a dag described by the feed is ready to generate.
+
+    Returns one row per table, with the rows that were ``inserted`` at this load time and its size now.
+    """
+    load_metadata(feeds, warehouse, load_time, run_id=run_id)
+    link_dag_tasks(feeds, warehouse, load_time, run_id)
+    add_self_rows(warehouse, load_time, run_id)
+    add_fan_in(feeds, warehouse, load_time, run_id)
+    counts = (F.count_if(F.col("created_at") == F.lit(load_time)).alias("inserted"), F.count("*").alias("rows_after"))
+    return union_all(
+        warehouse.read(spec).agg(F.lit(spec.short_name).alias("table_name"), *counts) for spec in META_TABLES
+    )
+
+
 def load_metadata(
     feeds: Source,
     warehouse: Warehouse,
@@ -58,8 +82,8 @@ def load_metadata(
         ],
     )
 
-    schedules = screen(_entity_rows(feed, "schedule", "name", "dag_id", "execute_at"), META_SCHEDULE, ["name", "execute_at"])
-    schedules = lookup(schedules, _dag_ids(warehouse), "dag_id", "left")
+    schedules = _entity_rows(feed, "schedule", "name", "dag_id", "execute_at").distinct()
+    schedules = lookup(screen(schedules, META_SCHEDULE, ["name", "execute_at"]), _dag_ids(warehouse), "dag_id", "left")
     apply_log(warehouse, META_SCHEDULE, reject_where(schedules, F.col("id_dag").isNull(), "unknown_dag"), run)
 
 
@@ -78,8 +102,9 @@ def assign_default_templates(
 
 def link_dag_tasks(feeds: Source, warehouse: Warehouse, load_time: datetime, run_id: str | None = None) -> None:
     """Upsert a link for every known task that a ``link`` request of the master feed lists for a known dag."""
-    requests = _entity_rows(feeds.read(MASTER_FEED), "link", "dag_id", "task_conn", F.explode("task_names").alias("name"))
-    pairs = star_join(requests, {"dag_id": _dag_ids(warehouse), "name": _task_ids(warehouse)})
+    requests = _entity_rows(feeds.read(MASTER_FEED), "link", "dag_id", "task_conn", "task_names").distinct()
+    names = requests.withColumn("name", F.explode("task_names")).drop("task_names")
+    pairs = star_join(names, {"dag_id": _dag_ids(warehouse), "name": _task_ids(warehouse)})
     links = collapse_changes(pairs.withColumn("nk", composite_key(F.col("id_dag"), F.col("id_task"))), META_LINK)
     _upsert(warehouse, META_LINK, links, Run("link_dag_tasks", load_time, run_id), ["first_seq", "id_dag", "id_task"])
 

@@ -8,15 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.clock import epoch_minute, next_daily_run
-from starload.model import MASTER_FEED, SALE_FEED, STAGE_SALE, STAR_TABLES, instant, number, text
+from starload.model import MASTER_FEED, MEMBERS, SALE_FEED, STAGE_SALE, instant, number, text
 from starload.operators.joins import lookup
-from starload.plans.loading import load_summary
 from starload.plans.staging import stage_members, stage_sales, staging_summary
-from starload.plans.star import load_sale_star
-from starload.scratch import checkpoint, written
-from starload.session import union_all
+from starload.plans.star import load_sale_star, star_summary
+from starload.scratch import discarding_work_tables, written
 from starload.sources.extracts import Source
-from starload.sources.tables import Run
+from starload.sources.tables import Run, Table
 from starload.sources.warehouse import Warehouse
 from starload.specs import TableSpec
 
@@ -41,40 +39,33 @@ LOAD_JOURNAL = TableSpec(
 )
 
 _RECEIVED_UNTIL = "received_until"
+_STAGED_VERSION = "staged_version"
 
 
 def run_night(feeds: Source, warehouse: Warehouse, load_time: datetime, zone: str = "UTC") -> DataFrame:
     """Stage the feed rows received since the last run and up to ``load_time``, then bring the star up to date.
 
-    The first run loads the whole star; later ones reload the dimensions and only those minutes of the fact
-    in which a sale has changed. Nights may be skipped: the next run catches up. A run that was stopped
-    resumes at the first unfinished table, and one that had finished does nothing. Returns the journal,
-    with one row per run and table.
+    The first run loads the whole star. Later ones reload the dimensions, and only those facts whose sales
+    have changed. Nights may be skipped: the next run catches up. A run that was stopped resumes at the first
+    unfinished table, and one that had finished does nothing. Returns the journal, with one row per run and
+    table.
     """
-    run = Run("nightly", load_time)
     journal = warehouse.table(LOAD_JOURNAL)
     mark = journal.notes.get(_RECEIVED_UNTIL)
     since = datetime.fromisoformat(mark) if mark else None
     if since is not None and since >= load_time:
         return journal.read()
 
-    tonight = _received_between(since, load_time)
-    held = warehouse.table(HELD_SALES)
-    master_feed, sale_feed = feeds.read(MASTER_FEED).where(tonight), feeds.read(SALE_FEED).where(tonight)
-    screened = stage_members(master_feed, warehouse, run)
-    screened[STAGE_SALE] = sales = stage_sales(sale_feed.unionByName(held.read()), warehouse, run)
-
-    changed = None if since is None else _sales_in_minutes_of(sales, warehouse.read(STAGE_SALE))
-    load_sale_star(warehouse, warehouse, load_time, zone, only_sales=changed)
-
-    # Released sales leave this table only now, so that a resumed run still finds their minutes.
-    if not held.has_finished(run):
-        held.replace(sales.where(F.col("reason").startswith("unknown_"))).commit(run)
-
-    of_star = (load_summary(warehouse.table(spec), _refused_at(warehouse, spec, load_time)) for spec in STAR_TABLES)
-    summary = union_all([staging_summary(warehouse, screened), *of_star])
-    journal.append(summary.withColumn("load_time", F.lit(load_time)))
-    journal.commit(run, **{_RECEIVED_UNTIL: load_time.isoformat()})
+    run = Run("nightly", load_time)
+    with discarding_work_tables():
+        summary = _stage(feeds, _received_between(since, load_time), warehouse, run)
+        staged = warehouse.table(STAGE_SALE)
+        # If any other job has written the staged sales since the last night, all of them are loaded again.
+        is_only_change = journal.notes.get(_STAGED_VERSION) == str(staged.version - 1)
+        changed = _sales_affected_by_last_commit(staged, warehouse, zone) if is_only_change else None
+        load_sale_star(warehouse, warehouse, load_time, zone, only_sales=changed)
+        journal.append(summary.union(star_summary(warehouse, load_time)).withColumn("load_time", F.lit(load_time)))
+    journal.commit(run, **{_RECEIVED_UNTIL: load_time.isoformat(), _STAGED_VERSION: str(staged.version)})
     return journal.read()
 
 
@@ -97,16 +88,25 @@ def _received_between(since: datetime | None, until: datetime) -> Column:
     return up_to if since is None else up_to & (F.col("received_at") > F.lit(since))
 
 
-def _sales_in_minutes_of(feed_rows: DataFrame, staged: DataFrame) -> DataFrame:
-    """The staged sales of every minute that a feed row touches.
+def _stage(feeds: Source, is_due: Column, warehouse: Warehouse, run: Run) -> DataFrame:
+    """Stage the feed rows that are due, together with the sales held so far, and return the summary."""
+    held = warehouse.table(HELD_SALES)
+    screened = stage_members(feeds.read(MASTER_FEED).where(is_due), warehouse, run)
+    sales = stage_sales(feeds.read(SALE_FEED).where(is_due).unionByName(held.read()), warehouse, run)
+    if not held.has_finished(run):
+        held.replace(sales.where(F.col("reason").startswith("unknown_"))).commit(run)
+    return staging_summary(warehouse, {**screened, STAGE_SALE: sales})
 
-    A sale never changes its date, so these include every sale that it starts or stops colliding with.
-    """
-    # Undated sales count as one minute of their own, so that new ones still reach the quarantine.
-    dated = staged.withColumn("minute", F.coalesce(epoch_minute(F.col("sale_date")), F.lit(2**62)))
-    minutes = dated.join(feed_rows.select("nk").distinct(), "nk", "semi").select("minute").distinct()
-    return checkpoint(lookup(dated, written(minutes), "minute", "semi").drop("minute"))
 
+def _sales_affected_by_last_commit(staged: Table, warehouse: Warehouse, zone: str) -> DataFrame:
+    """The staged sales under every fact key that a changed sale has now or had before.
 
-def _refused_at(warehouse: Warehouse, spec: TableSpec, load_time: datetime) -> DataFrame:
-    return warehouse.quarantine(spec).read().where(F.col("load_time") == F.lit(load_time))
+    Besides the changed sales themselves, these are all that they start or stop colliding with.
+    """
+    key = [*(member.stage_id for member in MEMBERS), "minute"]
+    # Undated sales count as one minute of their own, so that new ones still reach the quarantine.
+    minute = F.coalesce(epoch_minute(F.col("sale_date"), zone), F.lit(2**62))
+    changed = staged.last_changes()
+    before = warehouse.read(STAGE_SALE, staged.version - 1).join(changed, "nk", "semi")
+    keys = written(changed.unionByName(before).withColumn("minute", minute).select(*key).distinct())
+    return written(lookup(staged.read().withColumn("minute", minute), keys, key, "semi").drop("minute"))

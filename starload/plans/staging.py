@@ -94,7 +94,7 @@ def _reject_taken_values(
         claims = (rows.withColumn("rank", F.lit(rank)) for rank, rows in enumerate([register.read(), staged, claimed]))
         owners = union_all(claims).groupBy(column).agg(F.min_by("owner", "rank").alias("owner"))
         register.replace(owners).commit(run)
-    with_owner = lookup(screened, register.read(), column, "left")
+    with_owner = lookup(screened.distinct(), register.read(), column, "left")
     return reject_where(with_owner, ~F.col("owner").eqNullSafe(F.col("nk_number")), f"{column}_taken").drop("owner")
 
 
@@ -148,7 +148,7 @@ def apply_atomic_batches(
     """
     if member.stage.unique:
         raise ValueError(f"{member.stage.name} has unique columns, which tie its batches to each other")
-    rows = screen_member_rows(member, feeds.read(MASTER_FEED))
+    rows = written(screen_member_rows(member, feeds.read(MASTER_FEED)).distinct())
     verdicts = written(_judge_batches(rows))
     judged = lookup(rows, verdicts.select("batch_id", "status"), "batch_id")
     screened = reject_where(judged, F.col("status") != "applied", "batch_failed")
@@ -171,12 +171,7 @@ def apply_atomic_batches(
 
 
 def _judge_batches(screened: DataFrame) -> DataFrame:
-    per_key = (
-        screened.select("batch_id", "nk_number", "seq", "reason")
-        .distinct()
-        .groupBy("batch_id", "nk_number", "reason")
-        .agg(F.count("*").alias("statements"))
-    )
+    per_key = screened.groupBy("batch_id", "nk_number", "reason").agg(F.count("*").alias("statements"))
     status = (
         F.when(F.bool_or(F.col("reason") == "null_value"), "null_value")
         .when(F.bool_or(F.col("reason") == "too_long"), "too_long")

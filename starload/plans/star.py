@@ -9,12 +9,13 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.model import FACT_SALE, MEMBERS, STAGE_SALE, Member
+from starload.model import FACT_SALE, MEMBERS, STAGE_SALE, STAR_TABLES, Member
 from starload.operators.constraints import enforce_keys, enforce_required
 from starload.operators.joins import star_join
 from starload.plans.dimensions import write_dimension
 from starload.plans.facts import IdMaps, fail_on_faulty_sales, ids_by_number, same_ids, screen_sales, upsert_facts
-from starload.session import side_by_side
+from starload.plans.loading import load_summary, refused_at
+from starload.session import side_by_side, union_all
 from starload.sources.extracts import Source
 from starload.sources.tables import Run
 from starload.sources.warehouse import Warehouse
@@ -41,8 +42,8 @@ def load_sale_star(
         match_on: how a sale finds its dimension rows. ``number`` goes through the staged member's number.
             ``id`` equates staging and dimension ids, which is only right while both happen to agree.
         strict: fail the fact load on an undated or colliding sale, instead of quarantining the sale.
-        only_sales: staged sales to load instead of all. They must cover whole minutes, or collisions with
-            the others go unseen. Their facts are written as a patch.
+        only_sales: staged sales to load instead of all. With each sale they must include all others of its
+            fact key, or their collision goes unseen. Their facts are written as a patch.
     """
     if match_on not in get_args(MatchOn):
         raise ValueError(f"cannot match members on {match_on!r}")
@@ -75,6 +76,13 @@ def load_sale_star(
     upsert_facts(screened, warehouse, run, as_patch=only_sales is not None)
 
 
+def star_summary(warehouse: Warehouse, load_time: datetime) -> DataFrame:
+    """One row per table of the star, on the load that has just finished."""
+    return union_all(
+        load_summary(warehouse.table(spec), refused_at(warehouse, spec, load_time)) for spec in STAR_TABLES
+    )
+
+
 def dimension_ids(staging: Source, warehouse: Warehouse) -> IdMaps:
     """The id maps from staging to a loaded star, for adding to its fact by increment or by stream."""
     return {

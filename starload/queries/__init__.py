@@ -6,3 +6,22 @@ trial warehouse, and their result is read back from there.
 Beside most queries stands a ``*_SQL`` constant: an independent statement of the same result in DuckDB's
 dialect, over views named after the extracts. The tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starload.queries import audits, calendars, dependencies, metadata, models, reports, staging, star, streams
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    return {
+        name: function
+        for module in (staging, star, calendars, metadata, dependencies, audits, reports, streams, models)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -5,8 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.audits import facts, feeds, metadata, staging
+from starload.audits import warehouse as stored
+from starload.model import STAGE_TABLES
 from starload.plans.facts import load_fact_sale
-from starload.queries.common import ACCEPTED_FEED_SQL, FACT_KEY_SQL, FIRST_LOAD, SALES_SQL, TOTALS_SQL, trial
+from starload.plans.staging import load_stage
+from starload.plans.star import load_sale_star
+from starload.queries.common import (
+    ACCEPTED_FEED_SQL,
+    FACT_KEY_SQL,
+    FIRST_LOAD,
+    LOADED_SALES_SQL,
+    SALES_SQL,
+    SECOND_LOAD,
+    TOTALS_SQL,
+    trial,
+)
 from starload.sources.extracts import Extracts
 
 
@@ -199,7 +212,8 @@ first_loads AS (
         epoch_us(created_at) - epoch_us(first_load) AS delay, IF(delay > 0, (delay - 1) // 86400000000 + 1, 0) AS nights
     FROM sales WHERE sold IS NOT NULL AND created_at IS NOT NULL
 )
-SELECT id_store, strftime(sold, '%Y/%m') AS yearmonth, count(*) AS sale_count, count(*) FILTER (nights > 0) AS late_count,
+SELECT id_store, strftime(sold, '%Y/%m') AS yearmonth, count(*) AS sale_count,
+    count(*) FILTER (nights > 0) AS late_count,
     sum(IF(nights > 0, price, 0))::BIGINT AS late_value, max(nights)::INT AS max_nights_missed,
     count(*) FILTER (sale_date > created_at) AS future_count
 FROM first_loads GROUP BY ALL
@@ -225,3 +239,35 @@ SELECT id, id_article, price, usual_price, IF(price > usual_price, 'high', 'low'
 FROM stage_sale JOIN usual USING (id_article)
 WHERE price > 10 * usual_price::HUGEINT OR 10 * price::HUGEINT < usual_price
 """
+
+
+def template_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The templates in use that have no text, the wrong type, or tags and placeholders that cannot be rendered."""
+    return metadata.template_problems(Extracts(spark, data_dir))
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply both feeds to staging, and count the refused rows by table, reason and sender."""
+    source, warehouse = trial(spark, data_dir)
+    load_stage(source, warehouse, SECOND_LOAD)
+    return stored.quarantine_report(warehouse, STAGE_TABLES)
+
+
+def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, and count the facts that miss their row in each of its five dimensions."""
+    source, warehouse = trial(spark, data_dir)
+    load_sale_star(source, warehouse, FIRST_LOAD)
+    return stored.unmatched_facts(warehouse)
+
+
+UNMATCHED_FACTS_SQL = f"""
+WITH {LOADED_SALES_SQL},
+pointers AS (
+    SELECT *, unnest(['id_dim_customer', 'id_dim_article', 'id_dim_store', 'id_dim_date', 'id_dim_time']) AS column_name
+    FROM loaded_sales
+)
+SELECT column_name, count(*) AS fact_count, count(DISTINCT day) FILTER (lost) AS unmatched_ids,
+    count(*) FILTER (lost) AS unmatched_facts, coalesce(sum(price) FILTER (lost), 0)::BIGINT AS unmatched_value
+FROM (SELECT *, column_name = 'id_dim_date' AND year(sold) NOT BETWEEN 2000 AND 2009 AS lost FROM pointers)
+GROUP BY column_name
+"""

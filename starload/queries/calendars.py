@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.analytics.stores import period_sales
+from starload.analytics.periods import period_sales, sales_by_day, sales_by_minute
 from starload.functions.calendar import Period
 from starload.model import STAGE_SALE
 from starload.plans import calendars
@@ -82,3 +82,27 @@ SELECT year(sold)::INT AS year,
     {TOTALS_SQL}
 FROM (SELECT *, strftime(sold, '%m%d') AS mmdd FROM sales WHERE sold IS NOT NULL) GROUP BY ALL
 """
+
+
+def dim_date_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of the date dimension with all its labels and its sales, ready to be pivoted by any of them."""
+    return sales_by_day(Extracts(spark, data_dir))
+
+
+def dim_time_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every minute of the time dimension with all its labels, and the sales made in it on any day."""
+    return sales_by_minute(Extracts(spark, data_dir))
+
+
+SALES_BY_MINUTE_SQL = f"""
+WITH {SALES_SQL},
+totals AS (SELECT strftime(sold, '%H%M') AS id, {TOTALS_SQL} FROM sales GROUP BY 1),
+clock AS (
+    SELECT range::INT AS minute, TIMESTAMP '2000-01-01' + to_minutes(range) AS sold, strftime(sold, '%H%M') AS id
+    FROM range(1440)
+)
+SELECT id, hour(sold)::INT AS hour, {QUARTER_HOUR_SQL} AS quarterhour, minute, {DAYPART_SQL} AS daytimename,
+    IF(hour(sold) BETWEEN 7 AND 19, 'Day', 'Night') AS daynight,
+    coalesce(sale_count, 0) AS sale_count, coalesce(amount, 0) AS amount, coalesce(value, 0) AS value
+FROM clock LEFT JOIN totals USING (id)
+"""

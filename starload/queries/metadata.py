@@ -41,11 +41,12 @@ def load_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     source, warehouse = trial(spark, data_dir)
     metadata.load_metadata(source, warehouse, SECOND_LOAD)
     dag_names = warehouse.read(META_DAG).select(F.col("id").alias("id_dag"), "dag_id")
+    schedules = lookup(warehouse.read(META_SCHEDULE), dag_names, "id_dag", "left")
     entities = (
         ("template", warehouse.read(META_TEMPLATE), "nk", "template_src", "type"),
         ("dag", warehouse.read(META_DAG), "dag_id", "dag_start_date", "NULL"),
         ("task", warehouse.read(META_TASK), "name", "cmd", "NULL"),
-        ("schedule", lookup(warehouse.read(META_SCHEDULE), dag_names, "id_dag", "left"), "name", "execute_at", "dag_id"),
+        ("schedule", schedules, "name", "execute_at", "dag_id"),
     )
     return union_all(
         rows.selectExpr(f"'{entity}' AS entity", f"{key} AS nk", f"{body} AS body", f"{detail} AS detail", "created_by")
@@ -86,6 +87,11 @@ FROM history GROUP BY entity, nk
 """
 
 
+def load_all_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole metadata load, from templates to dependencies, and report per table."""
+    return metadata.load_all_metadata(*trial(spark, data_dir), SECOND_LOAD)
+
+
 def assign_default_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dag's and task's template before and after pointing them all at the defaults."""
     source, warehouse = trial(spark, data_dir)

@@ -43,7 +43,10 @@ def sample_stage(spark: SparkSession, data_dir: str, share: float = 0.1, seed: i
 def forecast_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily sales in June 2009, forecast from the 29 months before."""
     return forecast.forecast_store_sales(
-        Extracts(spark, data_dir), train_from=date(2007, 1, 1), forecast_from=date(2009, 6, 1), forecast_to=date(2009, 6, 30)
+        Extracts(spark, data_dir),
+        train_from=date(2007, 1, 1),
+        forecast_from=date(2009, 6, 1),
+        forecast_to=date(2009, 6, 30),
     )
 
 

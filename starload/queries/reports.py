@@ -117,7 +117,8 @@ flagged AS (
             OR unnest([mmdd = '0704', mmdd = '0701', mmdd IN ('0106', '0501', '0815', '1101', '1208')]) AS holiday
     FROM store_days SEMI JOIN store_sales USING (store_nk)
 )
-SELECT store_nk, calendar, (count(*) FILTER (holiday))::INT AS holiday_days, avg(value) FILTER (holiday) AS holiday_mean,
+SELECT store_nk, calendar, (count(*) FILTER (holiday))::INT AS holiday_days,
+    avg(value) FILTER (holiday) AS holiday_mean,
     avg(value) FILTER (NOT holiday) AS other_mean, holiday_mean / nullif(other_mean, 0) AS uplift
 FROM flagged GROUP BY store_nk, calendar
 """
@@ -166,7 +167,9 @@ def season_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEASON_TOP_ARTICLES_SQL = f"""
 WITH {_member_sales_sql("article")},
-totals AS (SELECT year(sold)::INT AS year, {SEASON_SQL} AS period, article_nk, {TOTALS_SQL} FROM article_sales GROUP BY ALL)
+totals AS (
+    SELECT year(sold)::INT AS year, {SEASON_SQL} AS period, article_nk, {TOTALS_SQL} FROM article_sales GROUP BY ALL
+)
 SELECT year, period, (row_number() OVER (PARTITION BY year, period ORDER BY value DESC, article_nk))::INT AS position,
     article_nk, name, amount, value
 FROM totals JOIN stage_article ON nk_number = article_nk QUALIFY position <= 10

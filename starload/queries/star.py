@@ -115,9 +115,9 @@ def load_sale_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole star, and join every fact back to its dimensions."""
     source, warehouse = trial(spark, data_dir)
     star.load_sale_star(source, warehouse, FIRST_LOAD)
-    return star.describe_facts(warehouse, "customer_last_name", "article_name", "store_name").selectExpr(
-        *_FACT_GRAIN, "customer_last_name AS last_name", "article_name", "store_name", "amount", "value", "nk AS fact_nk"
-    )
+    names = ("customer_last_name", "article_name", "store_name")
+    described = star.describe_facts(warehouse, *names).select(*_FACT_GRAIN, *names, "amount", "value", "nk")
+    return described.withColumnsRenamed({"customer_last_name": "last_name", "nk": "fact_nk"})
 
 
 _DIMENSIONS_SQL = """
@@ -135,6 +135,25 @@ JOIN dim_customer c ON c.id = id_customer JOIN dim_article a ON a.id = id_articl
 """
 
 
+def load_star_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of a load that takes staging ids for dimension ids, to compare with a warehouse that does so."""
+    source, warehouse = trial(spark, data_dir)
+    star.load_sale_star(source, warehouse, FIRST_LOAD, match_on="id")
+    return star.describe_facts(warehouse).selectExpr(*_FACT_GRAIN, "amount", "value", "nk AS fact_nk")
+
+
+FACTS_MATCHED_BY_ID_SQL = f"""
+WITH {SALES_SQL}, {_DIMENSIONS_SQL}
+SELECT c.nk_number AS customer_nk, a.nk_number AS article_nk, s.nk_number AS store_nk, {TIME_KEYS_SQL},
+    amount, price AS value, {FACT_KEY_SQL} AS fact_nk
+FROM sales
+JOIN dim_customer c ON c.dim_id = id_customer
+JOIN dim_article a ON a.dim_id = id_article
+JOIN dim_store s ON s.dim_id = id_store
+WHERE sold IS NOT NULL QUALIFY count(*) OVER (PARTITION BY fact_nk) = 1
+"""
+
+
 def refresh_sale_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after loading the star, applying the sale feed to staging, and loading again."""
     source, warehouse = trial(spark, data_dir)
@@ -176,6 +195,25 @@ FROM facts
 """
 
 
+def retire_stale_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, apply the sale feed to staging, and remove the facts whose sales the feed has moved."""
+    source, warehouse = trial(spark, data_dir)
+    star.load_sale_star(warehouse, warehouse, FIRST_LOAD)
+    stage_sales(source.read(SALE_FEED), warehouse, Run("load_stage", SECOND_LOAD))
+    retired = facts.retire_stale_facts(warehouse, warehouse, star.dimension_ids(warehouse, warehouse), SECOND_LOAD)
+    return retired.selectExpr("nk AS fact_nk", "amount", "value")
+
+
+RETIRED_FACTS_SQL = f"""
+WITH {LOADED_SALES_SQL}, {CORRECTED_SALES_SQL}, {_DIMENSIONS_SQL},
+staged_now AS (SELECT *, date_trunc('minute', sale_date AT TIME ZONE 'UTC') AS minute FROM corrected_sales),
+stale AS (SELECT * FROM loaded_sales ANTI JOIN staged_now USING (id_customer, id_article, id_store, minute))
+SELECT concat_ws('.', c.dim_id, a.dim_id, s.dim_id, strftime(minute, '%Y%m%d.%H%M')) AS fact_nk, amount, price AS value
+FROM stale
+JOIN dim_customer c ON c.id = id_customer JOIN dim_article a ON a.id = id_article JOIN dim_store s ON s.id = id_store
+"""
+
+
 def resume_sale_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop a star load in its fact, start it twice more, and report what readers saw each time."""
     source, warehouse = trial(spark, data_dir)

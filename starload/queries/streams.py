@@ -50,7 +50,7 @@ LEFT JOIN (WITH {ACCEPTED_MEMBERS_SQL} SELECT nk_number, max(seq) AS last_seq FR
 def stream_fact_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after streaming the staged sales into it."""
     source, warehouse = trial(spark, data_dir)
-    upserts.stream_fact_sale(source.stream(STAGE_SALE), staging_ids(source), warehouse).awaitTermination()
+    upserts.stream_fact_sale(source.stream(STAGE_SALE), warehouse, staging_ids(source)).awaitTermination()
     facts = warehouse.table(FACT_SALE).tracked()
     return facts.selectExpr("nk", "id_dim_date", "id_dim_time", "last_seq AS sale_id", "amount", "value")
 
@@ -142,7 +142,8 @@ def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMER_VISITS_SQL = f"""
 WITH paused AS (
     SELECT *, epoch_us(sale_date) - lag(epoch_us(sale_date)) OVER shopper > 1800000000 AS after_pause
-    FROM stage_sale WHERE sale_date IS NOT NULL WINDOW shopper AS (PARTITION BY id_customer, id_store ORDER BY sale_date)
+    FROM stage_sale WHERE sale_date IS NOT NULL
+    WINDOW shopper AS (PARTITION BY id_customer, id_store ORDER BY sale_date)
 ),
 numbered AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY id_customer, id_store ORDER BY sale_date) AS visit

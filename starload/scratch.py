@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +15,13 @@ from starload.errors import LoadError
 from starload.filesystem import TemporaryFolder
 
 _SETTING_FOLDER = threading.Lock()
+_FOLDERS_OF_STEP: ContextVar[list[TemporaryFolder] | None] = ContextVar("folders_of_step", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     with _SETTING_FOLDER:
@@ -44,23 +48,39 @@ class WorkTable:
     """The state of a loop, written out after every step; each ``save`` replaces the one before.
 
     A checkpoint keeps the optimizer's size estimate, which multiplies with every join until it is
-    useless. A table written without compression shows its true size, so the joins of the next step
-    can tell whether it is safe to broadcast.
+    useless. A table written without dictionaries or compression shows its true size, so the joins of the
+    next step can tell whether it is safe to broadcast.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, compression: str = "none") -> None:
+        self._compression = compression
         self._folder: TemporaryFolder | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
         previous, self._folder = self._folder, TemporaryFolder(spark, shared_folder(spark))
+        if (of_step := _FOLDERS_OF_STEP.get()) is not None:
+            of_step.append(self._folder)
         writer = rows.write.option("parquet.enable.dictionary", "false")
-        writer.parquet(self._folder.location, mode="append", compression="none")
+        writer.parquet(self._folder.location, mode="append", compression=self._compression)
         if previous is not None:
             previous.remove()
         return spark.read.schema(rows.schema).parquet(self._folder.location)
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table of known size, for use as the lookup side of joins."""
-    return WorkTable().save(rows)
+def written(rows: DataFrame, compression: str = "none") -> DataFrame:
+    """Compute ``rows`` once into a table of known size, from which later steps read only the columns they use."""
+    return WorkTable(compression).save(rows)
+
+
+@contextmanager
+def discarding_work_tables() -> Iterator[None]:
+    """Remove the work tables written within the block at its end, and not only when the application ends."""
+    folders: list[TemporaryFolder] = []
+    token = _FOLDERS_OF_STEP.set(folders)
+    try:
+        yield
+    finally:
+        _FOLDERS_OF_STEP.reset(token)
+        for folder in folders:
+            folder.remove()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload import filesystem
+from starload.functions.literals import quoted_name, quoted_text
 from starload.sources.database import Database
 from starload.sources.extracts import Extracts
 from starload.sources.tables import Table
@@ -37,7 +38,7 @@ def describe_columns(spark: SparkSession, name: str) -> DataFrame:
             F.lit(column.name).alias("column_name"),
             F.lit(column.dataType.simpleString()).alias("column_type"),
             F.count("*").alias("row_count"),
-            F.count(_quoted(column.name)).alias("filled_count"),
+            F.count(quoted_name(column.name)).alias("filled_count"),
         )
         for position, column in enumerate(rows.schema, start=1)
     )
@@ -45,13 +46,13 @@ def describe_columns(spark: SparkSession, name: str) -> DataFrame:
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
-    place = _text(filesystem.qualified(spark, location))
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(namespace)} LOCATION {place}")
+    place = quoted_text(filesystem.qualified(spark, location))
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted_name(namespace)} LOCATION {place}")
 
 
 def list_objects(spark: SparkSession, namespace: str) -> dict[str, str]:
     """Whether each object of a namespace is a ``table`` or a ``view``."""
-    tables, views = (spark.sql(f"SHOW {kind} IN {_quoted(namespace)}").collect() for kind in ("TABLES", "VIEWS"))
+    tables, views = (spark.sql(f"SHOW {kind} IN {quoted_name(namespace)}").collect() for kind in ("TABLES", "VIEWS"))
     view_names = {view.viewName for view in views if not view.isTemporary}
     return {row.tableName: "view" if row.tableName in view_names else "table" for row in tables if not row.isTemporary}
 
@@ -59,9 +60,9 @@ def list_objects(spark: SparkSession, namespace: str) -> dict[str, str]:
 def publish_table(table: Table, namespace: str) -> None:
     """Declare a typed, external catalog table, or point the existing one at the table's current folders."""
     if table.has_patches:
-        table.fold_patches().commit()
-    name = f"{_quoted(namespace)}.{_quoted(table.spec.short_name)}"
-    location = _text(_current_files(table))
+        table.compact().commit()
+    name = f"{quoted_name(namespace)}.{quoted_name(table.spec.short_name)}"
+    location = quoted_text(table.files)
     if table.spark.catalog.tableExists(name):
         table.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
     else:
@@ -70,20 +71,6 @@ def publish_table(table: Table, namespace: str) -> None:
 
 def publish_view(table: Table, namespace: str) -> None:
     """Create or replace a catalog view of the table's current rows."""
-    name = f"{_quoted(namespace)}.{_quoted(table.spec.short_name)}"
-    columns = ", ".join(map(_quoted, table.spec.columns))
-    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.{_quoted(_current_files(table))}")
-
-
-def _current_files(table: Table) -> str:
-    folders = table.folders or ["empty"]
-    pattern = folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}"
-    return filesystem.qualified(table.spark, f"{table.location}/{pattern}")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    name = f"{quoted_name(namespace)}.{quoted_name(table.spec.short_name)}"
+    columns = ", ".join(map(quoted_name, table.spec.columns))
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.{quoted_name(table.files)}")

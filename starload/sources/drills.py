@@ -18,10 +18,10 @@ class _StoppingTable(Table):
 
 
 class StoppingWarehouse(Warehouse):
-    """A view of a warehouse in which a job dies at the worst moment: one table's files written, but not committed."""
+    """A warehouse in which a job dies at the worst moment: with one table's files written, but not committed."""
 
     def __init__(self, warehouse: Warehouse, stop_in: TableSpec) -> None:
-        super().__init__(warehouse.spark, warehouse.location, warehouse.seed, warehouse.max_patches)
+        super().__init__(**vars(warehouse))
         self._stop_in = stop_in
 
     def table(self, spec: TableSpec) -> Table:

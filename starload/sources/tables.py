@@ -13,6 +13,7 @@ Whatever a stopped job left behind is named by no such file, and is never read.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -23,13 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from starload import filesystem
-from starload.errors import ConcurrentWrite
+from starload.errors import ConcurrentWrite, MissingTable
 from starload.functions.keys import month_key
 from starload.operators.upsert import SEQUENCE_COLUMNS, highest_id
 from starload.session import no_rows
+from starload.sources.buckets import read_bucketed, write_bucketed
 from starload.specs import TableSpec
 
 _MONTH = "yearmonth"
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -61,13 +64,15 @@ class _Version:
     notes: dict[str, str] = field(default_factory=dict)
     highest_id: int = 0
     highest_id_as_of: int = 0
+    buckets: int | None = None
 
 
 class Table:
-    """A table as it stood when this handle was made.
+    """A table as it stood when this handle was made, or at an earlier ``version``.
 
     ``replace``, ``patch`` and ``append`` write files that only this handle sees, until ``commit``.
-    Before its first commit the table has the rows of ``seed``, or none.
+    Before its first commit the table has the rows of ``seed``, or none. ``buckets`` divides a new table's
+    files by key; one that exists keeps its layout.
     """
 
     def __init__(
@@ -77,14 +82,23 @@ class Table:
         spec: TableSpec,
         seed: Callable[[TableSpec], DataFrame] | None = None,
         max_patches: int = 24,
+        buckets: int | None = None,
+        version: int | None = None,
     ) -> None:
         self.spark = spark
         self.location = location
         self.spec = spec
         self._seed = seed
         self._max_patches = max_patches
-        stored = filesystem.read_last(spark, f"{location}/_versions/*.json")
-        self._version = _Version(**json.loads(stored)) if stored else _Version()
+        stored = filesystem.read_last(spark, self._marker(version))
+        if version and not stored:
+            raise MissingTable(f"{spec.name} has no version {version}")
+        self._version = _Version(**json.loads(stored)) if stored else _Version(buckets=buckets)
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._version.number
 
     @property
     def exists(self) -> bool:
@@ -95,6 +109,11 @@ class Table:
         """The folders, relative to the location, that hold the table's rows."""
         return [*self._version.folders, *self._version.patches]
 
+    @property
+    def files(self) -> str:
+        """One glob for all the table's folders. Unless it has patches, any Parquet reader can use that."""
+        return self._glob(self.folders or ["empty"])
+
     @property
     def has_patches(self) -> bool:
         return bool(self._version.patches)
@@ -114,7 +133,8 @@ class Table:
     def tracked(self, months: Collection[int] | None = None) -> DataFrame:
         """Like ``read``, plus each row's feed positions and the ``action`` of the last commit on it."""
         if self.exists or self.folders or self._seed is None:
-            rows = self._scan([name for name in self._version.folders if months is None or _month_of(name) in months])
+            wanted = [name for name in self._version.folders if months is None or _month_of(name) in months]
+            rows = self._scan(wanted, self._version.buckets)
         else:
             rows = self._seed(self.spec).unionByName(self._scan([]), allowMissingColumns=True)
         if self._version.patches:
@@ -122,6 +142,11 @@ class Table:
         action = F.coalesce(F.when(F.col("version") == self._version.number, F.col("action")), F.lit("kept"))
         return rows.select(*self.spec.columns, *SEQUENCE_COLUMNS, action.alias("action"))
 
+    def last_changes(self) -> DataFrame:
+        """The rows that the last commit inserted or updated. Only the files of that commit are read."""
+        rows = self._scan([name for name in self.folders if _version_of(name) == self.version])
+        return rows.where("action IN ('inserted', 'updated')").select(*self.spec.columns)
+
     def months_of(self, rows: DataFrame) -> set[int] | None:
         """The months that ``rows`` fall into; none if the table is not divided by month."""
         if self.spec.month_of is None:
@@ -142,7 +167,7 @@ class Table:
     def replace(self, rows: DataFrame) -> Table:
         """Write ``rows`` as the whole table or, if it is divided by month, as the months they fall into."""
         if self.spec.month_of and self._version.patches:
-            self.fold_patches()
+            self.compact()
         return self._write_base(rows)
 
     def patch(self, rows: DataFrame) -> Table:
@@ -154,16 +179,19 @@ class Table:
         if not self.exists:
             return self._write_base(self._overlay(self.tracked(), rows))
         if len(self._version.patches) >= self._max_patches:
-            self.fold_patches()
+            self.compact()
         self._version.patches.append(self._write(rows))
         return self
 
     def append(self, rows: DataFrame) -> Table:
-        self._version.folders.append(self._write(rows))
+        self._version.folders.append(self._write(rows, self._version.buckets))
         return self
 
-    def fold_patches(self) -> Table:
-        """Rewrite the table, or the months that have patches, so that reading it needs no join."""
+    def compact(self) -> Table:
+        """Rewrite the table, or the months that have patches, into one folder that is read without a join."""
+        if "id" in self.spec.columns:
+            # Deleted rows are about to go for good, and their ids must not be given out again.
+            self.highest_id()
         months = self.months_of(self._scan(self._version.patches))
         return self._write_base(self.tracked(months).drop("action"), emptied=months or ())
 
@@ -174,9 +202,9 @@ class Table:
         version.notes.update(notes)
         if run is not None:
             version.last_runs[run.job] = run.token
-        marker = f"{self.location}/_versions/{version.number:08d}.json"
-        if not filesystem.create_once(self.spark, marker, json.dumps(asdict(version))):
+        if not filesystem.create_once(self.spark, self._marker(version.number), json.dumps(asdict(version))):
             raise ConcurrentWrite(f"{self.spec.name} changed while this job was running; run it again")
+        _log.info("committed version %d of %s", version.number, self.location)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which a retention job may delete once no reader needs them."""
@@ -185,13 +213,23 @@ class Table:
         settled = [name for name in present if _version_of(name) <= self._version.number]
         return [f"{self.location}/{name}" for name in settled if name not in used]
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _marker(self, version: int | None) -> str:
+        name = "*" if version is None else f"{version:08d}"
+        return f"{self.location}/_versions/{name}.json"
+
+    def _glob(self, folders: Sequence[str]) -> str:
+        pattern = folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}"
+        return filesystem.qualified(self.spark, f"{self.location}/{pattern}")
+
+    def _scan(self, folders: Sequence[str], buckets: int | None = None) -> DataFrame:
         schema = self.spec.schema
         for name in (*SEQUENCE_COLUMNS, "version"):
             schema.add(name, LongType())
         schema.add("action", StringType())
         if not folders:
             return no_rows(self.spark, schema)
+        if buckets:
+            return read_bucketed(self.spark, self._glob(folders), schema, self.spec.key, buckets)
         return self.spark.read.schema(schema).parquet(*(f"{self.location}/{name}" for name in folders))
 
     def _newest_patched_rows(self, months: Collection[int] | None) -> DataFrame:
@@ -209,12 +247,15 @@ class Table:
         return rows.where("action IS DISTINCT FROM 'deleted'")
 
     def _write_base(self, rows: DataFrame, emptied: Collection[int] = ()) -> Table:
+        buckets = self._version.buckets
         if self.spec.month_of is None:
-            folders = [self._write(rows)]
+            folders = [self._write(rows, buckets)]
         else:
             rows = rows.withColumn(_MONTH, self._month())
             # A first load arrives sorted by date; after a join with stored rows the months are mixed.
-            folder = self._write(rows.hint("rebalance", _MONTH) if self.exists else rows, partition_by=_MONTH)
+            if self.exists and not buckets:
+                rows = rows.hint("rebalance", _MONTH)
+            folder = self._write(rows, buckets, partition_by=_MONTH)
             names = filesystem.matching_names(self.spark, f"{self.location}/{folder}/{_MONTH}=*")
             replaced = {*emptied, *map(_month_of, names)}
             folders = [name for name in self._version.folders if _month_of(name) not in replaced]
@@ -222,14 +263,17 @@ class Table:
         self._version.folders, self._version.patches = folders, []
         return self
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _write(self, rows: DataFrame, buckets: int | None = None, partition_by: str | None = None) -> str:
         number = self._version.number + 1
         folder = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
         self.spec.check_schema(rows.schema)
         bookkeeping = [name for name in (*SEQUENCE_COLUMNS, "action") if name in rows.columns]
         stored = [*self.spec.columns, *bookkeeping, *filter(None, [partition_by])]
         rows = rows.select(*stored, F.lit(number).cast("bigint").alias("version"))
-        rows.write.parquet(f"{self.location}/{folder}", partitionBy=partition_by)
+        if buckets:
+            write_bucketed(rows, self._glob([folder]), self.spec.key, buckets, partition_by)
+        else:
+            rows.write.parquet(f"{self.location}/{folder}", partitionBy=partition_by)
         return folder
 
     def _month(self) -> Column:

@@ -38,15 +38,15 @@ def write_text_files(pieces: DataFrame, folder: str, order_by: Sequence[str]) ->
     def write_partition(batches):
         import hashlib
         import uuid
-        from itertools import groupby
+        from itertools import groupby, islice
 
         import pyarrow as pa
         import pyarrow.fs
 
         storage, root = pyarrow.fs.FileSystem.from_uri(address)
         storage.create_dir(root)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for name, file_rows in groupby(rows, key=lambda row: row[0]):
+
+        def write_file(name, file_rows):
             draft, digest, size = f"{root}/.{uuid.uuid4().hex}.draft", hashlib.sha256(), 0
             with storage.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
                 for _, text in file_rows:
@@ -54,7 +54,12 @@ def write_text_files(pieces: DataFrame, folder: str, order_by: Sequence[str]) ->
                     digest.update(content)
                     size += stream.write(content)
             storage.move(draft, f"{root}/{name}")
-            yield pa.record_batch({"file_name": [name], "byte_count": [size], "sha256": [digest.hexdigest()]})
+            return {"file_name": name, "byte_count": size, "sha256": digest.hexdigest()}
+
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        files = (write_file(name, file_rows) for name, file_rows in groupby(rows, key=lambda row: row[0]))
+        while receipts := list(islice(files, 1000)):
+            yield pa.RecordBatch.from_pylist(receipts)
 
     ordered = pieces.repartition("file_name").sortWithinPartitions("file_name", *order_by).select("file_name", "text")
     return checkpoint(ordered.mapInArrow(write_partition, "file_name string, byte_count bigint, sha256 string"))

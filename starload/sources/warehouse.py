@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.model import META_TABLES, STAGE_TABLES, instant, number, text
+from starload.model import FACT_SALE, META_TABLES, STAGE_SALE, STAGE_TABLES, instant, number, text
 from starload.sources.extracts import Source
 from starload.sources.tables import Table
 from starload.specs import Field, TableSpec
@@ -23,22 +23,35 @@ _QUARANTINE_FIELDS = (
 class Warehouse:
     """Tables under ``<location>/<namespace>/<name>``.
 
-    With a ``seed``, a staging or metadata table that has never been written reads as the seed's table
-    of that name, so loads can start from existing extracts without copying them first.
+    Args:
+        seed: a staging or metadata table that has never been written reads as the seed's table of that
+            name, so loads can start from existing extracts without copying them first.
+        max_patches: how many small writes a table takes before it is compacted.
+        sale_buckets: stores new tables of staged sales and facts in this many buckets by key. Writing them
+            whole then costs one more shuffle, and later upserts never shuffle the stored rows.
     """
 
-    def __init__(self, spark: SparkSession, location: str, seed: Source | None = None, max_patches: int = 24) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        seed: Source | None = None,
+        max_patches: int = 24,
+        sale_buckets: int | None = None,
+    ) -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.seed = seed
         self.max_patches = max_patches
+        self.sale_buckets = sale_buckets
 
     def table(self, spec: TableSpec) -> Table:
         """A handle on the table's latest committed state."""
         return self._open(Table, spec)
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+    def read(self, spec: TableSpec, version: int | None = None) -> DataFrame:
+        """The table's rows now, or as they stood after an earlier commit."""
+        return self._open(Table, spec, version).read()
 
     def quarantine(self, spec: TableSpec) -> Table:
         """The rows that loads of a table have refused: their id or ``seq``, the reason, and the row as JSON."""
@@ -51,7 +64,8 @@ class Warehouse:
         table.replace(rows).commit()
         return table
 
-    def _open(self, kind: type[Table], spec: TableSpec) -> Table:
-        seeded = self.seed is not None and spec in (*STAGE_TABLES, *META_TABLES)
+    def _open(self, kind: type[Table], spec: TableSpec, version: int | None = None) -> Table:
+        seed = self.seed.read if self.seed is not None and spec in (*STAGE_TABLES, *META_TABLES) else None
+        buckets = self.sale_buckets if spec in (STAGE_SALE, FACT_SALE) else None
         location = f"{self.location}/{spec.namespace}/{spec.short_name}"
-        return kind(self.spark, location, spec, self.seed.read if seeded else None, self.max_patches)
+        return kind(self.spark, location, spec, seed, self.max_patches, buckets, version)

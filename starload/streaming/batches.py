@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starload.scratch import checkpoint
+from starload.scratch import discarding_work_tables, written
 from starload.sources.tables import Run, Table
 from starload.sources.warehouse import Warehouse
 
@@ -31,7 +31,8 @@ def start_stream(
 
     def as_run(batch: DataFrame, number: int) -> None:
         query = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load_batch(batch, Run(name, datetime.now(UTC), id=f"{query}/{number}"))
+        with discarding_work_tables():
+            load_batch(batch, Run(name, datetime.now(UTC), id=f"{query}/{number}"))
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(as_run)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -45,7 +46,7 @@ def add_to_totals(table: Table, amounts: DataFrame, run: Run) -> None:
     key = list(table.spec.key)
     measures = [name for name in table.spec.columns if name not in key]
     sums = [F.sum(name).alias(name) for name in measures]
-    changes = checkpoint(amounts.groupBy(*key).agg(*sums))
+    changes = written(amounts.groupBy(*key).agg(*sums))
     totals = table.read().join(changes, key, "semi").unionByName(changes).groupBy(*key).agg(*sums)
     emptied = F.expr(" AND ".join(f"{name} = 0" for name in measures))
     table.patch(totals.withColumn("action", F.when(emptied, "deleted"))).commit(run)

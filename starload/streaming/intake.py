@@ -15,7 +15,7 @@ from starload.operators.constraints import accepted, rejected
 from starload.operators.joins import lookup
 from starload.plans.loading import commit_load
 from starload.plans.staging import screen_sale_rows
-from starload.scratch import checkpoint
+from starload.scratch import checkpoint, written
 from starload.sources.tables import Run
 from starload.sources.warehouse import Warehouse
 from starload.specs import Field, TableSpec
@@ -97,7 +97,7 @@ def stream_early_sales(
     there is ``in_time`` if the announcement came first, ``released`` if it came within ``grace``, and else
     ``overdue``. An earlier announcement that arrives late corrects the status.
     """
-    announcements = master_feed.where("entity = 'customer'").select("customer_nk", F.col("received_at").alias("announced_at"))
+    announcements = master_feed.where("entity = 'customer'").selectExpr("customer_nk", "received_at AS announced_at")
     events = sale_feed.unionByName(announcements, allowMissingColumns=True).where("customer_nk IS NOT NULL")
 
     def load_batch(batch: DataFrame, run: Run) -> None:
@@ -107,7 +107,8 @@ def stream_early_sales(
         announced = _record_announcements(batch.where("seq IS NULL"), warehouse, run)
 
         staged = warehouse.read(STAGE_CUSTOMER).select(F.col("nk_number").alias("customer_nk"))
-        arrivals = lookup(batch.where("seq IS NOT NULL").select(*SALE_FEED.columns), staged, "customer_nk", "anti")
+        statements = batch.where("seq IS NOT NULL").select(*SALE_FEED.columns).distinct()
+        arrivals = lookup(statements, staged, "customer_nk", "anti")
         earlier = waiting.read().union(released.read().select(*SALE_FEED.columns))
         sales = arrivals.unionByName(lookup(earlier, announced, "customer_nk", "semi")).distinct()
         sales = checkpoint(lookup(sales, warehouse.read(ANNOUNCEMENTS), "customer_nk", "left"))
@@ -128,7 +129,7 @@ def early_sales(warehouse: Warehouse) -> DataFrame:
 def _record_announcements(announcements: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
     """Store each customer's earliest announcement, and return the customers that the batch announces."""
     earliest = F.min("announced_at").alias("announced_at")
-    incoming = checkpoint(announcements.groupBy("customer_nk").agg(earliest))
+    incoming = written(announcements.groupBy("customer_nk").agg(earliest))
     table = warehouse.table(ANNOUNCEMENTS)
     both = table.read().join(incoming, "customer_nk", "semi").union(incoming)
     table.patch(both.groupBy("customer_nk").agg(earliest)).commit(run)
@@ -137,4 +138,5 @@ def _record_announcements(announcements: DataFrame, warehouse: Warehouse, run: R
 
 def _release_status(grace: timedelta) -> Column:
     wait = F.unix_micros("announced_at") - F.unix_micros("received_at")
-    return F.when(wait <= 0, "in_time").when(wait <= grace // timedelta(microseconds=1), "released").otherwise("overdue")
+    longest = grace // timedelta(microseconds=1)
+    return F.when(wait <= 0, "in_time").when(wait <= longest, "released").otherwise("overdue")

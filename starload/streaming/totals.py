@@ -15,7 +15,7 @@ from starload.functions.time_of_day import quarter_hour
 from starload.model import instant, number, text
 from starload.operators.intervals import merge_intervals
 from starload.operators.upsert import collapse_changes, upsert
-from starload.scratch import checkpoint
+from starload.scratch import checkpoint, written
 from starload.sources.tables import Run
 from starload.sources.warehouse import Warehouse
 from starload.specs import Field, TableSpec
@@ -85,11 +85,12 @@ def stream_net_store_totals(sale_feed: DataFrame, warehouse: Warehouse, interval
         current = warehouse.table(CURRENT_SALES)
         if current.has_finished(run):
             return
-        changes = checkpoint(collapse_changes(batch, CURRENT_SALES))
-        before = checkpoint(current.tracked().join(changes, "nk", "semi"))
+        changes = written(collapse_changes(batch, CURRENT_SALES))
+        before = written(current.tracked().join(changes, "nk", "semi"))
         after = upsert(before, changes, CURRENT_SALES, run.load_time)
         # The totals commit first, because what has to be taken back is gone once the sales are stored.
-        add_to_totals(warehouse.table(NET_STORE_TOTALS), _contributions(after, 1).union(_contributions(before, -1)), run)
+        difference = _contributions(after, 1).union(_contributions(before, -1))
+        add_to_totals(warehouse.table(NET_STORE_TOTALS), difference, run)
         current.patch(after).commit(run)
 
     usable = sale_feed.dropna(subset=["nk", "store_nk", "price", "amount"]).select("seq", *CURRENT_SALES.columns)
@@ -130,7 +131,8 @@ def stream_customer_visits(
         )
         before = checkpoint(nearby.join(batch.select(*shopper).distinct(), shopper, "semi"))
         sums = [field.name for field in _TOTALS]
-        after = checkpoint(merge_intervals(before.unionByName(batch), shopper, "visit_start", "visit_end", max_gap, sums))
+        visits = before.unionByName(batch)
+        after = checkpoint(merge_intervals(visits, shopper, "visit_start", "visit_end", max_gap, sums))
         absorbed = before.join(after, key, "anti").withColumn("action", F.lit("deleted"))
         table.patch(after.unionByName(absorbed, allowMissingColumns=True)).commit(run)
 

@@ -15,7 +15,8 @@ from starload.operators.upsert import collapse_changes, stamp
 from starload.plans.facts import IdMaps, key_sales, last_per_key, left_out, write_facts
 from starload.plans.loading import commit_load, write_upsert
 from starload.plans.staging import screen_member_rows, stage_sales
-from starload.scratch import checkpoint
+from starload.plans.star import dimension_ids
+from starload.scratch import written
 from starload.sources.tables import Run
 from starload.sources.warehouse import Warehouse
 from starload.streaming.batches import start_stream
@@ -42,7 +43,7 @@ def stream_dimension(
 
         def write() -> None:
             rows = accepted(screened).select("seq", F.col("nk_number").alias("nk"), *member.attributes)
-            changes = stamp(checkpoint(collapse_changes(rows, member.dimension)), run.load_time)
+            changes = stamp(written(collapse_changes(rows, member.dimension)), run.load_time)
             write_upsert(table, changes, run, ["first_seq"], as_patch=True)
 
         if not table.has_finished(run):
@@ -53,19 +54,24 @@ def stream_dimension(
 
 
 def stream_fact_sale(
-    sales: DataFrame, id_maps: IdMaps, warehouse: Warehouse, zone: str = "UTC", interval: str | None = None
+    sales: DataFrame,
+    warehouse: Warehouse,
+    id_maps: IdMaps | None = None,
+    zone: str = "UTC",
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Upsert a fact for each sale as it reaches staging.
 
     A stream cannot wait to see whether a fact key is shared, so of such sales the one with the highest id
-    stands. That id is kept as the fact's ``last_seq``.
+    stands. That id is kept as the fact's ``last_seq``. Without ``id_maps``, each batch is matched to the
+    warehouse's dimensions as they are then.
     """
 
     def load_batch(batch: DataFrame, run: Run) -> None:
         table = warehouse.table(FACT_SALE)
         if table.has_finished(run):
             return
-        keyed = checkpoint(key_sales(batch, id_maps, zone))
+        keyed = written(key_sales(batch, id_maps or dimension_ids(warehouse, warehouse), zone), compression="snappy")
 
         def write() -> None:
             write_facts(table, last_per_key(keyed.withColumnRenamed("id", "seq"), "seq"), run, as_patch=True)

@@ -35,7 +35,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         if actual[name].equals(expected[name]):
             continue
         for row, (left, right) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)):
-            assert _same(left, right), f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+            assert _same(left, right), f"{name}: {actual.take([row]).to_pylist()} != {expected.take([row]).to_pylist()}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

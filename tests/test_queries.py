@@ -23,7 +23,10 @@ STATEMENTS = {
     star.load_dim_store: star.STORE_DIMENSION_SQL,
     star.load_fact_sale: star.SALES_FACT_SQL,
     star.load_sale_star: star.JOINED_STAR_SQL,
+    star.load_star_by_id: star.FACTS_MATCHED_BY_ID_SQL,
     star.refresh_sale_star: star.RELOADED_FACTS_SQL,
+    star.retire_stale_facts: star.RETIRED_FACTS_SQL,
+    calendars.dim_time_sales: calendars.SALES_BY_MINUTE_SQL,
     star.resume_sale_star: star.RESTART_DRILL_SQL,
     star.load_fact_strict: star.DELIVERY_VERDICTS_SQL,
     star.load_fact_increment: star.MONTHLY_CHANGES_SQL,
@@ -63,6 +66,7 @@ STATEMENTS = {
     audits.id_join_audit: audits.ID_JOIN_OUTCOMES_SQL,
     audits.late_arrivals: audits.LATE_ARRIVALS_SQL,
     audits.price_outliers: audits.PRICE_OUTLIERS_SQL,
+    audits.star_integrity: audits.UNMATCHED_FACTS_SQL,
     reports.store_quarter_sales: reports.STORE_QUARTER_SALES_SQL,
     reports.sales_by_parameters: reports.CHRISTMAS_TRADE_SQL,
     reports.sales_rollup: reports.SALES_ROLLUP_SQL,
