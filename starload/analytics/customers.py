@@ -102,11 +102,12 @@ def segments(staging: Source, count: int = 4, seed: int = 7) -> DataFrame:
     partitions = int(staging.spark.conf.get("spark.sql.shuffle.partitions"))
     spread = shopping_habits(staging).repartition(partitions, "customer_nk")
     habits = checkpoint(spread.sortWithinPartitions("customer_nk"))
-    if habits.isEmpty():
-        return habits.withColumn("segment", F.lit(0))
 
     # Without this, scaling would blow the summation error in a constant feature up to variance 1.
     steady = {f"steady_{name}": F.round(name, 9) for name in _HABITS}
+    if len(habits.select(*steady.values()).distinct().take(2)) < 2:
+        return habits.withColumn("segment", F.lit(0))
+
     habits = habits.withColumns(steady)
     model = Pipeline(
         stages=[

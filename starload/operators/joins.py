@@ -15,6 +15,8 @@ Key = tuple[str, ...]
 # The heaviest keys are salted; adaptive execution splits whatever skew remains beyond them.
 _HEAVIEST_KEYS = 256
 _ROWS_WORTH_SPLITTING = 1000
+# Slices of a hot key are hashed to partitions, so only many thin ones fill the partitions evenly.
+_SLICES_PER_PARTITION = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -67,15 +69,16 @@ def _join_all(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str) -> Dat
 
 
 def _salts_of_hot_values(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:
-    """Per key, the hash of each hot value and the number of partitions to spread it over. Takes one pass."""
+    """Per key, the hash of each hot value and the number of slices to cut its rows into. Takes one pass."""
     if not keys:
         return {}
     sketches = (F.call_function("approx_top_k", F.xxhash64(*key), F.lit(_HEAVIEST_KEYS)) for key in keys)
     total, *heaviest = rows.agg(F.count("*"), *sketches).first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(total / partitions / 4, _ROWS_WORTH_SPLITTING)
+    hot = max(total / partitions / 4, _ROWS_WORTH_SPLITTING)
+    slice_size = total / partitions / _SLICES_PER_PARTITION
     return {
-        key: {value: math.ceil(count / share) for value, count in counts if count > share}
+        key: {value: math.ceil(count / slice_size) for value, count in counts if count > hot}
         for key, counts in zip(keys, heaviest, strict=True)
     }
 

@@ -9,9 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starload.model import MASTER_FEED, META_TABLES, SALE_FEED, STAGE_TABLES
-
-EXTRACTS = (*STAGE_TABLES, *META_TABLES, SALE_FEED, MASTER_FEED)
+from tests.builders import EXTRACTS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

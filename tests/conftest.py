@@ -1,18 +1,21 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from starload import Warehouse, build_session
+from starload import Extracts, Warehouse, build_session
+from tests.builders import write_extracts
+from tests.odd_rows import odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -32,6 +35,28 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir(extracts: Callable[..., Extracts]) -> str:
+    return extracts(**odd_tables()).location
+
+
+@pytest.fixture(scope="session")
+def empty_dir(extracts: Callable[..., Extracts]) -> str:
+    return extracts().location
+
+
+@pytest.fixture(scope="session")
+def extracts(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Extracts]:
+    """Writes a new set of extracts from lists of rows that are given by table name."""
+    return lambda **tables: write_extracts(spark, tmp_path_factory.mktemp("extracts"), **tables)
+
+
+@pytest.fixture(scope="session")
+def seeded(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Warehouse]:
+    """Makes a new warehouse whose staging and metadata start from a source."""
+    return lambda source, **options: Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")), source, **options)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

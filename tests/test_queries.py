@@ -1,10 +1,24 @@
-"""Every query that has a statement in SQL gives the same rows as that statement."""
+"""Every query runs on sample, odd and empty extracts, and gives the same rows as its SQL if it has any."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from starload.queries import audits, calendars, dependencies, metadata, models, reports, staging, star, streams
+from starload.queries import (
+    all_queries,
+    audits,
+    calendars,
+    dependencies,
+    metadata,
+    models,
+    reports,
+    staging,
+    star,
+    streams,
+)
+from tests.builders import NO_BROADCAST, plan_of, settings
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -91,9 +105,41 @@ STATEMENTS = {
     models.price_elasticity: models.DEMAND_CURVES_SQL,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+# Operators that would not survive a large table.
+UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def check(spark, query, folder: str, session_settings: dict[str, str]) -> None:
+    session = spark.newSession()
+    with settings(session, session_settings):
+        result = query(session, folder)
+        plan = plan_of(result)
+        assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+        if query in STATEMENTS:
+            assert_matches_sql(result, STATEMENTS[query], folder)
+        else:
+            result.toArrow()
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, odd_dir, empty_dir):
+    """Starts all selected cases side by side, since on so few rows each mostly waits for Spark to plan."""
+    # The odd extracts also take the paths for tables that are too large to broadcast.
+    inputs = {"sample": (data_dir, {}), "odd": (odd_dir, NO_BROADCAST), "empty": (empty_dir, {})}
+    cases = [item for item in request.session.items if item.function is test_query]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        case.nodeid: pool.submit(check, spark, case.callspec.params["query"], *inputs[case.callspec.params["rows"]])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("rows", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("query", all_queries().values(), ids=all_queries())
+def test_query(request, outcomes, query, rows):
+    outcomes[request.node.nodeid].result()
 
 
-@each_query
-def test_on_sample_extracts(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_every_query_says_what_it_does():
+    assert [name for name, query in all_queries().items() if not query.__doc__] == []
