@@ -19,13 +19,12 @@ from starload.plans.calendars import FIRST_DAY, dim_date
 from starload.scratch import checkpoint
 from starload.sources.extracts import Source
 
-_SALES_EXTRACT = """
-SELECT sale.nk, store.name AS store_name, sale.sale_date, sale.amount, sale.price AS value
-FROM {sales} sale JOIN {stores} store ON store.id = sale.id_store
-WHERE sale.sale_date >= timestamp_seconds(86400L * unix_date(:first_day))
-  AND sale.sale_date < timestamp_seconds(86400L * (unix_date(:last_day) + 1))
-  AND store.name != :excluded_store
+_SALES_OF_PERIOD = """
+SELECT nk, id_store, sale_date, amount, price AS value FROM {sales}
+WHERE sale_date >= timestamp_seconds(86400L * unix_date(:first_day))
+  AND sale_date < timestamp_seconds(86400L * (unix_date(:last_day) + 1))
 """
+_OTHER_STORES = "SELECT id AS id_store, name AS store_name FROM {stores} WHERE name != :excluded_store"
 
 
 def sales_extract(staging: Source, *, first_day: date, last_day: date, excluded_store: str) -> DataFrame:
@@ -33,8 +32,9 @@ def sales_extract(staging: Source, *, first_day: date, last_day: date, excluded_
     parameters = {"first_day": first_day, "last_day": last_day, "excluded_store": excluded_store}
     if unset := [name for name, value in parameters.items() if value is None]:
         raise ValueError(f"no value for {', '.join(unset)}")
-    tables = {"sales": staging.read(STAGE_SALE), "stores": staging.read(STAGE_STORE)}
-    return staging.spark.sql(_SALES_EXTRACT, args=parameters, **tables)
+    sales = staging.spark.sql(_SALES_OF_PERIOD, args=parameters, sales=staging.read(STAGE_SALE))
+    stores = staging.spark.sql(_OTHER_STORES, args=parameters, stores=staging.read(STAGE_STORE))
+    return lookup(sales, stores, "id_store").select("nk", "store_name", "sale_date", "amount", "value")
 
 
 def store_quarter_sales(star: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.operators.joins import lookup
+from starload.operators.joins import join_many, lookup
 from starload.scratch import written
 
 # Up to this size a basket yields a bounded number of pairs per item.
@@ -47,7 +47,7 @@ def frequent_pairs(
 
 
 def _meetings(contents: DataFrame, basket: list[str]) -> DataFrame:
-    pairs = lookup(contents, contents.withColumnRenamed("item", "other"), basket).where("item < other")
+    pairs = join_many(contents, contents.withColumnRenamed("item", "other"), basket).where("item < other")
     return pairs.groupBy("item", "other").agg(F.count("*").alias("basket_count"))
 
 

@@ -41,6 +41,25 @@ def star_join(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inne
     return _join_all(rows, {(column,): table for column, table in tables.items()}, how)
 
 
+def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side or on both, as at the hub of a graph.
+
+    Unless one side is small enough to broadcast, each is salted where it is hot and repeated where the other is.
+    """
+    key = tuple(on)
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(key))
+    if fits_broadcast(left):
+        return F.broadcast(left).join(right, list(key))
+    left_salts, right_salts = (_salts_of_hot_values(side, [key])[key] for side in (left, right))
+    if left_salts:
+        left, right = _salted(left, right, key, left_salts, "_left_salt")
+    if right_salts:
+        right, left = _salted(right, left, key, right_salts, "_right_salt")
+    salts = [name for name in ("_left_salt", "_right_salt") if name in left.columns]
+    return left.join(right, [*key, *salts]).drop(*salts)
+
+
 def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key a table lacks. Neither side may repeat a key often.
 
@@ -62,7 +81,8 @@ def _join_all(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str) -> Dat
         if key not in salts:
             rows = rows.join(F.broadcast(table), list(key), how)
         elif salts[key]:
-            rows = _salted_join(rows, table, key, salts[key], how)
+            spread, repeated = _salted(rows, table, key, salts[key], "_salt")
+            rows = spread.join(repeated, [*key, "_salt"], how).drop("_salt")
         else:
             rows = rows.join(table, list(key), how)
     return rows
@@ -83,11 +103,13 @@ def _salts_of_hot_values(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, dict
     }
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: Key, salts: Mapping[int, int], how: str) -> DataFrame:
+def _salted(
+    rows: DataFrame, table: DataFrame, key: Key, salts: Mapping[int, int], column: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows, each with one salt of its key, and the table with its rows repeated for every salt."""
     value = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
     salts_by_value = F.map_from_arrays(long_array(salts), long_array(salts.values()))
     salt_count = F.coalesce(F.try_element_at(salts_by_value, value), F.lit(1))
     # The salt depends on the row's content alone, so a retried task sends each row the same way.
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salt_count))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return spread.join(repeated, [*key, "_salt"], how).drop("_salt")
+    spread = rows.withColumn(column, F.pmod(F.hash(*rows.columns), salt_count))
+    return spread, table.withColumn(column, F.explode(F.sequence(F.lit(0), salt_count - 1)))

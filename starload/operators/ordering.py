@@ -31,18 +31,17 @@ def mark_crowded(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``is_shared``, true for the rows of keys that are so frequent that a small probe sees them twice.
 
     This only prepares ``number_by_key``, which finds all other shared keys: whatever the probe sees, no row
-    is dropped and the final answer is exact.
+    is dropped and the final answer is exact. Keys with a null part are not marked.
     """
-    whole_key = F.struct(*key).alias("_key")
     crowded = (
         rows.sample(_PROBED_SHARE, seed=0)
-        .groupBy(whole_key)
+        .groupBy(*key)
         .agg(F.count("*").alias("_seen"))
         .where("_seen > 1")
         .orderBy(F.desc("_seen"))
         .limit(_CROWDED_KEYS)
     )
-    probed = rows.select("*", whole_key).join(F.broadcast(crowded), "_key", "left")
+    probed = rows.join(F.broadcast(crowded), list(key), "left")
     return probed.select(*rows.columns, F.col("_seen").isNotNull().alias("is_shared"))
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import lookup
+from starload.operators.joins import join_many, lookup
 from starload.scratch import WorkTable
 
 # A table of multi-edge hops may grow to this many times the number of edges.
@@ -78,7 +78,7 @@ def paths_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
     reach, stride, may_grow = 0, 1, True
     while True:
         frontier = paths.where(F.col("depth") > reach - stride).withColumnRenamed("child", "_via")
-        onward = lookup(frontier, hops.withColumnRenamed("parent", "_via"), "_via").drop("_via")
+        onward = join_many(frontier, hops.toDF("_via", "child"), ["_via"]).drop("_via")
         onward = onward.withColumn("depth", F.col("depth") + stride).where("depth <= radius" if carried else "true")
         paths = state.save(
             paths.unionByName(onward).groupBy(*carried, "parent", "child").agg(F.min("depth").alias("depth"))
@@ -88,7 +88,7 @@ def paths_from(edges: DataFrame, starts: DataFrame) -> DataFrame:
             return paths.drop("radius")
         may_grow = may_grow and _two_hop_count(hops) <= budget
         if may_grow:
-            double = lookup(hops.withColumnRenamed("child", "_via"), hops.withColumnRenamed("parent", "_via"), "_via")
+            double = join_many(hops.toDF("parent", "_via"), hops.toDF("_via", "child"), ["_via"])
             hops, stride = hop_state.save(double.select("parent", "child").distinct()), stride * 2
 
 
@@ -154,7 +154,7 @@ def _shortest(paths: DataFrame, group: Sequence[str]) -> DataFrame:
 def _joined(first: DataFrame, second: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each path of ``first`` continued by each path of ``second`` that starts at its end."""
     onward = second.withColumnsRenamed({"parent": "_via", "depth": "_onward"})
-    joined = lookup(first.withColumnRenamed("child", "_via"), onward, [*group, "_via"])
+    joined = join_many(first.withColumnRenamed("child", "_via"), onward, [*group, "_via"])
     return joined.select(*group, "parent", "child", (F.col("depth") + F.col("_onward")).alias("depth"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starload.model import META_CLOSURE, META_DAG, META_LINK, number
 from starload.operators.components import connected_components, cyclic_components
-from starload.operators.joins import lookup, star_join
+from starload.operators.joins import join_many, lookup, star_join
 from starload.operators.paths import longest_path_into, paths_from, shortened_pairs, transitive_closure
 from starload.plans.dags import dag_nodes
 from starload.scratch import written
@@ -145,7 +145,7 @@ def redundant_edges(graph: TaskGraph) -> DataFrame:
     nearby = paths_from(edges, shortcuts.groupBy("parent").agg(F.max(skipped).alias("radius")))
     targets = shortcuts.select("child").distinct()
     last_steps = lookup(edges, targets, "child", "semi").selectExpr("parent AS via", "child")
-    detours = lookup(nearby.where("depth > 0").selectExpr("parent", "child AS via"), last_steps, "via")
+    detours = join_many(nearby.where("depth > 0").selectExpr("parent", "child AS via"), last_steps, ["via"])
     implied = detours.select("parent", "child", F.lit(True).alias("is_redundant")).distinct()
     return (
         edges.join(implied, ["parent", "child"], "left")

@@ -20,7 +20,7 @@ from starload.model import (
     META_TEMPLATE,
 )
 from starload.operators.constraints import reject_where, screen
-from starload.operators.joins import lookup, star_join
+from starload.operators.joins import join_many, lookup, star_join
 from starload.operators.upsert import LOAD_USER, collapse_changes, single_value
 from starload.plans.dags import dag_nodes
 from starload.plans.loading import apply_log, write_upsert
@@ -133,7 +133,8 @@ def add_fan_in(feeds: Source, warehouse: Warehouse, load_time: datetime, run_id:
     chosen = star_join(requests, {"dag_id": _dag_ids(warehouse), "name": _task_ids(warehouse)})
     finals = lookup(nodes, written(chosen.select("id_dag", "id_task")), ["id_dag", "id_task"], "semi")
 
-    waits = lookup(nodes.selectExpr("id_dag", "id AS parent"), finals.selectExpr("id_dag", "id AS child"), "id_dag")
+    parents, children = nodes.selectExpr("id_dag", "id AS parent"), finals.selectExpr("id_dag", "id AS child")
+    waits = join_many(parents, children, ["id_dag"])
     rows = waits.where("parent != child").select(
         composite_key(F.col("id_dag"), F.col("parent"), F.col("child")).alias("nk"),
         "parent",

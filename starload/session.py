@@ -29,8 +29,12 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A table's version file says that it is complete, so it needs no _SUCCESS file as well.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # A load compiles several hundred classes, and the next load or micro-batch needs the same ones.
+    # Isolation would give every stream's session a class loader, and so a compilation, of its own.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -26,6 +26,7 @@ from pyspark.sql.types import LongType, StringType
 from starload import filesystem
 from starload.errors import ConcurrentWrite, MissingTable
 from starload.functions.keys import month_key
+from starload.functions.literals import quoted_name
 from starload.operators.upsert import SEQUENCE_COLUMNS, highest_id
 from starload.session import no_rows
 from starload.sources.buckets import read_bucketed, write_bucketed
@@ -128,19 +129,17 @@ class Table:
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The declared columns of the whole table, or of some ``yyyymm`` months."""
-        return self.tracked(months).select(*self.spec.columns)
+        if self._is_seed():
+            return self._seed(self.spec)
+        return self._stored(months).selectExpr(*self._columns())
 
     def tracked(self, months: Collection[int] | None = None) -> DataFrame:
         """Like ``read``, plus each row's feed positions and the ``action`` of the last commit on it."""
-        if self.exists or self.folders or self._seed is None:
-            wanted = [name for name in self._version.folders if months is None or _month_of(name) in months]
-            rows = self._scan(wanted, self._version.buckets)
-        else:
-            rows = self._seed(self.spec).unionByName(self._scan([]), allowMissingColumns=True)
-        if self._version.patches:
-            rows = self._overlay(rows, self._newest_patched_rows(months))
-        action = F.coalesce(F.when(F.col("version") == self._version.number, F.col("action")), F.lit("kept"))
-        return rows.select(*self.spec.columns, *SEQUENCE_COLUMNS, action.alias("action"))
+        if self._is_seed():
+            unknown = (f"bigint(NULL) AS {name}" for name in SEQUENCE_COLUMNS)
+            return self._seed(self.spec).selectExpr("*", *unknown, "'kept' AS action")
+        action = f"coalesce(IF(version = {self.version}, action, NULL), 'kept') AS action"
+        return self._stored(months).selectExpr(*self._columns(), *SEQUENCE_COLUMNS, action)
 
     def last_changes(self) -> DataFrame:
         """The rows that the last commit inserted or updated. Only the files of that commit are read."""
@@ -213,6 +212,17 @@ class Table:
         settled = [name for name in present if _version_of(name) <= self._version.number]
         return [f"{self.location}/{name}" for name in settled if name not in used]
 
+    def _is_seed(self) -> bool:
+        return self._seed is not None and not self.exists and not self.folders
+
+    def _columns(self) -> list[str]:
+        return [quoted_name(name) for name in self.spec.columns]
+
+    def _stored(self, months: Collection[int] | None) -> DataFrame:
+        wanted = [name for name in self._version.folders if months is None or _month_of(name) in months]
+        rows = self._scan(wanted, self._version.buckets)
+        return self._overlay(rows, self._newest_patched_rows(months)) if self.has_patches else rows
+
     def _marker(self, version: int | None) -> str:
         name = "*" if version is None else f"{version:08d}"
         return f"{self.location}/_versions/{name}.json"
@@ -268,8 +278,7 @@ class Table:
         folder = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
         self.spec.check_schema(rows.schema)
         bookkeeping = [name for name in (*SEQUENCE_COLUMNS, "action") if name in rows.columns]
-        stored = [*self.spec.columns, *bookkeeping, *filter(None, [partition_by])]
-        rows = rows.select(*stored, F.lit(number).cast("bigint").alias("version"))
+        rows = rows.selectExpr(*self._columns(), *bookkeeping, *filter(None, [partition_by]), f"{number}L AS version")
         if buckets:
             write_bucketed(rows, self._glob([folder]), self.spec.key, buckets, partition_by)
         else:

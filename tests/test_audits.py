@@ -13,8 +13,8 @@ from starload.audits.warehouse import unmatched_facts
 from starload.model import DIM_STORE, MASTER_FEED
 from starload.operators.constraints import json_violations
 from starload.plans.star import load_sale_star
+from tests.brute_force import kind_by_parser
 from tests.builders import NIGHT_1, members, read_rows, records, sale
-from tests.test_text import kind_by_parser
 
 
 def test_duplicate_customers_differ_only_in_case_and_spacing(extracts):

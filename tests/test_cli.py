@@ -5,7 +5,7 @@ from __future__ import annotations
 from starload.cli import main
 from starload.model import FACT_SALE, STAGE_SALE
 from tests.builders import NIGHT_1, NIGHT_2, add_file, fed_sale, members, records, sale
-from tests.test_metadata import REQUESTS
+from tests.dag_requests import REQUESTS
 
 
 def test_from_extracts_to_facts_and_files(spark, extracts, warehouse, tmp_path, capsys):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
 from functools import cache
 from itertools import pairwise
 from random import Random
@@ -12,6 +11,7 @@ import pytest
 from starload.operators.components import connected_components, cyclic_components
 from starload.operators.paths import longest_path_into, paths_from, shortened_pairs, transitive_closure
 from starload.scratch import written
+from tests.brute_force import distances
 from tests.builders import frame, records
 
 
@@ -31,22 +31,6 @@ def many_shapes() -> list[tuple[int, int]]:
     return sorted({(names[100 * n + a], names[100 * n + b]) for n, shape in enumerate(shapes) for a, b in shape})
 
 
-def distances(edges: list[tuple[int, int]]) -> dict[tuple[int, int], int]:
-    """The fewest edges between all connected pairs, and 0 from each node to itself."""
-    children = defaultdict(list)
-    for parent, child in edges:
-        children[parent].append(child)
-    found = {(node, node): 0 for edge in edges for node in edge}
-    queue = deque(found)
-    while queue:
-        start, end = queue.popleft()
-        for child in children[end]:
-            if (start, child) not in found:
-                found[start, child] = found[start, end] + 1
-                queue.append((start, child))
-    return found
-
-
 EDGES = many_shapes()
 NODES = sorted({node for edge in EDGES for node in edge})
 DISTANCES = distances(EDGES)

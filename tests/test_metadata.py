@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 
 import pytest
@@ -17,26 +16,10 @@ from starload.plans.generator import generate_dag_files, render_tasks, write_man
 from starload.plans.metadata import assign_default_templates, load_all_metadata, load_metadata
 from starload.queries.dependencies import FULL_CLOSURE_SQL
 from starload.queries.metadata import ACTIVE_DAGS_SQL, ANCHORED_DEPENDENCIES_SQL, DAG_TASKS_SQL
+from tests.brute_force import render
 from tests.builders import NIGHT_1, NIGHT_2, at, read_rows, records
 from tests.compare import assert_matches_sql, run_sql
-
-FLOW = (
-    "{{dag_id}} from {{start_date}} at {{schedule_interval}}\n"
-    "{% for step in tasks %}\n{{step}}\n{% endfor %}\n"
-    "{% for edge in dependencies %}\n{{ edge }}\n{% endfor %}\n"
-)
-STEP = "{{task_id}}@{{task_conn}}: {{cmd}}"
-TASKS = ["fetch", "clean", "publish"]
-REQUESTS = [
-    {"entity": "schedule", "name": "late", "dag_id": "sales", "execute_at": "59 23 * * *"},
-    {"entity": "template", "name": "plain_flow", "type": "dag", "template_src": FLOW},
-    {"entity": "template", "name": "call_routine", "type": "task", "template_src": STEP},
-    *({"entity": "dag", "dag_id": name, "dag_start_date": "(2009, 1, 2)"} for name in ("sales", "stock", "idle")),
-    *({"entity": "task", "name": name, "cmd": f"run {name}"} for name in TASKS),
-    {"entity": "task", "name": "fetch", "cmd": "a second command, which is ignored"},
-    {"entity": "link", "dag_id": "sales", "task_names": TASKS, "task_conn": "main", "name": "publish"},
-    {"entity": "link", "dag_id": "stock", "task_names": ["clean", "publish"]},
-]
+from tests.dag_requests import FLOW, REQUESTS
 
 
 @pytest.fixture(scope="module")
@@ -139,19 +122,6 @@ def test_template_problems(extracts):
     ]
 
 
-def render(template: str, values: dict) -> str:
-    """One template, filled in by a single pass from left to right."""
-
-    def replacement(match: re.Match) -> str:
-        item, items, body, name = match.groups()
-        if name:
-            return values.get(name, "")
-        return "".join(render(body, values | {item: entry}) for entry in values[items])
-
-    loop = r"\{% *for +(\w+) +in +(\w+) *%\}\n?(.*?)\{% *endfor *%\}\n?"
-    return re.sub(loop + r"|\{\{ *(\w+) *\}\}", replacement, template, flags=re.ASCII | re.DOTALL)
-
-
 def rendered_tasks(folder: str) -> list[tuple[int, int, str | None]]:
     sources = []
     for task in run_sql(DAG_TASKS_SQL, folder).to_pylist():

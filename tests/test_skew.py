@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.cooccurrence import frequent_pairs
-from starload.operators.joins import absent_from, lookup, star_join
+from starload.operators.joins import absent_from, join_many, lookup, star_join
 from starload.operators.ordering import mark_crowded, number_by_key, number_rows, running_total
 from starload.scratch import written
 from tests.builders import MANY_PARTITIONS, NO_BROADCAST, frame, plan_of, records, settings
@@ -45,6 +45,19 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed):
     assert largest_share(star_join(skewed, {"key": table}), F.spark_partition_id()) < 0.25
 
 
+def test_keys_may_be_hot_on_either_side_of_a_join(spark, skewed):
+    others = spark.range(ROWS).selectExpr("IF(id % 2 = 1, 1, id) AS key", "id AS other")
+    assert largest_share(join_many(skewed, others, ["key"]), F.spark_partition_id()) < 0.25
+    assert records(join_many(skewed, others, ["key"])) == records(skewed.join(others, "key"))
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark, skewed):
+    left, right = (spark.range(1200).selectExpr("0 AS key", f"id AS {side}") for side in "ab")
+    pairs = join_many(left, right, ["key"])
+    assert largest_share(pairs, F.spark_partition_id()) < 0.25
+    assert records(pairs, "count(*)", "count(DISTINCT a, b)") == [(1200**2, 1200**2)]
+
+
 def test_only_a_table_within_the_size_limit_is_broadcast(spark):
     rows, small, large = spark.range(10**6), written(spark.range(100)), written(spark.range(50_000))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):

@@ -15,6 +15,7 @@ from starload.functions.keys import composite_key, fact_key
 from starload.functions.schedules import daily_start_minute, start_date
 from starload.functions.templates import fill, has_other_tags, named, sections
 from starload.functions.text import cut_excess_spaces, first_character, overruns
+from tests.brute_force import kind_by_parser
 from tests.builders import frame, records
 
 JSON_VALUES = st.recursive(
@@ -29,18 +30,6 @@ def applied(spark, function, texts) -> dict:
     return dict(records(frame(spark, "text string", zip(texts)).select("text", function(F.col("text")))))
 
 
-def kind_by_parser(text: str) -> str | None:
-    def refuse(constant: str):
-        raise ValueError(constant)
-
-    try:
-        value = json.loads(text, parse_constant=refuse)
-    except ValueError:
-        return None
-    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
-    return kinds.get(type(value), "number")
-
-
 def test_json_agrees_with_a_parser_on_all_short_token_sequences(spark):
     tokens = ["{", "}", "[", "]", ":", ",", '"s"', "1"]
     texts = ["".join(parts) for length in range(6) for parts in product(tokens, repeat=length)]
