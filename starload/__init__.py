@@ -2,7 +2,7 @@
 
 from starload.session import build_session
 from starload.sources.database import Database
-from starload.sources.extracts import Extracts
+from starload.sources.extracts import Extracts, Snapshot
 from starload.sources.warehouse import Warehouse
 
-__all__ = ["Database", "Extracts", "Warehouse", "build_session"]
+__all__ = ["Database", "Extracts", "Snapshot", "Warehouse", "build_session"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -18,6 +20,8 @@ from starload.scratch import checkpoint, written
 from starload.sources.extracts import Source
 
 _HABITS = ["weekend_share", "mean_minute", "mean_log_amount"]
+_CUSTOMERS_PER_TASK = 250_000
+_FEWEST_TASKS = 8
 
 
 def rfm_scores(staging: Source, levels: int = 5) -> DataFrame:
@@ -98,10 +102,10 @@ def shopping_habits(staging: Source, min_sales: int = 5) -> DataFrame:
 
 def segments(staging: Source, count: int = 4, seed: int = 7) -> DataFrame:
     """Cluster the standardized ``shopping_habits`` with k-means. Segments are numbered from early to late shoppers."""
-    # The seeding of k-means samples partition by partition, so a fixed layout makes it repeatable.
-    partitions = int(staging.spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = shopping_habits(staging).repartition(partitions, "customer_nk")
-    habits = checkpoint(spread.sortWithinPartitions("customer_nk"))
+    # The seeding of k-means goes partition by partition, so a layout that the data alone decides makes it repeatable.
+    habits = written(shopping_habits(staging))
+    partitions = max(math.ceil(habits.count() / _CUSTOMERS_PER_TASK), _FEWEST_TASKS)
+    habits = checkpoint(habits.repartition(partitions, "customer_nk").sortWithinPartitions("customer_nk"))
 
     # Without this, scaling would blow the summation error in a constant feature up to variance 1.
     steady = {f"steady_{name}": F.round(name, 9) for name in _HABITS}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starload.analytics.measures import dated_sales, summed
 from starload.functions import calendar
 from starload.model import MEMBERS, STAGE_SALE
+from starload.operators.frequencies import frequent_values
 from starload.sources.extracts import Source
 
 # 2**13 registers: 8 KB per sketch, for a standard error of about 1.1%.
@@ -54,21 +55,14 @@ def price_quantiles(staging: Source) -> DataFrame:
 def heavy_keys(staging: Source, share: float = 0.01) -> DataFrame:
     """The members that hold at least ``share`` of all sales, and none below half of that, in one pass.
 
-    A frequent-items sketch of k entries miscounts by less than 3.5 / k of all rows. It is sized so that
-    this stays under a quarter of ``share``, and the cut is made halfway between the two bounds.
+    The sketch is sized to miscount by less than a quarter of ``share``, and the cut is made halfway between
+    the two bounds.
     """
-    listed, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    candidates = (
-        F.struct(
-            F.lit(member.role).alias("role"),
-            F.expr(f"approx_top_k({member.stage_id}, {listed}, {tracked})").alias("top"),
-        )
-        for member in MEMBERS
-    )
+    ids = [F.col(member.stage_id) for member in MEMBERS]
+    candidates = frequent_values(staging.read(STAGE_SALE), ids, top=math.ceil(2 / share), tracked=math.ceil(16 / share))
+    role = F.get(F.lit([member.role for member in MEMBERS]), F.col("column"))
     return (
-        staging.read(STAGE_SALE)
-        .agg(F.count("*").alias("total_sales"), F.array(*candidates).alias("roles"))
-        .select("total_sales", F.inline("roles"))
-        .select("role", F.inline("top").alias("member_id", "sale_estimate"), "total_sales")
-        .where(F.col("sale_estimate") >= 0.75 * share * F.col("total_sales"))
+        candidates.where(F.col("count") >= 0.75 * share * F.col("total"))
+        .select(role, "value", "count", "total")
+        .toDF("role", "member_id", "sale_estimate", "total_sales")
     )

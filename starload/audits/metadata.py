@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.keys import composite_key
-from starload.functions.templates import has_other_tags, placeholders, sections
+from starload.functions.templates import has_markup, has_other_tags, placeholders, sections
 from starload.functions.text import first_character
 from starload.model import META_CLOSURE, META_DAG, META_LINK, META_SCHEDULE, META_TASK, META_TEMPLATE
 from starload.operators.joins import lookup
@@ -79,7 +79,7 @@ def template_problems(meta: Source) -> DataFrame:
     conditions = {
         "no_text": text.isNull(),
         "wrong_type": F.lower("type") != F.col("used_by"),
-        "unsupported_tag": F.when(for_dag, has_other_tags(sections(text))).otherwise(text.contains("{%")),
+        "unsupported_tag": F.when(for_dag, has_other_tags(sections(text))).otherwise(has_markup(text)),
     }
     unknown_in_task = F.array_except(placeholders(text), F.lit([*TASK_VALUES]))
     unknown = F.when(for_dag, _unknown_in_dag(text)).otherwise(unknown_in_task)

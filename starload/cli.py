@@ -14,7 +14,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload import Database, Extracts, Warehouse, build_session
+from starload import Database, Extracts, Snapshot, Warehouse, build_session
 from starload.errors import LoadError
 from starload.model import ARTICLE, CUSTOMER, MASTER_FEED, SALE_FEED, STAGE_SALE, WAREHOUSE_TABLES
 from starload.plans import bootstrap, generator, metadata, nightly, staging, star
@@ -40,7 +40,7 @@ _STREAMS = {
 
 def run_bootstrap(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fill a new warehouse's staging and metadata from a source, and declare its tables in the catalog."""
-    return bootstrap.bootstrap_warehouse(_source(spark, args.source), _warehouse(spark, args), args.prefix)
+    return bootstrap.bootstrap_warehouse(_source(spark, args), _warehouse(spark, args), args.prefix)
 
 
 def run_stage(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -51,7 +51,7 @@ def run_stage(spark: SparkSession, args: Namespace) -> DataFrame:
 def run_star(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load or reload the three dimensions and the sales fact."""
     warehouse = _warehouse(spark, args)
-    source = _source(spark, args.source) if args.source else warehouse
+    source = _source(spark, args) if args.source else warehouse
     star.load_sale_star(source, warehouse, args.load_time, args.zone, args.match_on, args.strict, args.run_id)
     return star.star_summary(warehouse, args.load_time)
 
@@ -112,6 +112,10 @@ def build_parser() -> ArgumentParser:
     fed.add_argument("--feeds", required=True, help="folder of master_feed.parquet and sale_feed.parquet")
     zoned = ArgumentParser(add_help=False)
     zoned.add_argument("--zone", default="UTC", help="time zone of the date and time keys")
+    remote = ArgumentParser(add_help=False)
+    remote.add_argument(
+        "--table", nargs=2, action="append", metavar=("NAME", "REMOTE"), help="what a source database calls a table"
+    )
     published = ArgumentParser(add_help=False)
     published.add_argument("--prefix", default="", help="put before the names of the catalog namespaces")
 
@@ -124,12 +128,12 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    options = command(run_bootstrap, stored, published)
+    options = command(run_bootstrap, stored, remote, published)
     options.add_argument("--source", required=True, help="folder of extracts, or a JDBC address")
 
     command(run_stage, fed, stored, resumable)
 
-    options = command(run_star, stored, resumable, zoned)
+    options = command(run_star, stored, remote, resumable, zoned)
     options.add_argument("--source", help="extracts or a JDBC address, instead of the warehouse's own staging")
     options.add_argument("--match-on", choices=get_args(star.MatchOn), default="number")
     options.add_argument("--strict", action="store_true", help="fail on undated or colliding sales")
@@ -182,10 +186,10 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, sale_buckets=args.buckets)
 
 
-def _source(spark: SparkSession, address: str) -> Source:
+def _source(spark: SparkSession, args: Namespace) -> Source:
     """A database's credentials come from the environment, where no process list shows them."""
-    if not address.startswith("jdbc:"):
-        return Extracts(spark, address)
+    if not args.source.startswith("jdbc:"):
+        return Extracts(spark, args.source)
     variables = {"user": "STARLOAD_DB_USER", "password": "STARLOAD_DB_PASSWORD"}
     credentials = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
-    return Database(spark, address, credentials)
+    return Snapshot(Database(spark, args.source, credentials, tables=dict(args.table or ())))

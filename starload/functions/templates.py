@@ -55,6 +55,11 @@ def sections(template: Column) -> Column:
     return F.filter(F.flatten(pairs), lambda section: section["body"].isNotNull())
 
 
+def has_markup(text: Column) -> Column:
+    """Whether text holds more than plain placeholders: a tag, a comment, or an expression such as a filter."""
+    return F.regexp_replace(text, _PLACEHOLDER, " ").rlike(r"\{[{%#]")
+
+
 def has_other_tags(template_sections: Column) -> Column:
-    """Whether sections still hold a tag, such as a condition or a nested loop, that is not understood."""
-    return F.exists(template_sections, lambda section: section["body"].contains("{%"))
+    """Whether sections still hold markup, such as a condition or a nested loop, that is not understood."""
+    return F.exists(template_sections, lambda section: has_markup(section["body"]))

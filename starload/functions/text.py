@@ -29,4 +29,6 @@ def cut_excess_spaces(text: Column, limit: int) -> Column:
 
 def comparable_name(name: Column) -> Column:
     """A name in lower case, with single spaces between its words and none around them."""
-    return F.lower(F.trim(F.regexp_replace(name, r"[ \t\xA0]+", " ")))
+    spaced = F.trim(F.regexp_replace(name, r"[ \t\xA0]+", " "))
+    # Without a collation, lower() follows the language of the machine.
+    return F.collate(F.lower(F.collate(spaced, "UNICODE")), "UTF8_BINARY")

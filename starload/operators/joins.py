@@ -9,12 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.literals import long_array
+from starload.operators.frequencies import Key, hot_keys
 
-Key = tuple[str, ...]
-
-# The heaviest keys are salted; adaptive execution splits whatever skew remains beyond them.
-_HEAVIEST_KEYS = 256
-_ROWS_WORTH_SPLITTING = 1000
 # Slices of a hot key are hashed to partitions, so only many thin ones fill the partitions evenly.
 _SLICES_PER_PARTITION = 16
 
@@ -51,11 +47,11 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
         return left.join(F.broadcast(right), list(key))
     if fits_broadcast(left):
         return F.broadcast(left).join(right, list(key))
-    left_salts, right_salts = (_salts_of_hot_values(side, [key])[key] for side in (left, right))
-    if left_salts:
-        left, right = _salted(left, right, key, left_salts, "_left_salt")
-    if right_salts:
-        right, left = _salted(right, left, key, right_salts, "_right_salt")
+    hot_left, hot_right = (hot_keys(side, [key])[key] for side in (left, right))
+    if hot_left:
+        left, right = _salted(left, right, key, hot_left, "_left_salt")
+    if hot_right:
+        right, left = _salted(right, left, key, hot_right, "_right_salt")
     salts = [name for name in ("_left_salt", "_right_salt") if name in left.columns]
     return left.join(right, [*key, *salts]).drop(*salts)
 
@@ -76,40 +72,25 @@ def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFr
 def _join_all(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str) -> DataFrame:
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    salts = _salts_of_hot_values(rows, [key for key, table in tables.items() if not fits_broadcast(table)])
+    hot = hot_keys(rows, [key for key, table in tables.items() if not fits_broadcast(table)])
     for key, table in tables.items():
-        if key not in salts:
+        if key not in hot:
             rows = rows.join(F.broadcast(table), list(key), how)
-        elif salts[key]:
-            spread, repeated = _salted(rows, table, key, salts[key], "_salt")
+        elif hot[key]:
+            spread, repeated = _salted(rows, table, key, hot[key], "_salt")
             rows = spread.join(repeated, [*key, "_salt"], how).drop("_salt")
         else:
             rows = rows.join(table, list(key), how)
     return rows
 
 
-def _salts_of_hot_values(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:
-    """Per key, the hash of each hot value and the number of slices to cut its rows into. Takes one pass."""
-    if not keys:
-        return {}
-    sketches = (F.call_function("approx_top_k", F.xxhash64(*key), F.lit(_HEAVIEST_KEYS)) for key in keys)
-    total, *heaviest = rows.agg(F.count("*"), *sketches).first()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = max(total / partitions / 4, _ROWS_WORTH_SPLITTING)
-    slice_size = total / partitions / _SLICES_PER_PARTITION
-    return {
-        key: {value: math.ceil(count / slice_size) for value, count in counts if count > hot}
-        for key, counts in zip(keys, heaviest, strict=True)
-    }
-
-
 def _salted(
-    rows: DataFrame, table: DataFrame, key: Key, salts: Mapping[int, int], column: str
+    rows: DataFrame, table: DataFrame, key: Key, hot: Mapping[int, float], column: str
 ) -> tuple[DataFrame, DataFrame]:
     """The rows, each with one salt of its key, and the table with its rows repeated for every salt."""
     value = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
-    salts_by_value = F.map_from_arrays(long_array(salts), long_array(salts.values()))
-    salt_count = F.coalesce(F.try_element_at(salts_by_value, value), F.lit(1))
+    slices = (math.ceil(filled * _SLICES_PER_PARTITION) for filled in hot.values())
+    salt_count = F.coalesce(F.try_element_at(F.map_from_arrays(long_array(hot), long_array(slices)), value), F.lit(1))
     # The salt depends on the row's content alone, so a retried task sends each row the same way.
     spread = rows.withColumn(column, F.pmod(F.hash(*rows.columns), salt_count))
     return spread, table.withColumn(column, F.explode(F.sequence(F.lit(0), salt_count - 1)))

@@ -13,14 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.literals import long_array
+from starload.operators.frequencies import hot_keys
 from starload.scratch import written
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
 
-_PROBED_SHARE = 0.01
-_CROWDED_KEYS = 1000
-
 
 def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str = "position") -> DataFrame:
     """Number the rows 1, 2, 3 and so on. If ``order_by`` has no ties, the layout of the input is irrelevant."""
@@ -28,21 +26,17 @@ def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str = "
 
 
 def mark_crowded(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``is_shared``, true for the rows of keys that are so frequent that a small probe sees them twice.
+    """Add ``is_shared``, true for the rows of keys that are too frequent for one task.
 
-    This only prepares ``number_by_key``, which finds all other shared keys: whatever the probe sees, no row
-    is dropped and the final answer is exact. Keys with a null part are not marked.
+    This only prepares ``number_by_key``, which finds all other shared keys. Keys with a null part are not marked.
     """
-    crowded = (
-        rows.sample(_PROBED_SHARE, seed=0)
-        .groupBy(*key)
-        .agg(F.count("*").alias("_seen"))
-        .where("_seen > 1")
-        .orderBy(F.desc("_seen"))
-        .limit(_CROWDED_KEYS)
-    )
-    probed = rows.join(F.broadcast(crowded), list(key), "left")
-    return probed.select(*rows.columns, F.col("_seen").isNotNull().alias("is_shared"))
+    (hashes,) = hot_keys(rows, [tuple(key)]).values()
+    if not hashes:
+        return rows.withColumn("is_shared", F.lit(False))
+    # A few hundred hashes at most. Their keys are counted exactly, in case a rare key has a hot one's hash.
+    suspects = rows.where(F.xxhash64(*key).isin(list(hashes)))
+    crowded = suspects.groupBy(*key).agg((F.count("*") > 1).alias("is_shared"))
+    return rows.join(F.broadcast(crowded), list(key), "left").fillna({"is_shared": False})
 
 
 def number_by_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:

@@ -74,7 +74,7 @@ def generate_dag_files(meta: Source, folder: str, suffix: str = ".py", anchored:
     of_dag = named(DAG_VALUES)
     text = fill(F.col("body"), lambda name: F.when(name == F.col("item"), F.col("entry")).otherwise(of_dag(name)))
     ordered = ["part", "id_dag_task", "entry"]
-    files = write_text_files(pieces.select("file_name", *ordered, text.alias("text")), folder, ordered)
+    files = write_text_files(pieces.select("file_name", *ordered, text.alias("text")), folder, ordered, executable=True)
     return dags.join(files, "file_name", "left").select(
         "dag_id",
         "schedule_name",

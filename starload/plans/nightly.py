@@ -39,7 +39,7 @@ LOAD_JOURNAL = TableSpec(
 )
 
 _RECEIVED_UNTIL = "received_until"
-_STAGED_VERSION = "staged_version"
+_STAGED_REVISION = "staged_revision"
 
 
 def run_night(feeds: Source, warehouse: Warehouse, load_time: datetime, zone: str = "UTC") -> DataFrame:
@@ -61,11 +61,11 @@ def run_night(feeds: Source, warehouse: Warehouse, load_time: datetime, zone: st
         summary = _stage(feeds, _received_between(since, load_time), warehouse, run)
         staged = warehouse.table(STAGE_SALE)
         # If any other job has written the staged sales since the last night, all of them are loaded again.
-        is_only_change = journal.notes.get(_STAGED_VERSION) == str(staged.version - 1)
+        is_only_change = staged.has_patches and journal.notes.get(_STAGED_REVISION) == str(staged.revision - 1)
         changed = _sales_affected_by_last_commit(staged, warehouse, zone) if is_only_change else None
         load_sale_star(warehouse, warehouse, load_time, zone, only_sales=changed)
         journal.append(summary.union(star_summary(warehouse, load_time)).withColumn("load_time", F.lit(load_time)))
-    journal.commit(run, **{_RECEIVED_UNTIL: load_time.isoformat(), _STAGED_VERSION: str(staged.version)})
+    journal.commit(run, **{_RECEIVED_UNTIL: load_time.isoformat(), _STAGED_REVISION: str(staged.revision)})
     return journal.read()
 
 

@@ -1,4 +1,4 @@
-"""A folder of Parquet extracts, read in batch or as streams."""
+"""What jobs read from, and the usual case: a folder of Parquet extracts, read in batch or as streams."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload import filesystem
 from starload.errors import MissingTable
+from starload.scratch import written
 from starload.specs import TableSpec
 
 
@@ -20,6 +21,24 @@ class Source(Protocol):
         """The table's declared columns. Raises if the stored ones differ."""
 
 
+class Snapshot:
+    """Another source, each of whose tables is copied to the shared folder when it is first read.
+
+    Loads pass over their input more than once. Through this, a live database is queried only once, and every
+    pass sees the same rows.
+    """
+
+    def __init__(self, source: Source) -> None:
+        self.spark = source.spark
+        self._source = source
+        self._copies: dict[TableSpec, DataFrame] = {}
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        if spec not in self._copies:
+            self._copies[spec] = written(self._source.read(spec), compression="snappy")
+        return self._copies[spec]
+
+
 class Extracts:
     """A folder that holds each table as ``<name>.parquet``, be that one file or a folder of files."""
 

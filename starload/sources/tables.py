@@ -59,6 +59,7 @@ class Run:
 @dataclass
 class _Version:
     number: int = 0
+    revision: int = 0
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     last_runs: dict[str, str] = field(default_factory=dict)
@@ -101,6 +102,11 @@ class Table:
         """The number of commits so far."""
         return self._version.number
 
+    @property
+    def revision(self) -> int:
+        """The number of writes so far that may have changed rows. Compacting is none."""
+        return self._version.revision
+
     @property
     def exists(self) -> bool:
         return self._version.number > 0
@@ -165,6 +171,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> Table:
         """Write ``rows`` as the whole table or, if it is divided by month, as the months they fall into."""
+        self._version.revision += 1
         if self.spec.month_of and self._version.patches:
             self.compact()
         return self._write_base(rows)
@@ -175,6 +182,7 @@ class Table:
         The cost follows the size of ``rows``, not of the table. Readers lay the patches over the rest, and
         once there are many they are folded in.
         """
+        self._version.revision += 1
         if not self.exists:
             return self._write_base(self._overlay(self.tracked(), rows))
         if len(self._version.patches) >= self._max_patches:
@@ -183,6 +191,8 @@ class Table:
         return self
 
     def append(self, rows: DataFrame) -> Table:
+        """Add rows without looking at their keys. Not for a table that is divided by month."""
+        self._version.revision += 1
         self._version.folders.append(self._write(rows, self._version.buckets))
         return self
 

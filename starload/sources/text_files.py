@@ -22,12 +22,12 @@ def safe_file_name(name: Column, suffix: str) -> Column:
     return F.concat(F.when(F.length(stem).between(1, _LONGEST_STEM), stem).otherwise(hashed), F.lit(suffix))
 
 
-def write_text_files(pieces: DataFrame, folder: str, order_by: Sequence[str]) -> DataFrame:
+def write_text_files(pieces: DataFrame, folder: str, order_by: Sequence[str], executable: bool = False) -> DataFrame:
     """Write one file per ``file_name`` into a new or empty folder, from its ``text`` pieces in order.
 
     Executors stream the sorted pieces to storage, so no file has to fit into memory. Each file gets its
-    name only when it is complete, which also makes retried tasks harmless. Returns ``file_name``,
-    ``byte_count`` and ``sha256``.
+    name only when it is complete, which also makes retried tasks harmless. ``executable`` applies to mounted
+    file systems only. Returns ``file_name``, ``byte_count`` and ``sha256``.
     """
     spark = pieces.sparkSession
     if filesystem.matching_names(spark, f"{folder}/*"):
@@ -37,6 +37,8 @@ def write_text_files(pieces: DataFrame, folder: str, order_by: Sequence[str]) ->
     # Self-contained, so that executors need not have this package installed.
     def write_partition(batches):
         import hashlib
+        import os
+        import stat
         import uuid
         from itertools import groupby, islice
 
@@ -53,6 +55,8 @@ def write_text_files(pieces: DataFrame, folder: str, order_by: Sequence[str]) ->
                     content = text.encode()
                     digest.update(content)
                     size += stream.write(content)
+            if executable and isinstance(storage, pyarrow.fs.LocalFileSystem):
+                os.chmod(draft, os.stat(draft).st_mode | stat.S_IXUSR)
             storage.move(draft, f"{root}/{name}")
             return {"file_name": name, "byte_count": size, "sha256": digest.hexdigest()}
 

@@ -134,7 +134,8 @@ def stream_customer_visits(
         visits = before.unionByName(batch)
         after = checkpoint(merge_intervals(visits, shopper, "visit_start", "visit_end", max_gap, sums))
         absorbed = before.join(after, key, "anti").withColumn("action", F.lit("deleted"))
-        table.patch(after.unionByName(absorbed, allowMissingColumns=True)).commit(run)
+        changed = after.join(before, [*key, "sale_count"], "anti")
+        table.patch(changed.unionByName(absorbed, allowMissingColumns=True)).commit(run)
 
     single_sales = sales.where("sale_date IS NOT NULL").selectExpr(
         *shopper, "sale_date AS visit_start", "sale_date AS visit_end", "1L AS sale_count", "amount", "price AS value"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 import pytest
@@ -44,6 +45,7 @@ def test_a_described_dag_becomes_a_file(described, tmp_path):
         "fetch@main: run fetch\nclean@main: run clean\npublish@main: run publish\n"
         "clean >> publish\nfetch >> publish\n"
     }
+    assert os.access(tmp_path / "sales.py", os.X_OK)
 
 
 def test_the_manifest_nests_whole_tasks(described):

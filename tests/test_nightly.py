@@ -45,7 +45,8 @@ def test_each_night_takes_its_own_rows_and_survives_a_stop(extracts, seeded):
     assert facts(warehouse) == expected
     assert warehouse.read(HELD_SALES).isEmpty()
 
-    # An older statement about sale 7 arrives late and undoes nothing; a finished night is not run again.
+    # Compacting causes no reload, an older statement undoes nothing, and a finished night is not run again.
+    warehouse.table(STAGE_SALE).compact().commit()
     run_night(source, warehouse, NIGHT_3)
     journal = run_night(source, warehouse, NIGHT_2).where("table_name = 'fact_sale'")
     assert facts(warehouse) == [*expected[:3], (7, 103, 301, NIGHT_3)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -141,5 +142,6 @@ def test_query(request, outcomes, query, rows):
     outcomes[request.node.nodeid].result()
 
 
-def test_every_query_says_what_it_does():
-    assert [name for name, query in all_queries().items() if not query.__doc__] == []
+def test_every_query_is_documented():
+    listed = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text()
+    assert [name for name, query in all_queries().items() if not query.__doc__ or f"`{name}`" not in listed] == []

@@ -8,7 +8,7 @@ import traceback
 import pytest
 from pyspark.sql import functions as F
 
-from starload import Database, Extracts
+from starload import Database, Extracts, Snapshot
 from starload.errors import ConstraintViolation, LoadError, MissingTable, SchemaMismatch
 from starload.model import FACT_SALE, STAGE_SALE, STAGE_STORE, number, text
 from starload.plans.bootstrap import bootstrap_warehouse, publish_warehouse
@@ -17,7 +17,7 @@ from starload.sources.catalog import import_schema
 from starload.sources.drills import Stopped, StoppingWarehouse
 from starload.sources.text_files import safe_file_name, write_text_files
 from starload.specs import TableSpec
-from tests.builders import NIGHT_1, frame, members, plan_of, records, sale
+from tests.builders import NIGHT_1, add_file, frame, members, plan_of, records, sale
 
 SHOPS = TableSpec("stage", "shops", (number("id"), number("size"), text("name")))
 SHOP_ROWS = [(-5, 2**62, "Süd 😀"), (1, None, ""), (2, 7, None), (2_000_000_000, 8, "it's")]
@@ -65,6 +65,14 @@ def test_an_extract_of_another_shape_is_refused(spark, empty_dir, tmp_path, colu
             read(STAGE_STORE)
 
 
+def test_a_snapshot_does_not_follow_its_source(extracts):
+    source = extracts(**members(stores=1))
+    snapshot = Snapshot(source)
+    snapshot.read(STAGE_STORE)
+    add_file(source.location, STAGE_STORE, [{"id": 2}])
+    assert (snapshot.read(STAGE_STORE).count(), source.read(STAGE_STORE).count()) == (1, 2)
+
+
 def test_imported_tables_replace_earlier_ones_but_only_if_all_exist(spark, extracts, database):
     import_schema(database, ["shops"], "imported_")
     assert spark.table("imported_shops").count() == 4

@@ -73,7 +73,8 @@ def test_values_go_into_a_template_literally(spark):
 
 def test_only_flat_loops_are_understood(spark):
     loop = "{% for x in xs %}{{x}}{% endfor %}"
-    expected = {loop * 2: False, "{% if x %}{% endif %}": True, loop.replace("{{x}}", loop): True}
+    others = ("{% if x %}{% endif %}", loop.replace("{{x}}", loop), "{{ x | upper }}", "{# note #}")
+    expected = {loop * 2: False, "{'a': {{x}} }": False} | dict.fromkeys(others, True)
     assert applied(spark, lambda template: has_other_tags(sections(template)), expected) == expected
 
 
