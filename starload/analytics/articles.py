@@ -101,7 +101,8 @@ def basket_rules(staging: Source, min_baskets: int = 3) -> DataFrame:
         .where("sale_date IS NOT NULL AND amount > 0")
         .withColumn("minute", epoch_minute(F.col("sale_date")))
         .select(*basket, F.col("id_article").alias("item"))
-        .distinct()
+        .distinct(),
+        compression="snappy",
     )
     all_baskets = contents.select(*basket).distinct().count()
     holding = contents.groupBy("item").count()

@@ -37,7 +37,7 @@ def recommend(purchases: DataFrame, top: int = 5, passes: int = 2) -> DataFrame:
     The ``score`` is the number of buyers in the customer's taste group, plus a fraction for the buyers
     overall, which breaks ties and fills the list when the group has nothing new left.
     """
-    purchases = written(purchases)
+    purchases = written(purchases, compression="snappy")
     total = purchases.count()
     popularity = written(purchases.groupBy("article_nk").agg(F.count("*").alias("buyers")))
     tastes = taste_groups(purchases, popularity, total, passes)

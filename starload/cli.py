@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload import Database, Extracts, Snapshot, Warehouse, build_session
 from starload.errors import LoadError
-from starload.model import ARTICLE, CUSTOMER, MASTER_FEED, SALE_FEED, STAGE_SALE, WAREHOUSE_TABLES
+from starload.model import ARTICLE, CUSTOMER, MASTER_FEED, SALE_FEED, STAGE_SALE, STAR_TABLES, WAREHOUSE_TABLES
 from starload.plans import bootstrap, generator, metadata, nightly, staging, star
+from starload.plans.loading import run_summary
 from starload.queries import all_queries
 from starload.sources.extracts import Source
 from starload.streaming import intake, totals, upserts
@@ -53,7 +54,7 @@ def run_star(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = _warehouse(spark, args)
     source = _source(spark, args) if args.source else warehouse
     star.load_sale_star(source, warehouse, args.load_time, args.zone, args.match_on, args.strict, args.run_id)
-    return star.star_summary(warehouse, args.load_time)
+    return run_summary(warehouse, STAR_TABLES, args.load_time)
 
 
 def run_nightly(spark: SparkSession, args: Namespace) -> DataFrame:

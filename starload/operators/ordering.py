@@ -77,6 +77,8 @@ def _fix_ranges(ranged: DataFrame) -> DataFrame:
 
 def _totals_of_earlier_ranges(ranged: DataFrame, aggregates: Sequence[Column]) -> list[Column]:
     """For each aggregate, its sum over all ranges before the row's own. Fetches one row per range."""
+    if len(ranged.inputFiles()) == 1:
+        return [F.lit(0)] * len(aggregates)
     totals = {row[0]: row[1:] for row in ranged.groupBy("_range").agg(*aggregates).fillna(0).collect()}
     in_order = [totals.get(number, [0] * len(aggregates)) for number in range(max(totals, default=0))]
     offsets = []

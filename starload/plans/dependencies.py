@@ -17,7 +17,7 @@ from starload.operators.components import connected_components, cyclic_component
 from starload.operators.joins import join_many, lookup, star_join
 from starload.operators.paths import longest_path_into, paths_from, shortened_pairs, transitive_closure
 from starload.plans.dags import dag_nodes
-from starload.scratch import written
+from starload.scratch import discarding_work_tables, written
 from starload.sources.extracts import Source
 from starload.sources.warehouse import Warehouse
 from starload.specs import TableSpec
@@ -65,6 +65,7 @@ class TaskGraph:
         return self.self_pairs().unionByName(transitive_closure(self.edges, ["id_dag"]))
 
 
+@discarding_work_tables()
 def build_closure(graph: TaskGraph, warehouse: Warehouse) -> DataFrame:
     """Store and return the full closure of every dag."""
     warehouse.table(FULL_CLOSURE).replace(graph.closure()).commit()

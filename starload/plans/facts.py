@@ -23,7 +23,7 @@ from starload.operators.joins import lookup, star_join
 from starload.operators.ordering import mark_crowded, number_by_key, number_rows
 from starload.operators.upsert import stamp
 from starload.plans.loading import commit_load, write_upsert
-from starload.scratch import written
+from starload.scratch import discarding_work_tables, written
 from starload.sources.extracts import Source
 from starload.sources.tables import Run, Table
 from starload.sources.warehouse import Warehouse
@@ -125,6 +125,7 @@ def fail_on_faulty_sales(screened: DataFrame) -> None:
         raise ConstraintViolation(f"{FACT_SALE.name}: {examples}")
 
 
+@discarding_work_tables()
 def load_fact_sale(
     staging: Source, warehouse: Warehouse, load_time: datetime, zone: str = "UTC", run_id: str | None = None
 ) -> None:
@@ -134,6 +135,7 @@ def load_fact_sale(
         upsert_facts(screen_sales(staging.read(STAGE_SALE), staging_ids(staging), zone), warehouse, run)
 
 
+@discarding_work_tables()
 def load_fact_increment(
     staging: Source,
     warehouse: Warehouse,

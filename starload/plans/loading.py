@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from starload.operators.constraints import accepted, enforce, rejected, screen
 from starload.operators.joins import absent_from
 from starload.operators.upsert import collapse_changes, upsert
-from starload.scratch import written
-from starload.session import side_by_side
+from starload.scratch import discarding_work_tables, written
+from starload.session import side_by_side, union_all
 from starload.sources.tables import Run, Table
 from starload.sources.warehouse import Warehouse
 from starload.specs import TableSpec
@@ -24,6 +24,7 @@ _RECORD_FORMAT = {
 }
 
 
+@discarding_work_tables()
 def write_upsert(
     table: Table,
     changes: DataFrame,
@@ -61,6 +62,8 @@ def set_aside(warehouse: Warehouse, spec: TableSpec, rejects: DataFrame, row_id:
     quarantine = warehouse.quarantine(spec)
     record = F.to_json(F.struct(*sorted(set(rejects.columns) - {"reason"})), _RECORD_FORMAT)
     entries = rejects.select(F.col(row_id).alias("row_id"), "reason", record.alias("record"))
+    # Comparing fingerprints spares reading and shuffling the text of all earlier entries.
+    entries = entries.withColumn("fingerprint", F.xxhash64("reason", "record"))
     new = absent_from(entries, quarantine.read(), quarantine.spec.key)
     quarantine.append(new.withColumns({"job": F.lit(run.job), "load_time": F.lit(run.load_time)})).commit(run)
 
@@ -82,6 +85,7 @@ def commit_load(
     table.commit(run, **notes)
 
 
+@discarding_work_tables()
 def apply_log(
     warehouse: Warehouse,
     spec: TableSpec,
@@ -103,9 +107,12 @@ def apply_log(
     commit_load(warehouse, table, write, rejected(screened).distinct(), "seq", run)
 
 
-def refused_at(warehouse: Warehouse, spec: TableSpec, load_time: datetime) -> DataFrame:
-    """The quarantine entries that the load at one time has added."""
-    return warehouse.quarantine(spec).read().where(F.col("load_time") == F.lit(load_time))
+def run_summary(warehouse: Warehouse, tables: Iterable[TableSpec], load_time: datetime) -> DataFrame:
+    """``load_summary`` of each table after the load at one time. Rows refused before are not counted again."""
+    is_new = F.col("load_time") == F.lit(load_time)
+    return union_all(
+        load_summary(warehouse.table(spec), warehouse.quarantine(spec).read().where(is_new)) for spec in tables
+    )
 
 
 def load_summary(table: Table, rejects: DataFrame) -> DataFrame:

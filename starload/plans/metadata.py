@@ -24,7 +24,7 @@ from starload.operators.joins import join_many, lookup, star_join
 from starload.operators.upsert import LOAD_USER, collapse_changes, single_value
 from starload.plans.dags import dag_nodes
 from starload.plans.loading import apply_log, write_upsert
-from starload.scratch import written
+from starload.scratch import discarding_work_tables, written
 from starload.session import side_by_side, union_all
 from starload.sources.extracts import Source
 from starload.sources.tables import Run
@@ -121,6 +121,7 @@ def add_self_rows(warehouse: Warehouse, load_time: datetime, run_id: str | None
     _upsert(warehouse, META_CLOSURE, rows, Run("add_self_rows", load_time, run_id), ["parent"])
 
 
+@discarding_work_tables()
 def add_fan_in(feeds: Source, warehouse: Warehouse, load_time: datetime, run_id: str | None = None) -> None:
     """Make the task that a ``link`` request names as last wait for all other tasks of the same dag.
 
@@ -145,6 +146,7 @@ def add_fan_in(feeds: Source, warehouse: Warehouse, load_time: datetime, run_id:
     _upsert(warehouse, META_CLOSURE, rows, Run("add_fan_in", load_time, run_id), ["child", "parent"])
 
 
+@discarding_work_tables()
 def _upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, run: Run, id_order: list[str]) -> None:
     table = warehouse.table(spec)
     if not table.has_finished(run):

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.clock import epoch_minute, next_daily_run
-from starload.model import MASTER_FEED, MEMBERS, SALE_FEED, STAGE_SALE, instant, number, text
+from starload.model import MASTER_FEED, MEMBERS, SALE_FEED, STAGE_SALE, STAGE_TABLES, STAR_TABLES, instant, number, text
 from starload.operators.joins import lookup
-from starload.plans.staging import stage_members, stage_sales, staging_summary
-from starload.plans.star import load_sale_star, star_summary
+from starload.plans.loading import run_summary
+from starload.plans.staging import stage_members, stage_sales
+from starload.plans.star import load_sale_star
 from starload.scratch import discarding_work_tables, written
 from starload.sources.extracts import Source
 from starload.sources.tables import Run, Table
@@ -42,13 +43,14 @@ _RECEIVED_UNTIL = "received_until"
 _STAGED_REVISION = "staged_revision"
 
 
+@discarding_work_tables()
 def run_night(feeds: Source, warehouse: Warehouse, load_time: datetime, zone: str = "UTC") -> DataFrame:
     """Stage the feed rows received since the last run and up to ``load_time``, then bring the star up to date.
 
     The first run loads the whole star. Later ones reload the dimensions, and only those facts whose sales
     have changed. Nights may be skipped: the next run catches up. A run that was stopped resumes at the first
-    unfinished table, and one that had finished does nothing. Returns the journal, with one row per run and
-    table.
+    unfinished table, and one that had finished does nothing. The feeds must be complete up to ``load_time``,
+    because no later run looks back before it. Returns the journal, with one row per run and table.
     """
     journal = warehouse.table(LOAD_JOURNAL)
     mark = journal.notes.get(_RECEIVED_UNTIL)
@@ -57,14 +59,15 @@ def run_night(feeds: Source, warehouse: Warehouse, load_time: datetime, zone: st
         return journal.read()
 
     run = Run("nightly", load_time)
-    with discarding_work_tables():
-        summary = _stage(feeds, _received_between(since, load_time), warehouse, run)
-        staged = warehouse.table(STAGE_SALE)
-        # If any other job has written the staged sales since the last night, all of them are loaded again.
-        is_only_change = staged.has_patches and journal.notes.get(_STAGED_REVISION) == str(staged.revision - 1)
-        changed = _sales_affected_by_last_commit(staged, warehouse, zone) if is_only_change else None
-        load_sale_star(warehouse, warehouse, load_time, zone, only_sales=changed)
-        journal.append(summary.union(star_summary(warehouse, load_time)).withColumn("load_time", F.lit(load_time)))
+    _stage(feeds, _received_between(since, load_time), warehouse, run)
+    staged = warehouse.table(STAGE_SALE)
+    # If any other job has written the staged sales since the last night, all of them are loaded again.
+    is_only_change = staged.has_patches and journal.notes.get(_STAGED_REVISION) == str(staged.revision - 1)
+    changed = _sales_affected_by_last_commit(staged, warehouse, zone) if is_only_change else None
+    load_sale_star(warehouse, warehouse, load_time, zone, only_sales=changed)
+
+    summary = run_summary(warehouse, (*STAGE_TABLES, *STAR_TABLES), load_time)
+    journal.append(summary.withColumn("load_time", F.lit(load_time)))
     journal.commit(run, **{_RECEIVED_UNTIL: load_time.isoformat(), _STAGED_REVISION: str(staged.revision)})
     return journal.read()
 
@@ -88,14 +91,13 @@ def _received_between(since: datetime | None, until: datetime) -> Column:
     return up_to if since is None else up_to & (F.col("received_at") > F.lit(since))
 
 
-def _stage(feeds: Source, is_due: Column, warehouse: Warehouse, run: Run) -> DataFrame:
-    """Stage the feed rows that are due, together with the sales held so far, and return the summary."""
+def _stage(feeds: Source, is_due: Column, warehouse: Warehouse, run: Run) -> None:
+    """Stage the feed rows that are due, together with the sales held so far."""
     held = warehouse.table(HELD_SALES)
-    screened = stage_members(feeds.read(MASTER_FEED).where(is_due), warehouse, run)
+    stage_members(feeds.read(MASTER_FEED).where(is_due), warehouse, run)
     sales = stage_sales(feeds.read(SALE_FEED).where(is_due).unionByName(held.read()), warehouse, run)
     if not held.has_finished(run):
         held.replace(sales.where(F.col("reason").startswith("unknown_"))).commit(run)
-    return staging_summary(warehouse, {**screened, STAGE_SALE: sales})
 
 
 def _sales_affected_by_last_commit(staged: Table, warehouse: Warehouse, zone: str) -> DataFrame:

@@ -39,10 +39,6 @@ def load_stage(feeds: Source, warehouse: Warehouse, load_time: datetime, run_id:
     master_feed, sale_feed = feeds.read(MASTER_FEED), feeds.read(SALE_FEED)
     screened = stage_members(master_feed, warehouse, run)
     screened[STAGE_SALE] = stage_sales(sale_feed, warehouse, run)
-    return staging_summary(warehouse, screened)
-
-
-def staging_summary(warehouse: Warehouse, screened: dict[TableSpec, DataFrame]) -> DataFrame:
     summaries = (
         load_summary(warehouse.table(spec), rejected(rows).select("seq").distinct()) for spec, rows in screened.items()
     )

@@ -9,13 +9,13 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.model import FACT_SALE, MEMBERS, STAGE_SALE, STAR_TABLES, Member
+from starload.model import FACT_SALE, MEMBERS, STAGE_SALE, Member
 from starload.operators.constraints import enforce_keys, enforce_required
 from starload.operators.joins import star_join
 from starload.plans.dimensions import write_dimension
 from starload.plans.facts import IdMaps, fail_on_faulty_sales, ids_by_number, same_ids, screen_sales, upsert_facts
-from starload.plans.loading import load_summary, refused_at
-from starload.session import side_by_side, union_all
+from starload.scratch import discarding_work_tables
+from starload.session import side_by_side
 from starload.sources.extracts import Source
 from starload.sources.tables import Run
 from starload.sources.warehouse import Warehouse
@@ -23,6 +23,7 @@ from starload.sources.warehouse import Warehouse
 MatchOn = Literal["number", "id"]
 
 
+@discarding_work_tables()
 def load_sale_star(
     staging: Source,
     warehouse: Warehouse,
@@ -76,13 +77,6 @@ def load_sale_star(
     upsert_facts(screened, warehouse, run, as_patch=only_sales is not None)
 
 
-def star_summary(warehouse: Warehouse, load_time: datetime) -> DataFrame:
-    """One row per table of the star, on the load that has just finished."""
-    return union_all(
-        load_summary(warehouse.table(spec), refused_at(warehouse, spec, load_time)) for spec in STAR_TABLES
-    )
-
-
 def dimension_ids(staging: Source, warehouse: Warehouse) -> IdMaps:
     """The id maps from staging to a loaded star, for adding to its fact by increment or by stream."""
     return {

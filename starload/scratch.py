@@ -75,7 +75,10 @@ def written(rows: DataFrame, compression: str = "none") -> DataFrame:
 
 @contextmanager
 def discarding_work_tables() -> Iterator[None]:
-    """Remove the work tables written within the block at its end, and not only when the application ends."""
+    """Remove the work tables written within the block at its end, and not only when the application ends.
+
+    As a decorator, it suits jobs that return nothing but stored tables.
+    """
     folders: list[TemporaryFolder] = []
     token = _FOLDERS_OF_STEP.set(folders)
     try:

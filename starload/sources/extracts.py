@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload import filesystem
 from starload.errors import MissingTable
-from starload.scratch import written
+from starload.scratch import shared_folder
 from starload.specs import TableSpec
 
 
@@ -35,7 +35,9 @@ class Snapshot:
 
     def read(self, spec: TableSpec) -> DataFrame:
         if spec not in self._copies:
-            self._copies[spec] = written(self._source.read(spec), compression="snappy")
+            folder = filesystem.TemporaryFolder(self.spark, shared_folder(self.spark))
+            self._source.read(spec).write.parquet(folder.location, mode="append")
+            self._copies[spec] = self.spark.read.schema(spec.schema).parquet(folder.location)
         return self._copies[spec]
 
 

@@ -15,6 +15,7 @@ _QUARANTINE_FIELDS = (
     number("row_id"),
     text("reason"),
     text("record", limit=None, json=True),
+    number("fingerprint"),
     text("job"),
     instant("load_time"),
 )
@@ -55,7 +56,7 @@ class Warehouse:
 
     def quarantine(self, spec: TableSpec) -> Table:
         """The rows that loads of a table have refused: their id or ``seq``, the reason, and the row as JSON."""
-        return self.table(TableSpec("quarantine", spec.name, _QUARANTINE_FIELDS, key=("row_id", "reason", "record")))
+        return self.table(TableSpec("quarantine", spec.name, _QUARANTINE_FIELDS, key=("row_id", "fingerprint")))
 
     def save(self, namespace: str, name: str, rows: DataFrame, key: Sequence[str] = ()) -> Table:
         """Store a derived result as the new content of a table whose columns are those of ``rows``."""

@@ -65,10 +65,10 @@ def test_an_extract_of_another_shape_is_refused(spark, empty_dir, tmp_path, colu
             read(STAGE_STORE)
 
 
-def test_a_snapshot_does_not_follow_its_source(extracts):
+def test_a_snapshot_outlives_a_load_and_does_not_follow_its_source(extracts, warehouse):
     source = extracts(**members(stores=1))
     snapshot = Snapshot(source)
-    snapshot.read(STAGE_STORE)
+    load_sale_star(snapshot, warehouse, NIGHT_1)
     add_file(source.location, STAGE_STORE, [{"id": 2}])
     assert (snapshot.read(STAGE_STORE).count(), source.read(STAGE_STORE).count()) == (1, 2)
 
