@@ -17,7 +17,7 @@ from starload.model import FACT_SALE, MEMBERS, SALE_FEED, STAGE_SALE, Member
 from starload.operators.constraints import accepted
 from starload.operators.ordering import number_rows
 from starload.operators.upsert import collapse_changes
-from starload.plans.facts import FACT_GRAIN, date_and_time_keys, key_sales, staging_ids
+from starload.plans.facts import FACT_GRAIN, SALE_COLUMNS, date_and_time_keys, key_sales, staging_ids
 from starload.plans.nightly import LOAD_STARTS_AT
 from starload.plans.staging import resolve_sale_keys
 from starload.scratch import checkpoint
@@ -85,18 +85,16 @@ def stale_facts(source: Source, zone: str = "UTC") -> DataFrame:
     corrections = accepted(resolve_sale_keys(source.read(SALE_FEED), source)).select("seq", "nk", *_MEMBER_IDS)
     new_ids = {name: f"new_{name}" for name in _MEMBER_IDS}
     latest = collapse_changes(corrections, STAGE_SALE).withColumnsRenamed(new_ids)
-    loaded = accepted(key_sales(source.read(STAGE_SALE), staging_ids(source), zone, keep=["nk"]))
-    return (
-        loaded.join(latest, "nk")
-        .where(F.array(*new_ids) != F.array(*new_ids.values()))
-        .select(
-            "nk",
-            F.col("last_seq").alias("seq"),
-            _fact_key(list(new_ids)).alias("old_fact_nk"),
-            _fact_key(list(new_ids.values())).alias("new_fact_nk"),
-            F.col("amount").alias("stale_amount"),
-            F.col("price").alias("stale_value"),
-        )
+    is_moved = F.array(*new_ids) != F.array(*new_ids.values())
+    moved = checkpoint(source.read(STAGE_SALE).select("nk", *SALE_COLUMNS).join(latest, "nk").where(is_moved))
+    keyed = key_sales(moved, staging_ids(source), zone, keep=["nk", "last_seq", *new_ids.values()])
+    return accepted(keyed).select(
+        "nk",
+        F.col("last_seq").alias("seq"),
+        _fact_key(list(new_ids)).alias("old_fact_nk"),
+        _fact_key(list(new_ids.values())).alias("new_fact_nk"),
+        F.col("amount").alias("stale_amount"),
+        F.col("price").alias("stale_value"),
     )
 
 

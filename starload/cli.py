@@ -15,9 +15,11 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from starload import Database, Extracts, Snapshot, Warehouse, build_session
+from starload.analytics.measures import summed
+from starload.audits.facts import reconcile
 from starload.errors import LoadError
 from starload.model import ARTICLE, CUSTOMER, MASTER_FEED, SALE_FEED, STAGE_SALE, STAR_TABLES, WAREHOUSE_TABLES
-from starload.plans import bootstrap, generator, metadata, nightly, staging, star
+from starload.plans import bootstrap, facts, generator, metadata, nightly, staging, star
 from starload.plans.loading import run_summary
 from starload.queries import all_queries
 from starload.sources.extracts import Source
@@ -63,6 +65,22 @@ def run_nightly(spark: SparkSession, args: Namespace) -> DataFrame:
     return journal.where(journal["load_time"] == args.load_time)
 
 
+def run_retire(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Move the facts that no staged sale stands for any more into quarantine."""
+    warehouse = _warehouse(spark, args)
+    if not warehouse.table(STAGE_SALE).exists:
+        raise LoadError("this warehouse has no staged sales, so every fact would count as stale")
+    id_maps = star.dimension_ids(warehouse, warehouse, args.match_on)
+    retired = facts.retire_stale_facts(warehouse, warehouse, id_maps, args.load_time, args.zone)
+    return retired.selectExpr("count(*) AS retired", "sum(value) AS value")
+
+
+def run_reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Account for every staged sale, and fail if the fact table holds anything else than a first load would."""
+    warehouse = _warehouse(spark, args)
+    return reconcile(warehouse, warehouse, args.zone).groupBy("outcome").agg(*summed("sale_count", "amount", "value"))
+
+
 def run_metadata(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert templates, dags, tasks, schedules, links and dependencies from the master feed."""
     feeds = Extracts(spark, args.feeds)
@@ -113,6 +131,10 @@ def build_parser() -> ArgumentParser:
     fed.add_argument("--feeds", required=True, help="folder of master_feed.parquet and sale_feed.parquet")
     zoned = ArgumentParser(add_help=False)
     zoned.add_argument("--zone", default="UTC", help="time zone of the date and time keys")
+    matched = ArgumentParser(add_help=False)
+    matched.add_argument(
+        "--match-on", choices=get_args(star.MatchOn), default="number", help="how sales find their dimension rows"
+    )
     remote = ArgumentParser(add_help=False)
     remote.add_argument(
         "--table", nargs=2, action="append", metavar=("NAME", "REMOTE"), help="what a source database calls a table"
@@ -134,12 +156,13 @@ def build_parser() -> ArgumentParser:
 
     command(run_stage, fed, stored, resumable)
 
-    options = command(run_star, stored, remote, resumable, zoned)
+    options = command(run_star, stored, remote, resumable, zoned, matched)
     options.add_argument("--source", help="extracts or a JDBC address, instead of the warehouse's own staging")
-    options.add_argument("--match-on", choices=get_args(star.MatchOn), default="number")
     options.add_argument("--strict", action="store_true", help="fail on undated or colliding sales")
 
     command(run_nightly, fed, stored, timed, zoned)
+    command(run_retire, stored, timed, zoned, matched)
+    command(run_reconcile, stored, zoned)
     command(run_metadata, fed, stored, resumable)
 
     options = command(run_generate, stored)

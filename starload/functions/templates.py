@@ -31,10 +31,22 @@ def placeholders(template: Column) -> Column:
     return F.regexp_extract_all(template, F.lit(_PLACEHOLDER), 1)
 
 
-def fill(template: Column, value_of: Callable[[Column], Column]) -> Column:
-    """Replace each placeholder by ``value_of`` its name; a null value gives empty text."""
-    literals, names = F.split(template, _PLACEHOLDER), placeholders(template)
-    return F.array_join(F.zip_with(literals, names, lambda text, name: F.concat_ws("", text, value_of(name))), "")
+def snippets(template: Column) -> Column:
+    """Split a template, in order, into structs of a literal ``text`` and the ``name`` of the placeholder after it.
+
+    This is the costly part of rendering, so it is best done before templates are joined to their many users.
+    """
+    return F.zip_with(
+        F.split(template, _PLACEHOLDER),
+        placeholders(template),
+        lambda text, name: F.struct(text.alias("text"), name.alias("name")),
+    )
+
+
+def fill(template_snippets: Column, value_of: Callable[[Column], Column]) -> Column:
+    """Put ``snippets`` together, with ``value_of`` each name between them; a null value gives empty text."""
+    filled = F.transform(template_snippets, lambda part: F.concat_ws("", part["text"], value_of(part["name"])))
+    return F.array_join(filled, "")
 
 
 def sections(template: Column) -> Column:

@@ -8,6 +8,7 @@ read several times, so they should be a stored table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from starload.scratch import WorkTable
 _HOP_BUDGET = 16
 # Path lengths double for ever along a cycle; stopping here keeps them from overflowing.
 _ENDLESS = 2**40
+# Most graphs are finished within this many cheap steps.
+_STEPS_BEFORE_SQUARING = 8
 
 
 def transitive_closure(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -98,14 +101,17 @@ def longest_path_into(edges: DataFrame) -> DataFrame:
     The length is null on a cycle and behind one. Each row of the loop's state is a lower bound: the path
     into ``child`` is at least ``length`` longer than that into ``parent``, or than 0 if that is null. A node
     whose bounds name at most one parent is substituted into the bounds of its children. That peels off
-    finished nodes and halves every chain, and the state never outgrows the edges plus the nodes.
+    finished nodes and halves every chain without growing the state. Layers in which every node has several
+    parents would take one step each, so in a deep graph all nodes are substituted while that stays affordable.
     """
     state = WorkTable()
     bounds = edges.select("parent", "child", F.lit(1).cast("bigint").alias("length"))
-    while True:
+    for step in count(1):
         bounds = state.save(_substitute_parents(bounds))
         if bounds.where("settled_a_parent").isEmpty():
             return _bounds_per_node(bounds).select("node", F.expr("IF(parents = 0, at_least, NULL) AS length"))
+        if step >= _STEPS_BEFORE_SQUARING and _two_hop_count(bounds) <= _HOP_BUDGET * edges.count():
+            bounds = state.save(_substitute_all(bounds))
 
 
 def _bounds_per_node(bounds: DataFrame) -> DataFrame:
@@ -143,6 +149,15 @@ def _substitute_parents(bounds: DataFrame) -> DataFrame:
     )
 
 
+def _substitute_all(bounds: DataFrame) -> DataFrame:
+    paths = bounds.selectExpr("parent", "child", "length AS depth")
+    through_parents = _joined(paths, paths.where("parent IS NOT NULL"), ())
+    # A parent without bounds of its own has length 0, which every parent has at least.
+    constants = paths.withColumn("parent", F.lit(None))
+    longest = F.least(F.max("depth"), F.lit(_ENDLESS)).alias("length")
+    return through_parents.union(constants).groupBy("parent", "child").agg(longest)
+
+
 def _single_steps(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     return edges.select(*group, "parent", "child", F.lit(1).cast("bigint").alias("depth"))
 

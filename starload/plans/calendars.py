@@ -13,6 +13,7 @@ from starload.functions.calendar import HOLIDAYS, SEASONS, Period
 from starload.functions.clock import local_day, minute_of_day
 from starload.functions.keys import date_key, time_key
 from starload.functions.text import zero_padded
+from starload.scratch import checkpoint
 
 # The days that the date dimension covers unless it is told otherwise.
 FIRST_DAY = date(2000, 1, 1)
@@ -77,7 +78,7 @@ def dim_time(spark: SparkSession) -> DataFrame:
 
 def calendar_for_sales(sales: DataFrame, language: str) -> DataFrame:
     """Every day of the UTC years from the first sale to the last, with local names and its number of sales."""
-    daily = (
+    daily = checkpoint(
         sales.where("sale_date IS NOT NULL")
         .groupBy(local_day(F.col("sale_date")).alias("date"))
         .agg(F.count("*").alias("sale_count"))

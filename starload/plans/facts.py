@@ -31,7 +31,9 @@ from starload.sources.warehouse import Warehouse
 # The parts of the fact key, date first: facts are numbered and stored in this order.
 FACT_GRAIN = ("id_dim_date", "id_dim_time", "id_dim_store", "id_dim_customer", "id_dim_article")
 
-_SALE_COLUMNS = ("id", "id_customer", "id_article", "id_store", "sale_date", "price", "amount")
+# What a fact load reads of a staged sale.
+SALE_COLUMNS = ("id", "id_customer", "id_article", "id_store", "sale_date", "price", "amount")
+
 _EPOCH = datetime.fromtimestamp(0, UTC)
 _LOADED_UNTIL = "loaded_until"
 _BEFORE_ANY_DAY = -(2**31)
@@ -65,7 +67,7 @@ def date_and_time_keys(zone: str = "UTC") -> dict[str, Column]:
 def key_sales(sales: DataFrame, id_maps: IdMaps, zone: str = "UTC", keep: Sequence[str] = ()) -> DataFrame:
     """Give staged sales the five parts of their fact key, and a ``reason`` if a part is missing."""
     tables = {member.stage_id: ids for member, ids in id_maps.items()}
-    matched = star_join(sales.select(*_SALE_COLUMNS, *keep), tables, "left")
+    matched = star_join(sales.select(*SALE_COLUMNS, *keep), tables, "left")
     orphan = F.expr(" OR ".join(f"{member.dimension_id} IS NULL" for member in MEMBERS))
     reason = F.when(orphan, "orphan").when(F.col("sale_date").isNull(), "no_date")
     return matched.withColumns({**date_and_time_keys(zone), "reason": reason})
@@ -107,7 +109,7 @@ def write_facts(table: Table, numbered: DataFrame, run: Run, as_patch: bool = Fa
 
 def left_out(keyed: DataFrame, *extra: str) -> DataFrame:
     """The refused sales, in the form in which they go to quarantine."""
-    return rejected(keyed).select(*_SALE_COLUMNS, *extra, "reason")
+    return rejected(keyed).select(*SALE_COLUMNS, *extra, "reason")
 
 
 def upsert_facts(screened: DataFrame, warehouse: Warehouse, run: Run, as_patch: bool = False, **notes: str) -> None:

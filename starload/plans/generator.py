@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.templates import fill, has_other_tags, named, sections, without_final_line_feed
+from starload.functions.templates import fill, has_other_tags, named, sections, snippets, without_final_line_feed
+from starload.model import META_TEMPLATE
 from starload.operators.joins import lookup
-from starload.plans.dags import active_dags, dag_tasks, dependency_edges
-from starload.scratch import written
+from starload.plans.dags import active_dags, dag_nodes, dag_tasks, dependency_edges
+from starload.scratch import discarding_work_tables, written
+from starload.session import union_by_name
 from starload.sources.extracts import Source
 from starload.sources.text_files import safe_file_name, write_text_files
 from starload.sources.warehouse import Warehouse
@@ -19,38 +21,38 @@ DAG_VALUES = {"dag_id": "dag_id", "start_date": "dag_start_date", "schedule_inte
 
 
 def render_tasks(meta: Source) -> DataFrame:
-    """``dag_tasks`` with the ``source`` that the task's template gives for ``task_id``, ``task_conn`` and ``cmd``."""
-    template = without_final_line_feed(F.col("template_src_task"))
-    return dag_tasks(meta).withColumn("source", fill(template, named(TASK_VALUES)))
+    """For every task of every dag, the ``source`` that its template gives for the ``TASK_VALUES``."""
+    templates = _templates(meta).select("id_template", snippets(F.col("text")).alias("snippets"))
+    source = fill(F.col("snippets"), named(TASK_VALUES))
+    return lookup(dag_nodes(meta), templates, "id_template").select(
+        F.col("id").alias("id_dag_task"), "id_dag", "dag_id", source.alias("source")
+    )
 
 
+@discarding_work_tables()
 def write_manifest(meta: Source, warehouse: Warehouse, anchored: bool = True) -> DataFrame:
-    """Store and return one row per schedule of an active dag, with its sorted ``tasks`` and ``dependencies``.
+    """Store and return one row per active dag, with its sorted ``schedules``, ``tasks`` and ``dependencies``.
 
     A manifest row holds a whole dag by definition. ``generate_dag_files`` does not go through it, and so
     has no limit on the size of a dag.
     """
-    schedules = written(active_dags(meta))
-    dags = schedules.select("id_dag").distinct()
-
-    def sorted_list(rows: DataFrame, entry: Column, name: str) -> DataFrame:
-        wanted = lookup(rows.select("id_dag", entry.alias(name)), dags, "id_dag", "semi")
-        return wanted.groupBy("id_dag").agg(F.sort_array(F.collect_list(name)).alias(name))
-
-    task = F.struct("task_name", "task_conn", "cmd", F.col("nk").alias("template"), "template_src_task")
-    with_tasks = lookup(schedules, sorted_list(dag_tasks(meta), task, "tasks"), "id_dag", "left")
-    dependencies = sorted_list(dependency_edges(meta, anchored), _dependency_text(), "dependencies")
-    manifest = lookup(with_tasks, dependencies, "id_dag", "left").select(
-        "schedule_name",
-        "dag_id",
-        F.col("dag_start_date").alias("start_date"),
-        F.col("execute_at").alias("schedule_interval"),
-        F.col("nk").alias("template"),
-        "template_src_dag",
-        F.coalesce("tasks", F.array()).alias("tasks"),
-        F.coalesce("dependencies", F.array()).alias("dependencies"),
+    active = written(active_dags(meta))
+    dags = active.selectExpr("id_dag", "dag_id", "dag_start_date AS start_date", "nk AS template", "template_src_dag")
+    lists = {
+        "schedules": (active, F.struct("schedule_name", F.col("execute_at").alias("schedule_interval"))),
+        "tasks": (
+            dag_tasks(meta),
+            F.struct("task_name", "task_conn", "cmd", F.col("nk").alias("template"), "template_src_task"),
+        ),
+        "dependencies": (dependency_edges(meta, anchored), _dependency_text()),
+    }
+    entries = union_by_name(rows.select("id_dag", entry.alias(name)) for name, (rows, entry) in lists.items())
+    gathered = (
+        lookup(entries, active.select("id_dag").distinct(), "id_dag", "semi")
+        .groupBy("id_dag")
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in lists))
     )
-    return warehouse.save("meta", "dag_manifest", manifest).read()
+    return warehouse.save("meta", "dag_manifest", dags.distinct().join(gathered, "id_dag")).read()
 
 
 def generate_dag_files(meta: Source, folder: str, suffix: str = ".py", anchored: bool = True) -> DataFrame:
@@ -61,18 +63,20 @@ def generate_dag_files(meta: Source, folder: str, suffix: str = ".py", anchored:
     no file, and a ``status`` other than ``written``, if its template has no text or uses other tags, or if
     the template of one of its tasks has no text.
     """
+    templates = _templates(meta).select("nk", sections(F.col("text")).alias("sections"))
     entries = written(_list_entries(meta, anchored))
-    dags = written(_dags_to_write(meta, entries, suffix))
-    parts = (
-        dags.where("status = 'written'")
-        .select("*", F.posexplode("sections").alias("part", "section"))
-        .select("id_dag", "file_name", "dag_id", "dag_start_date", "execute_at", "part", "section.*")
+    dags = written(_dags_to_write(meta, templates, entries, suffix))
+
+    numbered = templates.select("nk", F.posexplode("sections").alias("part", "section")).select(
+        "nk", "part", "section.item", "section.list", snippets(F.col("section.body")).alias("snippets")
     )
-    repeated = lookup(entries, parts, ["id_dag", "list"])
-    pieces = repeated.unionByName(parts.where("list IS NULL"), allowMissingColumns=True)
+    wanted = dags.where("status = 'written'")
+    once_per_dag = lookup(wanted, numbered.where("list IS NULL"), "nk")
+    once_per_entry = lookup(lookup(entries, wanted, "id_dag"), numbered, ["nk", "list"])
+    pieces = union_by_name([once_per_entry, once_per_dag])
 
     of_dag = named(DAG_VALUES)
-    text = fill(F.col("body"), lambda name: F.when(name == F.col("item"), F.col("entry")).otherwise(of_dag(name)))
+    text = fill(F.col("snippets"), lambda name: F.when(name == F.col("item"), F.col("entry")).otherwise(of_dag(name)))
     ordered = ["part", "id_dag_task", "entry"]
     files = write_text_files(pieces.select("file_name", *ordered, text.alias("text")), folder, ordered, executable=True)
     return dags.join(files, "file_name", "left").select(
@@ -87,6 +91,11 @@ def generate_dag_files(meta: Source, folder: str, suffix: str = ".py", anchored:
     )
 
 
+def _templates(meta: Source) -> DataFrame:
+    text = without_final_line_feed(F.col("template_src"))
+    return meta.read(META_TEMPLATE).select(F.col("id").alias("id_template"), "nk", text.alias("text"))
+
+
 def _dependency_text() -> Column:
     return F.concat_ws(" >> ", "parent", "child")
 
@@ -97,28 +106,28 @@ def _list_entries(meta: Source, anchored: bool) -> DataFrame:
     dependencies = dependency_edges(meta, anchored).select(
         "id_dag", F.lit("dependencies").alias("list"), _dependency_text().alias("entry")
     )
-    return tasks.unionByName(dependencies, allowMissingColumns=True)
+    return union_by_name([tasks, dependencies])
 
 
-def _dags_to_write(meta: Source, entries: DataFrame, suffix: str) -> DataFrame:
-    details = F.struct("schedule_name", "dag_id", "dag_start_date", "execute_at", "template_src_dag")
-    dags = active_dags(meta).groupBy("id_dag").agg(F.max_by(details, "id_schedule").alias("dag"))
+def _dags_to_write(meta: Source, templates: DataFrame, entries: DataFrame, suffix: str) -> DataFrame:
+    """One row per active dag, with its last schedule, the sizes of its lists, its file name and its status."""
+    details = ("schedule_name", "dag_id", "dag_start_date", "execute_at", "nk")
+    dags = active_dags(meta).groupBy("id_dag").agg(*(F.max_by(name, "id_schedule").alias(name) for name in details))
     counts = entries.groupBy("id_dag").agg(
         F.count_if(F.col("list") == "tasks").alias("task_count"),
         F.count_if(F.col("list") == "dependencies").alias("dependency_count"),
         F.count_if(F.col("entry").isNull()).alias("blank_tasks"),
     )
+    unsupported = templates.select("nk", has_other_tags(F.col("sections")).alias("unsupported"))
     status = (
-        F.when(F.col("template_src_dag").isNull(), "dag_template_without_text")
-        .when(has_other_tags(F.col("sections")), "unsupported_tag")
+        F.when(F.col("unsupported").isNull(), "dag_template_without_text")
+        .when(F.col("unsupported"), "unsupported_tag")
         .when(F.col("blank_tasks") > 0, "task_template_without_text")
         .otherwise("written")
     )
     return (
-        dags.select("id_dag", "dag.*")
+        lookup(dags, unsupported, "nk")
         .join(counts, "id_dag", "left")
         .fillna(0, ["task_count", "dependency_count"])
-        .withColumn("sections", sections(without_final_line_feed(F.col("template_src_dag"))))
         .withColumns({"status": status, "file_name": safe_file_name(F.col("dag_id"), suffix)})
-        .drop("template_src_dag")
     )

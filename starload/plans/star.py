@@ -66,7 +66,7 @@ def load_sale_star(
         table = warehouse.table(member.dimension)
         if not table.has_finished(run):
             write_dimension(member, rows, table, run).commit(run)
-        return same_ids(member, table.read()) if match_on == "id" else ids_by_number(member, rows, table.read())
+        return _id_map(member, rows, table.read(), match_on)
 
     spark = warehouse.spark
     sales, *staged = side_by_side(spark, [read_sales, *(partial(read_members, member) for member in MEMBERS)])
@@ -77,14 +77,18 @@ def load_sale_star(
     upsert_facts(screened, warehouse, run, as_patch=only_sales is not None)
 
 
-def dimension_ids(staging: Source, warehouse: Warehouse) -> IdMaps:
+def dimension_ids(staging: Source, warehouse: Warehouse, match_on: MatchOn = "number") -> IdMaps:
     """The id maps from staging to a loaded star, for adding to its fact by increment or by stream."""
     return {
-        member: ids_by_number(member, staging.read(member.stage), warehouse.read(member.dimension))
+        member: _id_map(member, staging.read(member.stage), warehouse.read(member.dimension), match_on)
         for member in MEMBERS
     }
 
 
+def _id_map(member: Member, staged: DataFrame, dimension: DataFrame, match_on: MatchOn) -> DataFrame:
+    return same_ids(member, dimension) if match_on == "id" else ids_by_number(member, staged, dimension)
+
+
 def describe_facts(warehouse: Warehouse, *attributes: str) -> DataFrame:
     """The facts with their members' numbers, and any attributes asked for, such as ``article_name``."""
 

@@ -242,14 +242,13 @@ FROM stored
 
 
 def dag_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored manifest of every scheduled, active dag, with its two lists as lines of text."""
-    return generator.write_manifest(*trial(spark, data_dir)).select(
-        "schedule_name",
-        "dag_id",
-        "start_date",
-        "schedule_interval",
-        F.array_join("tasks.task_name", "\n").alias("tasks"),
-        F.array_join("dependencies", "\n").alias("dependencies"),
+    """Store the manifest, and return each schedule with its dag's tasks and dependencies as lines of text."""
+    lines = {"tasks": F.array_join("tasks.task_name", "\n"), "dependencies": F.array_join("dependencies", "\n")}
+    return (
+        generator.write_manifest(*trial(spark, data_dir))
+        .withColumns(lines)
+        .select("*", F.inline("schedules"))
+        .select("schedule_name", "dag_id", "start_date", "schedule_interval", *lines)
     )
 
 

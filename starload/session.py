@@ -57,6 +57,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.union(right), parts)
 
 
+def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables, with nulls in the columns that a table lacks."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent steps to the cluster at the same time and return their results in order.
 

@@ -28,6 +28,11 @@ def test_from_extracts_to_facts_and_files(spark, extracts, warehouse, tmp_path,
     assert records(spark.table("cli_dwh.fact_sale"), "value") == [2, 3, 11]
     assert "/stage/sale/v00000001-" in run("unused")
 
+    # The streamed sale was never staged.
+    assert main(["reconcile", "--warehouse", warehouse.location]) == 1
+    run("retire")
+    assert "loaded" in run("reconcile")
+
     run("metadata", "--feeds", source)
     assert "written" in run("generate", "--folder", str(tmp_path / "dags"), "--suffix", ".yaml")
     assert [file.name for file in (tmp_path / "dags").iterdir()] == ["sales.yaml"]
@@ -42,3 +47,5 @@ def test_a_query_is_written_whole(spark, extracts, tmp_path):
 def test_a_refusal_is_a_message_and_an_exit_code(spark, tmp_path, capsys):
     assert main(["query", "orphan_sales", "--source", str(tmp_path)]) == 1
     assert "has no table stage_sale" in capsys.readouterr().err
+    assert main(["retire", "--warehouse", str(tmp_path)]) == 1
+    assert "no staged sales" in capsys.readouterr().err

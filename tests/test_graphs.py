@@ -5,12 +5,13 @@ from __future__ import annotations
 from functools import cache
 from itertools import pairwise
 from random import Random
+from unittest.mock import create_autospec
 
 import pytest
 
 from starload.operators.components import connected_components, cyclic_components
 from starload.operators.paths import longest_path_into, paths_from, shortened_pairs, transitive_closure
-from starload.scratch import written
+from starload.scratch import WorkTable, written
 from tests.brute_force import distances
 from tests.builders import frame, records
 
@@ -91,3 +92,14 @@ def test_a_hub_does_not_multiply_its_edges(spark):
     hub = written(into.union(out).toDF("parent", "child"))
     assert records(longest_path_into(hub).groupBy("length").count()) == [(1, 1), (2, 50_000)]
     assert paths_from(hub, frame(spark, "parent bigint", [(-1,)])).count() == 50_002
+
+
+def test_deep_layers_take_far_fewer_steps_than_there_are_layers(spark, monkeypatch):
+    ladder = [(2 * layer + a, 2 * layer + 2 + b) for layer in range(300) for a in (0, 1) for b in (0, 1)]
+    ring = [(9, -1), (-1, -2), (400, -2), (-2, -1), (-2, -3)]
+    edges = written(frame(spark, EDGE, [*ladder, *ring, (-9, 500)]))
+    save = create_autospec(WorkTable.save, side_effect=WorkTable.save)
+    monkeypatch.setattr(WorkTable, "save", save)
+    expected = {node: node // 2 for node in range(2, 602)} | dict.fromkeys([-1, -2, -3])
+    assert dict(records(longest_path_into(edges))) == expected
+    assert save.call_count < 30

@@ -48,8 +48,29 @@ def test_a_described_dag_becomes_a_file(described, tmp_path):
     assert os.access(tmp_path / "sales.py", os.X_OK)
 
 
+def test_every_active_dag_gets_a_file_or_a_reason(extracts, tmp_path):
+    texts = ["", None, "{% if dag_id %}{% endif %}", "{% for x in nothing %}x{% endfor %}"]
+    source = extracts(
+        meta_template=[{"template_src": text} for text in texts],
+        meta_dag=[{"id_template": template} for template in (1, 2, 3, 4, 1)],
+        meta_task=[{"id_template": 2}],
+        meta_dag_task=[*({"id_dag": dag} for dag in (1, 2, 3, 4)), {"id_dag": 5, "id_task": 1}],
+        meta_schedule=[{"id_dag": dag} for dag in (1, 2, 3, 4, 5)],
+    )
+    report = records(generate_dag_files(source, str(tmp_path)), "dag_id", "status", "byte_count")
+    assert [row[1:] for row in report] == [
+        ("written", 0),
+        ("dag_template_without_text", None),
+        ("unsupported_tag", None),
+        ("written", 0),
+        ("task_template_without_text", None),
+    ]
+    assert len(list(tmp_path.iterdir())) == 2
+
+
 def test_the_manifest_nests_whole_tasks(described):
     (manifest,) = write_manifest(described, described).collect()
+    assert manifest.schedules == [("late", "59 23 * * *")]
     assert manifest.dependencies == ["clean >> publish", "fetch >> publish"]
     assert manifest.tasks[0][:4] == ("clean", "main", "run clean", "call_routine")
 

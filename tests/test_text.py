@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starload.functions.json_text import json_kind
 from starload.functions.keys import composite_key, fact_key
 from starload.functions.schedules import daily_start_minute, start_date
-from starload.functions.templates import fill, has_other_tags, named, sections
+from starload.functions.templates import fill, has_other_tags, named, sections, snippets
 from starload.functions.text import cut_excess_spaces, first_character, overruns
 from tests.brute_force import kind_by_parser
 from tests.builders import frame, records
@@ -68,7 +68,7 @@ def test_values_go_into_a_template_literally(spark):
         "": "",
         None: None,
     }
-    assert applied(spark, lambda template: fill(template, values), expected) == expected
+    assert applied(spark, lambda template: fill(snippets(template), values), expected) == expected
 
 
 def test_only_flat_loops_are_understood(spark):
