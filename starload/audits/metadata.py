@@ -8,24 +8,13 @@ from pyspark.sql import functions as F
 from starload.functions.keys import composite_key
 from starload.functions.templates import has_markup, has_other_tags, placeholders, sections
 from starload.functions.text import first_character
-from starload.model import META_CLOSURE, META_DAG, META_LINK, META_SCHEDULE, META_TASK, META_TEMPLATE
+from starload.model import FOREIGN_KEYS, META_DAG, META_LINK, META_TASK, META_TEMPLATE
 from starload.operators.joins import lookup
 from starload.plans.generator import DAG_VALUES, TASK_VALUES
 from starload.session import union_all
 from starload.sources.extracts import Source
 from starload.specs import TableSpec
 
-# Table, column, and the table whose id the column holds.
-FOREIGN_KEYS = (
-    (META_DAG, "id_template", META_TEMPLATE),
-    (META_TASK, "id_template", META_TEMPLATE),
-    (META_LINK, "id_dag", META_DAG),
-    (META_LINK, "id_task", META_TASK),
-    (META_SCHEDULE, "id_dag", META_DAG),
-    (META_CLOSURE, "parent", META_LINK),
-    (META_CLOSURE, "child", META_LINK),
-)
-
 
 def broken_foreign_keys(meta: Source) -> DataFrame:
     """One row per id that is null or names no row. Inner joins make such dags and tasks vanish silently."""

@@ -50,16 +50,19 @@ def month_day(day: Column) -> Column:
 
 def month_name(day: Column, language: str = "en") -> Column:
     """The month's full name in a language given as a BCP 47 tag, such as ``de`` or ``de-AT``."""
-    return _localized(day, "LLLL", language)
+    return F.get(_names([date(2001, month, 1) for month in range(1, 13)], "LLLL", language), F.month(day) - 1)
 
 
 def weekday_name(day: Column, language: str = "en") -> Column:
-    return _localized(day, "EEEE", language)
+    monday_to_sunday = [date.fromisocalendar(2001, 1, weekday) for weekday in range(1, 8)]
+    return F.get(_names(monday_to_sunday, "EEEE", language), F.weekday(day))
 
 
-def _localized(day: Column, pattern: str, language: str) -> Column:
+def _names(examples: Sequence[date], pattern: str, language: str) -> Column:
+    """A constant array, which the optimizer works out once."""
     # date_format always speaks English; the CSV writer is the built-in that takes a locale.
-    return F.when(day.isNotNull(), F.to_csv(F.struct(day), {"dateFormat": pattern, "locale": language}))
+    line = F.to_csv(F.struct(*map(F.lit, examples)), {"dateFormat": pattern, "locale": language})
+    return F.split(line, ",")
 
 
 def year_label(day: Column) -> Column:

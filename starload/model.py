@@ -270,6 +270,17 @@ META_SCHEDULE = TableSpec(
     update=("id_dag", "execute_at", "created_by"),
 )
 
+# Table, column, and the table whose id the column holds. Nothing enforces these.
+FOREIGN_KEYS = (
+    (META_DAG, "id_template", META_TEMPLATE),
+    (META_TASK, "id_template", META_TEMPLATE),
+    (META_LINK, "id_dag", META_DAG),
+    (META_LINK, "id_task", META_TASK),
+    (META_SCHEDULE, "id_dag", META_DAG),
+    (META_CLOSURE, "parent", META_LINK),
+    (META_CLOSURE, "child", META_LINK),
+)
+
 STAGE_TABLES = (STAGE_CUSTOMER, STAGE_ARTICLE, STAGE_STORE, STAGE_SALE)
 STAR_TABLES = (DIM_CUSTOMER, DIM_ARTICLE, DIM_STORE, FACT_SALE)
 META_TABLES = (META_TEMPLATE, META_DAG, META_TASK, META_LINK, META_CLOSURE, META_SCHEDULE)

@@ -32,19 +32,20 @@ def write_upsert(
     id_order: Sequence[str] = (),
     as_patch: bool = False,
     set_on_all: Mapping[str, Column] | None = None,
+    ids_after: int = 0,
 ) -> Table:
     """Write, but do not commit, the table after ``changes``.
 
     That rewrites the table, or the months that the changes fall into. ``as_patch`` writes only the
     changed rows instead, which suits changes that are few compared with the table. ``set_on_all``
-    overwrites columns of every row that is written.
+    overwrites columns of every row that is written. New ids exceed ``ids_after`` and all stored ones.
     """
     target = table.tracked(table.months_of(changes) if table.exists else None)
     write = table.replace
     if as_patch and table.exists:
         key = list(table.spec.key)
         target, write = written(target.join(changes.select(*key), key, "semi")), table.patch
-    rows = upsert(target, changes, table.spec, run.load_time, id_order, table.highest_id())
+    rows = upsert(target, changes, table.spec, run.load_time, id_order, max(table.highest_id(), ids_after))
     return write(rows.withColumns(dict(set_on_all or {})))
 
 
@@ -87,22 +88,19 @@ def commit_load(
 
 @discarding_work_tables()
 def apply_log(
-    warehouse: Warehouse,
-    spec: TableSpec,
-    screened: DataFrame,
-    run: Run,
-    order: str = "seq",
-    as_patch: bool = False,
-    set_on_all: Mapping[str, Column] | None = None,
+    warehouse: Warehouse, spec: TableSpec, screened: DataFrame, run: Run, order: str = "seq", **options
 ) -> None:
-    """Upsert the accepted rows of a screened feed in the given order, and quarantine the others."""
+    """Upsert the accepted rows of a screened feed in the given order, and quarantine the others.
+
+    The ``options`` go to ``write_upsert``.
+    """
     table = warehouse.table(spec)
     if table.has_finished(run):
         return
 
     def write() -> None:
         changes = written(collapse_changes(accepted(screened), spec, order))
-        write_upsert(table, changes, run, [f"first_{order}"], as_patch, set_on_all)
+        write_upsert(table, changes, run, [f"first_{order}"], **options)
 
     commit_load(warehouse, table, write, rejected(screened).distinct(), "seq", run)
 

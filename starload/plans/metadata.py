@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.keys import composite_key
 from starload.model import (
+    FOREIGN_KEYS,
     MASTER_FEED,
     META_CLOSURE,
     META_DAG,
@@ -21,7 +22,7 @@ from starload.model import (
 )
 from starload.operators.constraints import reject_where, screen
 from starload.operators.joins import join_many, lookup, star_join
-from starload.operators.upsert import LOAD_USER, collapse_changes, single_value
+from starload.operators.upsert import LOAD_USER, collapse_changes, highest_id, single_value
 from starload.plans.dags import dag_nodes
 from starload.plans.loading import apply_log, write_upsert
 from starload.scratch import discarding_work_tables, written
@@ -62,7 +63,8 @@ def load_metadata(
     """Upsert templates, then dags and tasks, then schedules from the master feed.
 
     A dag's start date and a task's command keep their first value. All dags and all tasks, old ones
-    included, are pointed at the named templates.
+    included, are pointed at the named templates. A new dag or task never gets an id that a stored link or
+    schedule already names, so it inherits none of the dangling ones.
     """
     run = Run("load_metadata", load_time, run_id)
     feed = feeds.read(MASTER_FEED)
@@ -72,7 +74,8 @@ def load_metadata(
 
     def load_with_template(spec: TableSpec, columns: list[str], template: Column) -> None:
         rows = screen(_entity_rows(feed, spec.short_name, *columns), spec, columns)
-        apply_log(warehouse, spec, rows, run, set_on_all={"id_template": template})
+        taken = _highest_pointer(warehouse, spec)
+        apply_log(warehouse, spec, rows, run, set_on_all={"id_template": template}, ids_after=taken)
 
     side_by_side(
         warehouse.spark,
@@ -157,6 +160,12 @@ def _entity_rows(master_feed: DataFrame, entity: str, *columns: Column | str) ->
     return master_feed.where(F.col("entity") == entity).select("seq", *columns, "created_by")
 
 
+def _highest_pointer(meta: Source, target: TableSpec) -> int:
+    """The highest id of a table that other tables name, short of placeholders that no numbering will reach."""
+    pointers = union_all(meta.read(spec).select(column) for spec, column, to in FOREIGN_KEYS if to == target)
+    return highest_id(pointers.toDF("id").where(F.col("id") < 2**62))
+
+
 def _template_id(meta: Source, name: str) -> Column:
     return single_value(meta.read(META_TEMPLATE).where(F.col("nk") == name).select(F.col("id").alias("id_template")))
 

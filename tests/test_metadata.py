@@ -98,6 +98,13 @@ def test_stored_schedules_keep_their_flag_and_old_rows_get_the_template(extracts
     assert records(warehouse.quarantine(META_SCHEDULE).read(), "row_id", "reason") == [(99, "unknown_dag")]
 
 
+def test_a_new_dag_does_not_inherit_a_dangling_schedule(extracts, seeded):
+    source = extracts(meta_schedule=[{"id_dag": 2}, {"id_dag": 2**63 - 1}], master_feed=REQUESTS)
+    warehouse = seeded(source)
+    load_metadata(source, warehouse, NIGHT_1)
+    assert records(warehouse.read(META_DAG), "id") == [3, 4, 5]
+
+
 def test_an_ambiguous_template_fails_before_any_table_is_written(extracts, seeded):
     warehouse = seeded(extracts(meta_template=[{"nk": "call_routine"}] * 2, meta_dag=[{}], meta_task=[{}]))
     with pytest.raises(ConstraintViolation, match="more than one row"):
