@@ -33,6 +33,10 @@ from starload.sources.buckets import read_bucketed, write_bucketed
 from starload.specs import TableSpec
 
 _MONTH = "yearmonth"
+_IS_PRESENT = "action IS DISTINCT FROM 'deleted'"
+# Rewriting a table pays off once its patches hold this share of its rows.
+_PATCHED_SHARE = 0.1
+
 _log = logging.getLogger(__name__)
 
 
@@ -172,37 +176,44 @@ class Table:
     def replace(self, rows: DataFrame) -> Table:
         """Write ``rows`` as the whole table or, if it is divided by month, as the months they fall into."""
         self._version.revision += 1
-        if self.spec.month_of and self._version.patches:
-            self.compact()
-        return self._write_base(rows)
+        replaced = self._write_base(rows)
+        if self.spec.month_of and self.has_patches:
+            self._fold_patches(self._patched_months() - replaced)
+        self._version.patches = []
+        return self
 
     def patch(self, rows: DataFrame) -> Table:
         """Write rows that supersede stored ones with the same key; the ``action`` ``deleted`` removes one.
 
-        The cost follows the size of ``rows``, not of the table. Readers lay the patches over the rest, and
-        once there are many they are folded in.
+        The cost follows the size of ``rows``, not of the table. Readers lay the patches over the rest. Many
+        patches are merged into one, and only when they have grown large is the table compacted.
         """
-        self._version.revision += 1
         if not self.exists:
-            return self._write_base(self._overlay(self.tracked(), rows))
-        if len(self._version.patches) >= self._max_patches:
-            self.compact()
-        self._version.patches.append(self._write(rows))
+            return self.replace(self._overlay(self.tracked(), rows).where(_IS_PRESENT))
+        version = self._version
+        if len(version.patches) >= self._max_patches:
+            if self._scan(version.patches).count() > _PATCHED_SHARE * self._scan(version.folders).count():
+                self.compact()
+            else:
+                earlier = self._newest_patched_rows().withColumn("action", F.expr(f"IF({_IS_PRESENT}, NULL, action)"))
+                rows, version.patches = self._overlay(earlier, rows), []
+        version.revision += 1
+        version.patches.append(self._write(rows))
         return self
 
     def append(self, rows: DataFrame) -> Table:
-        """Add rows without looking at their keys. Not for a table that is divided by month."""
+        """Add rows without looking at their keys."""
+        if self.spec.month_of:
+            raise ValueError(f"{self.spec.name} is divided by month and cannot be appended to")
         self._version.revision += 1
         self._version.folders.append(self._write(rows, self._version.buckets))
         return self
 
     def compact(self) -> Table:
         """Rewrite the table, or the months that have patches, into one folder that is read without a join."""
-        if "id" in self.spec.columns:
-            # Deleted rows are about to go for good, and their ids must not be given out again.
-            self.highest_id()
-        months = self.months_of(self._scan(self._version.patches))
-        return self._write_base(self.tracked(months).drop("action"), emptied=months or ())
+        self._fold_patches(self._patched_months())
+        self._version.patches = []
+        return self
 
     def commit(self, run: Run | None = None, **notes: str) -> None:
         """Make what was written visible, together with the notes and the fact that ``run`` got this far."""
@@ -231,7 +242,7 @@ class Table:
     def _stored(self, months: Collection[int] | None) -> DataFrame:
         wanted = [name for name in self._version.folders if months is None or _month_of(name) in months]
         rows = self._scan(wanted, self._version.buckets)
-        return self._overlay(rows, self._newest_patched_rows(months)) if self.has_patches else rows
+        return self._overlay(rows, self._newest_patched_rows(months)).where(_IS_PRESENT) if self.has_patches else rows
 
     def _marker(self, version: int | None) -> str:
         name = "*" if version is None else f"{version:08d}"
@@ -252,7 +263,7 @@ class Table:
             return read_bucketed(self.spark, self._glob(folders), schema, self.spec.key, buckets)
         return self.spark.read.schema(schema).parquet(*(f"{self.location}/{name}" for name in folders))
 
-    def _newest_patched_rows(self, months: Collection[int] | None) -> DataFrame:
+    def _newest_patched_rows(self, months: Collection[int] | None = None) -> DataFrame:
         rows = self._scan(self._version.patches)
         if months is not None:
             rows = rows.where(self._month().isin(list(months)))
@@ -261,27 +272,35 @@ class Table:
         newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("version"))
         return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
+    def _patched_months(self) -> set[int] | None:
+        return self.months_of(self._scan(self._version.patches))
+
     def _overlay(self, base: DataFrame, patched: DataFrame) -> DataFrame:
         key = list(self.spec.key)
-        rows = base.join(patched.select(*key), key, "anti").unionByName(patched, allowMissingColumns=True)
-        return rows.where("action IS DISTINCT FROM 'deleted'")
+        return base.join(patched.select(*key), key, "anti").unionByName(patched, allowMissingColumns=True)
+
+    def _fold_patches(self, months: set[int] | None) -> None:
+        if "id" in self.spec.columns:
+            # Deleted rows are about to go for good, and their ids must not be given out again.
+            self.highest_id()
+        self._write_base(self.tracked(months).drop("action"), emptied=months or ())
 
-    def _write_base(self, rows: DataFrame, emptied: Collection[int] = ()) -> Table:
-        buckets = self._version.buckets
+    def _write_base(self, rows: DataFrame, emptied: Collection[int] = ()) -> set[int]:
+        """Write the rows in place of all folders, or of those of their months, which are then returned."""
+        version = self._version
         if self.spec.month_of is None:
-            folders = [self._write(rows, buckets)]
-        else:
-            rows = rows.withColumn(_MONTH, self._month())
-            # A first load arrives sorted by date; after a join with stored rows the months are mixed.
-            if self.exists and not buckets:
-                rows = rows.hint("rebalance", _MONTH)
-            folder = self._write(rows, buckets, partition_by=_MONTH)
-            names = filesystem.matching_names(self.spark, f"{self.location}/{folder}/{_MONTH}=*")
-            replaced = {*emptied, *map(_month_of, names)}
-            folders = [name for name in self._version.folders if _month_of(name) not in replaced]
-            folders += [f"{folder}/{name}" for name in names]
-        self._version.folders, self._version.patches = folders, []
-        return self
+            version.folders = [self._write(rows, version.buckets)]
+            return set()
+        rows = rows.withColumn(_MONTH, self._month())
+        # A first load arrives sorted by date; after a join with stored rows the months are mixed.
+        if self.exists and not version.buckets:
+            rows = rows.hint("rebalance", _MONTH)
+        folder = self._write(rows, version.buckets, partition_by=_MONTH)
+        names = filesystem.matching_names(self.spark, f"{self.location}/{folder}/{_MONTH}=*")
+        replaced = {*emptied, *map(_month_of, names)}
+        untouched = [name for name in version.folders if _month_of(name) not in replaced]
+        version.folders = [*untouched, *(f"{folder}/{name}" for name in names)]
+        return replaced
 
     def _write(self, rows: DataFrame, buckets: int | None = None, partition_by: str | None = None) -> str:
         number = self._version.number + 1

@@ -27,7 +27,7 @@ class Warehouse:
     Args:
         seed: a staging or metadata table that has never been written reads as the seed's table of that
             name, so loads can start from existing extracts without copying them first.
-        max_patches: how many small writes a table takes before it is compacted.
+        max_patches: how many small writes a table takes before they are merged.
         sale_buckets: stores new tables of staged sales and facts in this many buckets by key. Writing them
             whole then costs one more shuffle, and later upserts never shuffle the stored rows.
     """

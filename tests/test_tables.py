@@ -101,6 +101,27 @@ def test_patches_supersede_rows_and_are_compacted(spark, tmp_path, rows, spec, b
     assert table().highest_id() == 9
 
 
+def test_small_patches_are_merged_without_rewriting_a_large_table(spark, tmp_path, rows):
+    def table() -> Table:
+        return Table(spark, str(tmp_path), PLAIN, max_patches=2)
+
+    table().replace(spark.range(1000).selectExpr("id", "id AS day", "0L AS value")).commit()
+    (base,) = table().folders
+    table().patch(rows((1, 1, 11, "updated"), (2, 2, 0, "deleted"))).commit()
+    table().patch(rows((1, 1, 12, "updated"), (3, 3, 31, "updated"))).commit()
+    table().patch(rows((3, 3, 32, "updated"))).commit()
+    assert table().folders[:-1] == [base]
+    changed = records(table().tracked().where("id BETWEEN 1 AND 3"), "value", "action")
+    assert changed == [(12, "kept"), (32, "updated")]
+
+
+def test_replacing_one_month_keeps_the_patches_of_the_others(warehouse, rows):
+    warehouse.table(MONTHLY).replace(rows((1, JANUARY, 10), (2, FEBRUARY, 20))).commit()
+    warehouse.table(MONTHLY).patch(rows((1, JANUARY, 11), (2, FEBRUARY, 21))).commit()
+    warehouse.table(MONTHLY).replace(rows((2, FEBRUARY, 22))).commit()
+    assert records(warehouse.read(MONTHLY), "value") == [11, 22]
+
+
 @pytest.mark.parametrize("spec", [PLAIN, MONTHLY], ids=["plain", "monthly"])
 def test_a_bucketed_table_is_joined_without_being_shuffled(spark, tmp_path, spec):
     stored = spark.range(1000).selectExpr("id", f"{JANUARY} + id % 2 * 100 AS day", "id AS value")
