@@ -49,3 +49,11 @@ def test_a_refusal_is_a_message_and_an_exit_code(spark, tmp_path, capsys):
     assert "has no table stage_sale" in capsys.readouterr().err
     assert main(["retire", "--warehouse", str(tmp_path)]) == 1
     assert "no staged sales" in capsys.readouterr().err
+
+
+def test_a_source_database_is_asked_for_its_own_table_name_and_keeps_its_secret(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setenv("STARLOAD_DB_PASSWORD", "made-up-secret")
+    source = ["--source", "jdbc:none://host?password=made-up-secret", "--table", "stage_sale", "till_sales"]
+    assert main(["star", *source, "--warehouse", str(tmp_path)]) == 1
+    complaint = capsys.readouterr().err
+    assert "cannot read table till_sales" in complaint and "made-up-secret" not in complaint
