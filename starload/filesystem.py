@@ -23,6 +23,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a glob, in order."""
     system, path = _resolve(spark, pattern)
