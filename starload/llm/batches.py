@@ -57,6 +57,12 @@ def list_array(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def enumerate_groups(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For groups of given sizes, each member's group and its number within that."""
+    groups = np.repeat(np.arange(len(counts)), counts)
+    return groups, np.arange(len(groups)) - (np.cumsum(counts) - counts)[groups]
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows, chosen by the hash of ``key`` whatever the table's layout.
 

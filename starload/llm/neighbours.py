@@ -6,6 +6,7 @@ and the triangle inequality holds.
 
 A tree is stored as plain rows in the order of a walk: a vantage point, the nearer half of the remaining points,
 then the farther half. The first row of each half holds that half's range of distances from the vantage point.
+Equal vectors are one point with several ids.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.llm.batches import enumerate_groups
 from starload.operators.joins import lookup
 from starload.scratch import written
 
@@ -53,15 +55,16 @@ def build_index(
     dealt, shards = _deal(_usable(vectors, id_column, vector_column), shard_values, "shard")
 
     def build(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("id")
-        ids, matrix = rows["id"].to_numpy(), _matrix(rows)
-        kept = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (matrix[1:] != matrix[:-1]).any(axis=1)))
-        order, ranges = _arrange(_lift(matrix[kept])[0], leaf_size)
-        added = {"position": np.arange(len(order)), "nearest": ranges[:, 0], "farthest": ranges[:, 1]}
-        return pa.table({**dict(zip(rows.column_names, rows.take(kept[order]).columns)), **added})
-
-    columns = f"{dealt.schema.toDDL()}, position bigint, nearest double, farthest double"
-    points = dealt.groupBy("dimension", "shard").applyInArrow(build, columns)
+        distinct, examples, numbers = np.unique(_matrix(rows), axis=0, return_index=True, return_inverse=True)
+        numbers, ids = np.unique([numbers, rows["id"].to_numpy()], axis=1)
+        id_lists = pa.ListArray.from_arrays(np.searchsorted(numbers, np.arange(len(distinct) + 1)), ids)
+        order, ranges = _arrange(_lift(distinct)[0], leaf_size)
+        arranged = rows.drop_columns("id").take(examples[order])
+        return pa.table([*arranged.columns, id_lists.take(order), np.arange(len(order)), *ranges.T], names=names)
+
+    added = "ids array<bigint>, position bigint, nearest double, farthest double"
+    names = [*dealt.drop("id").columns, "ids", "position", "nearest", "farthest"]
+    points = dealt.groupBy("dimension", "shard").applyInArrow(build, f"{dealt.drop('id').schema.toDDL()}, {added}")
     return VectorIndex(written(points, "zstd"), shards, leaf_size)
 
 
@@ -174,7 +177,10 @@ def _arrange(points: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray
 
 class _Tree:
     def __init__(self, points: pa.Table, leaf_size: int) -> None:
-        self.ids, self.vectors, self.leaf_size = points["id"].to_numpy(), _matrix(points), leaf_size
+        ids = points["ids"].combine_chunks()
+        self.ids, self.id_counts = ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
+        self.first_ids = np.cumsum(self.id_counts) - self.id_counts
+        self.vectors, self.leaf_size = _matrix(points), leaf_size
         self.nearest, self.farthest = points["nearest"].to_numpy(), points["farthest"].to_numpy()
         lifted, self.scale = _lift(self.vectors)
         self.scaled = np.ascontiguousarray(lifted[:, :-1])
@@ -192,7 +198,7 @@ class _Search:
         self._best_ids = np.full((len(self._ids), k), _NO_ID)
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        self._visit(0, len(self._tree.ids), np.arange(len(self._ids)))
+        self._visit(0, len(self._tree.vectors), np.arange(len(self._ids)))
         filled = self._best_scores > -np.inf
         return np.repeat(self._ids, filled.sum(axis=1)), self._best_ids[filled], self._best_scores[filled]
 
@@ -221,9 +227,6 @@ class _Search:
             bar[unset] = np.partition(cosines[unset], -self._k - 1, axis=1)[:, -self._k - 1]
         rows, columns = np.nonzero(cosines >= bar[:, None] - _COSINE_ERROR)
         queries, points = active[rows], start + columns
-        if self._skip_own_id:
-            other = self._ids[queries] != self._tree.ids[points]
-            queries, points = queries[other], points[other]
         step = max(_PRODUCTS_AT_ONCE // self._vectors.shape[1], 1)
         for first in range(0, len(queries), step):
             self._admit(queries[first : first + step], points[first : first + step])
@@ -232,10 +235,15 @@ class _Search:
     def _admit(self, queries: np.ndarray, points: np.ndarray) -> None:
         # A matrix product may round equal vectors differently, which would break ties at random. This does not.
         exact = (self._vectors[queries] * self._tree.vectors[points]).sum(axis=1)
+        pairs, copies = enumerate_groups(np.minimum(self._tree.id_counts[points], self._k + 1))
+        offered = self._tree.ids[self._tree.first_ids[points[pairs]] + copies]
+        if self._skip_own_id:
+            other = offered != self._ids[queries[pairs]]
+            pairs, offered = pairs[other], offered[other]
         touched = np.unique(queries)
-        owners = np.concatenate([np.repeat(touched, self._k), queries])
-        scores = np.concatenate([self._best_scores[touched].ravel(), exact])
-        ids = np.concatenate([self._best_ids[touched].ravel(), self._tree.ids[points]])
+        owners = np.concatenate([np.repeat(touched, self._k), queries[pairs]])
+        scores = np.concatenate([self._best_scores[touched].ravel(), exact[pairs]])
+        ids = np.concatenate([self._best_ids[touched].ravel(), offered])
         order = np.lexsort((ids, -scores, owners))
         best = order[np.searchsorted(owners[order], touched)[:, None] + np.arange(self._k)]
         self._best_scores[touched], self._best_ids[touched] = scores[best], ids[best]
