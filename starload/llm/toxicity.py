@@ -52,6 +52,7 @@ FEATURES = (
 
 _OTHER, _SMALL, _CAPITAL, _DIGIT, _PUNCTUATION = range(5)
 _STEM_LETTERS = 5
+_FAMILY_KEYS = 4
 # A toxic term is taken to be this much rarer in clean documents than chance, and one term in e^7 to be toxic.
 _LEAK, _PRIOR_LOG_ODDS = 0.05, -7.0
 
@@ -102,8 +103,10 @@ def train_toxicity(
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     labelled = written(texts.join(F.broadcast(sample), "doc_id").repartition("doc_id"), "snappy")
 
-    families = map_texts(labelled, ["doc_id", "label"], "text", _families, "family bigint")
-    chosen = written(families.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id")))
+    keyed = map_texts(labelled, ["doc_id", "label"], "text", _family_keys, "keys array<bigint>")
+    families = keyed.select("doc_id", "label", F.posexplode("keys")).groupBy("label", "pos", "col")
+    firsts = families.agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id", "label").count()
+    chosen = written(firsts.where(F.col("count") == _FAMILY_KEYS))
     examples = labelled.join(F.broadcast(chosen), "doc_id", "semi").select("doc_id", "label", utf8("text"))
     lexicon = _learn_lexicon(examples, chosen.agg(F.avg("label")).first()[0] or 0.0, lexicon_size, insults)
 
@@ -228,11 +231,15 @@ def _coarse(values: np.ndarray) -> np.ndarray:
     return np.round(3 * np.log2(1 + values))
 
 
-def _families(texts: list[str]) -> list[list[int]]:
-    """The lowest hash of three words in a row, which near copies mostly share."""
+def _family_keys(texts: list[str]) -> list[pa.ListArray]:
+    """A few MinHash keys of each text's runs of three words. Near copies all but surely share one of them."""
     words, bounds = hashed_words(texts)
-    spans = zip(bounds, bounds[1:])
-    return [[run_hashes(words[start:stop], min(stop - start, 3)).min() for start, stop in spans]]
+    scramblers = run_hashes(np.arange(2 * _FAMILY_KEYS), 1) | 1
+    keys = np.empty((len(texts), _FAMILY_KEYS), np.int64)
+    for row, (start, stop) in enumerate(zip(bounds, bounds[1:])):
+        runs = run_hashes(words[start:stop], min(stop - start, 3))
+        keys[row] = np.multiply.outer(scramblers, runs).min(axis=1).reshape(2, -1).sum(axis=0)
+    return [list_array(keys)]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
