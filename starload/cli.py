@@ -18,10 +18,12 @@ from starload import Database, Extracts, Snapshot, Warehouse, build_session
 from starload.analytics.measures import summed
 from starload.audits.facts import reconcile
 from starload.errors import LoadError
-from starload.model import ARTICLE, CUSTOMER, MASTER_FEED, SALE_FEED, STAGE_SALE, STAR_TABLES, WAREHOUSE_TABLES
+from starload.model import ARTICLE, CUSTOMER, MASTER_FEED, SALE_FEED, STAGE_SALE, STAR_TABLES
 from starload.plans import bootstrap, facts, generator, metadata, nightly, staging, star
 from starload.plans.loading import run_summary
 from starload.queries import all_queries
+from starload.session import union_all
+from starload.sources.catalog import describe_columns, store_import
 from starload.sources.extracts import Source
 from starload.streaming import intake, totals, upserts
 
@@ -46,6 +48,12 @@ def run_bootstrap(spark: SparkSession, args: Namespace) -> DataFrame:
     return bootstrap.bootstrap_warehouse(_source(spark, args), _warehouse(spark, args), args.prefix)
 
 
+def run_import(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store some extracts in the catalog under local names, without copying their rows."""
+    names = store_import(Extracts(spark, args.source), args.tables, args.namespace, args.source_prefix)
+    return union_all(describe_columns(spark, name) for name in names)
+
+
 def run_stage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert the master feed and the sale feed into staging."""
     return staging.load_stage(Extracts(spark, args.feeds), _warehouse(spark, args), args.load_time, args.run_id)
@@ -107,10 +115,9 @@ def run_publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_unused(spark: SparkSession, args: Namespace) -> None:
-    """List the superseded and abandoned folders of a warehouse. Nothing is deleted."""
-    for spec in WAREHOUSE_TABLES:
-        for folder in _warehouse(spark, args).table(spec).unused_folders():
-            print(folder)
+    """List the folders and version files that no table or published name needs. Nothing is deleted."""
+    for path in _warehouse(spark, args).unused_paths():
+        print(path)
 
 
 def run_query(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -154,6 +161,12 @@ def build_parser() -> ArgumentParser:
     options = command(run_bootstrap, stored, remote, published)
     options.add_argument("--source", required=True, help="folder of extracts, or a JDBC address")
 
+    options = command(run_import)
+    options.add_argument("tables", nargs="+", help="such as: customer article store sale")
+    options.add_argument("--source", required=True, help="folder of extracts")
+    options.add_argument("--source-prefix", default="stage_", help="what the extracts' names begin with")
+    options.add_argument("--namespace", default="stage_fdw")
+
     command(run_stage, fed, stored, resumable)
 
     options = command(run_star, stored, remote, resumable, zoned, matched)

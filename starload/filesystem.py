@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -34,29 +35,28 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(path) or ()]
 
 
-def read_last(spark: SparkSession, pattern: str) -> str | None:
-    """The text of the last file, by name, that matches a glob."""
-    system, path = _resolve(spark, pattern)
-    matches = system.globStatus(path)
-    if not matches:
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The text of a small file, or none if there is no such file."""
+    system, path = _resolve(spark, location)
+    if not system.exists(path):
         return None
-    stream = system.open(matches[len(matches) - 1].getPath())
-    try:
+    with closing(system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+
+
+def write_text(spark: SparkSession, location: str, content: str) -> None:
+    """Create or overwrite a small file. A reader may find it empty meanwhile."""
+    system, path = _resolve(spark, location)
+    with closing(system.create(path, True)) as stream:
+        stream.write(content.encode())
 
 
 def create_once(spark: SparkSession, location: str, content: str) -> bool:
     """Make a file appear with its whole content at once. Returns false if it is already there."""
     system, path = _resolve(spark, location)
-    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
-    try:
-        stream.write(content.encode())
-    finally:
-        stream.close()
-    return not system.exists(path) and system.rename(draft, path)
+    draft = f".{uuid.uuid4().hex}.draft"
+    write_text(spark, location + draft, content)
+    return not system.exists(path) and system.rename(path.suffix(draft), path)
 
 
 class TemporaryFolder:

@@ -14,7 +14,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from starload.specs import Field, TableSpec
+from starload.functions.clock import local_day
+from starload.functions.keys import date_key, month_key
+from starload.specs import Division, Field, TableSpec
 
 # Longest text that a column takes, in code points.
 TEXT_LIMIT = 255
@@ -33,6 +35,11 @@ def instant(name: str, **rules) -> Field:
     return Field(name, TimestampType(), **rules)
 
 
+def by_month(column: str, follows_from_key: bool = True) -> Division:
+    """Parts by the UTC month of an instant."""
+    return Division("yearmonth", column, lambda moment: month_key(date_key(local_day(moment))), follows_from_key)
+
+
 def _audited(*fields: Field) -> tuple[Field, ...]:
     """The given columns between a surrogate id and the four audit columns."""
     return (
@@ -152,6 +159,7 @@ STAGE_SALE = TableSpec(
     ),
     key=("nk",),
     update=("id_customer", "id_store", "id_article", "price", "amount", "created_by"),
+    division=by_month("sale_date", follows_from_key=False),
 )
 
 # The star: three dimensions that are overwritten in place, and one fact per customer, article,
@@ -200,7 +208,7 @@ FACT_SALE = TableSpec(
     ),
     key=("nk",),
     update=("amount", "value", "created_at", "created_by"),
-    month_of="id_dim_date",
+    division=Division("yearmonth", "id_dim_date", month_key),
 )
 
 # Job metadata. A dag is a named job, a link (``dag_task``) puts a task into a dag, and the closure

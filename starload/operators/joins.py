@@ -13,6 +13,8 @@ from starload.operators.frequencies import Key, hot_keys
 
 # Slices of a hot key are hashed to partitions, so only many thin ones fill the partitions evenly.
 _SLICES_PER_PARTITION = 16
+# A bitmap of keys has at most 2^22 words of 64 bits.
+_BITMAP_WORD_BITS = 22
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -56,17 +58,32 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     return left.join(right, [*key, *salts]).drop(*salts)
 
 
-def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key a table lacks. Neither side may repeat a key often.
+def matching(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key a far smaller one has. The large one is scanned, not shuffled.
 
-    Spark can only broadcast the right side of an anti join. So when the rows are few and the table is
-    large, they first pick out their matches, and the table is scanned but not shuffled.
+    Keys that are too many to broadcast are first reduced to a bitmap of bounded size. Only the rows that it lets
+    through, which up to some tens of millions of keys are hardly more than the matches, go on to the exact join.
     """
     key = list(key)
-    stored, wanted = table.select(*key), rows.select(*key)
-    if not fits_broadcast(stored) and fits_broadcast(wanted):
-        stored = stored.join(F.broadcast(wanted), key, "semi")
-    return rows.join(stored, key, "anti")
+    wanted = wanted.select(*key)
+    if fits_broadcast(wanted):
+        return table.join(F.broadcast(wanted), key, "semi")
+    digest = F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in key))
+    word = F.shiftrightunsigned(digest, 64 - _BITMAP_WORD_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return table.join(F.broadcast(bitmap), is_marked, "semi").join(wanted, key, "semi")
+
+
+def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key a table lacks.
+
+    Spark can only broadcast the right side of an anti join. So when the table is large, the rows first pick out
+    their matches, and it is scanned but not shuffled.
+    """
+    stored = table.select(*key)
+    return rows.join(stored if fits_broadcast(stored) else matching(stored, rows, key), list(key), "anti")
 
 
 def _join_all(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str) -> DataFrame:

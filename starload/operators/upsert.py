@@ -21,6 +21,9 @@ from starload.specs import TableSpec
 # The lowest and highest feed position that a row has seen.
 SEQUENCE_COLUMNS = ("first_seq", "last_seq")
 
+# Ids from here on can only be placeholders.
+UNREACHABLE_ID = 2**62
+
 # The user under whose name the warehouse loads write.
 LOAD_USER = "etl"
 

@@ -20,7 +20,7 @@ from starload.plans.dags import dag_nodes
 from starload.scratch import discarding_work_tables, written
 from starload.sources.extracts import Source
 from starload.sources.warehouse import Warehouse
-from starload.specs import TableSpec
+from starload.specs import Division, TableSpec
 
 # Every ancestor and descendant of every dag, at the shortest depth.
 FULL_CLOSURE = TableSpec(
@@ -28,6 +28,7 @@ FULL_CLOSURE = TableSpec(
     "meta_full_closure",
     (number("id_dag"), number("parent"), number("child"), number("depth")),
     key=("parent", "child"),
+    division=Division("dags", "id_dag", lambda id_dag: F.pmod(F.xxhash64(id_dag), F.lit(16))),
 )
 
 
@@ -73,7 +74,7 @@ def build_closure(graph: TaskGraph, warehouse: Warehouse) -> DataFrame:
 
 
 def extend_closure(additions: TaskGraph, warehouse: Warehouse) -> DataFrame:
-    """Bring the stored closure up to date with new nodes and edges, writing only the pairs that change.
+    """Bring the stored closure up to date with new nodes and edges, rewriting only the parts with changed pairs.
 
     Returns the pairs of different nodes that became reachable or got nearer.
     """
@@ -81,7 +82,7 @@ def extend_closure(additions: TaskGraph, warehouse: Warehouse) -> DataFrame:
     touched = lookup(table.read(), additions.edges.select("id_dag").distinct(), "id_dag", "semi")
     changed = shortened_pairs(written(touched), additions.edges, ["id_dag"])
     new_nodes = additions.self_pairs().join(table.read().where("depth = 0"), "parent", "anti")
-    table.patch(changed.drop("old_depth").unionByName(new_nodes)).commit()
+    table.merge(written(changed.drop("old_depth").unionByName(new_nodes))).commit()
     return changed
 
 

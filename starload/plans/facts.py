@@ -8,7 +8,7 @@ summed, and ``value`` is the price as it stands.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,7 @@ from starload.operators.upsert import stamp
 from starload.plans.loading import commit_load, write_upsert
 from starload.scratch import discarding_work_tables, written
 from starload.sources.extracts import Source
+from starload.sources.inbox import claim_rows
 from starload.sources.tables import Run, Table
 from starload.sources.warehouse import Warehouse
 
@@ -34,8 +35,7 @@ FACT_GRAIN = ("id_dim_date", "id_dim_time", "id_dim_store", "id_dim_customer", "
 # What a fact load reads of a staged sale.
 SALE_COLUMNS = ("id", "id_customer", "id_article", "id_store", "sale_date", "price", "amount")
 
-_EPOCH = datetime.fromtimestamp(0, UTC)
-_LOADED_UNTIL = "loaded_until"
+_INCREMENTS = "increments"
 _BEFORE_ANY_DAY = -(2**31)
 
 # For each member, a table from the staging id that sales hold to the dimension id that facts hold.
@@ -94,7 +94,7 @@ def last_per_key(keyed: DataFrame, order: str) -> DataFrame:
     return number_rows(accepted(keyed).groupBy(*FACT_GRAIN).agg(*measures, *ends), FACT_GRAIN)
 
 
-def write_facts(table: Table, numbered: DataFrame, run: Run, as_patch: bool = False) -> Table:
+def write_facts(table: Table, numbered: DataFrame, run: Run) -> Table:
     """Write, but do not commit, the fact table after upserting sales with distinct keys and positions.
 
     Every sale of a load draws an id by its position, as from a database sequence. Those of updated and
@@ -104,7 +104,7 @@ def write_facts(table: Table, numbered: DataFrame, run: Run, as_patch: bool = Fa
     facts = numbered.withColumns(
         {"id": F.col("position") + table.highest_id(), "nk": fact_key(*parts), "value": F.col("price")}
     )
-    return write_upsert(table, stamp(facts, run.load_time), run, as_patch=as_patch)
+    return write_upsert(table, stamp(facts, run.load_time), run, is_sorted=True)
 
 
 def left_out(keyed: DataFrame, *extra: str) -> DataFrame:
@@ -112,10 +112,10 @@ def left_out(keyed: DataFrame, *extra: str) -> DataFrame:
     return rejected(keyed).select(*SALE_COLUMNS, *extra, "reason")
 
 
-def upsert_facts(screened: DataFrame, warehouse: Warehouse, run: Run, as_patch: bool = False, **notes: str) -> None:
+def upsert_facts(screened: DataFrame, warehouse: Warehouse, run: Run, **notes: str) -> None:
     """Upsert the result of ``screen_sales``, touching only its months, and quarantine what it refused."""
     table = warehouse.table(FACT_SALE)
-    write = partial(write_facts, table, accepted(screened), run, as_patch)
+    write = partial(write_facts, table, accepted(screened), run)
     commit_load(warehouse, table, write, left_out(screened), "id", run, **notes)
 
 
@@ -146,38 +146,36 @@ def load_fact_increment(
     id_maps: IdMaps | None = None,
     zone: str = "UTC",
 ) -> None:
-    """Load the sales staged since the last increment and before ``until``, by default all of them.
+    """Load the sales that no earlier increment took; given ``until``, only those staged before it or at no known time.
 
-    How far the fact is loaded is committed together with its rows, so an increment that was stopped can
-    simply be run again. Sales without an arrival time belong to the first increment.
+    Progress is kept by the sales taken and not by their times, so one that turns up late is taken by the next
+    increment. An increment counts once the fact table commits, and one that was stopped can simply be run again.
     """
-    sales = staging.read(STAGE_SALE)
-    arrived = F.col("created_at")
-    if until is None:
-        until = _EPOCH + timedelta(microseconds=(sales.agg(F.max(F.unix_micros(arrived))).first()[0] or 0) + 1)
-    mark = warehouse.table(FACT_SALE).notes.get(_LOADED_UNTIL)
-    if mark is None:
-        due = arrived.isNull() | (arrived < F.lit(until))
-    else:
-        since = datetime.fromisoformat(mark)
-        until = max(since, until)
-        due = (arrived >= F.lit(since)) & (arrived < F.lit(until))
-    screened = screen_sales(sales.where(due), id_maps or staging_ids(staging), zone)
-    upsert_facts(screened, warehouse, Run("load_fact_increment", load_time), **{_LOADED_UNTIL: until.isoformat()})
+    run = Run("load_fact_increment", load_time)
+    increment = int(warehouse.table(FACT_SALE).notes.get(_INCREMENTS, 0)) + 1
+    is_due = F.lit(True) if until is None else F.coalesce(F.col("created_at") < F.lit(until), F.lit(True))
+    sales = claim_rows(warehouse, "fact_increment", staging.read(STAGE_SALE), "id", is_due, increment, run)
+    screened = screen_sales(sales, id_maps or staging_ids(staging), zone)
+    upsert_facts(screened, warehouse, run, **{_INCREMENTS: str(increment)})
 
 
 def retire_stale_facts(
     staging: Source, warehouse: Warehouse, id_maps: IdMaps, load_time: datetime, zone: str = "UTC"
 ) -> DataFrame:
-    """Move the facts that no staged sale stands for any more into quarantine, and return them.
+    """Move the facts for which a load would accept no staged sale any more into quarantine, and return them.
 
     Loads never delete, so a sale whose customer, article or store was corrected is counted twice until
-    this has run. ``id_maps`` and ``zone`` must be those with which the fact was loaded.
+    this has run. Colliding sales keep no fact alive. ``id_maps`` and ``zone`` must be those of the loads.
     """
     table = warehouse.table(FACT_SALE)
-    backed = accepted(key_sales(staging.read(STAGE_SALE), id_maps, zone)).select(*FACT_GRAIN).distinct()
+    backed = accepted(screen_sales(staging.read(STAGE_SALE), id_maps, zone))
     stale = written(table.read().join(backed, list(FACT_GRAIN), "anti").select(*FACT_SALE.columns))
-    remove = partial(table.patch, stale.withColumn("action", F.lit("deleted")))
+
+    def remove() -> None:
+        # Noted first, so that the ids of retired facts are not given out again.
+        table.highest_id()
+        table.merge(stale.limit(0), removed=stale)
+
     run = Run("retire_stale_facts", load_time)
     commit_load(warehouse, table, remove, stale.withColumn("reason", F.lit("stale")), "id", run)
     return stale

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.constraints import accepted, enforce, rejected, screen
-from starload.operators.joins import absent_from
+from starload.operators.joins import absent_from, matching
 from starload.operators.upsert import collapse_changes, upsert
 from starload.scratch import discarding_work_tables, written
 from starload.session import side_by_side, union_all
@@ -30,23 +30,24 @@ def write_upsert(
     changes: DataFrame,
     run: Run,
     id_order: Sequence[str] = (),
-    as_patch: bool = False,
     set_on_all: Mapping[str, Column] | None = None,
     ids_after: int = 0,
+    is_sorted: bool = False,
 ) -> Table:
     """Write, but do not commit, the table after ``changes``.
 
-    That rewrites the table, or the months that the changes fall into. ``as_patch`` writes only the
-    changed rows instead, which suits changes that are few compared with the table. ``set_on_all``
+    That rewrites the table, or the parts that the changes touch, and nothing if there are none. ``set_on_all``
     overwrites columns of every row that is written. New ids exceed ``ids_after`` and all stored ones.
+    ``is_sorted`` says that the changes come part by part, which spares a first load its shuffle.
     """
-    target = table.tracked(table.months_of(changes) if table.exists else None)
-    write = table.replace
-    if as_patch and table.exists:
-        key = list(table.spec.key)
-        target, write = written(target.join(changes.select(*key), key, "semi")), table.patch
-    rows = upsert(target, changes, table.spec, run.load_time, id_order, max(table.highest_id(), ids_after))
-    return write(rows.withColumns(dict(set_on_all or {})))
+    spec, parts, ids_after = table.spec, None, max(table.highest_id(), ids_after)
+    if table.exists and not set_on_all:
+        is_elsewhere = spec.division and not spec.division.follows_from_key
+        parts = table.parts_of(changes, *([matching(table.read(), changes, spec.key)] if is_elsewhere else []))
+        if not parts and changes.isEmpty():
+            return table
+    rows = upsert(table.tracked(parts), changes, spec, run.load_time, id_order, ids_after)
+    return table.replace(rows.withColumns(dict(set_on_all or {})), parts, is_sorted and not table.exists)
 
 
 def upsert_or_fail(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, load_time: datetime) -> None:
@@ -65,8 +66,11 @@ def set_aside(warehouse: Warehouse, spec: TableSpec, rejects: DataFrame, row_id:
     entries = rejects.select(F.col(row_id).alias("row_id"), "reason", record.alias("record"))
     # Comparing fingerprints spares reading and shuffling the text of all earlier entries.
     entries = entries.withColumn("fingerprint", F.xxhash64("reason", "record"))
-    new = absent_from(entries, quarantine.read(), quarantine.spec.key)
-    quarantine.append(new.withColumns({"job": F.lit(run.job), "load_time": F.lit(run.load_time)})).commit(run)
+    before = quarantine.folders
+    new = written(absent_from(written(entries), quarantine.read(), quarantine.spec.key)) if before else entries
+    quarantine.append(new.withColumns({"job": F.lit(run.job), "load_time": F.lit(run.load_time)}))
+    if quarantine.folders != before:
+        quarantine.commit(run)
 
 
 def commit_load(
@@ -115,11 +119,11 @@ def run_summary(warehouse: Warehouse, tables: Iterable[TableSpec], load_time: da
 
 def load_summary(table: Table, rejects: DataFrame) -> DataFrame:
     """One row on the table's last commit: keys inserted and updated, rows refused, and its size now."""
-    outcomes = table.tracked().select("action").union(rejects.select(F.lit("rejected")))
+    outcomes = table.last_written().select("action").union(rejects.select(F.lit("rejected")))
     return outcomes.selectExpr(
         f"'{table.spec.short_name}' AS table_name",
         "count_if(action = 'inserted') AS inserted",
         "count_if(action = 'updated') AS updated",
         "count_if(action = 'rejected') AS rejected",
-        "count_if(action != 'rejected') AS rows_after",
+        f"count_if(action IS DISTINCT FROM 'rejected') + {table.untouched_count()} AS rows_after",
     )

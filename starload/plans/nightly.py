@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, time
+import json
+from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime, time, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.clock import epoch_minute, next_daily_run
 from starload.model import MASTER_FEED, MEMBERS, SALE_FEED, STAGE_SALE, STAGE_TABLES, STAR_TABLES, instant, number, text
-from starload.operators.joins import lookup
-from starload.plans.loading import run_summary
-from starload.plans.staging import stage_members, stage_sales
+from starload.operators.joins import matching
+from starload.plans.loading import apply_log, run_summary
+from starload.plans.staging import highest_named_ids, resolve_sale_keys, stage_members
 from starload.plans.star import load_sale_star
-from starload.scratch import discarding_work_tables, written
+from starload.scratch import checkpoint, discarding_work_tables, written
+from starload.session import side_by_side
 from starload.sources.extracts import Source
+from starload.sources.inbox import claim_rows
 from starload.sources.tables import Run, Table
 from starload.sources.warehouse import Warehouse
 from starload.specs import TableSpec
@@ -22,7 +27,7 @@ from starload.specs import TableSpec
 # When the nightly load starts, in UTC.
 LOAD_STARTS_AT = time(23, 59)
 
-# Feed rows that name a member whom staging does not know yet. They are tried again every night.
+# Feed rows that name a member whom staging does not know yet. They are not refused, but tried again every night.
 HELD_SALES = TableSpec("stage", "stage_held_sale", SALE_FEED.fields, key=("seq",))
 
 LOAD_JOURNAL = TableSpec(
@@ -39,76 +44,88 @@ LOAD_JOURNAL = TableSpec(
     key=("load_time", "table_name"),
 )
 
-_RECEIVED_UNTIL = "received_until"
-_STAGED_REVISION = "staged_revision"
+# A minute on a local clock can come twice, but never further apart than this.
+_CLOCK_SHIFT = timedelta(hours=3)
 
 
 @discarding_work_tables()
 def run_night(feeds: Source, warehouse: Warehouse, load_time: datetime, zone: str = "UTC") -> DataFrame:
-    """Stage the feed rows received since the last run and up to ``load_time``, then bring the star up to date.
+    """Stage the feed rows received up to ``load_time`` that no earlier run took, then bring the star up to date.
 
-    The first run loads the whole star. Later ones reload the dimensions, and only those facts whose sales
-    have changed. Nights may be skipped: the next run catches up. A run that was stopped resumes at the first
-    unfinished table, and one that had finished does nothing. The feeds must be complete up to ``load_time``,
-    because no later run looks back before it. Returns the journal, with one row per run and table.
+    Progress is kept by the rows taken, so a file that lands late is simply taken by the next run, and nights may
+    be skipped. The first run loads the whole star. Later ones reload the dimensions, and only those facts whose
+    sales have changed. A run that was stopped resumes at the first unfinished table, and one that is not later
+    than the last finished run does nothing. Returns the journal, with one row per run and table.
     """
     journal = warehouse.table(LOAD_JOURNAL)
-    mark = journal.notes.get(_RECEIVED_UNTIL)
-    since = datetime.fromisoformat(mark) if mark else None
-    if since is not None and since >= load_time:
+    notes = journal.notes
+    if journal.exists and datetime.fromisoformat(notes["load_time"]) >= load_time:
         return journal.read()
 
     run = Run("nightly", load_time)
-    _stage(feeds, _received_between(since, load_time), warehouse, run)
     staged = warehouse.table(STAGE_SALE)
-    # If any other job has written the staged sales since the last night, all of them are loaded again.
-    is_only_change = staged.has_patches and journal.notes.get(_STAGED_REVISION) == str(staged.revision - 1)
-    changed = _sales_affected_by_last_commit(staged, warehouse, zone) if is_only_change else None
-    load_sale_star(warehouse, warehouse, load_time, zone, only_sales=changed)
-
-    summary = run_summary(warehouse, (*STAGE_TABLES, *STAR_TABLES), load_time)
-    journal.append(summary.withColumn("load_time", F.lit(load_time)))
-    journal.commit(run, **{_RECEIVED_UNTIL: load_time.isoformat(), _STAGED_REVISION: str(staged.revision)})
+    # If any other job has written the staged sales since the last night, all of them are looked at again.
+    is_ordinary = notes.get("staged_version") == str(staged.version - staged.has_finished(run))
+    named_ids = json.loads(notes["named_ids"]) if is_ordinary else highest_named_ids(warehouse)
+
+    def claim(feed: TableSpec) -> DataFrame:
+        is_due = F.col("received_at") <= F.lit(load_time)
+        return claim_rows(warehouse, f"nightly_{feed.name}", feeds.read(feed), "seq", is_due, journal.version + 1, run)
+
+    master_rows, sale_rows = side_by_side(warehouse.spark, [partial(claim, MASTER_FEED), partial(claim, SALE_FEED)])
+    _stage(master_rows, sale_rows, named_ids, warehouse, run)
+    staged = warehouse.table(STAGE_SALE)
+    changed = _sales_affected_by_last_commit(staged, zone) if is_ordinary else None
+    load_sale_star(warehouse, warehouse, load_time, zone, run_id=f"nightly/{run.token}", only_sales=changed)
+
+    summary = run_summary(warehouse, (*STAGE_TABLES, HELD_SALES, *STAR_TABLES), load_time)
+    journal.append(written(summary.withColumn("load_time", F.lit(load_time)).coalesce(1)))
+    journal.commit(run, load_time=run.token, staged_version=str(staged.version), named_ids=json.dumps(named_ids))
     return journal.read()
 
 
-def catch_up(feeds: Source, warehouse: Warehouse, runs: int, zone: str = "UTC") -> DataFrame:
-    """Work through everything in the feeds in at most ``runs`` evenly spaced nightly runs."""
-    if runs < 1:
-        raise ValueError("catching up takes at least one run")
+def feed_nights(feeds: Source) -> list[datetime]:
+    """The load time of every night from the first row of either feed to the last."""
     received = feeds.read(MASTER_FEED).select("received_at").union(feeds.read(SALE_FEED).select("received_at"))
-    ends = (next_daily_run(end("received_at"), LOAD_STARTS_AT) for end in (F.min, F.max))
-    first, last = received.agg(*ends).first()
-    if first is None:
-        return run_night(feeds, warehouse, datetime.now(UTC), zone)
-    for day in sorted({first + (last - first) * step // runs for step in range(1, runs + 1)}):
-        run_night(feeds, warehouse, datetime.combine(day, LOAD_STARTS_AT, UTC), zone)
-    return warehouse.read(LOAD_JOURNAL)
+    first, last = received.agg(*(next_daily_run(end("received_at"), LOAD_STARTS_AT) for end in (F.min, F.max))).first()
+    days = range((last - first).days + 1) if first else ()
+    return [datetime.combine(first + timedelta(days=day), LOAD_STARTS_AT, UTC) for day in days]
 
 
-def _received_between(since: datetime | None, until: datetime) -> Column:
-    up_to = F.col("received_at") <= F.lit(until)
-    return up_to if since is None else up_to & (F.col("received_at") > F.lit(since))
+def catch_up(
+    feeds: Source, warehouse: Warehouse, load_times: Iterable[datetime] | None = None, zone: str = "UTC"
+) -> DataFrame:
+    """Run the given nights in order, by default all ``feed_nights``, and return the journal."""
+    for load_time in feed_nights(feeds) if load_times is None else sorted(load_times):
+        run_night(feeds, warehouse, load_time, zone)
+    return warehouse.read(LOAD_JOURNAL)
 
 
-def _stage(feeds: Source, is_due: Column, warehouse: Warehouse, run: Run) -> None:
-    """Stage the feed rows that are due, together with the sales held so far."""
+def _stage(
+    master_rows: DataFrame, sale_rows: DataFrame, named_ids: Mapping[str, int], warehouse: Warehouse, run: Run
+) -> None:
+    """Stage the rows of a night, together with the sales held so far."""
     held = warehouse.table(HELD_SALES)
-    stage_members(feeds.read(MASTER_FEED).where(is_due), warehouse, run)
-    sales = stage_sales(feeds.read(SALE_FEED).where(is_due).unionByName(held.read()), warehouse, run)
     if not held.has_finished(run):
-        held.replace(sales.where(F.col("reason").startswith("unknown_"))).commit(run)
+        stage_members(master_rows, warehouse, run, named_ids)
+        sales = checkpoint(resolve_sale_keys(sale_rows.unionByName(held.read()), warehouse))
+        is_early = F.coalesce(F.col("reason").startswith("unknown_"), F.lit(False))
+        apply_log(warehouse, STAGE_SALE, sales.where(~is_early), run)
+        held.replace(sales.where(is_early)).commit(run)
 
 
-def _sales_affected_by_last_commit(staged: Table, warehouse: Warehouse, zone: str) -> DataFrame:
+def _sales_affected_by_last_commit(staged: Table, zone: str) -> DataFrame:
     """The staged sales under every fact key that a changed sale has now or had before.
 
-    Besides the changed sales themselves, these are all that they start or stop colliding with.
+    Besides the changed sales themselves, these are all that they start or stop colliding with. Only the months
+    of those keys are read.
     """
     key = [*(member.stage_id for member in MEMBERS), "minute"]
+    sold = F.col("sale_date")
     # Undated sales count as one minute of their own, so that new ones still reach the quarantine.
-    minute = F.coalesce(epoch_minute(F.col("sale_date"), zone), F.lit(2**62))
-    changed = staged.last_changes()
-    before = warehouse.read(STAGE_SALE, staged.version - 1).join(changed, "nk", "semi")
-    keys = written(changed.unionByName(before).withColumn("minute", minute).select(*key).distinct())
-    return written(lookup(staged.read().withColumn("minute", minute), keys, key, "semi").drop("minute"))
+    minute = F.coalesce(epoch_minute(sold, zone), F.lit(2**62))
+    changed = written(staged.last_written().where("action IN ('inserted', 'updated')"))
+    both = changed.unionByName(matching(staged.last_superseded(), changed, ["nk"]))
+    keys = written(both.withColumn("minute", minute).select(*key, sold))
+    months = staged.parts_of(*(keys.withColumn("sale_date", sold + shift) for shift in (-_CLOCK_SHIFT, _CLOCK_SHIFT)))
+    return written(matching(staged.read(months).withColumn("minute", minute), keys, key).drop("minute"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -23,7 +24,7 @@ from starload.model import (
 )
 from starload.operators.constraints import accepted, reject_where, rejected, screen
 from starload.operators.joins import lookup, star_join
-from starload.operators.upsert import assign_ids, highest_id
+from starload.operators.upsert import UNREACHABLE_ID, assign_ids, highest_id
 from starload.plans.loading import apply_log, load_summary
 from starload.scratch import checkpoint, written
 from starload.session import side_by_side, union_all
@@ -37,7 +38,7 @@ def load_stage(feeds: Source, warehouse: Warehouse, load_time: datetime, run_id:
     """Apply both feeds to the four staging tables, and return one summary row per table."""
     run = Run("load_stage", load_time, run_id)
     master_feed, sale_feed = feeds.read(MASTER_FEED), feeds.read(SALE_FEED)
-    screened = stage_members(master_feed, warehouse, run)
+    screened = stage_members(master_feed, warehouse, run, highest_named_ids(warehouse))
     screened[STAGE_SALE] = stage_sales(sale_feed, warehouse, run)
     summaries = (
         load_summary(warehouse.table(spec), rejected(rows).select("seq").distinct()) for spec, rows in screened.items()
@@ -45,18 +46,35 @@ def load_stage(feeds: Source, warehouse: Warehouse, load_time: datetime, run_id:
     return union_all(summaries)
 
 
-def stage_members(master_feed: DataFrame, warehouse: Warehouse, run: Run) -> dict[TableSpec, DataFrame]:
-    """``stage_member`` for customers, articles and stores at the same time."""
-    steps = {member.stage: partial(stage_member, member, master_feed, warehouse, run) for member in MEMBERS}
+def highest_named_ids(staging: Source) -> dict[str, int]:
+    """By role, the highest member id that a staged sale names, short of placeholders that no numbering will reach."""
+    ids = {member.role: F.col(member.stage_id) for member in MEMBERS}
+    highest = (F.max(F.when(named < UNREACHABLE_ID, named)).alias(role) for role, named in ids.items())
+    return staging.read(STAGE_SALE).agg(*highest).fillna(0).first().asDict()
+
+
+def stage_members(
+    master_feed: DataFrame, warehouse: Warehouse, run: Run, named_ids: Mapping[str, int]
+) -> dict[TableSpec, DataFrame]:
+    """``stage_member`` for customers, articles and stores at the same time.
+
+    New ids exceed the ``highest_named_ids``, so that no new member is credited with an orphan sale.
+    """
+    steps = {
+        member.stage: partial(stage_member, member, master_feed, warehouse, run, named_ids[member.role])
+        for member in MEMBERS
+    }
     return dict(zip(steps, side_by_side(warehouse.spark, steps.values()), strict=True))
 
 
-def stage_member(member: Member, master_feed: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
+def stage_member(
+    member: Member, master_feed: DataFrame, warehouse: Warehouse, run: Run, ids_after: int = 0
+) -> DataFrame:
     """Upsert one entity of the master feed into its staging table; returns its feed rows with their ``reason``."""
     screened = screen_member_rows(member, master_feed)
     for column in member.stage.unique:
         screened = _reject_taken_values(screened, column, member.stage, warehouse, run)
-    apply_log(warehouse, member.stage, screened, run)
+    apply_log(warehouse, member.stage, screened, run, ids_after=ids_after)
     return screened
 
 
@@ -100,7 +118,7 @@ def stage_sales(sale_feed: DataFrame, warehouse: Warehouse, run: Run) -> DataFra
     A correction replaces a sale's members and measures, but never its date.
     """
     screened = checkpoint(resolve_sale_keys(sale_feed, warehouse))
-    apply_log(warehouse, STAGE_SALE, screened, run, as_patch=True)
+    apply_log(warehouse, STAGE_SALE, screened, run)
     return screened
 
 

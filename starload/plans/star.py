@@ -44,7 +44,7 @@ def load_sale_star(
             ``id`` equates staging and dimension ids, which is only right while both happen to agree.
         strict: fail the fact load on an undated or colliding sale, instead of quarantining the sale.
         only_sales: staged sales to load instead of all. With each sale they must include all others of its
-            fact key, or their collision goes unseen. Their facts are written as a patch.
+            fact key, or their collision goes unseen. Only their months are rewritten.
     """
     if match_on not in get_args(MatchOn):
         raise ValueError(f"cannot match members on {match_on!r}")
@@ -74,7 +74,7 @@ def load_sale_star(
     screened = screen_sales(sales, dict(zip(MEMBERS, id_maps, strict=True)), zone)
     if strict:
         fail_on_faulty_sales(screened)
-    upsert_facts(screened, warehouse, run, as_patch=only_sales is not None)
+    upsert_facts(screened, warehouse, run)
 
 
 def dimension_ids(staging: Source, warehouse: Warehouse, match_on: MatchOn = "number") -> IdMaps:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,7 +196,7 @@ FROM facts
 
 
 def retire_stale_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star, apply the sale feed to staging, and remove the facts whose sales the feed has moved."""
+    """Load the star, apply the sale feed to staging, and remove the facts whose sales have moved or now collide."""
     source, warehouse = trial(spark, data_dir)
     star.load_sale_star(warehouse, warehouse, FIRST_LOAD)
     stage_sales(source.read(SALE_FEED), warehouse, Run("load_stage", SECOND_LOAD))
@@ -206,7 +206,10 @@ def retire_stale_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RETIRED_FACTS_SQL = f"""
 WITH {LOADED_SALES_SQL}, {CORRECTED_SALES_SQL}, {_DIMENSIONS_SQL},
-staged_now AS (SELECT *, date_trunc('minute', sale_date AT TIME ZONE 'UTC') AS minute FROM corrected_sales),
+staged_now AS (
+    SELECT id_customer, id_article, id_store, date_trunc('minute', sale_date AT TIME ZONE 'UTC') AS minute
+    FROM corrected_sales GROUP BY ALL HAVING count(*) = 1
+),
 stale AS (SELECT * FROM loaded_sales ANTI JOIN staged_now USING (id_customer, id_article, id_store, minute))
 SELECT concat_ws('.', c.dim_id, a.dim_id, s.dim_id, strftime(minute, '%Y%m%d.%H%M')) AS fact_nk, amount, price AS value
 FROM stale
@@ -311,5 +314,14 @@ FROM facts GROUP BY yearmonth
 
 
 def nightly_feed_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take both feeds, whole, through staging into the star in three nightly runs, and return the journal."""
-    return nightly.catch_up(*trial(spark, data_dir), runs=3)
+    """Take both feeds, whole, through staging into the star, and return the journal of the nightly runs.
+
+    The nights are 1 and 2 July 2009, of which the second is stopped in its fact load and resumed, and the last
+    night of the feeds, which catches up on all others.
+    """
+    source, warehouse = trial(spark, data_dir)
+    nights = [FIRST_LOAD + timedelta(days=1), FIRST_LOAD + timedelta(days=2), *nightly.feed_nights(source)[-1:]]
+    nightly.run_night(source, warehouse, nights[0])
+    with suppress(Stopped):
+        nightly.run_night(source, StoppingWarehouse(warehouse, FACT_SALE), nights[1])
+    return nightly.catch_up(source, warehouse, nights)

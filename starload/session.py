@@ -31,6 +31,8 @@ SETTINGS = {
     ),
     # A table's version file says that it is complete, so it needs no _SUCCESS file as well.
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # Listing a table's month folders takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # A load compiles several hundred classes, and the next load or micro-batch needs the same ones.
     # Isolation would give every stream's session a class loader, and so a compilation, of its own.
     "spark.sql.codegen.cache.maxEntries": "2000",

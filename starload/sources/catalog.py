@@ -28,6 +28,22 @@ def import_schema(
     return list(views)
 
 
+def store_import(source: Extracts, tables: Sequence[str], namespace: str, source_prefix: str = "") -> list[str]:
+    """Like ``import_schema``, but as external tables of a namespace, which outlive the session.
+
+    A database cannot be imported in this way, because the catalog would have to hold its credentials.
+    """
+    spark = source.spark
+    schemas = {name: source.discover(f"{source_prefix}{name}").schema for name in tables}
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted_name(namespace)}")
+    for name, schema in schemas.items():
+        local_name = f"{quoted_name(namespace)}.{quoted_name(name)}"
+        location = quoted_text(filesystem.qualified(spark, source.path(f"{source_prefix}{name}")))
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {local_name} ({schema.toDDL()}) USING parquet LOCATION {location}")
+        spark.sql(f"ALTER TABLE {local_name} SET LOCATION {location}")
+    return [f"{namespace}.{name}" for name in tables]
+
+
 def describe_columns(spark: SparkSession, name: str) -> DataFrame:
     """One row per column of a catalog table or view, with its type and how often it is filled."""
     rows = spark.table(name)
@@ -58,15 +74,8 @@ def list_objects(spark: SparkSession, namespace: str) -> dict[str, str]:
 
 
 def publish_table(table: Table, namespace: str) -> None:
-    """Declare a typed, external catalog table, or point the existing one at the table's current folders."""
-    if table.has_patches:
-        table.compact().commit()
-    name = f"{quoted_name(namespace)}.{quoted_name(table.spec.short_name)}"
-    location = quoted_text(table.files)
-    if table.spark.catalog.tableExists(name):
-        table.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-    else:
-        table.spark.sql(f"CREATE TABLE {name} ({table.spec.schema.toDDL()}) USING parquet LOCATION {location}")
+    """Declare a typed, external catalog table that follows the table's commits from now on."""
+    table.publish(f"{quoted_name(namespace)}.{quoted_name(table.spec.short_name)}")
 
 
 def publish_view(table: Table, namespace: str) -> None:

@@ -49,15 +49,18 @@ class Extracts:
         self.location = str(location).rstrip("/")
         self._checked: set[TableSpec] = set()
 
+    def path(self, name: str) -> str:
+        return f"{self.location}/{name}.parquet"
+
     def discover(self, name: str) -> DataFrame:
         """A table with whatever columns its files have."""
-        if not filesystem.exists(self.spark, self._path(name)):
+        if not filesystem.exists(self.spark, self.path(name)):
             raise MissingTable(f"{self.location} has no table {name}")
-        return self.spark.read.parquet(self._path(name))
+        return self.spark.read.parquet(self.path(name))
 
     def read(self, spec: TableSpec) -> DataFrame:
         self._check(spec)
-        return self.spark.read.schema(spec.schema).parquet(self._path(spec.name))
+        return self.spark.read.schema(spec.schema).parquet(self.path(spec.name))
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, present and future."""
@@ -66,13 +69,10 @@ class Extracts:
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source insists on a folder unless the path is a glob; braces make it one.
-        return reader.parquet(self._path(f"{{{spec.name}}}"))
+        return reader.parquet(self.path(f"{{{spec.name}}}"))
 
     def _check(self, spec: TableSpec) -> None:
         # Given a schema, Spark would fill a missing column with nulls rather than complain.
         if spec not in self._checked:
             spec.check_schema(self.discover(spec.name).schema)
             self._checked.add(spec)
-
-    def _path(self, name: str) -> str:
-        return f"{self.location}/{name}.parquet"

@@ -7,7 +7,8 @@ a new folder, and a small file under ``_versions`` then names the folders that m
     fact_sale/v00000002-9b07e655/yearmonth=200906/
     fact_sale/_versions/00000002.json
 
-Whatever a stopped job left behind is named by no such file, and is never read. Nothing is deleted.
+A change rewrites the parts that it touches, so reading is always a plain scan. Whatever a stopped job left
+behind is named by no such file, and is never read. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -18,24 +19,23 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from starload import filesystem
 from starload.errors import ConcurrentWrite, MissingTable
-from starload.functions.keys import month_key
-from starload.functions.literals import quoted_name
+from starload.functions.literals import quoted_name, quoted_text
 from starload.operators.upsert import SEQUENCE_COLUMNS, highest_id
-from starload.session import no_rows
+from starload.session import no_rows, union_all
 from starload.sources.buckets import read_bucketed, write_bucketed
 from starload.specs import TableSpec
 
-_MONTH = "yearmonth"
-_IS_PRESENT = "action IS DISTINCT FROM 'deleted'"
-# Rewriting a table pays off once its patches hold this share of its rows.
-_PATCHED_SHARE = 0.1
+# Beyond this many folders, an append merges the latest ones.
+_FEW_FOLDERS = 8
+_FOLDER_OF_FILE = r"/(v\d{8}-\w{8}(?:/[^/]+)?)/[^/]+$"
 
 _log = logging.getLogger(__name__)
 
@@ -63,20 +63,18 @@ class Run:
 @dataclass
 class _Version:
     number: int = 0
-    revision: int = 0
     folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+    row_counts: dict[str, int] = field(default_factory=dict)
     last_runs: dict[str, str] = field(default_factory=dict)
     notes: dict[str, str] = field(default_factory=dict)
     highest_id: int = 0
-    highest_id_as_of: int = 0
     buckets: int | None = None
 
 
 class Table:
     """A table as it stood when this handle was made, or at an earlier ``version``.
 
-    ``replace``, ``patch`` and ``append`` write files that only this handle sees, until ``commit``.
+    ``replace``, ``merge`` and ``append`` write files that only this handle sees, until ``commit``.
     Before its first commit the table has the rows of ``seed``, or none. ``buckets`` divides a new table's
     files by key; one that exists keeps its layout.
     """
@@ -87,7 +85,6 @@ class Table:
         location: str,
         spec: TableSpec,
         seed: Callable[[TableSpec], DataFrame] | None = None,
-        max_patches: int = 24,
         buckets: int | None = None,
         version: int | None = None,
     ) -> None:
@@ -95,10 +92,10 @@ class Table:
         self.location = location
         self.spec = spec
         self._seed = seed
-        self._max_patches = max_patches
-        stored = filesystem.read_last(spark, self._marker(version))
-        if version and not stored:
-            raise MissingTable(f"{spec.name} has no version {version}")
+        number = self._latest_number() if version is None else version
+        stored = filesystem.read_text(spark, self._marker(number)) if number else None
+        if number and not stored:
+            raise MissingTable(f"{spec.name} has no version {number}")
         self._version = _Version(**json.loads(stored)) if stored else _Version(buckets=buckets)
 
     @property
@@ -106,11 +103,6 @@ class Table:
         """The number of commits so far."""
         return self._version.number
 
-    @property
-    def revision(self) -> int:
-        """The number of writes so far that may have changed rows. Compacting is none."""
-        return self._version.revision
-
     @property
     def exists(self) -> bool:
         return self._version.number > 0
@@ -118,17 +110,13 @@ class Table:
     @property
     def folders(self) -> list[str]:
         """The folders, relative to the location, that hold the table's rows."""
-        return [*self._version.folders, *self._version.patches]
+        return list(self._version.folders)
 
     @property
     def files(self) -> str:
-        """One glob for all the table's folders. Unless it has patches, any Parquet reader can use that."""
+        """One glob for all the table's folders, which any Parquet reader can use."""
         return self._glob(self.folders or ["empty"])
 
-    @property
-    def has_patches(self) -> bool:
-        return bool(self._version.patches)
-
     @property
     def notes(self) -> dict[str, str]:
         """What jobs have recorded along with their commits, such as how far they have loaded."""
@@ -137,101 +125,137 @@ class Table:
     def has_finished(self, run: Run) -> bool:
         return self._version.last_runs.get(run.job) == run.token
 
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The declared columns of the whole table, or of some ``yyyymm`` months."""
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The declared columns of the whole table, or of some parts such as ``yyyymm`` months."""
         if self._is_seed():
             return self._seed(self.spec)
-        return self._stored(months).selectExpr(*self._columns())
+        return self._stored(parts).selectExpr(*self._columns())
 
-    def tracked(self, months: Collection[int] | None = None) -> DataFrame:
+    def tracked(self, parts: Collection[int] | None = None) -> DataFrame:
         """Like ``read``, plus each row's feed positions and the ``action`` of the last commit on it."""
         if self._is_seed():
             unknown = (f"bigint(NULL) AS {name}" for name in SEQUENCE_COLUMNS)
             return self._seed(self.spec).selectExpr("*", *unknown, "'kept' AS action")
         action = f"coalesce(IF(version = {self.version}, action, NULL), 'kept') AS action"
-        return self._stored(months).selectExpr(*self._columns(), *SEQUENCE_COLUMNS, action)
+        return self._stored(parts).selectExpr(*self._columns(), *SEQUENCE_COLUMNS, action)
 
-    def last_changes(self) -> DataFrame:
-        """The rows that the last commit inserted or updated. Only the files of that commit are read."""
-        rows = self._scan([name for name in self.folders if _version_of(name) == self.version])
-        return rows.where("action IN ('inserted', 'updated')").select(*self.spec.columns)
+    def last_written(self) -> DataFrame:
+        """The rows in the folders that the last commit wrote, with their ``action``."""
+        return self._scan([name for name in self.folders if _version_of(name) == self.version])
 
-    def months_of(self, rows: DataFrame) -> set[int] | None:
-        """The months that ``rows`` fall into; none if the table is not divided by month."""
-        if self.spec.month_of is None:
+    def last_superseded(self) -> DataFrame:
+        """The rows in the folders that the last commit replaced, as they were."""
+        earlier = Table(self.spark, self.location, self.spec, version=self.version - 1)
+        return self._scan(sorted(set(earlier.folders) - set(self.folders)))
+
+    def untouched_count(self) -> int:
+        """The number of rows that are not among the ``last_written``."""
+        untouched = [name for name in self.folders if _version_of(name) < self.version]
+        return self.read().count() if self._is_seed() else sum(self._row_counts(untouched))
+
+    def parts_of(self, *tables: DataFrame) -> set[int] | None:
+        """The parts that some rows fall into; none if the table is not divided."""
+        if self.spec.division is None:
             return None
-        return {month for (month,) in rows.select(self._month()).distinct().collect()}
+        parts = union_all(rows.select(self.spec.division.part()) for rows in tables)
+        return {part for (part,) in parts.distinct().collect()}
 
     def highest_id(self) -> int:
-        """The highest id ever stored. Only folders written since it was last asked for are scanned."""
-        version = self._version
+        """The highest id ever stored."""
         if not self.exists:
             return highest_id(self.read()) if self._seed else 0
-        unseen = [name for name in self.folders if _version_of(name) > version.highest_id_as_of]
-        if unseen:
-            version.highest_id = max(version.highest_id, highest_id(self._scan(unseen)))
-            version.highest_id_as_of = version.number
-        return version.highest_id
-
-    def replace(self, rows: DataFrame) -> Table:
-        """Write ``rows`` as the whole table or, if it is divided by month, as the months they fall into."""
-        self._version.revision += 1
-        replaced = self._write_base(rows)
-        if self.spec.month_of and self.has_patches:
-            self._fold_patches(self._patched_months() - replaced)
-        self._version.patches = []
-        return self
+        self._row_counts(self.folders)
+        return self._version.highest_id
 
-    def patch(self, rows: DataFrame) -> Table:
-        """Write rows that supersede stored ones with the same key; the ``action`` ``deleted`` removes one.
+    def replace(self, rows: DataFrame, parts: Collection[int] | None = None, is_sorted: bool = False) -> Table:
+        """Write ``rows`` as the whole table or, if it is divided, as ``parts`` and those that they fall into.
 
-        The cost follows the size of ``rows``, not of the table. Readers lay the patches over the rest. Many
-        patches are merged into one, and only when they have grown large is the table compacted.
+        Rows are first gathered by part, unless ``is_sorted`` says that they are.
         """
-        if not self.exists:
-            return self.replace(self._overlay(self.tracked(), rows).where(_IS_PRESENT))
-        version = self._version
-        if len(version.patches) >= self._max_patches:
-            if self._scan(version.patches).count() > _PATCHED_SHARE * self._scan(version.folders).count():
-                self.compact()
-            else:
-                earlier = self._newest_patched_rows().withColumn("action", F.expr(f"IF({_IS_PRESENT}, NULL, action)"))
-                rows, version.patches = self._overlay(earlier, rows), []
-        version.revision += 1
-        version.patches.append(self._write(rows))
+        version, division = self._version, self.spec.division
+        if division is None:
+            version.folders = [self._write(rows)]
+            return self
+        rows = rows.withColumn(division.name, division.part())
+        folder = self._write(rows if is_sorted or version.buckets else rows.hint("rebalance", division.name))
+        names = filesystem.matching_names(self.spark, f"{self.location}/{folder}/{division.name}=*")
+        replaced = {*(parts or ()), *map(_part_of, names)}
+        untouched = [name for name in version.folders if _part_of(name) not in replaced]
+        version.folders = [*untouched, *(f"{folder}/{name}" for name in names)]
         return self
 
+    def merge(self, rows: DataFrame, removed: DataFrame | None = None) -> Table:
+        """Drop the stored rows with a key of ``removed`` or of ``rows``, and add ``rows``.
+
+        Only the parts that either falls into are rewritten, so a row that moves to another part has to be among
+        ``removed`` as it was. Both are read several times.
+        """
+        changed = [rows] if removed is None else [rows, removed]
+        keys = union_all(side.select(*self.spec.key) for side in changed)
+        parts = self.parts_of(*changed) if self.folders else None
+        if self.exists and not parts and keys.isEmpty():
+            return self
+        kept = self.tracked(parts).drop("action").join(keys, keys.columns, "anti")
+        return self.replace(kept.unionByName(rows, allowMissingColumns=True), parts)
+
     def append(self, rows: DataFrame) -> Table:
-        """Add rows without looking at their keys."""
-        if self.spec.month_of:
-            raise ValueError(f"{self.spec.name} is divided by month and cannot be appended to")
-        self._version.revision += 1
-        self._version.folders.append(self._write(rows, self._version.buckets))
-        return self
+        """Add rows without looking at their keys. No rows add no folder.
 
-    def compact(self) -> Table:
-        """Rewrite the table, or the months that have patches, into one folder that is read without a join."""
-        self._fold_patches(self._patched_months())
-        self._version.patches = []
+        Once there are many folders, the latest are merged with all before them that are no larger. Their number,
+        and how often a row is rewritten, thus grow only with the logarithm of the table's size.
+        """
+        if self.spec.division:
+            raise ValueError(f"{self.spec.name} is divided into parts and cannot be appended to")
+        if rows.isEmpty():
+            return self
+        folders = self._version.folders
+        if len(folders) >= _FEW_FOLDERS:
+            counts = self._row_counts(folders)
+            first = next((n for n, count in enumerate(counts) if count <= sum(counts[n + 1 :])), len(folders))
+            rows = rows.unionByName(self._scan(folders[first:]).drop("action", "version"), allowMissingColumns=True)
+            del folders[first:]
+        folders.append(self._write(rows))
         return self
 
     def commit(self, run: Run | None = None, **notes: str) -> None:
-        """Make what was written visible, together with the notes and the fact that ``run`` got this far."""
+        """Make what was written visible, also in the catalog, with the notes and the fact that ``run`` got this far."""
         version = self._version
         version.number += 1
         version.notes.update(notes)
+        version.row_counts = {name: version.row_counts[name] for name in version.folders if name in version.row_counts}
         if run is not None:
             version.last_runs[run.job] = run.token
         if not filesystem.create_once(self.spark, self._marker(version.number), json.dumps(asdict(version))):
             raise ConcurrentWrite(f"{self.spec.name} changed while this job was running; run it again")
+        if version.number > 1:
+            filesystem.write_text(self.spark, self._hint(), str(version.number))
+        for name in self._publications():
+            if self._is_shown_as(name):
+                self.publish(name)
         _log.info("committed version %d of %s", version.number, self.location)
 
-    def unused_folders(self) -> list[str]:
-        """Superseded and abandoned folders, which a retention job may delete once no reader needs them."""
-        used = {name.partition("/")[0] for name in self.folders}
-        present = filesystem.matching_names(self.spark, f"{self.location}/v*")
-        settled = [name for name in present if _version_of(name) <= self._version.number]
-        return [f"{self.location}/{name}" for name in settled if name not in used]
+    def publish(self, name: str) -> None:
+        """Show this version, and every later one as it is committed, under a quoted name in the catalog."""
+        location = quoted_text(self.files)
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        else:
+            self.spark.sql(f"CREATE TABLE {name} ({self.spec.schema.toDDL()}) USING parquet LOCATION {location}")
+        shown = {**self._publications(), name: {"number": self.version, "folders": self.folders}}
+        filesystem.write_text(self.spark, f"{self.location}/_published.json", json.dumps(shown))
+
+    def unused_paths(self) -> list[str]:
+        """Superseded and abandoned folders and old version files, for a retention job to delete.
+
+        What a published name may still read is never among them, even if the catalog has missed some commits.
+        """
+        needed = [asdict(self._version), *self._publications().values()]
+        oldest = min(version["number"] for version in needed)
+        used = {name.partition("/")[0] for version in needed for name in version["folders"]}
+        folders = filesystem.matching_names(self.spark, f"{self.location}/v*")
+        unused = [f"{self.location}/{name}" for name in folders if _version_of(name) <= oldest and name not in used]
+        # A resumed job may still compare the last version with the one before.
+        return [*unused, *(self._marker(number) for number in self._listed_numbers() if number < oldest - 1)]
 
     def _is_seed(self) -> bool:
         return self._seed is not None and not self.exists and not self.folders
@@ -239,86 +263,79 @@ class Table:
     def _columns(self) -> list[str]:
         return [quoted_name(name) for name in self.spec.columns]
 
-    def _stored(self, months: Collection[int] | None) -> DataFrame:
-        wanted = [name for name in self._version.folders if months is None or _month_of(name) in months]
-        rows = self._scan(wanted, self._version.buckets)
-        return self._overlay(rows, self._newest_patched_rows(months)).where(_IS_PRESENT) if self.has_patches else rows
+    def _marker(self, number: int) -> str:
+        return f"{self.location}/_versions/{number:08d}.json"
+
+    def _hint(self) -> str:
+        return f"{self.location}/_versions/latest"
 
-    def _marker(self, version: int | None) -> str:
-        name = "*" if version is None else f"{version:08d}"
-        return f"{self.location}/_versions/{name}.json"
+    def _listed_numbers(self) -> list[int]:
+        names = filesystem.matching_names(self.spark, f"{self.location}/_versions/*.json")
+        return [int(name.removesuffix(".json")) for name in names]
+
+    def _latest_number(self) -> int:
+        """Starts from a hint, which may lag, so that opening a table does not list its whole history."""
+        hint = filesystem.read_text(self.spark, self._hint())
+        is_usable = hint and filesystem.exists(self.spark, self._marker(int(hint)))
+        number = int(hint) if is_usable else max(self._listed_numbers(), default=0)
+        while is_usable and filesystem.exists(self.spark, self._marker(number + 1)):
+            number += 1
+        return number
+
+    def _publications(self) -> dict[str, dict]:
+        return json.loads(filesystem.read_text(self.spark, f"{self.location}/_published.json") or "{}")
+
+    def _is_shown_as(self, name: str) -> bool:
+        """Whether this session's catalog has the name, and has not since given it to another table."""
+        if not self.spark.catalog.tableExists(name):
+            return False
+        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        return unquote(details.get("location", "")).startswith(filesystem.qualified(self.spark, self.location) + "/")
 
     def _glob(self, folders: Sequence[str]) -> str:
         pattern = folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}"
         return filesystem.qualified(self.spark, f"{self.location}/{pattern}")
 
-    def _scan(self, folders: Sequence[str], buckets: int | None = None) -> DataFrame:
+    def _stored(self, parts: Collection[int] | None) -> DataFrame:
+        return self._scan([name for name in self.folders if parts is None or _part_of(name) in parts], bucketed=True)
+
+    def _scan(self, folders: Sequence[str], bucketed: bool = False) -> DataFrame:
         schema = self.spec.schema
         for name in (*SEQUENCE_COLUMNS, "version"):
             schema.add(name, LongType())
         schema.add("action", StringType())
         if not folders:
             return no_rows(self.spark, schema)
-        if buckets:
-            return read_bucketed(self.spark, self._glob(folders), schema, self.spec.key, buckets)
+        if bucketed and self._version.buckets:
+            return read_bucketed(self.spark, self._glob(folders), schema, self.spec.key, self._version.buckets)
         return self.spark.read.schema(schema).parquet(*(f"{self.location}/{name}" for name in folders))
 
-    def _newest_patched_rows(self, months: Collection[int] | None = None) -> DataFrame:
-        rows = self._scan(self._version.patches)
-        if months is not None:
-            rows = rows.where(self._month().isin(list(months)))
-        if len(self._version.patches) == 1:
-            return rows
-        newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc("version"))
-        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-
-    def _patched_months(self) -> set[int] | None:
-        return self.months_of(self._scan(self._version.patches))
-
-    def _overlay(self, base: DataFrame, patched: DataFrame) -> DataFrame:
-        key = list(self.spec.key)
-        return base.join(patched.select(*key), key, "anti").unionByName(patched, allowMissingColumns=True)
-
-    def _fold_patches(self, months: set[int] | None) -> None:
-        if "id" in self.spec.columns:
-            # Deleted rows are about to go for good, and their ids must not be given out again.
-            self.highest_id()
-        self._write_base(self.tracked(months).drop("action"), emptied=months or ())
-
-    def _write_base(self, rows: DataFrame, emptied: Collection[int] = ()) -> set[int]:
-        """Write the rows in place of all folders, or of those of their months, which are then returned."""
+    def _row_counts(self, folders: Sequence[str]) -> list[int]:
+        """Each folder is scanned only once for its count and highest id, which the next commit then keeps."""
         version = self._version
-        if self.spec.month_of is None:
-            version.folders = [self._write(rows, version.buckets)]
-            return set()
-        rows = rows.withColumn(_MONTH, self._month())
-        # A first load arrives sorted by date; after a join with stored rows the months are mixed.
-        if self.exists and not version.buckets:
-            rows = rows.hint("rebalance", _MONTH)
-        folder = self._write(rows, version.buckets, partition_by=_MONTH)
-        names = filesystem.matching_names(self.spark, f"{self.location}/{folder}/{_MONTH}=*")
-        replaced = {*emptied, *map(_month_of, names)}
-        untouched = [name for name in version.folders if _month_of(name) not in replaced]
-        version.folders = [*untouched, *(f"{folder}/{name}" for name in names)]
-        return replaced
-
-    def _write(self, rows: DataFrame, buckets: int | None = None, partition_by: str | None = None) -> str:
+        if unknown := [name for name in folders if name not in version.row_counts]:
+            version.row_counts |= dict.fromkeys(unknown, 0)
+            by_folder = self._scan(unknown).groupBy(F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1))
+            highest = F.max("id" if "id" in self.spec.columns else F.lit(0))
+            for name, count, highest_here in by_folder.agg(F.count("*"), highest.try_cast("bigint")).collect():
+                version.row_counts[name], version.highest_id = count, max(version.highest_id, highest_here or 0)
+        return [version.row_counts[name] for name in folders]
+
+    def _write(self, rows: DataFrame) -> str:
         number = self._version.number + 1
         folder = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
         self.spec.check_schema(rows.schema)
+        partition_by = self.spec.division.name if self.spec.division else None
         bookkeeping = [name for name in (*SEQUENCE_COLUMNS, "action") if name in rows.columns]
         rows = rows.selectExpr(*self._columns(), *bookkeeping, *filter(None, [partition_by]), f"{number}L AS version")
-        if buckets:
-            write_bucketed(rows, self._glob([folder]), self.spec.key, buckets, partition_by)
+        if self._version.buckets:
+            write_bucketed(rows, self._glob([folder]), self.spec.key, self._version.buckets, partition_by)
         else:
             rows.write.parquet(f"{self.location}/{folder}", partitionBy=partition_by)
         return folder
 
-    def _month(self) -> Column:
-        return month_key(F.col(self.spec.month_of))
-
 
-def _month_of(folder: str) -> int:
+def _part_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 

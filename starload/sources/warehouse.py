@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starload import filesystem
 from starload.model import FACT_SALE, META_TABLES, STAGE_SALE, STAGE_TABLES, instant, number, text
 from starload.sources.extracts import Source
 from starload.sources.tables import Table
@@ -27,7 +28,6 @@ class Warehouse:
     Args:
         seed: a staging or metadata table that has never been written reads as the seed's table of that
             name, so loads can start from existing extracts without copying them first.
-        max_patches: how many small writes a table takes before they are merged.
         sale_buckets: stores new tables of staged sales and facts in this many buckets by key. Writing them
             whole then costs one more shuffle, and later upserts never shuffle the stored rows.
     """
@@ -37,13 +37,11 @@ class Warehouse:
         spark: SparkSession,
         location: str,
         seed: Source | None = None,
-        max_patches: int = 24,
         sale_buckets: int | None = None,
     ) -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.seed = seed
-        self.max_patches = max_patches
         self.sale_buckets = sale_buckets
 
     def table(self, spec: TableSpec) -> Table:
@@ -65,8 +63,18 @@ class Warehouse:
         table.replace(rows).commit()
         return table
 
+    def unused_paths(self) -> list[str]:
+        """What a retention job may delete, of every table that any job has written here."""
+        return [
+            path
+            for namespace in filesystem.matching_names(self.spark, f"{self.location}/*")
+            for name in filesystem.matching_names(self.spark, f"{self.location}/{namespace}/*")
+            if (table := self.table(TableSpec(namespace, f"{namespace}_{name}", ()))).exists
+            for path in table.unused_paths()
+        ]
+
     def _open(self, kind: type[Table], spec: TableSpec, version: int | None = None) -> Table:
         seed = self.seed.read if self.seed is not None and spec in (*STAGE_TABLES, *META_TABLES) else None
         buckets = self.sale_buckets if spec in (STAGE_SALE, FACT_SALE) else None
         location = f"{self.location}/{spec.namespace}/{spec.short_name}"
-        return kind(self.spark, location, spec, seed, self.max_patches, buckets, version)
+        return kind(self.spark, location, spec, seed, buckets, version)

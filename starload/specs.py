@@ -5,8 +5,11 @@ Parquet enforces none of these, so the loads read them from here and enforce the
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from starload.errors import SchemaMismatch
@@ -24,6 +27,23 @@ class Field:
     json: bool = False
 
 
+@dataclass(frozen=True)
+class Division:
+    """How a stored table is cut into parts that are rewritten on their own: by a ``rule`` over one ``column``.
+
+    Unless the part ``follows_from_key``, an upsert has to look up where its keys are stored.
+    """
+
+    name: str
+    column: str
+    rule: Callable[[Column], Column]
+    follows_from_key: bool = True
+
+    def part(self) -> Column:
+        """The number of a row's part; 0 where the column is null."""
+        return F.coalesce(self.rule(F.col(self.column)), F.lit(0)).cast("bigint")
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """One table.
@@ -32,7 +52,7 @@ class TableSpec:
         key: the columns that identify a row, and on which upserts match.
         update: the columns that an upsert overwrites. All others keep their first value.
         unique: further columns that may each hold a value only once.
-        month_of: a ``yyyymmdd`` column by whose month the stored table is divided.
+        division: the parts in which a large table is stored.
     """
 
     namespace: str
@@ -41,7 +61,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     update: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
-    month_of: str | None = None
+    division: Division | None = None
 
     @property
     def short_name(self) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starload.operators.joins import matching
 from starload.scratch import discarding_work_tables, written
 from starload.sources.tables import Run, Table
 from starload.sources.warehouse import Warehouse
@@ -47,6 +48,7 @@ def add_to_totals(table: Table, amounts: DataFrame, run: Run) -> None:
     measures = [name for name in table.spec.columns if name not in key]
     sums = [F.sum(name).alias(name) for name in measures]
     changes = written(amounts.groupBy(*key).agg(*sums))
-    totals = table.read().join(changes, key, "semi").unionByName(changes).groupBy(*key).agg(*sums)
-    emptied = F.expr(" AND ".join(f"{name} = 0" for name in measures))
-    table.patch(totals.withColumn("action", F.when(emptied, "deleted"))).commit(run)
+    stored = matching(table.read(table.parts_of(changes)), changes, key)
+    totals = stored.unionByName(changes).groupBy(*key).agg(*sums)
+    remaining = totals.where(" OR ".join(f"{name} != 0" for name in measures))
+    table.merge(written(remaining), removed=changes).commit(run)

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
 from starload.functions.clock import local_day
-from starload.model import SALE_FEED, STAGE_CUSTOMER, instant, number, text
+from starload.model import SALE_FEED, STAGE_CUSTOMER, by_month, instant, number, text
 from starload.operators.constraints import accepted, rejected
-from starload.operators.joins import lookup
+from starload.operators.joins import lookup, matching
 from starload.plans.loading import commit_load
 from starload.plans.staging import screen_sale_rows
 from starload.scratch import checkpoint, written
@@ -40,9 +40,13 @@ INTAKE_COUNTS = TableSpec(
 ANNOUNCEMENTS = TableSpec(
     "intake", "customer_announcements", (number("customer_nk"), instant("announced_at")), key=("customer_nk",)
 )
-WAITING_SALES = TableSpec("intake", "waiting_sales", SALE_FEED.fields, key=("seq",))
+WAITING_SALES = TableSpec("intake", "waiting_sales", SALE_FEED.fields, key=("seq",), division=by_month("received_at"))
 RELEASED_SALES = TableSpec(
-    "intake", "released_sales", (*SALE_FEED.fields, instant("announced_at"), text("status")), key=("seq",)
+    "intake",
+    "released_sales",
+    (*SALE_FEED.fields, instant("announced_at"), text("status")),
+    key=("seq",),
+    division=by_month("received_at"),
 )
 
 
@@ -62,7 +66,7 @@ def stream_feed_intake(sale_feed: DataFrame, warehouse: Warehouse, interval: str
         passed_on = passed_on.where(F.col("seq").between(*batch.agg(F.min("seq"), F.max("seq")).first()))
         statements = checkpoint(
             screen_sale_rows(batch.groupBy(*batch.columns).agg(F.count("*").alias("delivered")))
-            .join(passed_on.withColumn("is_new", F.lit(False)), "seq", "left")
+            .join(matching(passed_on, batch, ["seq"]).withColumn("is_new", F.lit(False)), "seq", "left")
             .fillna({"is_new": True})
         )
         # The tally commits first, because what counts as new changes once the statements are stored.
@@ -114,8 +118,8 @@ def stream_early_sales(
         sales = checkpoint(lookup(sales, warehouse.read(ANNOUNCEMENTS), "customer_nk", "left"))
 
         is_announced = F.col("announced_at").isNotNull()
-        released.patch(sales.where(is_announced).withColumn("status", _release_status(grace))).commit(run)
-        waiting.patch(sales.withColumn("action", F.when(is_announced, "deleted"))).commit(run)
+        released.merge(sales.where(is_announced).withColumn("status", _release_status(grace))).commit(run)
+        waiting.merge(sales.where(~is_announced), removed=sales.where(is_announced)).commit(run)
 
     return start_stream("stream_early_sales", events, warehouse, load_batch, interval)
 
@@ -132,7 +136,7 @@ def _record_announcements(announcements: DataFrame, warehouse: Warehouse, run: R
     incoming = written(announcements.groupBy("customer_nk").agg(earliest))
     table = warehouse.table(ANNOUNCEMENTS)
     both = table.read().join(incoming, "customer_nk", "semi").union(incoming)
-    table.patch(both.groupBy("customer_nk").agg(earliest)).commit(run)
+    table.merge(written(both.groupBy("customer_nk").agg(earliest))).commit(run)
     return incoming.select("customer_nk")
 
 

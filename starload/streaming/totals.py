@@ -11,14 +11,16 @@ from pyspark.sql.types import DateType
 
 from starload.analytics.measures import sale_totals
 from starload.functions.clock import local_day, minute_of_day
+from starload.functions.keys import date_key, month_key
 from starload.functions.time_of_day import quarter_hour
-from starload.model import instant, number, text
+from starload.model import by_month, instant, number, text
 from starload.operators.intervals import merge_intervals
+from starload.operators.joins import matching
 from starload.operators.upsert import collapse_changes, upsert
-from starload.scratch import checkpoint, written
+from starload.scratch import written
 from starload.sources.tables import Run
 from starload.sources.warehouse import Warehouse
-from starload.specs import Field, TableSpec
+from starload.specs import Division, Field, TableSpec
 from starload.streaming.batches import add_to_totals, start_stream
 
 _TOTALS = (number("sale_count"), number("amount"), number("value"))
@@ -28,6 +30,7 @@ QUARTER_HOUR_SALES = TableSpec(
     "quarter_hour_sales",
     (number("id_store"), instant("window_start"), text("quarterhour"), *_TOTALS),
     key=("id_store", "window_start"),
+    division=by_month("window_start"),
 )
 
 # What each sale currently contributes to the net totals.
@@ -37,6 +40,7 @@ CURRENT_SALES = TableSpec(
     (number("nk"), number("store_nk"), instant("sale_date"), number("price"), number("amount")),
     key=("nk",),
     update=("store_nk", "price", "amount"),
+    division=by_month("sale_date", follows_from_key=False),
 )
 
 NET_STORE_TOTALS = TableSpec(
@@ -51,6 +55,7 @@ NET_STORE_TOTALS = TableSpec(
         number("value"),
     ),
     key=("store_nk", "day"),
+    division=Division("yearmonth", "day", lambda day: month_key(date_key(day))),
 )
 
 CUSTOMER_VISITS = TableSpec(
@@ -58,6 +63,7 @@ CUSTOMER_VISITS = TableSpec(
     "customer_visits",
     (number("id_customer"), number("id_store"), instant("visit_start"), instant("visit_end"), *_TOTALS),
     key=("id_customer", "id_store", "visit_start"),
+    division=by_month("visit_start"),
 )
 
 
@@ -73,7 +79,7 @@ def stream_quarter_hour_sales(sales: DataFrame, warehouse: Warehouse, interval:
 
     def load_batch(changed: DataFrame, run: Run) -> None:
         # These are whole totals, not differences, so storing a repeated batch again does no harm.
-        warehouse.table(QUARTER_HOUR_SALES).patch(changed).commit(run)
+        warehouse.table(QUARTER_HOUR_SALES).merge(written(changed)).commit(run)
 
     return start_stream("stream_quarter_hour_sales", totals, warehouse, load_batch, interval, output_mode="update")
 
@@ -86,12 +92,12 @@ def stream_net_store_totals(sale_feed: DataFrame, warehouse: Warehouse, interval
         if current.has_finished(run):
             return
         changes = written(collapse_changes(batch, CURRENT_SALES))
-        before = written(current.tracked().join(changes, "nk", "semi"))
-        after = upsert(before, changes, CURRENT_SALES, run.load_time)
+        before = written(matching(current.tracked(), changes, ["nk"]))
+        after = written(upsert(before, changes, CURRENT_SALES, run.load_time))
         # The totals commit first, because what has to be taken back is gone once the sales are stored.
         difference = _contributions(after, 1).union(_contributions(before, -1))
         add_to_totals(warehouse.table(NET_STORE_TOTALS), difference, run)
-        current.patch(after).commit(run)
+        current.merge(after, removed=before).commit(run)
 
     usable = sale_feed.dropna(subset=["nk", "store_nk", "price", "amount"]).select("seq", *CURRENT_SALES.columns)
     return start_stream("stream_net_store_totals", usable, warehouse, load_batch, interval)
@@ -114,30 +120,34 @@ def stream_customer_visits(
     """Keep ``CUSTOMER_VISITS`` current: runs of one customer's sales in one store, at most ``max_gap`` apart.
 
     Spark's session windows need a watermark, which would drop late sales. Here each batch is merged with
-    the stored visits near it instead, so a sale of any age can extend a visit or join two up.
+    the stored visits near it instead, so a sale of any age can extend a visit or join two up. The table notes
+    its longest visit, which tells how many months before a sale have to be read.
     """
     shopper = ["id_customer", "id_store"]
     key = list(CUSTOMER_VISITS.key)
-    gap = max_gap // timedelta(microseconds=1)
 
     def load_batch(batch: DataFrame, run: Run) -> None:
         table = warehouse.table(CUSTOMER_VISITS)
-        first, last = batch.agg(*(end(F.unix_micros("visit_start")) for end in (F.min, F.max))).first()
-        if first is None or table.has_finished(run):
+        if table.has_finished(run):
             return
-        nearby = table.read().where(
-            (F.col("visit_end") >= F.timestamp_micros(F.lit(first - gap)))
-            & (F.col("visit_start") <= F.timestamp_micros(F.lit(last + gap)))
-        )
-        before = checkpoint(nearby.join(batch.select(*shopper).distinct(), shopper, "semi"))
+        longest = int(table.notes.get("longest_visit_days", 0))
+        nearby = table.read(_months_near(batch, longest + max_gap.days + 1, max_gap.days + 1))
+        before = written(matching(nearby, batch, shopper))
         sums = [field.name for field in _TOTALS]
-        visits = before.unionByName(batch)
-        after = checkpoint(merge_intervals(visits, shopper, "visit_start", "visit_end", max_gap, sums))
-        absorbed = before.join(after, key, "anti").withColumn("action", F.lit("deleted"))
-        changed = after.join(before, [*key, "sale_count"], "anti")
-        table.patch(changed.unionByName(absorbed, allowMissingColumns=True)).commit(run)
+        after = written(merge_intervals(before.unionByName(batch), shopper, "visit_start", "visit_end", max_gap, sums))
+        days = F.date_diff(local_day(F.col("visit_end")), local_day(F.col("visit_start")))
+        longest = max(longest, after.agg(F.max(days)).first()[0] or 0)
+        changed, absorbed = after.join(before, [*key, "sale_count"], "anti"), before.join(after, key, "anti")
+        table.merge(written(changed), removed=written(absorbed)).commit(run, longest_visit_days=str(longest))
 
     single_sales = sales.where("sale_date IS NOT NULL").selectExpr(
         *shopper, "sale_date AS visit_start", "sale_date AS visit_end", "1L AS sale_count", "amount", "price AS value"
     )
     return start_stream("stream_customer_visits", single_sales, warehouse, load_batch, interval)
+
+
+def _months_near(visits: DataFrame, days_before: int, days_after: int) -> set[int]:
+    day = local_day(F.col("visit_start"))
+    spans = visits.select(F.trunc(day - days_before, "month"), F.trunc(day + days_after, "month")).toDF("first", "last")
+    months = spans.distinct().selectExpr("explode(sequence(first, last, INTERVAL 1 MONTH)) AS day")
+    return {month for (month,) in months.select(month_key(date_key(F.col("day")))).distinct().collect()}

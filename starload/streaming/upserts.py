@@ -44,7 +44,7 @@ def stream_dimension(
         def write() -> None:
             rows = accepted(screened).select("seq", F.col("nk_number").alias("nk"), *member.attributes)
             changes = stamp(written(collapse_changes(rows, member.dimension)), run.load_time)
-            write_upsert(table, changes, run, ["first_seq"], as_patch=True)
+            write_upsert(table, changes, run, ["first_seq"])
 
         if not table.has_finished(run):
             commit_load(warehouse, table, write, rejected(screened).distinct(), "seq", run)
@@ -74,7 +74,7 @@ def stream_fact_sale(
         keyed = written(key_sales(batch, id_maps or dimension_ids(warehouse, warehouse), zone), compression="snappy")
 
         def write() -> None:
-            write_facts(table, last_per_key(keyed.withColumnRenamed("id", "seq"), "seq"), run, as_patch=True)
+            write_facts(table, last_per_key(keyed.withColumnRenamed("id", "seq"), "seq"), run)
 
         commit_load(warehouse, table, write, left_out(keyed), "id", run)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -108,3 +109,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """After the block, the ``rows_read`` from storage and the ``rows_shuffled`` by the stages that ran in it."""
+    context, work, tag = spark.sparkContext, {}, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = scheduler.statusTracker().getJobIdsForTag(tag)
+    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(number)}
+    stages = [scheduler.statusStore().lastStageAttempt(number) for number in numbers]
+    work["rows_read"] = sum(stage.inputRecords() for stage in stages)
+    work["rows_shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)

@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
 from starload import Extracts
-from starload.model import FACT_SALE, STAGE_SALE
+from starload.audits.facts import reconcile
+from starload.model import FACT_SALE, SALE_FEED, STAGE_CUSTOMER, STAGE_SALE
+from starload.plans.facts import retire_stale_facts
 from starload.plans.loading import upsert_or_fail
-from starload.plans.nightly import HELD_SALES, catch_up, run_night
+from starload.plans.nightly import HELD_SALES, catch_up, feed_nights, run_night
 from starload.plans.staging import load_stage
-from starload.plans.star import describe_facts, load_sale_star
+from starload.plans.star import describe_facts, dimension_ids, load_sale_star
 from starload.sources.drills import Stopped, StoppingWarehouse
-from tests.builders import NIGHT_1, NIGHT_2, NIGHT_3, at, fed_sale, members, records, sale
+from tests.builders import (
+    NIGHT_1,
+    NIGHT_2,
+    NIGHT_3,
+    NO_BROADCAST,
+    add_file,
+    at,
+    fed_sale,
+    members,
+    plan_of,
+    records,
+    sale,
+    settings,
+    work_done,
+)
 
 
 def facts(warehouse) -> list[tuple]:
@@ -43,10 +61,9 @@ def test_each_night_takes_its_own_rows_and_survives_a_stop(extracts, seeded):
     run_night(source, warehouse, NIGHT_2)
     expected = [(1, 101, 301, NIGHT_2), (2, 101, 302, NIGHT_2), (3, 101, 301, NIGHT_1), (7, 103, 301, NIGHT_2)]
     assert facts(warehouse) == expected
-    assert warehouse.read(HELD_SALES).isEmpty()
+    assert warehouse.read(HELD_SALES).isEmpty() and not warehouse.quarantine(STAGE_SALE).exists
 
-    # Compacting causes no reload, an older statement undoes nothing, and a finished night is not run again.
-    warehouse.table(STAGE_SALE).compact().commit()
+    # An older statement undoes nothing, and a finished night is not run again.
     run_night(source, warehouse, NIGHT_3)
     journal = run_night(source, warehouse, NIGHT_2).where("table_name = 'fact_sale'")
     assert facts(warehouse) == [*expected[:3], (7, 103, 301, NIGHT_3)]
@@ -65,12 +82,49 @@ def test_changes_by_other_jobs_are_not_missed(extracts, seeded):
 def test_night_by_night_equals_one_whole_load(spark, odd_dir, seeded):
     source = Extracts(spark, odd_dir)
     nightly, at_once = seeded(source), seeded(source)
-    catch_up(source, nightly, runs=3)
+    nights = feed_nights(source)
+    catch_up(source, nightly, [nights[len(nights) // 3], nights[2 * len(nights) // 3], nights[-1]])
+    retire_stale_facts(nightly, nightly, dimension_ids(nightly, nightly), nights[-1])
     load_stage(source, at_once, NIGHT_1)
     load_sale_star(at_once, at_once, NIGHT_1)
 
     measures = ("nk", "sale_date", "price", "amount")
     assert records(nightly.read(STAGE_SALE), *measures) == records(at_once.read(STAGE_SALE), *measures)
-    # Loads never delete, so the nights also leave the facts of sales that have since moved or collided.
     fact = ("customer_nk", "article_nk", "store_nk", "id_dim_date", "id_dim_time", "amount", "value")
-    assert set(records(describe_facts(nightly), *fact)) >= set(records(describe_facts(at_once), *fact))
+    assert records(describe_facts(nightly), *fact) == records(describe_facts(at_once), *fact)
+    reconcile(nightly, nightly)
+
+
+def test_late_files_are_taken_once_also_when_they_land_during_a_stop(extracts, seeded):
+    first, late, later = (fed_sale(nk, f"2009-07-01 0{nk}:00", seq=nk, price=nk) for nk in (3, 2, 1))
+    source = extracts(**members(), sale_feed=[first])
+    warehouse = seeded(source)
+    catch_up(source, warehouse)
+    add_file(source.location, SALE_FEED, [late, first, fed_sale(None, seq=9)])
+    with pytest.raises(Stopped):
+        run_night(source, StoppingWarehouse(warehouse, FACT_SALE), NIGHT_2)
+    add_file(source.location, SALE_FEED, [later])
+    catch_up(source, warehouse, [NIGHT_2, NIGHT_3])
+    assert records(warehouse.read(FACT_SALE), "value", "created_at") == [(1, NIGHT_3), (2, NIGHT_2), (3, NIGHT_1)]
+    assert records(warehouse.quarantine(STAGE_SALE).read(), "row_id") == [9]
+
+
+def test_an_ordinary_night_costs_one_scan_and_credits_no_orphan(spark, extracts, seeded):
+    old = [sale("2008-01-01") | {"sale_date": at("2008-01-01") + timedelta(minutes=5 * n)} for n in range(20_000)]
+    newcomer = {"entity": "customer", "customer_nk": 103, "first_name": "Ida", "last_name": "Voss"}
+    source = extracts(
+        **members(),
+        stage_sale=[sale(price=1), sale(customer=3), *old],
+        master_feed=[newcomer | {"received_at": NIGHT_2}],
+        sale_feed=[fed_sale(1, price=-5, received_at=NIGHT_2)],
+    )
+    warehouse = seeded(source)
+    # The second run counts what the first has written, once and for all.
+    catch_up(source, warehouse, [NIGHT_1 - timedelta(days=1), NIGHT_1])
+    with work_done(spark) as work:
+        run_night(source, warehouse, NIGHT_2)
+    assert len(old) <= work["rows_read"] < 1.1 * len(old) and work["rows_shuffled"] < 1000
+    assert records(warehouse.table(FACT_SALE).read([200903]), "value") == [-5]
+    assert records(warehouse.read(STAGE_CUSTOMER), "id") == [1, 2, 4]
+    with settings(spark, NO_BROADCAST):
+        assert "Join" not in plan_of(warehouse.read(FACT_SALE))

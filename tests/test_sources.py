@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from starload import Database, Extracts, Snapshot
 from starload.errors import ConstraintViolation, LoadError, MissingTable, SchemaMismatch
 from starload.model import FACT_SALE, STAGE_SALE, STAGE_STORE, number, text
-from starload.plans.bootstrap import bootstrap_warehouse, publish_warehouse
+from starload.plans.bootstrap import bootstrap_warehouse
 from starload.plans.star import load_sale_star
-from starload.sources.catalog import import_schema
+from starload.sources.catalog import import_schema, store_import
 from starload.sources.drills import Stopped, StoppingWarehouse
 from starload.sources.text_files import safe_file_name, write_text_files
 from starload.specs import TableSpec
@@ -84,7 +84,14 @@ def test_imported_tables_replace_earlier_ones_but_only_if_all_exist(spark, extra
     assert not spark.catalog.tableExists("imported_customer")
 
 
-def test_a_stopped_bootstrap_is_completed_and_later_loads_can_be_published(spark, extracts, warehouse):
+def test_a_stored_import_shows_later_rows_to_later_sessions(spark, extracts):
+    source = extracts(**members(stores=1))
+    assert store_import(source, ["store"], "kept", "stage_") == store_import(source, ["store"], "kept", "stage_")
+    add_file(source.location, STAGE_STORE, [{"id": 2}])
+    assert spark.newSession().table("kept.store").count() == 2
+
+
+def test_a_stopped_bootstrap_is_completed_and_sql_sees_later_loads(spark, extracts, warehouse):
     source = extracts(**members(), stage_sale=[sale("2009-03-14 09:00"), sale("2009-04-14 19:00")])
     with pytest.raises(Stopped):
         bootstrap_warehouse(source, StoppingWarehouse(warehouse, STAGE_SALE), "again_")
@@ -93,7 +100,6 @@ def test_a_stopped_bootstrap_is_completed_and_later_loads_can_be_published(spark
     assert filled == {"customer": 2, "article": 2, "store": 2, "sale": 2, "dim_date": 3653, "dim_time": 1440}
 
     load_sale_star(warehouse, warehouse, NIGHT_1)
-    publish_warehouse(warehouse, "again_")
     assert spark.table("again_dwh.fact_sale").schema == FACT_SALE.schema
     labelled = spark.sql(
         "SELECT yearquartal, daytimename FROM again_dwh.fact_sale "

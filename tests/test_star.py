@@ -12,6 +12,7 @@ from starload.model import (
     DIM_CUSTOMER,
     FACT_SALE,
     STAGE_CUSTOMER,
+    STAGE_SALE,
     STAR_TABLES,
     STRICT_CUSTOMER,
 )
@@ -19,7 +20,7 @@ from starload.plans.dimensions import load_dimension
 from starload.plans.facts import load_fact_increment, load_fact_sale, load_fact_strict, retire_stale_facts
 from starload.plans.star import describe_facts, dimension_ids, load_sale_star
 from starload.sources.drills import Stopped, StoppingWarehouse
-from tests.builders import NIGHT_1, NIGHT_2, NIGHT_3, at, members, records, sale
+from tests.builders import NIGHT_1, NIGHT_2, NIGHT_3, add_file, at, members, records, sale
 
 
 def refused(warehouse, spec=FACT_SALE) -> list[tuple]:
@@ -126,6 +127,32 @@ def test_an_increment_survives_a_stop_and_leaves_other_months_alone(extracts, wa
     assert refused(warehouse) == [(5, "no_date")]
 
 
+def test_increments_lose_no_sale_whatever_its_arrival_time(extracts, warehouse):
+    source = extracts(**members(), stage_sale=[sale(price=1, created_at=at("2030-01-01"))])
+    load_fact_increment(source, warehouse, NIGHT_1)
+    arrivals = [
+        sale("2009-04-01 09:00", id=-2, price=2, created_at=NIGHT_2),
+        sale("2009-04-02 09:00", id=3, price=3, created_at=None),
+        sale(None, id=4, created_at=at("1999-01-01")),
+    ]
+    add_file(source.location, STAGE_SALE, arrivals)
+    with pytest.raises(Stopped):
+        load_fact_increment(source, StoppingWarehouse(warehouse, FACT_SALE), NIGHT_2)
+    load_fact_increment(source, warehouse, NIGHT_2, until=NIGHT_1)
+    load_fact_increment(source, warehouse, NIGHT_3)
+    assert records(warehouse.read(FACT_SALE), "value", "created_at") == [(1, NIGHT_1), (2, NIGHT_2), (3, NIGHT_2)]
+    assert refused(warehouse) == [(4, "no_date")]
+
+
+def test_colliding_sales_keep_no_fact_alive(extracts, warehouse):
+    load_sale_star(extracts(**members(), stage_sale=[sale(price=100)]), warehouse, NIGHT_1)
+    moved = extracts(**members(), stage_sale=[sale(store=2, price=100), sale(price=7), sale(price=8)])
+    load_sale_star(moved, warehouse, NIGHT_2)
+    retire_stale_facts(moved, warehouse, dimension_ids(moved, warehouse), NIGHT_3)
+    assert records(warehouse.read(FACT_SALE), "id_dim_store", "value") == [(2, 100)]
+    reconcile(moved, warehouse)
+
+
 def test_a_delivery_is_loaded_whole_or_not_at_all_and_later_ones_win(extracts, warehouse):
     sales = [
         sale(created_at=NIGHT_2, price=22),

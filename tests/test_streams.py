@@ -33,8 +33,7 @@ PIECES = 3
 
 @pytest.fixture
 def warehouse(spark, odd_dir, seeded) -> Warehouse:
-    """One that merges or compacts the patches of its tables at every chance."""
-    return seeded(Extracts(spark, odd_dir), max_patches=1)
+    return seeded(Extracts(spark, odd_dir))
 
 
 @pytest.fixture

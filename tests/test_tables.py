@@ -11,16 +11,18 @@ import pytest
 
 from starload import filesystem
 from starload.errors import ConcurrentWrite, ConstraintViolation, LoadError, MissingTable, SchemaMismatch
+from starload.functions.keys import month_key
 from starload.model import META_LINK, STAGE_STORE, number
+from starload.operators.joins import matching
 from starload.plans.loading import upsert_or_fail
 from starload.scratch import WorkTable, discarding_work_tables, shared_folder, written
 from starload.session import side_by_side
 from starload.sources.tables import Run, Table
-from starload.specs import TableSpec
-from tests.builders import NIGHT_1, NIGHT_2, NO_BROADCAST, frame, plan_of, records, settings
+from starload.specs import Division, TableSpec
+from tests.builders import NIGHT_1, NIGHT_2, NO_BROADCAST, frame, plan_of, records, settings, work_done
 
 PLAIN = TableSpec("test", "plain", (number("id"), number("day"), number("value")), key=("id",))
-MONTHLY = replace(PLAIN, name="monthly", month_of="day")
+MONTHLY = replace(PLAIN, name="monthly", division=Division("yearmonth", "day", month_key))
 JANUARY, FEBRUARY = 20090115, 20090215
 
 
@@ -57,7 +59,7 @@ def test_of_two_writers_the_second_is_refused(warehouse, rows):
     with pytest.raises(ConcurrentWrite):
         second.replace(rows((2, JANUARY, 20))).commit()
     assert records(warehouse.read(PLAIN), "id") == [1]
-    assert warehouse.table(PLAIN).unused_folders() == [f"{second.location}/{second.folders[0]}"]
+    assert warehouse.table(PLAIN).unused_paths() == [f"{second.location}/{second.folders[0]}"]
 
 
 def test_rows_of_another_shape_are_refused(warehouse, rows):
@@ -85,41 +87,62 @@ def test_only_the_months_written_are_replaced(warehouse, rows):
 
 @pytest.mark.parametrize("buckets", [None, 3])
 @pytest.mark.parametrize("spec", [PLAIN, MONTHLY], ids=["plain", "monthly"])
-def test_patches_supersede_rows_and_are_compacted(spark, tmp_path, rows, spec, buckets):
+def test_merged_rows_supersede_stored_ones_and_are_read_by_a_plain_scan(spark, tmp_path, rows, spec, buckets):
     def table() -> Table:
-        return Table(spark, str(tmp_path / "a table"), spec, max_patches=2, buckets=buckets)
+        return Table(spark, str(tmp_path / "a table"), spec, buckets=buckets)
 
     table().replace(rows((1, JANUARY, 10), (2, JANUARY, 20), (9, FEBRUARY, 90))).commit()
-    table().patch(rows((1, JANUARY, 11), (3, JANUARY, 30))).commit()
-    table().patch(rows((1, JANUARY, 12), (9, FEBRUARY, 90, "deleted"))).commit()
-    assert records(table().read(), "value") == [12, 20, 30]
-
-    table().patch(rows((2, JANUARY, 21, "updated"))).commit()
-    assert len(table().folders) == 2
+    table().merge(rows((1, JANUARY, 12), (3, JANUARY, 30)), removed=rows((9, FEBRUARY, 90))).commit()
+    table().merge(rows((2, JANUARY, 21, "updated"))).commit()
+    assert len(table().folders) == 1 and "Join" not in plan_of(table().read())
     assert records(table().tracked(), "value", "action") == [(12, "kept"), (21, "updated"), (30, "kept")]
-    assert records(table().last_changes(), "id") == [2]
-    assert table().highest_id() == 9
+    assert records(table().last_superseded(), "value") == [12, 20, 30]
+    assert table().merge(rows()).folders == table().folders
 
 
-def test_small_patches_are_merged_without_rewriting_a_large_table(spark, tmp_path, rows):
-    def table() -> Table:
-        return Table(spark, str(tmp_path), PLAIN, max_patches=2)
+def test_a_merge_leaves_other_months_alone(warehouse, rows):
+    warehouse.table(MONTHLY).replace(rows((1, JANUARY, 10), (2, FEBRUARY, 20))).commit()
+    january = warehouse.table(MONTHLY).read([200901]).inputFiles()
+    warehouse.table(MONTHLY).merge(rows((2, FEBRUARY, 21))).commit()
+    table = warehouse.table(MONTHLY)
+    assert table.read([200901]).inputFiles() == january
+    assert (records(table.last_written(), "value"), table.untouched_count()) == ([21], 1)
 
-    table().replace(spark.range(1000).selectExpr("id", "id AS day", "0L AS value")).commit()
-    (base,) = table().folders
-    table().patch(rows((1, 1, 11, "updated"), (2, 2, 0, "deleted"))).commit()
-    table().patch(rows((1, 1, 12, "updated"), (3, 3, 31, "updated"))).commit()
-    table().patch(rows((3, 3, 32, "updated"))).commit()
-    assert table().folders[:-1] == [base]
-    changed = records(table().tracked().where("id BETWEEN 1 AND 3"), "value", "action")
-    assert changed == [(12, "kept"), (32, "updated")]
 
+def test_appended_folders_do_not_pile_up(warehouse, rows):
+    for batch in range(18):
+        warehouse.table(PLAIN).append(rows((batch, JANUARY, 0))).append(rows()).commit()
+    table = warehouse.table(PLAIN)
+    assert len(table.folders) <= 8 and records(table.read(), "id") == list(range(18))
+    stored = {str(path) for pattern in ("v*", "_versions/*.json") for path in Path(table.location).glob(pattern)}
+    assert len(stored) == 2 * 18 and len(stored - set(warehouse.unused_paths())) == len(table.folders) + 2
 
-def test_replacing_one_month_keeps_the_patches_of_the_others(warehouse, rows):
-    warehouse.table(MONTHLY).replace(rows((1, JANUARY, 10), (2, FEBRUARY, 20))).commit()
-    warehouse.table(MONTHLY).patch(rows((1, JANUARY, 11), (2, FEBRUARY, 21))).commit()
-    warehouse.table(MONTHLY).replace(rows((2, FEBRUARY, 22))).commit()
-    assert records(warehouse.read(MONTHLY), "value") == [11, 22]
+
+def test_a_stale_hint_hides_no_version(spark, warehouse):
+    for _ in range(3):
+        warehouse.table(PLAIN).commit()
+    for hint in ("1", ""):
+        filesystem.write_text(spark, f"{warehouse.table(PLAIN).location}/_versions/latest", hint)
+        assert warehouse.table(PLAIN).version == 3
+
+
+def test_what_a_published_name_may_read_is_never_unused(spark, warehouse, rows):
+    warehouse.table(PLAIN).replace(rows((1, JANUARY, 10))).commit()
+    warehouse.table(PLAIN).publish("followed")
+    warehouse.table(PLAIN).replace(rows((1, JANUARY, 11))).commit()
+    # Under another name the catalog misses the next commit, as it would if the job ran without it.
+    spark.sql("ALTER TABLE followed RENAME TO left_behind")
+    warehouse.table(PLAIN).replace(rows((1, JANUARY, 12))).commit()
+    assert records(spark.table("left_behind"), "value") == [11]
+    assert [Path(path).name[:9] for path in warehouse.unused_paths()] == ["v00000001"]
+
+
+def test_keys_too_many_to_broadcast_filter_a_table_before_it_is_shuffled(spark):
+    with settings(spark, NO_BROADCAST):
+        found = matching(spark.range(200_000), spark.range(199_998, 200_100), ["id"])
+        with work_done(spark) as work:
+            assert records(found) == [199_998, 199_999]
+    assert work["rows_shuffled"] < 1000
 
 
 @pytest.mark.parametrize("spec", [PLAIN, MONTHLY], ids=["plain", "monthly"])
