@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.templates import fill, has_other_tags, named, sections, snippets, without_final_line_feed
+from starload.functions.templates import (
+    fill,
+    has_markup,
+    has_other_tags,
+    named,
+    sections,
+    snippets,
+    without_final_line_feed,
+)
 from starload.model import META_TEMPLATE
 from starload.operators.joins import lookup
-from starload.plans.dags import active_dags, dag_nodes, dag_tasks, dependency_edges
+from starload.plans.dags import active_dags, dag_nodes, dependency_edges
 from starload.scratch import discarding_work_tables, written
 from starload.session import union_by_name
 from starload.sources.extracts import Source
@@ -21,11 +29,16 @@ DAG_VALUES = {"dag_id": "dag_id", "start_date": "dag_start_date", "schedule_inte
 
 
 def render_tasks(meta: Source) -> DataFrame:
-    """For every task of every dag, the ``source`` that its template gives for the ``TASK_VALUES``."""
-    templates = _templates(meta).select("id_template", snippets(F.col("text")).alias("snippets"))
+    """For every task of every dag, the ``source`` that its template gives for the ``TASK_VALUES``.
+
+    Where the template ``has_markup`` other than plain placeholders, that is left as it is.
+    """
+    text = F.col("text")
+    parts = {"snippets": snippets(text), "has_markup": has_markup(text)}
+    templates = _templates(meta).withColumns(parts).select("id_template", *parts)
     source = fill(F.col("snippets"), named(TASK_VALUES))
     return lookup(dag_nodes(meta), templates, "id_template").select(
-        F.col("id").alias("id_dag_task"), "id_dag", "dag_id", source.alias("source")
+        F.col("id").alias("id_dag_task"), "id_dag", "dag_id", source.alias("source"), "has_markup"
     )
 
 
@@ -33,17 +46,18 @@ def render_tasks(meta: Source) -> DataFrame:
 def write_manifest(meta: Source, warehouse: Warehouse, anchored: bool = True) -> DataFrame:
     """Store and return one row per active dag, with its sorted ``schedules``, ``tasks`` and ``dependencies``.
 
-    A manifest row holds a whole dag by definition. ``generate_dag_files`` does not go through it, and so
-    has no limit on the size of a dag.
+    Tasks name their template, and ``task_templates`` has the text of each once. A manifest row holds a whole dag
+    by definition. ``generate_dag_files`` does not go through it, and so has no limit on the size of a dag.
     """
     active = written(active_dags(meta))
     dags = active.selectExpr("id_dag", "dag_id", "dag_start_date AS start_date", "nk AS template", "template_src_dag")
+    templates = meta.read(META_TEMPLATE).selectExpr("id AS id_template", "nk AS template", "template_src")
+    tasks = written(lookup(dag_nodes(meta), templates.drop("template_src"), "id_template"), "snappy")
+    used = lookup(tasks.select("id_dag", "id_template").distinct(), templates, "id_template")
     lists = {
         "schedules": (active, F.struct("schedule_name", F.col("execute_at").alias("schedule_interval"))),
-        "tasks": (
-            dag_tasks(meta),
-            F.struct("task_name", "task_conn", "cmd", F.col("nk").alias("template"), "template_src_task"),
-        ),
+        "tasks": (tasks, F.struct("task_name", "task_conn", "cmd", "template")),
+        "task_templates": (used, F.struct("template", "template_src")),
         "dependencies": (dependency_edges(meta, anchored), _dependency_text()),
     }
     entries = union_by_name(rows.select("id_dag", entry.alias(name)) for name, (rows, entry) in lists.items())
@@ -56,12 +70,14 @@ def write_manifest(meta: Source, warehouse: Warehouse, anchored: bool = True) ->
 
 
 def generate_dag_files(meta: Source, folder: str, suffix: str = ".py", anchored: bool = True) -> DataFrame:
-    """Write one definition file per active dag into a new or empty folder, and return one row per dag.
+    """Write one definition file per active dag into a folder, replacing earlier ones, and return one row per dag.
 
     A dag template may use ``dag_id``, ``start_date`` and ``schedule_interval``, and loop over ``tasks`` (in
-    link order) and ``dependencies`` (sorted). Of several schedules, the one added last is used. A dag gets
-    no file, and a ``status`` other than ``written``, if its template has no text or uses other tags, or if
-    the template of one of its tasks has no text.
+    link order) and ``dependencies`` (sorted). Of several schedules, the one added last is used.
+
+    A task whose template has no text is rendered as empty text, and its dag has the ``status``
+    ``written_with_blank_tasks`` instead of ``written``. A dag gets no file if its own template has no text, or if
+    that or a task's template uses tags that cannot be rendered. No file is ever deleted.
     """
     templates = _templates(meta).select("nk", sections(F.col("text")).alias("sections"))
     entries = written(_list_entries(meta, anchored))
@@ -70,7 +86,7 @@ def generate_dag_files(meta: Source, folder: str, suffix: str = ".py", anchored:
     numbered = templates.select("nk", F.posexplode("sections").alias("part", "section")).select(
         "nk", "part", "section.item", "section.list", snippets(F.col("section.body")).alias("snippets")
     )
-    wanted = dags.where("status = 'written'")
+    wanted = dags.where("file_name IS NOT NULL")
     once_per_dag = lookup(wanted, numbered.where("list IS NULL"), "nk")
     once_per_entry = lookup(lookup(entries, wanted, "id_dag"), numbered, ["nk", "list"])
     pieces = union_by_name([once_per_entry, once_per_dag])
@@ -83,14 +99,28 @@ def generate_dag_files(meta: Source, folder: str, suffix: str = ".py", anchored:
         "dag_id",
         "schedule_name",
         "status",
-        F.when(F.col("status") == "written", F.col("file_name")).alias("file_name"),
+        "file_name",
         "task_count",
+        "blank_tasks",
         "dependency_count",
         "byte_count",
         "sha256",
     )
 
 
+def file_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """From the results of two runs into one folder, each file's digest after either and what became of it."""
+    old, new = (run.where("sha256 IS NOT NULL").select("dag_id", "sha256") for run in (earlier, later))
+    action = (
+        F.when(F.col("old_digest").isNull(), "created")
+        .when(F.col("sha256").isNull(), "left_over")
+        .when(F.col("sha256") != F.col("old_digest"), "changed")
+        .otherwise("unchanged")
+    )
+    both = old.toDF("dag_id", "old_digest").join(new, "dag_id", "full").withColumn("action", action)
+    return both.select("dag_id", "action", "old_digest", F.coalesce("sha256", "old_digest").alias("digest"))
+
+
 def _templates(meta: Source) -> DataFrame:
     text = without_final_line_feed(F.col("template_src"))
     return meta.read(META_TEMPLATE).select(F.col("id").alias("id_template"), "nk", text.alias("text"))
@@ -102,7 +132,7 @@ def _dependency_text() -> Column:
 
 def _list_entries(meta: Source, anchored: bool) -> DataFrame:
     """The elements of every dag's two lists, one per row."""
-    tasks = render_tasks(meta).selectExpr("id_dag", "'tasks' AS list", "source AS entry", "id_dag_task")
+    tasks = render_tasks(meta).selectExpr("id_dag", "'tasks' AS list", "source AS entry", "id_dag_task", "has_markup")
     dependencies = dependency_edges(meta, anchored).select(
         "id_dag", F.lit("dependencies").alias("list"), _dependency_text().alias("entry")
     )
@@ -117,17 +147,20 @@ def _dags_to_write(meta: Source, templates: DataFrame, entries: DataFrame, suffi
         F.count_if(F.col("list") == "tasks").alias("task_count"),
         F.count_if(F.col("list") == "dependencies").alias("dependency_count"),
         F.count_if(F.col("entry").isNull()).alias("blank_tasks"),
+        F.bool_or("has_markup").alias("has_task_tags"),
     )
     unsupported = templates.select("nk", has_other_tags(F.col("sections")).alias("unsupported"))
     status = (
         F.when(F.col("unsupported").isNull(), "dag_template_without_text")
         .when(F.col("unsupported"), "unsupported_tag")
-        .when(F.col("blank_tasks") > 0, "task_template_without_text")
+        .when(F.col("has_task_tags"), "unsupported_task_tag")
+        .when(F.col("blank_tasks") > 0, "written_with_blank_tasks")
         .otherwise("written")
     )
+    file_name = F.when(status.startswith("written"), safe_file_name(F.col("dag_id"), suffix))
     return (
         lookup(dags, unsupported, "nk")
         .join(counts, "id_dag", "left")
-        .fillna(0, ["task_count", "dependency_count"])
-        .withColumns({"status": status, "file_name": safe_file_name(F.col("dag_id"), suffix)})
+        .fillna(0, ["task_count", "blank_tasks", "dependency_count"])
+        .withColumns({"status": status, "file_name": file_name})
     )

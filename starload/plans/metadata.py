@@ -22,7 +22,7 @@ from starload.model import (
 )
 from starload.operators.constraints import reject_where, screen
 from starload.operators.joins import join_many, lookup, star_join
-from starload.operators.upsert import LOAD_USER, collapse_changes, highest_id, single_value
+from starload.operators.upsert import LOAD_USER, UNREACHABLE_ID, collapse_changes, highest_id, single_value
 from starload.plans.dags import dag_nodes
 from starload.plans.loading import apply_log, write_upsert
 from starload.scratch import discarding_work_tables, written
@@ -90,6 +90,31 @@ def load_metadata(
     apply_log(warehouse, META_SCHEDULE, reject_where(schedules, F.col("id_dag").isNull(), "unknown_dag"), run)
 
 
+def load_templates_and_schedules(
+    feeds: Source, warehouse: Warehouse, load_time: datetime, run_id: str | None = None
+) -> None:
+    """Upsert only templates and schedules, to roll them out to dags that are already deployed.
+
+    Dags and tasks keep their templates. Text is taken as it comes, without a check of its length.
+    """
+    run = Run("load_templates_and_schedules", load_time, run_id)
+    feed = feeds.read(MASTER_FEED)
+    templates = _entity_rows(feed, "template", F.col("name").alias("nk"), "type", "template_src")
+    templates = templates.withColumn("reason", F.expr("IF(nk IS NULL OR type IS NULL, 'null_value', NULL)"))
+    schedules = _entity_rows(feed, "schedule", "name", "dag_id", "execute_at").distinct()
+    schedules = schedules.withColumn("reason", F.expr("IF(name IS NULL OR execute_at IS NULL, 'null_value', NULL)"))
+    schedules = lookup(schedules, _dag_ids(warehouse), "dag_id", "left")
+    schedules = reject_where(schedules, F.col("id_dag").isNull(), "unknown_dag")
+    taken = _highest_pointer(warehouse, META_TEMPLATE)
+    side_by_side(
+        warehouse.spark,
+        [
+            partial(apply_log, warehouse, META_TEMPLATE, templates, run, ids_after=taken),
+            partial(apply_log, warehouse, META_SCHEDULE, schedules, run),
+        ],
+    )
+
+
 def assign_default_templates(
     warehouse: Warehouse, dag_template: str = DAG_TEMPLATE, task_template: str = TASK_TEMPLATE
 ) -> None:
@@ -104,12 +129,16 @@ def assign_default_templates(
 
 
 def link_dag_tasks(feeds: Source, warehouse: Warehouse, load_time: datetime, run_id: str | None = None) -> None:
-    """Upsert a link for every known task that a ``link`` request of the master feed lists for a known dag."""
+    """Upsert a link for every known task that a ``link`` request of the master feed lists for a known dag.
+
+    A new link never gets an id that a closure row already names, so it inherits no dangling dependency.
+    """
     requests = _entity_rows(feeds.read(MASTER_FEED), "link", "dag_id", "task_conn", "task_names").distinct()
     names = requests.withColumn("name", F.explode("task_names")).drop("task_names")
     pairs = star_join(names, {"dag_id": _dag_ids(warehouse), "name": _task_ids(warehouse)})
     links = collapse_changes(pairs.withColumn("nk", composite_key(F.col("id_dag"), F.col("id_task"))), META_LINK)
-    _upsert(warehouse, META_LINK, links, Run("link_dag_tasks", load_time, run_id), ["first_seq", "id_dag", "id_task"])
+    run, taken = Run("link_dag_tasks", load_time, run_id), _highest_pointer(warehouse, META_LINK)
+    _upsert(warehouse, META_LINK, links, run, ["first_seq", "id_dag", "id_task"], taken)
 
 
 def add_self_rows(warehouse: Warehouse, load_time: datetime, run_id: str | None = None) -> None:
@@ -150,10 +179,12 @@ def add_fan_in(feeds: Source, warehouse: Warehouse, load_time: datetime, run_id:
 
 
 @discarding_work_tables()
-def _upsert(warehouse: Warehouse, spec: TableSpec, changes: DataFrame, run: Run, id_order: list[str]) -> None:
+def _upsert(
+    warehouse: Warehouse, spec: TableSpec, changes: DataFrame, run: Run, id_order: list[str], ids_after: int = 0
+) -> None:
     table = warehouse.table(spec)
     if not table.has_finished(run):
-        write_upsert(table, written(changes), run, id_order).commit(run)
+        write_upsert(table, written(changes), run, id_order, ids_after=ids_after).commit(run)
 
 
 def _entity_rows(master_feed: DataFrame, entity: str, *columns: Column | str) -> DataFrame:
@@ -163,7 +194,7 @@ def _entity_rows(master_feed: DataFrame, entity: str, *columns: Column | str) ->
 def _highest_pointer(meta: Source, target: TableSpec) -> int:
     """The highest id of a table that other tables name, short of placeholders that no numbering will reach."""
     pointers = union_all(meta.read(spec).select(column) for spec, column, to in FOREIGN_KEYS if to == target)
-    return highest_id(pointers.toDF("id").where(F.col("id") < 2**62))
+    return highest_id(pointers.toDF("id").where(F.col("id") < UNREACHABLE_ID))
 
 
 def _template_id(meta: Source, name: str) -> Column:

@@ -129,14 +129,16 @@ WITH pairs AS (
     FROM (SELECT *, unnest(task_names) AS task_name FROM master_feed WHERE entity = 'link') r
     JOIN meta_dag d USING (dag_id) JOIN meta_task t ON t.name = task_name
     GROUP BY d.id, t.id
-)
+),
+named(id) AS (SELECT unnest([parent, child]) FROM meta_seq_dag_task),
+taken AS (SELECT id FROM meta_dag_task UNION ALL SELECT id FROM named WHERE id < 1::BIGINT << 62)
 SELECT nk, id, id_dag, id_task, task_conn, config, active, created_by, 'kept' AS action
 FROM meta_dag_task ANTI JOIN pairs USING (nk)
 UNION ALL
 SELECT nk, id, p.id_dag, p.id_task, p.task_conn, config, active, p.created_by, 'updated'
 FROM meta_dag_task JOIN pairs p USING (nk)
 UNION ALL
-SELECT nk, (SELECT coalesce(max(id), 0) FROM meta_dag_task) + row_number() OVER (ORDER BY first_seq, id_dag, id_task),
+SELECT nk, (SELECT coalesce(max(id), 0) FROM taken) + row_number() OVER (ORDER BY first_seq, id_dag, id_task),
     id_dag, id_task, task_conn, NULL, true, created_by, 'inserted'
 FROM pairs ANTI JOIN meta_dag_task USING (nk)
 """
@@ -279,6 +281,15 @@ def generate_dag_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return generator.generate_dag_files(Extracts(spark, data_dir), folder)
 
 
+def regenerate_dag_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate the files, apply the feed's templates and schedules, generate again in place, and list the changes."""
+    source, warehouse = trial(spark, data_dir)
+    folder = new_location(spark, "dags")
+    deployed = generator.generate_dag_files(warehouse, folder)
+    metadata.load_templates_and_schedules(source, warehouse, SECOND_LOAD)
+    return generator.file_changes(deployed, generator.generate_dag_files(warehouse, folder))
+
+
 def dag_start_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dag's start text as a real date, where it is one."""
     return dags.dag_start_dates(Extracts(spark, data_dir))

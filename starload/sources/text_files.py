@@ -8,30 +8,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload import filesystem
-from starload.errors import LoadError
 from starload.scratch import checkpoint
 
-# Most file systems allow 255 bytes in a name; this leaves room for a hash and a suffix.
-_LONGEST_STEM = 200
+# Most file systems allow this many bytes in a name.
+_LONGEST_NAME = 255
+# The escape character, what local file systems or HDFS forbid in a name, and line ends.
+_ESCAPED = "%/\\:\0\n\r"
 
 
 def safe_file_name(name: Column, suffix: str) -> Column:
-    """A file name that stays inside its folder, is not hidden, and differs for different names."""
-    stem = F.regexp_replace(F.regexp_replace(F.url_encode(name), r"\A\.", "%2E"), r"\*", "%2A")
-    hashed = F.concat(F.substring(stem, 1, _LONGEST_STEM), F.lit("~"), F.md5(name))
-    return F.concat(F.when(F.length(stem).between(1, _LONGEST_STEM), stem).otherwise(hashed), F.lit(suffix))
+    """A file name that stays inside its folder, is not hidden, and differs for different names.
+
+    It is the name itself, but for a few characters that are percent-encoded. Only a name that no file system would
+    take is cut, and ends in a hash.
+    """
+    stem = name
+    for character in _ESCAPED:
+        stem = F.replace(stem, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    stem = F.regexp_replace(F.regexp_replace(stem, r"\A\.", "%2E"), r"\A\z", "%")
+    room, ending = _LONGEST_NAME - len(suffix.encode()), F.concat(F.lit("%~"), F.md5(name))
+    start = F.make_valid_utf8(F.substring(stem.cast("binary"), 1, room - F.length(ending)).cast("string"))
+    cut = F.concat(F.rtrim(start, F.lit("\N{REPLACEMENT CHARACTER}")), ending)
+    return F.concat(F.when(F.octet_length(stem) <= room, stem).otherwise(cut), F.lit(suffix))
 
 
 def write_text_files(pieces: DataFrame, folder: str, order_by: Sequence[str], executable: bool = False) -> DataFrame:
-    """Write one file per ``file_name`` into a new or empty folder, from its ``text`` pieces in order.
+    """Write one file per ``file_name`` from its ``text`` pieces in order, replacing any file of that name.
 
     Executors stream the sorted pieces to storage, so no file has to fit into memory. Each file gets its
-    name only when it is complete, which also makes retried tasks harmless. ``executable`` applies to mounted
-    file systems only. Returns ``file_name``, ``byte_count`` and ``sha256``.
+    name only when it is complete, which makes retried tasks and restarted jobs harmless. Other files are left
+    alone. ``executable`` applies to mounted file systems only. Returns ``file_name``, ``byte_count`` and ``sha256``.
     """
     spark = pieces.sparkSession
-    if filesystem.matching_names(spark, f"{folder}/*"):
-        raise LoadError(f"{folder} is not empty")
+    # Executors do not create the folder, so one that cannot see it fails instead of writing to its own disk.
+    filesystem.make_folder(spark, folder)
     address = filesystem.qualified(spark, folder).removeprefix("file:").replace("s3a://", "s3://", 1)
 
     # Self-contained, so that executors need not have this package installed.
@@ -42,17 +52,24 @@ def write_text_files(pieces: DataFrame, folder: str, order_by: Sequence[str], ex
         import uuid
         from itertools import groupby, islice
 
+        import numpy as np
         import pyarrow as pa
+        import pyarrow.compute as pc
         import pyarrow.fs
 
         storage, root = pyarrow.fs.FileSystem.from_uri(address)
-        storage.create_dir(root)
 
-        def write_file(name, file_rows):
+        def slices(batch):
+            """Each file's stretch of the batch's text buffer."""
+            runs, texts = pc.run_end_encode(batch["file_name"]), batch["text"].cast(pa.large_string())
+            _, offsets, data = texts.buffers()
+            bounds = np.frombuffer(offsets, np.int64)[texts.offset + np.append(0, runs.run_ends)].tolist()
+            return zip(runs.values.to_pylist(), (data[start:stop] for start, stop in zip(bounds, bounds[1:])))
+
+        def write_file(name, file_slices):
             draft, digest, size = f"{root}/.{uuid.uuid4().hex}.draft", hashlib.sha256(), 0
-            with storage.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-                for _, text in file_rows:
-                    content = text.encode()
+            with storage.open_output_stream(draft, compression=None) as stream:
+                for _, content in file_slices:
                     digest.update(content)
                     size += stream.write(content)
             if executable and isinstance(storage, pyarrow.fs.LocalFileSystem):
@@ -60,8 +77,8 @@ def write_text_files(pieces: DataFrame, folder: str, order_by: Sequence[str], ex
             storage.move(draft, f"{root}/{name}")
             return {"file_name": name, "byte_count": size, "sha256": digest.hexdigest()}
 
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        files = (write_file(name, file_rows) for name, file_rows in groupby(rows, key=lambda row: row[0]))
+        in_order = (entry for batch in batches for entry in slices(batch))
+        files = (write_file(*file) for file in groupby(in_order, key=lambda entry: entry[0]))
         while receipts := list(islice(files, 1000)):
             yield pa.RecordBatch.from_pylist(receipts)
 

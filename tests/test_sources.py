@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload import Database, Extracts, Snapshot
-from starload.errors import ConstraintViolation, LoadError, MissingTable, SchemaMismatch
+from starload.errors import ConstraintViolation, MissingTable, SchemaMismatch
 from starload.model import FACT_SALE, STAGE_SALE, STAGE_STORE, number, text
 from starload.plans.bootstrap import bootstrap_warehouse
 from starload.plans.star import load_sale_star
@@ -116,7 +116,7 @@ def test_bootstrap_does_not_fill_a_table_with_broken_keys(extracts, warehouse):
 
 
 def test_any_name_gives_a_file_of_its_own_inside_the_folder(spark, tmp_path):
-    names = ["plain", "../up", "a/b", "a%2Fb", ".hidden", "", "a b", "a+b", "*", "ü" * 255, "ü" * 254]
+    names = ["plain", "../up", "a/b", "a%2Fb", ".hidden", "", "a b", "a+b", "*", "ü" * 255, "ü" * 254, "日" * 84]
     pieces = frame(spark, "name string, part int, text string", [(n, p, f"{p}{n}") for n in names for p in (2, 1)])
     pieces = pieces.withColumn("file_name", safe_file_name(F.col("name"), ".py"))
     folder = tmp_path / "new folder"
@@ -125,6 +125,9 @@ def test_any_name_gives_a_file_of_its_own_inside_the_folder(spark, tmp_path):
     contents = {file.name: file.read_bytes() for file in folder.iterdir()}
     assert sorted(contents.values()) == sorted(f"1{name}2{name}".encode() for name in names)
     assert receipts == sorted((name, len(data), hashlib.sha256(data).hexdigest()) for name, data in contents.items())
-    assert "plain.py" in contents and not any(name.startswith(".") for name in contents)
-    with pytest.raises(LoadError, match="not empty"):
-        write_text_files(pieces, str(folder), ["part"])
+    assert {"plain.py", "a b.py", "日" * 84 + ".py"} <= set(contents) and not any(name[0] == "." for name in contents)
+
+    (folder / "plain.py").write_bytes(b"half")
+    (folder / "foreign").write_bytes(b"kept")
+    write_text_files(pieces, str(folder), ["part"])
+    assert {file.name: file.read_bytes() for file in folder.iterdir()} == contents | {"foreign": b"kept"}
