@@ -5,6 +5,9 @@ Spark's own JSON functions do not fit a constraint: they accept trailing text an
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,17 +26,31 @@ _KIND_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "bo
 def is_json(text: Column) -> Column:
     """Whether the whole text is exactly one JSON value; null for null.
 
-    The text is reduced to an outline, whose innermost containers are folded away level by level.
-    Valid JSON leaves a single value.
+    The text is reduced to an outline, whose innermost containers are folded away twice. Valid JSON then mostly
+    leaves a single value. Only outlines that are still nested are walked with a stack, once however deep they are.
     """
     outline = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, _STRING, "s"), _SCALAR, "v"), _BLANK, "")
-    levels = F.array_repeat(F.lit(True), F.regexp_count(text, F.lit(r"[\[{]")))
-    return text.rlike(_ONLY_TOKENS) & F.aggregate(levels, outline, _fold_level).isin("s", "v")
-
-
-def _fold_level(outline: Column, _: Column) -> Column:
-    folded = F.regexp_replace(outline, _FLAT_CONTAINER, "v")
-    return F.when(outline.rlike(_FLAT_CONTAINER), folded).when(F.length(outline) == 1, outline).otherwise("")
+    folded = F.regexp_replace(F.regexp_replace(outline, _FLAT_CONTAINER, "v"), _FLAT_CONTAINER, "v")
+    is_flat = re.compile(_FLAT_CONTAINER).fullmatch
+
+    # Self-contained, so that executors need not have this package installed.
+    def fold(nested: str) -> str:
+        open_containers = [[]]
+        for symbol in nested:
+            if symbol in "[{":
+                open_containers.append([])
+            open_containers[-1].append(symbol)
+            if symbol in "]}":
+                if len(open_containers) == 1 or not is_flat("".join(open_containers.pop())):
+                    return ""
+                open_containers[-1].append("v")
+        return "".join(open_containers[-1])
+
+    @F.pandas_udf("boolean")
+    def is_one_value(outlines: pd.Series) -> pd.Series:
+        return outlines.mask(outlines.str.len() > 1, outlines[outlines.str.len() > 1].map(fold)).isin(["s", "v"])
+
+    return F.when(text.isNotNull(), is_one_value(F.when(text.rlike(_ONLY_TOKENS), folded).otherwise("")))
 
 
 def json_kind(text: Column) -> Column:

@@ -19,17 +19,22 @@ def frequent_pairs(
 ) -> DataFrame:
     """``item``, a higher ``other`` and their ``basket_count``, for pairs in at least ``min_baskets`` baskets.
 
-    ``contents`` has one row per basket and ``item``, and is read several times.
+    ``contents`` has one row per basket and ``item``, and is read several times. Items in too few baskets are
+    dropped first, and then baskets that are left with one item, as neither can be part of a frequent pair.
 
     Pairing up a huge basket would take quadratic work, so each item sits out its ``min_baskets - 1``
     largest oversized baskets. A frequent pair still meets in the smallest basket that it shares, and only
     pairs that have met are then looked up in the baskets that were sat out. Nothing is capped or lost.
     """
     basket = list(basket)
-    oversized = contents.groupBy(*basket).agg(F.count("*").alias("size")).where(F.col("size") > ordinary_size)
+    frequent = contents.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
+    contents = written(lookup(contents, written(frequent), "item", "semi"), "snappy")
+    sizes = contents.groupBy(*basket).agg(F.count("*").alias("size")).where("size > 1")
+    sized = written(lookup(contents, sizes, basket), "snappy")
+    contents = sized.drop("size")
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), *basket)
     sat_out = written(
-        lookup(contents, written(oversized), basket)
+        sized.where(F.col("size") > ordinary_size)
         .withColumn("rank", F.row_number().over(largest_first))
         .where(F.col("rank") < min_baskets)
         .select(*basket, "item")

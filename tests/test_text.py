@@ -54,7 +54,7 @@ def test_json_agrees_with_a_parser_when_one_character_is_lost(spark, values):
 
 
 def test_json_is_judged_whole_however_long_or_deep(spark):
-    deep, long = "[" * 1500 + "]" * 1500, json.dumps({"a": ["\\n" * 50_000, *range(50_000)]})
+    deep, long = '[{"a":' * 50_000 + "1" + "}]" * 50_000, json.dumps({"a": ["\\n" * 50_000, *range(50_000)]})
     expected = {deep: "array", deep[1:]: None, long: "object", long + "]": None}
     assert applied(spark, json_kind, expected) == expected
 
