@@ -13,16 +13,17 @@ from starload.operators.cooccurrence import frequent_pairs
 from starload.operators.joins import star_join
 from starload.operators.ordering import running_total
 from starload.operators.versions import versions
+from starload.plans.calendars import DEFAULT_SPAN, Span
 from starload.plans.staging import member_rows
 from starload.scratch import written
 from starload.sources.extracts import Source
 
 
-def weekly_trend(staging: Source) -> DataFrame:
+def weekly_trend(staging: Source, span: Span = DEFAULT_SPAN) -> DataFrame:
     """Units and value per article and ISO week, with the units of the week before and of a year earlier."""
     monday = F.col("cwstart")
     week = calendar.week_start(F.col("day")).alias("cwstart")
-    weekly = dated_sales(staging).groupBy("id_article", week).agg(*sale_totals())
+    weekly = dated_sales(staging, *span).groupBy("id_article", week).agg(*sale_totals())
     of_article = Window.partitionBy("id_article")
     week_before = of_article.orderBy(F.unix_date(monday)).rangeBetween(-7, -7)
     year_before = of_article.orderBy(calendar.iso_year(monday) * 100 + F.weekofyear(monday)).rangeBetween(-100, -100)
@@ -38,11 +39,11 @@ def weekly_trend(staging: Source) -> DataFrame:
     return by_number(trend, staging, ARTICLE)
 
 
-def season_top_articles(staging: Source, top: int = 10) -> DataFrame:
+def season_top_articles(staging: Source, top: int = 10, span: Span = DEFAULT_SPAN) -> DataFrame:
     """The best sellers by value in each season of each calendar year."""
     day = F.col("day")
     seasons = (F.year(day).alias("year"), calendar.period_label(day).alias("period"))
-    totals = dated_sales(staging).groupBy(*seasons, "id_article").agg(*sale_totals())
+    totals = dated_sales(staging, *span).groupBy(*seasons, "id_article").agg(*sale_totals())
     # Spark applies a filter on row_number in every map task first, so no season is sorted as a whole.
     ranking = Window.partitionBy("year", "period").orderBy(F.desc("value"), "article_nk")
     return (

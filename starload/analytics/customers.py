@@ -16,6 +16,7 @@ from starload.functions.clock import minute_of_day
 from starload.model import CUSTOMER
 from starload.operators.joins import star_join
 from starload.operators.ordering import running_total
+from starload.plans.calendars import DEFAULT_SPAN, Span
 from starload.scratch import checkpoint, written
 from starload.sources.extracts import Source
 
@@ -24,13 +25,13 @@ _CUSTOMERS_PER_TASK = 250_000
 _FEWEST_TASKS = 8
 
 
-def rfm_scores(staging: Source, levels: int = 5) -> DataFrame:
+def rfm_scores(staging: Source, levels: int = 5, span: Span = DEFAULT_SPAN) -> DataFrame:
     """Score each buying customer on recency, frequency and value by the share who do strictly worse.
 
     Scores are worked out per distinct figure along a range-partitioned running count, so customers are
     never sorted in one task, and equal figures get equal scores.
     """
-    figures = dated_sales(staging).groupBy("id_customer").agg(
+    figures = dated_sales(staging, *span).groupBy("id_customer").agg(
         F.max(F.unix_date("day")).cast("bigint").alias("last_day"),
         F.count_distinct("day").alias("frequency"),
         F.sum("price").alias("value"),
@@ -58,10 +59,10 @@ def rfm_scores(staging: Source, levels: int = 5) -> DataFrame:
     )
 
 
-def cohorts(staging: Source) -> DataFrame:
+def cohorts(staging: Source, span: Span = DEFAULT_SPAN) -> DataFrame:
     """Each month's first-time buyers, followed through the months in which any of them comes back."""
     monthly = (
-        dated_sales(staging)
+        dated_sales(staging, *span)
         .groupBy("id_customer", calendar.month_start(F.col("day")).alias("month"))
         .agg(F.sum("price").alias("value"))
         .withColumn("cohort", F.min("month").over(Window.partitionBy("id_customer")))
@@ -83,10 +84,10 @@ def cohorts(staging: Source) -> DataFrame:
     )
 
 
-def shopping_habits(staging: Source, min_sales: int = 5) -> DataFrame:
+def shopping_habits(staging: Source, min_sales: int = 5, span: Span = DEFAULT_SPAN) -> DataFrame:
     """When each regular customer shops and how much they take. Returns do not count."""
     habits = (
-        dated_sales(staging)
+        dated_sales(staging, *span)
         .where("amount > 0")
         .groupBy("id_customer")
         .agg(
@@ -100,10 +101,10 @@ def shopping_habits(staging: Source, min_sales: int = 5) -> DataFrame:
     return by_number(habits.drop("sales"), staging, CUSTOMER)
 
 
-def segments(staging: Source, count: int = 4, seed: int = 7) -> DataFrame:
+def segments(staging: Source, count: int = 4, seed: int = 7, span: Span = DEFAULT_SPAN) -> DataFrame:
     """Cluster the standardized ``shopping_habits`` with k-means. Segments are numbered from early to late shoppers."""
     # The seeding of k-means goes partition by partition, so a layout that the data alone decides makes it repeatable.
-    habits = written(shopping_habits(staging))
+    habits = written(shopping_habits(staging, span=span))
     partitions = max(math.ceil(habits.count() / _CUSTOMERS_PER_TASK), _FEWEST_TASKS)
     habits = checkpoint(habits.repartition(partitions, "customer_nk").sortWithinPartitions("customer_nk"))
 

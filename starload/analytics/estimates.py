@@ -11,6 +11,7 @@ from starload.analytics.measures import dated_sales, summed
 from starload.functions import calendar
 from starload.model import MEMBERS, STAGE_SALE
 from starload.operators.frequencies import frequent_values
+from starload.plans.calendars import DEFAULT_SPAN, Span
 from starload.sources.extracts import Source
 
 # 2**13 registers: 8 KB per sketch, for a standard error of about 1.1%.
@@ -19,10 +20,10 @@ _SKETCH_BITS = 13
 _PERCENTILE_ACCURACY = 2000
 
 
-def customer_sketches(staging: Source) -> DataFrame:
+def customer_sketches(staging: Source, span: Span = DEFAULT_SPAN) -> DataFrame:
     """One mergeable HyperLogLog sketch of the buyers, and the exact number of sales, per store and month."""
     return (
-        dated_sales(staging)
+        dated_sales(staging, *span)
         .groupBy("id_store", calendar.month_start(F.col("day")).alias("month"))
         .agg(F.count("*").alias("sale_count"), F.hll_sketch_agg("id_customer", _SKETCH_BITS).alias("customers"))
     )
@@ -39,12 +40,12 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def price_quantiles(staging: Source) -> DataFrame:
+def price_quantiles(staging: Source, span: Span = DEFAULT_SPAN) -> DataFrame:
     """The approximate median, 90th and 99th percentile of price per quarter, for each store and for all."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     prices = F.approx_percentile("price", list(quantiles.values()), _PERCENTILE_ACCURACY)
     return (
-        dated_sales(staging)
+        dated_sales(staging, *span)
         .withColumn("quarter", F.trunc("day", "quarter"))
         .groupingSets([["id_store", "quarter"], ["quarter"]], "id_store", "quarter")
         .agg(F.count("*").alias("sale_count"), *(prices[index].alias(name) for index, name in enumerate(quantiles)))

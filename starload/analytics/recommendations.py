@@ -17,6 +17,7 @@ from starload.analytics.measures import dated_sales, members
 from starload.model import ARTICLE, CUSTOMER
 from starload.operators.joins import lookup, star_join
 from starload.operators.ordering import number_rows
+from starload.plans.calendars import FIRST_DAY
 from starload.scratch import WorkTable, checkpoint, written
 from starload.sources.extracts import Source
 
@@ -24,9 +25,9 @@ from starload.sources.extracts import Source
 _DAMPING = 5
 
 
-def purchases_until(staging: Source, last_day: date) -> DataFrame:
+def purchases_until(staging: Source, last_day: date, first_day: date = FIRST_DAY) -> DataFrame:
     """The distinct ``customer_nk`` and ``article_nk`` of the sales up to a day. Returns do not count."""
-    pairs = dated_sales(staging, last=last_day).where("amount > 0").select("id_customer", "id_article").distinct()
+    pairs = dated_sales(staging, first_day, last_day).where("amount > 0").select("id_customer", "id_article").distinct()
     known = star_join(pairs, {member.stage_id: members(staging, member) for member in (CUSTOMER, ARTICLE)})
     return known.select("customer_nk", "article_nk")
 

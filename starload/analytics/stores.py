@@ -15,7 +15,7 @@ from starload.functions.clock import minute_of_day
 from starload.functions.time_of_day import daypart, quarter_hour, quarter_hour_start
 from starload.model import DIM_STORE, FACT_SALE, STAGE_SALE, STAGE_STORE, STORE
 from starload.operators.joins import lookup
-from starload.plans.calendars import FIRST_DAY, dim_date
+from starload.plans.calendars import DEFAULT_SPAN, Span, dim_date
 from starload.scratch import checkpoint
 from starload.sources.extracts import Source
 
@@ -37,10 +37,10 @@ def sales_extract(staging: Source, *, first_day: date, last_day: date, excluded_
     return lookup(sales, stores, "id_store").select("nk", "store_name", "sale_date", "amount", "value")
 
 
-def store_quarter_sales(star: Source) -> DataFrame:
+def store_quarter_sales(star: Source, span: Span = DEFAULT_SPAN) -> DataFrame:
     """Sales, units and value per store and quarter of the date dimension, from a loaded star."""
-    # The date dimension has 3,653 rows whatever the size of the fact.
-    quarters = F.broadcast(dim_date(star.spark).select(F.col("id").cast("int").alias("id_dim_date"), "yearquartal"))
+    # The date dimension has one row per day whatever the size of the fact.
+    quarters = F.broadcast(dim_date(star.spark, *span).selectExpr("int(id) AS id_dim_date", "yearquartal"))
     totals = (
         star.read(FACT_SALE)
         .join(quarters, "id_dim_date")
@@ -53,7 +53,7 @@ def store_quarter_sales(star: Source) -> DataFrame:
     )
 
 
-def sales_rollup(staging: Source) -> DataFrame:
+def sales_rollup(staging: Source, span: Span = DEFAULT_SPAN) -> DataFrame:
     """Totals and exact customer counts by month, quarter, year and overall, per store and for all stores.
 
     Distinct counts over eight grouping sets would shuffle the data eight times over. Instead, a customer
@@ -62,7 +62,7 @@ def sales_rollup(staging: Source) -> DataFrame:
     """
     month = F.col("month")
     by_id = (
-        dated_sales(staging)
+        dated_sales(staging, *span)
         .groupBy("id_store", "id_customer", calendar.month_start(F.col("day")).alias("month"))
         .agg(*sale_totals())
     )
@@ -74,7 +74,7 @@ def sales_rollup(staging: Source) -> DataFrame:
     purchases = monthly.repartition("id_customer").withColumns(previous)
 
     def cell(store: Column, before: Column, grain: str) -> Column:
-        start = F.lit(FIRST_DAY) if grain == "all" else F.trunc(month, grain)
+        start = F.lit(span[0]) if grain == "all" else F.trunc(month, grain)
         is_first = F.coalesce(before < start, F.lit(True))
         return F.struct(
             store.alias("store"), F.lit(grain).alias("grain"), start.alias("start"), is_first.alias("is_first")
@@ -97,9 +97,9 @@ def sales_rollup(staging: Source) -> DataFrame:
     )
 
 
-def daily_store_series(staging: Source) -> DataFrame:
+def daily_store_series(staging: Source, span: Span = DEFAULT_SPAN) -> DataFrame:
     """Every store on every day from the first sale to the last, with moving sums and idle streaks."""
-    daily, first, last = _daily_totals(staging)
+    daily, first, last = _daily_totals(staging, span)
     stores = members(staging, STORE).select("store_nk")
     grid = stores.select("*", each_day(first, last)).where(F.lit(not daily.isEmpty()))
 
@@ -121,12 +121,14 @@ def daily_store_series(staging: Source) -> DataFrame:
     )
 
 
-def holiday_uplift(staging: Source, holidays: Mapping[str, Sequence[str]] = HOLIDAYS) -> DataFrame:
+def holiday_uplift(
+    staging: Source, holidays: Mapping[str, Sequence[str]] = HOLIDAYS, span: Span = DEFAULT_SPAN
+) -> DataFrame:
     """Each store's mean daily value on holidays against that on other days, per holiday calendar.
 
     Days without sales count as 0, over the span from the first sale of any store to the last.
     """
-    daily, first, last = _daily_totals(staging)
+    daily, first, last = _daily_totals(staging, span)
     calendars = F.inline(
         F.array(
             *(
@@ -163,11 +165,11 @@ def holiday_uplift(staging: Source, holidays: Mapping[str, Sequence[str]] = HOLI
     )
 
 
-def store_time_profile(staging: Source) -> DataFrame:
+def store_time_profile(staging: Source, span: Span = DEFAULT_SPAN) -> DataFrame:
     """When each store is busy: its sales by kind of day and part of the day, with the peak quarter hour."""
     start = F.col("start")
     quarters = (
-        dated_sales(staging)
+        dated_sales(staging, *span)
         .groupBy(
             "id_store",
             calendar.weekend_label(F.col("day")).alias("weekend"),
@@ -186,9 +188,9 @@ def store_time_profile(staging: Source) -> DataFrame:
     return by_number(parts, staging, STORE)
 
 
-def _daily_totals(staging: Source) -> tuple[DataFrame, date, date]:
+def _daily_totals(staging: Source, span: Span) -> tuple[DataFrame, date, date]:
     """``sale_count`` and ``value`` per store and day with sales, and the first and last such day."""
-    totals = dated_sales(staging).groupBy("id_store", "day").agg(*sale_totals()).drop("amount")
+    totals = dated_sales(staging, *span).groupBy("id_store", "day").agg(*sale_totals()).drop("amount")
     daily = checkpoint(by_number(totals, staging, STORE))
     first, last = daily.agg(F.min("day"), F.max("day")).first()
-    return daily, first or FIRST_DAY, last or FIRST_DAY
+    return daily, first or span[0], last or span[0]

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.model import FACT_SALE, MEMBERS
-from starload.plans.calendars import dim_date, dim_time
+from starload.plans.calendars import DEFAULT_SPAN, Span, dim_date, dim_time
 from starload.session import union_all
 from starload.sources.extracts import Source
 from starload.sources.warehouse import Warehouse
 from starload.specs import TableSpec
 
 
-def unmatched_facts(star: Source) -> DataFrame:
+def unmatched_facts(star: Source, span: Span = DEFAULT_SPAN) -> DataFrame:
     """Per dimension, the facts that find no row in it, and that every report through it therefore loses."""
     dimensions = {member.dimension_id: star.read(member.dimension) for member in MEMBERS}
-    dimensions |= {"id_dim_date": dim_date(star.spark), "id_dim_time": dim_time(star.spark)}
+    dimensions |= {"id_dim_date": dim_date(star.spark, *span), "id_dim_time": dim_time(star.spark)}
     known = union_all(
         rows.select(F.lit(column).alias("column_name"), F.col("id").cast("bigint"), F.lit(True).alias("known"))
         for column, rows in dimensions.items()

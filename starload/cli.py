@@ -8,7 +8,7 @@ import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 from typing import get_args
 
@@ -18,8 +18,9 @@ from starload import Database, Extracts, Snapshot, Warehouse, build_session
 from starload.analytics.measures import summed
 from starload.audits.facts import reconcile
 from starload.errors import LoadError
-from starload.model import ARTICLE, CUSTOMER, MASTER_FEED, SALE_FEED, STAGE_SALE, STAR_TABLES
-from starload.plans import bootstrap, facts, generator, metadata, nightly, staging, star
+from starload.model import ARTICLE, CUSTOMER, MASTER_FEED, MEMBERS, SALE_FEED, STAGE_SALE, STAR_TABLES
+from starload.plans import bootstrap, facts, generator, history, metadata, nightly, staging, star
+from starload.plans.calendars import DEFAULT_SPAN
 from starload.plans.loading import run_summary
 from starload.queries import all_queries
 from starload.session import union_all
@@ -45,7 +46,7 @@ _STREAMS = {
 
 def run_bootstrap(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fill a new warehouse's staging and metadata from a source, and declare its tables in the catalog."""
-    return bootstrap.bootstrap_warehouse(_source(spark, args), _warehouse(spark, args), args.prefix)
+    return bootstrap.bootstrap_warehouse(_source(spark, args), _warehouse(spark, args), args.prefix, tuple(args.span))
 
 
 def run_import(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -73,6 +74,13 @@ def run_nightly(spark: SparkSession, args: Namespace) -> DataFrame:
     return journal.where(journal["load_time"] == args.load_time)
 
 
+def run_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the star that keeps every version of its members, from staging extracts and the feeds."""
+    warehouse = _warehouse(spark, args)
+    history.load_star_history(Extracts(spark, args.source), warehouse, args.load_time, args.run_id)
+    return run_summary(warehouse, (*map(history.versioned_dimension, MEMBERS), history.SALE_HISTORY), args.load_time)
+
+
 def run_retire(spark: SparkSession, args: Namespace) -> DataFrame:
     """Move the facts that no staged sale stands for any more into quarantine."""
     warehouse = _warehouse(spark, args)
@@ -96,7 +104,7 @@ def run_metadata(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def run_generate(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write a definition file for every scheduled, active dag into a new folder."""
+    """Write a definition file for every scheduled, active dag, replacing earlier ones."""
     dags = generator.generate_dag_files(_warehouse(spark, args), args.folder, args.suffix, not args.all_dependencies)
     return dags.groupBy("status").count()
 
@@ -110,8 +118,8 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_publish(spark: SparkSession, args: Namespace) -> None:
-    """Point the catalog at the latest state of every table."""
-    bootstrap.publish_warehouse(_warehouse(spark, args), args.prefix)
+    """Put every table into the catalog, where it follows all later loads."""
+    bootstrap.publish_warehouse(_warehouse(spark, args), args.prefix, tuple(args.span))
 
 
 def run_unused(spark: SparkSession, args: Namespace) -> None:
@@ -148,6 +156,9 @@ def build_parser() -> ArgumentParser:
     )
     published = ArgumentParser(add_help=False)
     published.add_argument("--prefix", default="", help="put before the names of the catalog namespaces")
+    published.add_argument(
+        "--span", nargs=2, type=date.fromisoformat, default=DEFAULT_SPAN, metavar="DAY", help="ends of dim_date"
+    )
 
     parser = ArgumentParser(prog="starload", description="Loads, checks and reports for a retail warehouse.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -173,6 +184,9 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--source", help="extracts or a JDBC address, instead of the warehouse's own staging")
     options.add_argument("--strict", action="store_true", help="fail on undated or colliding sales")
 
+    options = command(run_history, stored, resumable)
+    options.add_argument("--source", required=True, help="folder of the staging extracts and the feeds")
+
     command(run_nightly, fed, stored, timed, zoned)
     command(run_retire, stored, timed, zoned, matched)
     command(run_reconcile, stored, zoned)

@@ -105,6 +105,19 @@ MASTER_FEED = TableSpec(
     ),
 )
 
+# Requests to remove the direct dependency between two links.
+REMOVAL_FEED = TableSpec(
+    "feed",
+    "removal_feed",
+    (
+        number("seq", required=True),
+        instant("received_at", required=True),
+        number("parent"),
+        number("child"),
+        text("created_by", required=True),
+    ),
+)
+
 # The values without which a feed row cannot be applied; in the master feed, by entity.
 SALE_FEED_NEEDS = ("nk", "customer_nk", "store_nk", "article_nk", "price", "amount")
 MASTER_FEED_NEEDS = {

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.joins import lookup
-from starload.operators.ordering import number_rows
+from starload.operators.ordering import number_rows, running_total
+from starload.session import union_by_name
 
 
 def versions(states: DataFrame, key: str, order: str, attributes: Sequence[str]) -> DataFrame:
@@ -37,3 +38,18 @@ def versions(states: DataFrame, key: str, order: str, attributes: Sequence[str])
         .withColumn("version", F.expr("int(change - first_change + 1)"))
         .select(key, "version", *attributes, "valid_from", "valid_to", "is_current")
     )
+
+
+def valid_at(events: DataFrame, periods: DataFrame, key: Sequence[str], moment: str, event_id: str) -> DataFrame:
+    """Add to each event the ``id`` of its key's version that was valid at a ``moment``; null if the key has none.
+
+    ``periods`` are ``versions`` with a positive ``id``; a first version counts from the beginning of time. Each
+    version adds its id where it starts and takes it back where it ends, so a running total in order of key and time
+    is the answer. Unlike a range join, that never pairs a busy key's events with all of its versions.
+    """
+    starts = periods.select(*key, F.expr("IF(version > 1, valid_from, NULL)").alias(moment), F.col("id").alias("_step"))
+    ends = periods.select(*key, F.col("valid_to").alias(moment), (-F.col("id")).alias("_step"))
+    never = F.col(moment).isNull() & (F.col("_step") < 0)
+    order = [*key, never, moment, F.col("_step").isNull(), event_id]
+    totals = running_total(union_by_name([events, starts, ends]), order, id=F.coalesce("_step", F.lit(0)))
+    return totals.where("_step IS NULL").select(*events.columns, F.nullif("id", F.lit(0)).alias("id"))

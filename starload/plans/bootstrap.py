@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.model import META_TABLES, STAGE_TABLES, WAREHOUSE_TABLES
+from starload.model import META_TABLES, STAGE_TABLES, STAR_TABLES, WAREHOUSE_TABLES
 from starload.operators.constraints import enforce_keys
-from starload.plans.calendars import dim_date, dim_time
+from starload.plans.calendars import DEFAULT_SPAN, Span, dim_date, dim_time
 from starload.session import side_by_side, union_all
 from starload.sources.catalog import create_namespace, list_objects, publish_table, publish_view
 from starload.sources.extracts import Source
@@ -17,10 +18,9 @@ from starload.sources.warehouse import Warehouse
 from starload.specs import TableSpec
 
 NAMESPACES = ("stage", "dwh", "meta")
-_CALENDARS = {"dim_date": dim_date, "dim_time": dim_time}
 
 
-def bootstrap_warehouse(source: Source, warehouse: Warehouse, prefix: str = "") -> DataFrame:
+def bootstrap_warehouse(source: Source, warehouse: Warehouse, prefix: str = "", span: Span = DEFAULT_SPAN) -> DataFrame:
     """Fill staging and metadata from a source, declare all tables and calendar views, and list them.
 
     A table that is already filled is left alone, so the job can be run again at any time. The catalog
@@ -35,13 +35,14 @@ def bootstrap_warehouse(source: Source, warehouse: Warehouse, prefix: str = "")
             table.replace(rows).commit()
 
     side_by_side(warehouse.spark, [partial(fill, spec) for spec in (*STAGE_TABLES, *META_TABLES)])
-    publish_warehouse(warehouse, prefix)
+    publish_warehouse(warehouse, prefix, span)
     return catalog_inventory(warehouse.spark, prefix)
 
 
-def publish_warehouse(warehouse: Warehouse, prefix: str = "") -> None:
-    """Point the catalog at the latest state of every table. Run it after loads that SQL users should see."""
+def publish_warehouse(warehouse: Warehouse, prefix: str = "", span: Span = DEFAULT_SPAN) -> None:
+    """Put every table into the catalog, where it follows all later loads, with a date dimension over ``span``."""
     spark = warehouse.spark
+    calendars = {"dim_date": dim_date(spark, *span), "dim_time": dim_time(spark)}
     for namespace in NAMESPACES:
         create_namespace(spark, prefix + namespace, f"{warehouse.location}/{namespace}")
 
@@ -49,10 +50,29 @@ def publish_warehouse(warehouse: Warehouse, prefix: str = "") -> None:
         publish_table(warehouse.table(spec), prefix + spec.namespace)
 
     def publish_calendar(name: str) -> None:
-        publish_view(warehouse.save("dwh", name, _CALENDARS[name](spark)), f"{prefix}dwh")
+        publish_view(warehouse.save("dwh", name, calendars[name]), f"{prefix}dwh")
 
     tables = [partial(publish, spec) for spec in WAREHOUSE_TABLES]
-    side_by_side(spark, [*tables, *(partial(publish_calendar, name) for name in _CALENDARS)])
+    side_by_side(spark, [*tables, *(partial(publish_calendar, name) for name in calendars)])
+
+
+def publish_star(
+    warehouse: Warehouse,
+    imported: Sequence[TableSpec] = STAGE_TABLES,
+    import_namespace: str = "stage_fdw",
+    star_namespace: str = "dwh",
+) -> dict[str, TableSpec]:
+    """Put only the star and an allow-list of staging tables into the catalog, and return them by name.
+
+    Once is enough: the names follow every later commit, and never show what a stopped load left behind.
+    """
+    published = {}
+    for namespace, specs in ((import_namespace, imported), (star_namespace, STAR_TABLES)):
+        create_namespace(warehouse.spark, namespace, f"{warehouse.location}/{namespace}")
+        for spec in specs:
+            publish_table(warehouse.table(spec), namespace)
+            published[f"{namespace}.{spec.short_name}"] = spec
+    return published
 
 
 def catalog_inventory(spark: SparkSession, prefix: str = "") -> DataFrame:

@@ -15,9 +15,13 @@ from starload.functions.keys import date_key, time_key
 from starload.functions.text import zero_padded
 from starload.scratch import checkpoint
 
-# The days that the date dimension covers unless it is told otherwise.
+# A first and a last day, both included.
+Span = tuple[date, date]
+
+# The days that the date dimension and the reports cover unless they are told otherwise.
 FIRST_DAY = date(2000, 1, 1)
 LAST_DAY = date(2009, 12, 31)
+DEFAULT_SPAN = (FIRST_DAY, LAST_DAY)
 
 
 def date_attributes(

@@ -22,13 +22,15 @@ from starload.sources.extracts import Source
 from starload.sources.warehouse import Warehouse
 from starload.specs import Division, TableSpec
 
+_CLOSURE_PARTS = 16
+
 # Every ancestor and descendant of every dag, at the shortest depth.
 FULL_CLOSURE = TableSpec(
     "meta",
     "meta_full_closure",
     (number("id_dag"), number("parent"), number("child"), number("depth")),
     key=("parent", "child"),
-    division=Division("dags", "id_dag", lambda id_dag: F.pmod(F.xxhash64(id_dag), F.lit(16))),
+    division=Division("dags", "id_dag", lambda id_dag: F.pmod(F.xxhash64(id_dag), F.lit(_CLOSURE_PARTS))),
 )
 
 
@@ -69,7 +71,7 @@ class TaskGraph:
 @discarding_work_tables()
 def build_closure(graph: TaskGraph, warehouse: Warehouse) -> DataFrame:
     """Store and return the full closure of every dag."""
-    warehouse.table(FULL_CLOSURE).replace(graph.closure()).commit()
+    warehouse.table(FULL_CLOSURE).replace(graph.closure(), parts=range(_CLOSURE_PARTS)).commit()
     return warehouse.read(FULL_CLOSURE)
 
 
@@ -86,6 +88,26 @@ def extend_closure(additions: TaskGraph, warehouse: Warehouse) -> DataFrame:
     return changed
 
 
+def shrink_closure(removals: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Take the direct edges from ``parent`` to ``child`` out of the stored closure; other pairs change nothing.
+
+    Only the ancestors of removed edges are searched from again. Returns the pairs that got farther, with
+    ``old_depth`` and ``depth``, and those that are no longer joined, whose ``depth`` is null.
+    """
+    table = warehouse.table(FULL_CLOSURE)
+    pair = ["parent", "child"]
+    removed = written(table.read().where("depth = 1").join(removals.select(*pair).distinct(), pair, "semi"))
+    touched = table.read(table.parts_of(removed))
+    touched = written(lookup(touched, removed.select("id_dag").distinct(), "id_dag", "semi"))
+    upstream = lookup(touched, removed.select(F.col("parent").alias("child")).distinct(), "child", "semi")
+    ancestors = written(upstream.select("parent").distinct())
+    remaining = paths_from(written(touched.where("depth = 1").join(removed, pair, "anti")), ancestors)
+    before = lookup(touched, ancestors, "parent", "semi").withColumnRenamed("depth", "old_depth")
+    changed = written(before.join(remaining, pair, "left").where("depth IS DISTINCT FROM old_depth"))
+    table.merge(changed.where("depth IS NOT NULL"), removed=changed).commit()
+    return changed.select("id_dag", *pair, "old_depth", "depth")
+
+
 def audit_closure(meta: Source) -> DataFrame:
     """The pairs on which the hand-kept closure table and its own direct edges disagree."""
     stored = meta.read(META_CLOSURE).groupBy("parent", "child").agg(

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starload.model import REMOVAL_FEED
 from starload.plans import dependencies
 from starload.plans.dependencies import TaskGraph
 from starload.queries.common import trial
@@ -67,6 +68,22 @@ FROM paths new LEFT JOIN old_paths old USING (parent, child) WHERE new.depth IS
 """
 
 
+def closure_remove_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the closure, remove the edges that the feed names, and list the pairs that parted or got farther."""
+    source, warehouse = trial(spark, data_dir)
+    dependencies.build_closure(TaskGraph.read(source), warehouse)
+    return dependencies.shrink_closure(source.read(REMOVAL_FEED), warehouse)
+
+
+_IS_KEPT_SQL = "NOT EXISTS (SELECT 1 FROM removal_feed r WHERE r.parent = e.parent AND r.child = e.child)"
+
+LENGTHENED_PAIRS_SQL = f"""
+WITH {_PATHS_SQL}, {_breadth_first_sql("new_paths", usable=_IS_KEPT_SQL)}
+SELECT old.id_dag, parent, child, old.depth AS old_depth, new.depth
+FROM paths old LEFT JOIN new_paths new USING (parent, child) WHERE new.depth IS DISTINCT FROM old.depth
+"""
+
+
 def closure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, unfounded, wrong and repeated pairs of the hand-kept closure table."""
     return dependencies.audit_closure(Extracts(spark, data_dir))

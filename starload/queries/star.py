@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import suppress
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.model import ARTICLE, CUSTOMER, FACT_SALE, MASTER_FEED, SALE_FEED, STAR_TABLES, STORE, Member
-from starload.plans import facts, nightly, star
+from starload.model import (
+    ARTICLE,
+    CUSTOMER,
+    FACT_SALE,
+    MASTER_FEED,
+    SALE_FEED,
+    STAGE_SALE,
+    STAGE_TABLES,
+    STAR_TABLES,
+    STORE,
+    Member,
+)
+from starload.plans import bootstrap, facts, history, nightly, star
 from starload.plans.dimensions import latest_extract, load_dimension
 from starload.plans.staging import stage_sales
 from starload.queries.common import (
@@ -24,9 +37,10 @@ from starload.queries.common import (
     TIME_KEYS_SQL,
     trial,
 )
-from starload.session import union_all
+from starload.session import side_by_side, union_all
 from starload.sources.drills import Stopped, StoppingWarehouse
 from starload.sources.tables import Run
+from starload.specs import TableSpec
 
 _FACT_GRAIN = ("customer_nk", "article_nk", "store_nk", "id_dim_date", "id_dim_time")
 
@@ -325,3 +339,131 @@ def nightly_feed_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     with suppress(Stopped):
         nightly.run_night(source, StoppingWarehouse(warehouse, FACT_SALE), nights[1])
     return nightly.catch_up(source, warehouse, nights)
+
+
+def load_star_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star that keeps history, and show every sale with its members as they were when it was made."""
+    source, warehouse = trial(spark, data_dir)
+    history.load_star_history(source, warehouse, SECOND_LOAD)
+    members = (f"{role}_{name}" for role in ("customer", "article", "store") for name in ("nk", "version"))
+    names = ("customer_last_name AS last_name", "article_name", "store_name")
+    return history.describe_history(warehouse).selectExpr("nk", *members, *names, "amount", "value")
+
+
+def _versions_sql(member: Member) -> str:
+    attributes = ", ".join(member.attributes)
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in ("nk", *member.attributes) if name != "description")
+    return f"""
+    {member.role}_changes AS (
+        SELECT * FROM (
+            SELECT nk_number AS nk, {attributes} FROM {member.stage.name}
+            UNION BY NAME
+            SELECT {member.feed_key} AS nk, {attributes}, received_at, seq FROM master_feed
+            WHERE entity = '{member.role}' AND {complete}
+        )
+        QUALIFY [{attributes}] IS DISTINCT FROM
+            lag([{attributes}]) OVER (PARTITION BY nk ORDER BY received_at NULLS FIRST, seq)
+    ),
+    {member.role}_at_sale AS (
+        SELECT s.nk, version AS {member.role}_version, {attributes}
+        FROM sales s JOIN (
+            SELECT *, row_number() OVER (PARTITION BY nk ORDER BY received_at NULLS FIRST, seq)::INT AS version
+            FROM {member.role}_changes
+        ) v ON v.nk = s.{member.feed_key} AND (version = 1 OR received_at <= sale_date)
+        QUALIFY version = max(version) OVER (PARTITION BY s.nk)
+    )"""
+
+
+SALES_WITH_VERSIONS_SQL = f"""
+WITH statements AS (
+    SELECT nk, NULL AS seq, c.nk_number AS customer_nk, a.nk_number AS article_nk, s.nk_number AS store_nk,
+        sale_date, price, amount
+    FROM stage_sale
+    LEFT JOIN stage_customer c ON c.id = id_customer
+    LEFT JOIN stage_article a ON a.id = id_article
+    LEFT JOIN stage_store s ON s.id = id_store
+    UNION
+    SELECT nk, seq, customer_nk, article_nk, store_nk, sale_date, price, amount FROM sale_feed
+    WHERE list_count([nk, customer_nk, article_nk, store_nk, price, amount]) = 6
+),
+sales AS (
+    SELECT * REPLACE (first_value(sale_date) OVER (PARTITION BY nk ORDER BY seq NULLS FIRST) AS sale_date)
+    FROM statements QUALIFY row_number() OVER (PARTITION BY nk ORDER BY seq DESC NULLS LAST) = 1
+),
+{",".join(map(_versions_sql, (CUSTOMER, ARTICLE, STORE)))}
+SELECT nk, customer_nk, customer_version, article_nk, article_version, store_nk, store_version, last_name,
+    a.name AS article_name, s.name AS store_name, amount, price AS value
+FROM sales JOIN customer_at_sale USING (nk) JOIN article_at_sale a USING (nk) JOIN store_at_sale s USING (nk)
+WHERE sale_date IS NOT NULL
+"""
+
+
+def publish_warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new SQL session sees after publishing once, loading the star, staging the rows of 2009 and reloading.
+
+    The catalog namespaces get a prefix of their own, so that a trial never re-points real tables.
+    """
+    source, warehouse = trial(spark, data_dir)
+    prefix = f"trial_{uuid.uuid4().hex[:8]}_"
+    values = {STAGE_SALE: "sum(price)", FACT_SALE: "sum(value)"}
+
+    def stage(has_arrived: Column) -> None:
+        def fill(spec: TableSpec) -> None:
+            warehouse.table(spec).replace(source.read(spec).where(has_arrived)).commit()
+
+        side_by_side(spark, [partial(fill, spec) for spec in STAGE_TABLES])
+
+    def seen_after(step: int) -> list:
+        statements = (
+            f"SELECT {step}, '{name.removeprefix(prefix)}', count(*), {values.get(spec, 'NULL')} FROM {name}"
+            for name, spec in published.items()
+        )
+        return spark.newSession().sql(" UNION ALL ".join(statements)).collect()
+
+    stage(F.coalesce(F.col("created_at") < datetime(2009, 1, 1, tzinfo=UTC), F.lit(True)))
+    published = bootstrap.publish_star(warehouse, STAGE_TABLES, f"{prefix}stage_fdw", f"{prefix}dwh")
+    seen = seen_after(1)
+    star.load_sale_star(warehouse, warehouse, FIRST_LOAD)
+    seen += seen_after(2)
+    stage(F.lit(True))
+    seen += seen_after(3)
+    star.load_sale_star(warehouse, warehouse, SECOND_LOAD)
+    seen += seen_after(4)
+    return spark.createDataFrame(seen, "step int, table_name string, row_count bigint, value bigint")
+
+
+_IS_EARLY_SQL = "coalesce(created_at < TIMESTAMPTZ '2009-01-01 00:00:00+00', true)"
+
+CATALOG_STATES_SQL = f"""
+WITH steps AS (SELECT unnest([1, 2, 3, 4]) AS step),
+staged AS (
+    SELECT *, IF({_IS_EARLY_SQL}, 1, 3) AS since FROM (
+        SELECT 'customer' AS name, id, created_at, NULL AS price FROM stage_customer
+        UNION ALL SELECT 'article', id, created_at, NULL FROM stage_article
+        UNION ALL SELECT 'store', id, created_at, NULL FROM stage_store
+        UNION ALL SELECT 'sale', id, created_at, price FROM stage_sale
+    )
+),
+loaded AS (
+    SELECT step, (id_customer, id_article, id_store, date_trunc('minute', sale_date AT TIME ZONE 'UTC')) AS key, price
+    FROM stage_sale x, steps
+    WHERE sale_date IS NOT NULL AND IF({_IS_EARLY_SQL}, 1, 3) < step AND step IN (2, 4)
+        AND id_customer IN (SELECT id FROM staged WHERE name = 'customer' AND since < step)
+        AND id_article IN (SELECT id FROM staged WHERE name = 'article' AND since < step)
+        AND id_store IN (SELECT id FROM staged WHERE name = 'store' AND since < step)
+    QUALIFY count(*) OVER (PARTITION BY step, key) = 1
+),
+visible AS (
+    SELECT step, 'stage_fdw.' || name AS table_name, price FROM staged JOIN steps ON since <= step
+    UNION ALL SELECT step, 'dwh.dim_' || name, NULL FROM staged JOIN steps ON since < step
+    UNION ALL
+    SELECT s.step, 'dwh.fact_sale', arg_max(price, l.step) FROM loaded l JOIN steps s ON l.step <= s.step
+    GROUP BY s.step, key
+),
+names AS (
+    SELECT unnest(['stage_fdw.customer', 'stage_fdw.article', 'stage_fdw.store', 'stage_fdw.sale',
+        'dwh.dim_customer', 'dwh.dim_article', 'dwh.dim_store', 'dwh.fact_sale']) AS table_name
+)
+SELECT step, table_name, count(visible.step) AS row_count, sum(price)::BIGINT AS value
+FROM (FROM steps, names) LEFT JOIN visible USING (step, table_name) GROUP BY ALL
+"""

@@ -15,10 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starload import Extracts
-from starload.model import MASTER_FEED, META_TABLES, SALE_FEED, STAGE_TABLES
+from starload.model import MASTER_FEED, META_TABLES, REMOVAL_FEED, SALE_FEED, STAGE_TABLES
 from starload.specs import TableSpec
 
-EXTRACTS = (*STAGE_TABLES, *META_TABLES, SALE_FEED, MASTER_FEED)
+EXTRACTS = (*STAGE_TABLES, *META_TABLES, SALE_FEED, MASTER_FEED, REMOVAL_FEED)
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

@@ -40,16 +40,19 @@ CONFIGS = [None, "{}", '{"a": 1, "a": 2}', " [1, [2]] ", "null", "", "{bad", "{}
 TEMPLATES = {
     "plain_flow": "{{dag_id}} {{ start_date }} {{owner}}\n{% for t in tasks %}\n{{t}}\n{% endfor %}\n"
     "{% for d in dependencies %}\n- {{d}} in {{dag_id}}\n{% endfor %}\n{{schedule_interval}}\n",
-    "call_routine": '{{task_id}} via {{ task_conn }}: "{{cmd}}" {{{CMD}}} {{a b}}\n\n',
+    "call_routine": '{{task_id}} via {{ task_conn }}: "{{cmd}}" {{{CMD}}} {a b}\n\n',
     "Call_Routine": "",
     "draft": None,
 }
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """The rows of all twelve extracts, by table name."""
+    """The rows of all extracts, by table name."""
     draw = Random(seed)
-    return _staging(draw) | _metadata(draw) | {"sale_feed": _sale_feed(draw), "master_feed": _master_feed(draw)}
+    tables = _staging(draw) | _metadata(draw) | {"sale_feed": _sale_feed(draw), "master_feed": _master_feed(draw)}
+    pairs = tables["meta_seq_dag_task"][::4]
+    removals = [{end: _maybe(draw, [pair[end]]) for end in ("parent", "child")} for pair in pairs]
+    return tables | {"removal_feed": _as_delivered(draw, removals)}
 
 
 def _maybe(draw: Random, values: list) -> object:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 
 import pytest
@@ -10,9 +11,9 @@ import pytest
 from starload import Extracts
 from starload.audits.metadata import template_problems
 from starload.errors import ConstraintViolation
-from starload.model import META_CLOSURE, META_DAG, META_LINK, META_SCHEDULE, META_TABLES, META_TASK
+from starload.model import META_CLOSURE, META_DAG, META_LINK, META_SCHEDULE, META_TABLES, META_TASK, REMOVAL_FEED
 from starload.plans import dags
-from starload.plans.dependencies import FULL_CLOSURE, TaskGraph, build_closure, extend_closure
+from starload.plans.dependencies import FULL_CLOSURE, TaskGraph, build_closure, extend_closure, shrink_closure
 from starload.plans.generator import generate_dag_files, render_tasks, write_manifest
 from starload.plans.metadata import assign_default_templates, load_all_metadata, load_metadata
 from starload.queries.dependencies import FULL_CLOSURE_SQL
@@ -63,9 +64,9 @@ def test_every_active_dag_gets_a_file_or_a_reason(extracts, tmp_path):
         ("dag_template_without_text", None),
         ("unsupported_tag", None),
         ("written", 0),
-        ("task_template_without_text", None),
+        ("written_with_blank_tasks", 0),
     ]
-    assert len(list(tmp_path.iterdir())) == 2
+    assert len(list(tmp_path.iterdir())) == 3
 
 
 def test_the_manifest_nests_whole_tasks(described):
@@ -175,19 +176,51 @@ def test_task_sources_equal_those_rendered_one_by_one(spark, folder):
 def test_files_equal_those_rendered_one_by_one(spark, folder, tmp_path):
     tasks, edges = defaultdict(list), defaultdict(list)
     for _, dag, source in rendered_tasks(folder):
-        tasks[dag].append(source)
+        tasks[dag].append(source or "")
     for edge in run_sql(ANCHORED_DEPENDENCIES_SQL, folder).to_pylist():
         edges[edge["id_dag"]].append(f"{edge['parent']} >> {edge['child']}")
     added = {schedule["name"]: schedule["id"] for schedule in read_rows(folder, META_SCHEDULE)}
+    templates = [(task["id_dag"], task["template_src_task"]) for task in run_sql(DAG_TASKS_SQL, folder).to_pylist()]
+    with_tags = {dag for dag, text in templates if re.search("{[{%#]", re.sub(r"{{ *\w+ *}}", " ", text or ""))}
 
     expected = {}
     for dag in sorted(run_sql(ACTIVE_DAGS_SQL, folder).to_pylist(), key=lambda row: added[row["schedule_name"]]):
         lists = {"tasks": tasks[dag["id_dag"]], "dependencies": sorted(edges[dag["id_dag"]])}
         values = {"dag_id": dag["dag_id"], "start_date": dag["dag_start_date"], "schedule_interval": dag["execute_at"]}
         text = dag["template_src_dag"]
-        has_text = text is not None and None not in lists["tasks"]
+        has_text = text is not None and dag["id_dag"] not in with_tags
         expected[dag["dag_id"]] = render(text.removesuffix("\n"), values | lists) if has_text else None
 
     report = records(generate_dag_files(Extracts(spark, folder), str(tmp_path)), "dag_id", "file_name")
     assert {dag: name and (tmp_path / name).read_bytes().decode() for dag, name in report} == expected
     assert len(list(tmp_path.iterdir())) == sum(text is not None for text in expected.values()) > 0
+
+
+def test_blank_tasks_are_written_and_unrendered_tags_are_not(extracts, tmp_path):
+    texts = ["{% for task in tasks %}[{{task}}]{% endfor %}", None, "{% if cmd %}{{ cmd | upper }}{% endif %}{{a b}}"]
+    source = extracts(
+        meta_template=[{"template_src": text} for text in texts],
+        meta_dag=[{"dag_id": name, "id_template": 1} for name in ("blank", "tagged")],
+        meta_task=[{"id_template": 2}, {"id_template": 3}],
+        meta_dag_task=[{"id_dag": n, "id_task": n} for n in (1, 2)],
+        meta_schedule=[{"id_dag": 1}, {"id_dag": 2}],
+    )
+    report = records(generate_dag_files(source, str(tmp_path)), "dag_id", "status", "blank_tasks")
+    assert report == [("blank", "written_with_blank_tasks", 1), ("tagged", "unsupported_task_tag", 0)]
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"blank.py": "[]"}
+    assert records(render_tasks(source), "source") == texts[1:]
+
+
+def test_a_shrunk_closure_equals_one_built_from_the_remaining_edges(extracts, warehouse):
+    def graph(*edges, **more):
+        closure = [{"parent": parent, "child": child, "depth": 1} for parent, child in edges]
+        return extracts(meta_dag_task=[{"id_dag": 1}] * 4, meta_seq_dag_task=closure, **more)
+
+    removals = [{"parent": parent, "child": child} for parent, child in ((1, 3), (3, 4), (2, 4), (None, 1))]
+    source = graph((1, 2), (2, 3), (1, 3), (3, 4), removal_feed=removals)
+    build_closure(TaskGraph.read(source), warehouse)
+    changed = records(shrink_closure(source.read(REMOVAL_FEED), warehouse).drop("id_dag"))
+    assert changed == [(1, 3, 1, 2), (1, 4, 2, None), (2, 4, 2, None), (3, 4, 1, None)]
+    assert shrink_closure(source.read(REMOVAL_FEED), warehouse).isEmpty()
+    stored = records(warehouse.read(FULL_CLOSURE))
+    assert stored == records(build_closure(TaskGraph.read(graph((1, 2), (2, 3))), warehouse))

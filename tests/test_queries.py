@@ -45,6 +45,8 @@ STATEMENTS = {
     star.resume_sale_star: star.RESTART_DRILL_SQL,
     star.load_fact_strict: star.DELIVERY_VERDICTS_SQL,
     star.load_fact_increment: star.MONTHLY_CHANGES_SQL,
+    star.load_star_history: star.SALES_WITH_VERSIONS_SQL,
+    star.publish_warehouse_catalog: star.CATALOG_STATES_SQL,
     calendars.dim_date_localized: calendars.GERMAN_CALENDAR_SQL,
     calendars.sale_calendar_labels: calendars.LOCAL_SALE_LABELS_SQL,
     calendars.custom_period_sales: calendars.TRADING_PERIOD_SALES_SQL,
@@ -63,6 +65,7 @@ STATEMENTS = {
     metadata.schedule_connection_load: metadata.CONNECTION_LOAD_SQL,
     dependencies.closure_build: dependencies.FULL_CLOSURE_SQL,
     dependencies.closure_add_edges: dependencies.SHORTENED_PAIRS_SQL,
+    dependencies.closure_remove_edges: dependencies.LENGTHENED_PAIRS_SQL,
     dependencies.closure_audit: dependencies.CLOSURE_PROBLEMS_SQL,
     dependencies.task_waves: dependencies.TASK_WAVES_SQL,
     dependencies.dependency_cycles: dependencies.DEPENDENCY_CYCLES_SQL,

@@ -7,9 +7,11 @@ from datetime import date
 import pytest
 
 from starload.analytics.articles import abc_classes, weekly_trend
-from starload.analytics.stores import sales_extract
+from starload.analytics.stores import sales_extract, sales_rollup, store_quarter_sales
 from starload.audits.staging import price_outliers
-from tests.builders import members, records, sale
+from starload.plans.bootstrap import bootstrap_warehouse
+from starload.plans.star import load_sale_star
+from tests.builders import NIGHT_1, members, records, sale
 
 ONE_DAY = {"first_day": date(2009, 3, 14), "last_day": date(2009, 3, 14)}
 
@@ -49,3 +51,12 @@ def test_a_price_exactly_on_a_bound_is_no_outlier(extracts):
     prices = (0, 9, 10, 100, 101, 1000, 1001)
     outliers = price_outliers(extracts(stage_sale=[sale(price=price) for price in prices]))
     assert records(outliers, "price", "usual_price", "kind") == [(0, 100, "low"), (9, 100, "low"), (1001, 100, "high")]
+
+
+def test_a_wider_span_finds_a_recent_sale(spark, extracts, warehouse):
+    source, span = extracts(**members(), stage_sale=[sale("2024-05-06 07:08")]), (date(2024, 1, 1), date(2024, 12, 31))
+    bootstrap_warehouse(source, warehouse, "recent_", span)
+    load_sale_star(warehouse, warehouse, NIGHT_1)
+    assert records(store_quarter_sales(warehouse, span), "yearquartal") == ["2024/Q2"]
+    assert records(sales_rollup(source, span).where("grain = 'month'"), "period") == ["2024/05"] * 2
+    assert spark.sql("FROM recent_dwh.fact_sale JOIN recent_dwh.dim_date d ON d.id = id_dim_date SELECT 1").count() == 1

@@ -14,10 +14,12 @@ from starload.model import (
     STAGE_CUSTOMER,
     STAGE_SALE,
     STAR_TABLES,
+    STORE,
     STRICT_CUSTOMER,
 )
 from starload.plans.dimensions import load_dimension
 from starload.plans.facts import load_fact_increment, load_fact_sale, load_fact_strict, retire_stale_facts
+from starload.plans.history import SALE_HISTORY, describe_history, load_star_history, versioned_dimension
 from starload.plans.star import describe_facts, dimension_ids, load_sale_star
 from starload.sources.drills import Stopped, StoppingWarehouse
 from tests.builders import NIGHT_1, NIGHT_2, NIGHT_3, add_file, at, members, records, sale
@@ -170,3 +172,14 @@ def test_reconciliation_names_the_months_that_differ(extracts, warehouse):
     load_fact_sale(extracts(**members(), stage_sale=[march, april, may]), warehouse, NIGHT_1)
     with pytest.raises(ReconciliationError, match="in 2009/04, 2009/05$"):
         reconcile(extracts(**members(), stage_sale=[march, april | {"price": 2}]), warehouse)
+
+
+def test_history_ties_sales_to_versions_and_a_reload_changes_nothing(extracts, warehouse):
+    renamed = [{"entity": "store", "store_nk": 301, "name": name, "received_at": NIGHT_1} for name in ("Old", "New")]
+    sales = [sale("2009-07-01 23:58"), sale("2009-07-01 23:59"), sale(None), sale(store=9)]
+    source = extracts(**members(stores=1), stage_sale=sales, master_feed=renamed)
+    for load_time in (NIGHT_2, NIGHT_3):
+        load_star_history(source, warehouse, load_time)
+        assert records(warehouse.read(versioned_dimension(STORE)), "id", "version_number") == [(1, 1), (2, 2), (3, 3)]
+        assert records(describe_history(warehouse), "nk", "store_name") == [(1, "name 1"), (2, "New")]
+        assert refused(warehouse, SALE_HISTORY) == [(3, "no_date"), (4, "orphan")]
