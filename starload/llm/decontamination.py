@@ -34,12 +34,14 @@ class Matching:
 
     Items that reach ``min_score`` are retrieved. The overlap of a question or answer is the share of its words in
     runs of ``run_words`` that the passage has too. A part has leaked at ``min_overlap``, provided that the leaked
-    parts match ``min_words`` words together, or the whole question if it is longer than a run, or the whole item.
+    parts match ``min_words`` words together or the whole item. It has also leaked, however long it is, if it has
+    ``quote_words`` such words in a row.
     """
 
-    min_score: float = 0.2
+    min_score: float = 0.15
     min_overlap: float = 0.5
     min_words: int = 10
+    quote_words: int = 13
     run_words: int = 4
     term_words: int = 2
     passage_words: int = 256
@@ -54,11 +56,12 @@ class Matching:
 def split_items(items: DataFrame, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
     """Part items that are given as one text into ``question`` and ``answer``, after the last question mark.
 
-    An item without a question mark is all question.
+    Without one, the last sentence is the answer, as in a completion test. A single sentence is all question.
     """
     text = F.coalesce(text_column, F.lit(""))
-    answer = F.when(text.contains("?"), F.substring_index(text, "?", -1)).otherwise("")
-    question = F.left(text, F.length(text) - F.length(answer))
+    ends = (F.nullif(F.regexp_extract(text, rf"(?s)\A.*{end}", 0), F.lit("")) for end in (r"\?", r"[.!](?=\s+\S)"))
+    question = F.coalesce(*ends, text)
+    answer = F.right(text, F.length(text) - F.length(question))
     return items.select(F.col(id_column).alias("item_id"), question.alias("question"), answer.alias("answer"))
 
 
@@ -169,7 +172,10 @@ class _Searcher:
         covered = np.convolve(np.isin(run_hashes(words, run), run_hashes(passage, run)), np.ones(run, bool))
         parts = covered[:question_words], covered[question_words:]
         overlaps = [float(part.mean()) if len(part) else None for part in parts]
-        leaked = tuple(overlap is not None and overlap >= self._matching.min_overlap for overlap in overlaps)
+        quote = bytes([True]) * self._matching.quote_words
+        leaked = tuple(
+            overlap is not None and (overlap >= self._matching.min_overlap or quote in part.tobytes())
+            for part, overlap in zip(parts, overlaps)
+        )
         matched = sum(int(part.sum()) for part, has_leaked in zip(parts, leaked) if has_leaked)
-        whole = covered.all() or question_words > run and parts[0].all()
-        return matched if whole or matched >= self._matching.min_words else 0, *overlaps, _LEAKS.get(leaked)
+        return matched if matched >= min(self._matching.min_words, len(words)) else 0, *overlaps, _LEAKS.get(leaked)

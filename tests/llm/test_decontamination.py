@@ -13,6 +13,7 @@ from starload.llm.wand import InvertedIndex
 QUESTION = "Which river runs through the old town of the island that the three painters visited in spring?"
 ANSWER = "It is the narrow green river that rises behind the northern hills"
 LONG_ITEM = " ".join(f"q{n}" for n in range(700))
+STORY = " ".join(f"s{n}" for n in range(50)) + ". So it ends."
 UNSPACED = "春天的时候三位画家访问了哪一座小岛"
 
 
@@ -40,6 +41,8 @@ def test_planted_items_are_found_and_nothing_else(spark, index_words):
         (QUESTION.replace("island", "peninsula"), 1, "question"),
         (f"{filler(200_000)} {ANSWER}", 1, "answer"),
         *((f"{filler(words)} {LONG_ITEM} {filler(900)}", 2, "question") for words in (0, 699, 701, 1399)),
+        (f"{filler(30)} {' '.join(STORY.split()[10:24])} {filler(31)}", 6, "question"),
+        (STORY, 6, "question_and_answer"),
         (f"他问{UNSPACED}呢", 3, "question"),
         *((text, None, None) for text in (None, "", filler(5000), "the old town of the", "word")),
     ]
@@ -47,6 +50,7 @@ def test_planted_items_are_found_and_nothing_else(spark, index_words):
         [(n, text, -1) for n, (text, _, _) in enumerate(cases)], "doc_id bigint, text string, item_id int"
     )
     texts = [(1, f"{QUESTION} {ANSWER}")] * 2 + [(2, LONG_ITEM), (3, UNSPACED), (4, None), (5, "word"), (None, "?")]
+    texts.append((6, STORY))
     items = split_items(spark.createDataFrame(texts, "item_id bigint, text string").coalesce(1))
     found = find_contamination(documents.coalesce(2), items, index_words=index_words).collect()
     expected = [(n, item, leaked) for n, (_, item, leaked) in enumerate(cases) if item]
