@@ -44,7 +44,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it. The one per source that it takes in part is rounded."""
+    """Give each document as often as the mix takes it, which is never if it has no words.
+
+    Texts stay whole: the one document per source that the mix takes in part is rounded.
+    """
     taken = mix_sources(docs, tiered_weights, word_count("text"), max_epochs=3).documents
     copies = F.coalesce(F.round(F.try_divide(F.sum("taken"), F.sum("size"))), F.lit(0)).cast("int")
     changes = _decisions(taken.groupBy("doc_id").agg(copies.alias("copies")).where("copies != 1"))
