@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.literals import long_array
 from starload.operators.frequencies import Key, hot_keys
+from starload.scratch import written
 
 # Slices of a hot key are hashed to partitions, so only many thin ones fill the partitions evenly.
 _SLICES_PER_PARTITION = 16
@@ -29,7 +31,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     A table of checked, small size is broadcast. Otherwise one pass over the keys of ``rows`` finds
     those that would overfill a shuffle partition; their rows are spread over several partitions and
     only their matches in ``table`` are repeated. Rows are spread by their content, so exact copies should
-    be dropped or counted beforehand. ``how`` is inner, left, semi or anti.
+    be dropped or counted beforehand. Rows that come from a join are written out before that pass, so a chain of
+    lookups runs each join once. ``how`` is inner, left, semi or anti.
     """
     return _join_all(rows, {(on,) if isinstance(on, str) else tuple(on): table}, how)
 
@@ -89,7 +92,10 @@ def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFr
 def _join_all(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str) -> DataFrame:
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    hot = hot_keys(rows, [key for key, table in tables.items() if not fits_broadcast(table)])
+    large = [key for key, table in tables.items() if not fits_broadcast(table)]
+    if large and _has_join(rows):
+        rows = written(rows, "snappy")
+    hot = hot_keys(rows, large)
     for key, table in tables.items():
         if key not in hot:
             rows = rows.join(F.broadcast(table), list(key), how)
@@ -101,6 +107,10 @@ def _join_all(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str) -> Dat
     return rows
 
 
+def _has_join(rows: DataFrame) -> bool:
+    return re.search(r"^[ :+-]*Join ", rows._jdf.queryExecution().optimizedPlan().toString(), re.MULTILINE) is not None
+
+
 def _salted(
     rows: DataFrame, table: DataFrame, key: Key, hot: Mapping[int, float], column: str
 ) -> tuple[DataFrame, DataFrame]:

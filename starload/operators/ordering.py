@@ -28,15 +28,17 @@ def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str = "
 def mark_crowded(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``is_shared``, true for the rows of keys that are too frequent for one task.
 
-    This only prepares ``number_by_key``, which finds all other shared keys. Keys with a null part are not marked.
+    This only prepares ``number_by_key``, which finds all other shared keys.
     """
     (hashes,) = hot_keys(rows, [tuple(key)]).values()
     if not hashes:
         return rows.withColumn("is_shared", F.lit(False))
     # A few hundred hashes at most. Their keys are counted exactly, in case a rare key has a hot one's hash.
     suspects = rows.where(F.xxhash64(*key).isin(list(hashes)))
-    crowded = suspects.groupBy(*key).agg((F.count("*") > 1).alias("is_shared"))
-    return rows.join(F.broadcast(crowded), list(key), "left").fillna({"is_shared": False})
+    # Unlike their parts, structs are equal where both hold a null.
+    crowded = suspects.groupBy(F.struct(*key).alias("_key")).agg((F.count("*") > 1).alias("is_shared"))
+    marked = rows.withColumn("_key", F.struct(*key)).join(F.broadcast(crowded), "_key", "left")
+    return marked.drop("_key").fillna({"is_shared": False})
 
 
 def number_by_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:

@@ -112,9 +112,8 @@ def left_out(keyed: DataFrame, *extra: str) -> DataFrame:
     return rejected(keyed).select(*SALE_COLUMNS, *extra, "reason")
 
 
-def upsert_facts(screened: DataFrame, warehouse: Warehouse, run: Run, **notes: str) -> None:
+def upsert_facts(screened: DataFrame, warehouse: Warehouse, table: Table, run: Run, **notes: str) -> None:
     """Upsert the result of ``screen_sales``, touching only its months, and quarantine what it refused."""
-    table = warehouse.table(FACT_SALE)
     write = partial(write_facts, table, accepted(screened), run)
     commit_load(warehouse, table, write, left_out(screened), "id", run, **notes)
 
@@ -133,8 +132,9 @@ def load_fact_sale(
 ) -> None:
     """Load all staged sales into a fact table whose dimensions are the staged members under their own ids."""
     run = Run("load_fact_sale", load_time, run_id)
-    if not warehouse.table(FACT_SALE).has_finished(run):
-        upsert_facts(screen_sales(staging.read(STAGE_SALE), staging_ids(staging), zone), warehouse, run)
+    table = warehouse.table(FACT_SALE)
+    if not table.has_finished(run):
+        upsert_facts(screen_sales(staging.read(STAGE_SALE), staging_ids(staging), zone), warehouse, table, run)
 
 
 @discarding_work_tables()
@@ -152,11 +152,12 @@ def load_fact_increment(
     increment. An increment counts once the fact table commits, and one that was stopped can simply be run again.
     """
     run = Run("load_fact_increment", load_time)
-    increment = int(warehouse.table(FACT_SALE).notes.get(_INCREMENTS, 0)) + 1
+    table = warehouse.table(FACT_SALE)
+    increment = int(table.notes.get(_INCREMENTS, 0)) + 1
     is_due = F.lit(True) if until is None else F.coalesce(F.col("created_at") < F.lit(until), F.lit(True))
     sales = claim_rows(warehouse, "fact_increment", staging.read(STAGE_SALE), "id", is_due, increment, run)
     screened = screen_sales(sales, id_maps or staging_ids(staging), zone)
-    upsert_facts(screened, warehouse, run, **{_INCREMENTS: str(increment)})
+    upsert_facts(screened, warehouse, table, run, **{_INCREMENTS: str(increment)})
 
 
 def retire_stale_facts(

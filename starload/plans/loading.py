@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,7 +104,8 @@ def apply_log(
         return
 
     def write() -> None:
-        changes = written(collapse_changes(accepted(screened), spec, order))
+        collapse = partial(written, collapse_changes(accepted(screened), spec, order))
+        changes, _ = side_by_side(warehouse.spark, [collapse, table.highest_id])
         write_upsert(table, changes, run, [f"first_{order}"], **options)
 
     commit_load(warehouse, table, write, rejected(screened).distinct(), "seq", run)

@@ -49,7 +49,8 @@ def load_sale_star(
     if match_on not in get_args(MatchOn):
         raise ValueError(f"cannot match members on {match_on!r}")
     run = Run("load_sale_star", load_time, run_id)
-    if warehouse.table(FACT_SALE).has_finished(run):
+    fact = warehouse.table(FACT_SALE)
+    if fact.has_finished(run):
         return
 
     def read_sales() -> DataFrame:
@@ -70,11 +71,13 @@ def load_sale_star(
 
     spark = warehouse.spark
     sales, *staged = side_by_side(spark, [read_sales, *(partial(read_members, member) for member in MEMBERS)])
-    id_maps = side_by_side(spark, [partial(load_members, *pair) for pair in zip(MEMBERS, staged, strict=True)])
+    dimensions = (partial(load_members, *pair) for pair in zip(MEMBERS, staged, strict=True))
+    # The table remembers its highest id, so looking it up now spares the fact load the wait.
+    _, *id_maps = side_by_side(spark, [fact.highest_id, *dimensions])
     screened = screen_sales(sales, dict(zip(MEMBERS, id_maps, strict=True)), zone)
     if strict:
         fail_on_faulty_sales(screened)
-    upsert_facts(screened, warehouse, run)
+    upsert_facts(screened, warehouse, fact, run)
 
 
 def dimension_ids(staging: Source, warehouse: Warehouse, match_on: MatchOn = "number") -> IdMaps:

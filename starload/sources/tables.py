@@ -162,8 +162,8 @@ class Table:
 
     def highest_id(self) -> int:
         """The highest id ever stored."""
-        if not self.exists:
-            return highest_id(self.read()) if self._seed else 0
+        if self._is_seed() and not self._version.highest_id:
+            self._version.highest_id = highest_id(self.read())
         self._row_counts(self.folders)
         return self._version.highest_id
 
