@@ -111,18 +111,22 @@ def write_warc(
     filesystem.make_folder(spark, folder)
     rows = pages.select(
         F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), utf8(html_column).alias("payload")
-    ).withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    digests = written(rows.where(F.length("payload") >= min_revisit_bytes).select("page_id", "digest"))
+    )
+    # A cheap hash tells apart the rows of a repeated id, which spares the writing pass a second SHA-256.
+    rows = rows.withColumn("variant", F.xxhash64("payload"))
+    large = rows.where(F.length("payload") >= min_revisit_bytes)
+    digests = written(large.select("page_id", "variant", F.unhex(F.sha2("payload", 256)).alias("digest")))
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.max("page_id").alias("last"))
     shared = written(firsts.where("original < last").drop("last"))
-    revisits = written(lookup(digests, shared, "digest").where("page_id > original").distinct())
+    revisits = written(lookup(digests, shared, "digest").where("page_id > original").drop("digest").distinct())
+    marked = rows.join(revisits, ["page_id", "variant"], "left").drop("variant")
     write = partial(
         _write_files,
         folder=filesystem.qualified(spark, folder),
         date=f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}",
         file_bytes=file_bytes,
     )
-    return written(rows.join(revisits, ["page_id", "digest"], "left").mapInArrow(write, "path string, records bigint"))
+    return written(marked.mapInArrow(write, "path string, records bigint"))
 
 
 def gzip_members(stream: BinaryIO) -> Iterator[tuple[int, bytes | None]]:
@@ -212,9 +216,8 @@ def _write_files(
         yield pa.record_batch([[path], [records]], names=["path", "records"])
 
 
-def _format_record(
-    date: str, page_id: int | None, url: str | None, payload: bytes, digest: bytes, original: int | None
-) -> bytes:
+def _format_record(date: str, page_id: int | None, url: str | None, payload: bytes, original: int | None) -> bytes:
+    digest = hashlib.sha256(payload).digest()
     http = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
     block = http + payload if original is None else http
     fields = {
