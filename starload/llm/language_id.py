@@ -4,7 +4,8 @@ Spark counts the n-grams of all training texts and derives the continuation coun
 language's model is then two sorted arrays of hashes: one with the discounted probability of each n-gram, and one
 with the weight that each context leaves to the next lower order.
 
-Models see lower-cased words with one space after each; digits and punctuation only part words.
+Models see lower-cased words with one space after each; digits and punctuation only part words. A very long text is
+read whole but in pieces, each of which starts like a text of its own.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.batches import bounded_sample, list_array, map_texts, text_chunks, utf8
-from starload.llm.words import Characters, fold, run_hashes
+from starload.llm.words import Characters, fold, piece_groups, run_hashes
 from starload.operators.joins import lookup
 from starload.scratch import discarding_work_tables, written
 
@@ -71,11 +72,14 @@ class CharacterModels:
 
     def cross_entropies(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The bits per character of each text in each language, and the number of its characters."""
-        grams, occurrences, bounds = _ngrams(texts, self.order)
-        lengths = np.diff(bounds)
-        bits = np.zeros((len(texts), len(self.languages)))
-        for language, probability in enumerate(self.probabilities(grams)):
-            bits[lengths > 0, language] = np.add.reduceat(-np.log2(probability)[occurrences], bounds[:-1][lengths > 0])
+        bits, lengths = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), int)
+        for owners, pieces in piece_groups(texts):
+            grams, occurrences, bounds = _ngrams(pieces, self.order)
+            np.add.at(lengths, owners, np.diff(bounds))
+            filled = np.flatnonzero(np.diff(bounds))
+            for language, probability in enumerate(self.probabilities(grams)):
+                per_piece = np.add.reduceat(-np.log2(probability)[occurrences], bounds[filled])
+                np.add.at(bits[:, language], owners[filled], per_piece)
         return bits / np.maximum(lengths, 1)[:, None], lengths
 
 
@@ -183,11 +187,12 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.
     for (languages, probes), texts in text_chunks(batches):
         chunk = pd.DataFrame({"lang": languages.to_pylist(), "is_probe": probes.to_pylist(), "text": texts})
         for language, rows in chunk.groupby("lang"):
-            grams, occurrences, bounds = _ngrams(rows["text"].tolist(), order)
-            apart = occurrences[np.repeat(~rows["is_probe"].to_numpy(), np.diff(bounds))]
-            spelled = pa.array(np.ascontiguousarray(grams).view(f"U{order}")[:, 0], pa.string())
-            counts = (np.bincount(seen, minlength=len(grams)) for seen in (occurrences, apart))
-            pending.append(pa.table([pa.repeat(language, len(grams)), spelled, *counts], names=names))
+            for owners, pieces in piece_groups(rows["text"].tolist()):
+                grams, occurrences, bounds = _ngrams(pieces, order)
+                apart = occurrences[np.repeat(~rows["is_probe"].to_numpy()[owners], np.diff(bounds))]
+                spelled = pa.array(np.ascontiguousarray(grams).view(f"U{order}")[:, 0], pa.string())
+                counts = (np.bincount(seen, minlength=len(grams)) for seen in (occurrences, apart))
+                pending.append(pa.table([pa.repeat(language, len(grams)), spelled, *counts], names=names))
         if sum(map(len, pending)) > _PENDING_COUNTS:
             yield from added_up(pending)
             pending = []

@@ -12,9 +12,9 @@ The number of segments rises with the corpus so that a cell holds about one tile
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from xxhash import xxh64_intdigest
 
 from starload.functions.literals import long_array
 from starload.llm.batches import map_texts
+from starload.llm.words import pieces
 from starload.operators.components import connected_components
 from starload.operators.joins import join_many, lookup
 from starload.scratch import written
@@ -71,15 +72,24 @@ def near_duplicate_groups(
 
 def fingerprint(text: str, shingle_words: int = 3) -> int:
     """The signed 64-bit number whose bits are set in over half of the shingles' XXH64 hashes (seed 42)."""
-    words = text.encode().lower().split()
-    length = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(words[offset:] for offset in range(length))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(42)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int(np.packbits(2 * votes > len(hashes)).view("<i8")[0])
+    hashes = map(xxh64_intdigest, map(b" ".join, chain.from_iterable(_shingles(text, shingle_words))), repeat(42))
+    votes, count = np.zeros(64, np.int64), 0
+    while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
+        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        count += len(some)
+    return int(np.packbits(2 * votes > count).view("<i8")[0])
+
+
+def _shingles(text: str, length: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """For each piece of a text, the runs of words that end in it."""
+    carried, count = [], 0
+    for piece in pieces(text):
+        words = carried + piece.encode().lower().split()
+        count += len(words) - len(carried)
+        yield zip(*(words[offset:] for offset in range(length)))
+        carried = words[max(len(words) - length + 1, 0) :]
+    if 0 < count < length:
+        yield [carried]
 
 
 def _tile_pairs(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:

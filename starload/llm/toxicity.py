@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.batches import bounded_sample, list_array, map_texts, text_chunks, utf8
 from starload.llm.boosting import Classifier, fit_classifier
-from starload.llm.words import Characters, SpanHasher, fold, hashed_words, run_hashes, word_spans
+from starload.llm.words import Characters, SpanHasher, fold, hashed_words, piece_groups, run_hashes, word_spans
 from starload.scratch import discarding_work_tables, written
 
 # Common English insults and curses, which count even where the labels have too few examples of them.
@@ -167,57 +167,68 @@ def dense_features(texts: Sequence[str], lexicon: Lexicon, own_labels: np.ndarra
         columns[f"{name}_hits"] = _coarse(columns[f"{name}_hits"])
 
     addressing = np.isin(words.hashes, lexicon.second_person)
-    characters, kinds = words.characters, words.kinds
-    length = np.diff(characters.bounds)
+    length, capitals, punctuation, exclamations, disguises = words.character_counts
     columns |= {
         "second_person_rate": words.total(addressing) / total,
-        "second_person_proximity": words.total(offence / words.distance_to(addressing)),
-        "capital_rate": characters.count(kinds == _CAPITAL) / length,
-        "punctuation_rate": characters.count(kinds == _PUNCTUATION) / length,
-        "exclamation_rate": characters.count(characters.codes == ord("!")) / length,
-        "obfuscation_rate": characters.count(words.disguised) / total,
+        "second_person_proximity": words.proximity(offence, addressing),
+        "capital_rate": capitals / length,
+        "punctuation_rate": punctuation / length,
+        "exclamation_rate": exclamations / length,
+        "obfuscation_rate": disguises / total,
     }
     return np.column_stack([columns[name] for name in FEATURES])
 
 
 class _Words:
-    """The words of some texts, with lookalike characters in them read as letters."""
+    """The words of some texts, with lookalike characters in them read as letters.
+
+    ``character_counts`` has, per text, all its characters, capitals, punctuation, exclamation marks and lookalikes.
+    """
 
     def __init__(self, texts: Sequence[str]) -> None:
-        self.characters = characters = Characters(texts)
-        self.kinds = characters.map(_kind, np.uint8)
-        folded = characters.map(fold, np.uint32)
-        meant = characters.map(lambda character: ord(_LOOKALIKES.get(character, "\0")), np.uint8)
-
-        # Every text ends with a space, so each suspect has two neighbours.
-        suspects = np.flatnonzero(meant)
-        after, before = (np.isin(self.kinds[suspects + step], (_SMALL, _CAPITAL)) for step in (-1, 1))
-        opens_word = before & (characters.codes[suspects] == ord("$"))
-        in_word = np.where(self.kinds[suspects] == _DIGIT, after | before, after & before | opens_word)
-        self.disguised = np.zeros(len(folded), bool)
-        self.disguised[suspects[in_word]] = True
-        folded[suspects[in_word]] = meant[suspects[in_word]]
-
-        starts, ends = word_spans(folded)
-        hasher = SpanHasher(folded)
-        self.hashes = hasher(starts, ends)
-        self.stems = ~hasher(starts, np.minimum(ends, starts + _STEM_LETTERS))
-        self.owners = characters.owners(starts)
-        self._texts = len(texts)
+        self._texts, self.character_counts, parts = len(texts), np.zeros((5, len(texts)), int), []
+        for owners, pieces in piece_groups(texts):
+            characters = Characters(pieces)
+            kinds = characters.map(_kind, np.uint8)
+            folded, disguised = _undisguised(characters, kinds)
+            marks = (kinds == _CAPITAL, kinds == _PUNCTUATION, characters.codes == ord("!"), disguised)
+            counts = np.column_stack([np.diff(characters.bounds), *map(characters.count, marks)])
+            np.add.at(self.character_counts.T, owners, counts)
+
+            starts, ends = word_spans(folded)
+            hasher = SpanHasher(folded)
+            stems = ~hasher(starts, np.minimum(ends, starts + _STEM_LETTERS))
+            parts.append((hasher(starts, ends), stems, owners[characters.owners(starts)]))
+        self.hashes, self.stems, self.owners = (np.concatenate(column, axis=-1) for column in zip(*parts))
 
     def total(self, values: np.ndarray) -> np.ndarray:
         """The sum of a value per word, for each text."""
         return np.bincount(self.owners, values, self._texts)
 
-    def distance_to(self, marked: np.ndarray) -> np.ndarray:
-        """How many words away, and at least one, the nearest marked word of the same text is."""
-        distance = np.full(len(marked), np.inf)
-        if (marks := np.flatnonzero(marked)).size:
-            following = np.cumsum(marked)
+    def proximity(self, values: np.ndarray, marked: np.ndarray) -> np.ndarray:
+        """Like ``total``, with each value divided by the distance to the nearest marked word of its text."""
+        places, marks = np.flatnonzero(values), np.flatnonzero(marked)
+        distance = np.full(len(places), np.inf)
+        if marks.size:
+            following = np.searchsorted(marks, places)
             for nearest in (marks.take(following, mode="clip"), marks.take(following - 1, mode="clip")):
-                gap = np.abs(nearest - np.arange(len(marked)))
-                distance = np.minimum(distance, np.where(self.owners[nearest] == self.owners, gap, np.inf))
-        return np.maximum(distance, 1)
+                same_text = self.owners[nearest] == self.owners[places]
+                distance = np.minimum(distance, np.where(same_text, np.abs(nearest - places), np.inf))
+        return np.bincount(self.owners[places], values[places] / np.maximum(distance, 1), self._texts)
+
+
+def _undisguised(characters: Characters, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The folded codes with the lookalikes in words turned into letters, and where those were."""
+    folded = characters.map(fold, np.uint32)
+    meant = characters.map(lambda character: ord(_LOOKALIKES.get(character, "\0")), np.uint8)
+    # Every text ends with a space, so each suspect has two neighbours.
+    suspects = np.flatnonzero(meant)
+    after, before = (np.isin(kinds[suspects + step], (_SMALL, _CAPITAL)) for step in (-1, 1))
+    opens_word = before & (characters.codes[suspects] == ord("$"))
+    in_word = suspects[np.where(kinds[suspects] == _DIGIT, after | before, after & before | opens_word)]
+    disguised = np.zeros(len(folded), bool)
+    disguised[in_word], folded[in_word] = True, meant[in_word]
+    return folded, disguised
 
 
 def _kind(character: str) -> int:

@@ -2,14 +2,41 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 # Kana and CJK ideographs are written without spaces, so each counts as a word.
 _UNSPACED = (0x3040, 0x9FFF)
+_WHITE_SPACE = re.compile(r"\s", re.ASCII)
+# Arrays over characters take some 35 bytes for each, so they are only ever built for about this many.
+_PIECE_LENGTH = 1 << 19
+
+
+def pieces(text: str) -> Iterator[str]:
+    """A text in one or more pieces. Each cut takes out one white space, so no word is split."""
+    start = 0
+    while cut := _WHITE_SPACE.search(text, start + _PIECE_LENGTH):
+        yield text[start : cut.start()]
+        start = cut.end()
+    yield text[start:]
+
+
+def piece_groups(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """The ``pieces`` of some texts, in one or more groups of bounded length, with the number of each one's text."""
+    owners, group, length = [], [], 0
+    for number, text in enumerate(texts):
+        for piece in pieces(text):
+            if length >= 2 * _PIECE_LENGTH:
+                yield np.array(owners), group
+                owners, group, length = [], [], 0
+            owners.append(number)
+            group.append(piece)
+            length += len(piece)
+    yield np.array(owners, int), group
 
 
 class Characters:
@@ -63,10 +90,14 @@ class SpanHasher:
 
 def hashed_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, whatever their case and punctuation, and the bounds of each text among them."""
-    characters = Characters([unicodedata.normalize("NFKC", text).casefold() for text in texts])
-    folded = characters.map(fold, np.uint32)
-    starts, ends = word_spans(folded)
-    return SpanHasher(folded)(starts, ends), np.searchsorted(starts, characters.bounds)
+    hashes, counts = [], np.zeros(len(texts), int)
+    for owners, group in piece_groups(texts):
+        characters = Characters([unicodedata.normalize("NFKC", piece).casefold() for piece in group])
+        folded = characters.map(fold, np.uint32)
+        starts, ends = word_spans(folded)
+        hashes.append(SpanHasher(folded)(starts, ends))
+        np.add.at(counts, owners, np.diff(np.searchsorted(starts, characters.bounds)))
+    return np.concatenate(hashes), np.append(0, np.cumsum(counts))
 
 
 def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
