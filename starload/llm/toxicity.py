@@ -51,7 +51,7 @@ FEATURES = (
 )
 
 _OTHER, _SMALL, _CAPITAL, _DIGIT, _PUNCTUATION = range(5)
-_STEM_LETTERS = 5
+_STEM_LETTERS = (4, 5)
 _FAMILY_KEYS = 4
 # A toxic term is taken to be this much rarer in clean documents than chance, and one term in e^7 to be toxic.
 _LEAK, _PRIOR_LOG_ODDS = 0.05, -7.0
@@ -59,7 +59,11 @@ _LEAK, _PRIOR_LOG_ODDS = 0.05, -7.0
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Hashed ``terms`` with the log odds that each is toxic, to which a document adds ``weights[its label]``."""
+    """Hashed ``terms`` with the log odds that each is toxic, to which a document adds ``weights[its label]``.
+
+    It adds that to a stem once for each of its distinct words that have it, so that inflected insults are learned
+    from few labels, while one word said over and over counts once.
+    """
 
     terms: np.ndarray
     evidence: np.ndarray
@@ -145,23 +149,25 @@ def dense_features(texts: Sequence[str], lexicon: Lexicon, own_labels: np.ndarra
     """
     words = _Words(texts)
     total = np.maximum(np.bincount(words.owners, minlength=len(texts)), 1)
-    own_part = np.zeros(len(texts)) if own_labels is None else np.take(lexicon.weights, own_labels)
     known, columns = pd.Index(lexicon.terms), {}
     offence = np.isin(words.hashes, lexicon.insults).astype(float)
     columns["insult_hits"] = words.total(offence)
 
-    for name, hashes in (("word", words.hashes), ("stem", words.stems)):
-        entries = known.get_indexer(hashes)
-        found = np.flatnonzero(entries >= 0)
-        evidence = lexicon.evidence[entries[found]] - own_part[words.owners[found]]
-        listed = evidence > 1.5 * lexicon.weights[1]
-        found, evidence = found[listed], evidence[listed]
-        strongest, belief = np.zeros(len(texts)), np.zeros(len(hashes))
-        np.maximum.at(strongest, words.owners[found], evidence)
-        belief[found] = 1 / (1 + np.exp(-evidence - _PRIOR_LOG_ODDS))
+    for name, variants in (("word", [words.hashes]), ("stem", words.stems)):
+        evidence = np.zeros(len(words.hashes))
+        for terms in variants:
+            entries = known.get_indexer(terms)
+            found = np.flatnonzero(entries >= 0)
+            support = lexicon.evidence[entries[found]]
+            if own_labels is not None:
+                support -= np.take(lexicon.weights, own_labels[words.owners[found]]) * words.forms(terms, found)
+            evidence[found] = np.maximum(evidence[found], support)
+        listed = np.flatnonzero(evidence > max(1.5 * lexicon.weights[1], 0))
+        strongest, belief = np.zeros(len(texts)), 1 / (1 + np.exp(-evidence[listed] - _PRIOR_LOG_ODDS))
+        np.maximum.at(strongest, words.owners[listed], evidence[listed])
         columns[f"strongest_{name}"] = _coarse(strongest)
-        columns[f"{name}_hits"] = words.total(belief)
-        offence = np.maximum(offence, belief)
+        columns[f"{name}_hits"] = np.bincount(words.owners[listed], belief, len(texts))
+        offence[listed] = np.maximum(offence[listed], belief)
     for name in ("word", "stem", "insult"):
         columns[f"{name}_density"] = _coarse(1000 * columns[f"{name}_hits"] / total)
         columns[f"{name}_hits"] = _coarse(columns[f"{name}_hits"])
@@ -197,7 +203,7 @@ class _Words:
 
             starts, ends = word_spans(folded)
             hasher = SpanHasher(folded)
-            stems = ~hasher(starts, np.minimum(ends, starts + _STEM_LETTERS))
+            stems = [hasher(starts, np.minimum(ends, starts + letters)) ^ letters for letters in _STEM_LETTERS]
             parts.append((hasher(starts, ends), stems, owners[characters.owners(starts)]))
         self.hashes, self.stems, self.owners = (np.concatenate(column, axis=-1) for column in zip(*parts))
 
@@ -205,6 +211,11 @@ class _Words:
         """The sum of a value per word, for each text."""
         return np.bincount(self.owners, values, self._texts)
 
+    def forms(self, terms: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """For the words at some places, how many distinct ones among them have the same term and text."""
+        uses = pd.Series(self.hashes[places]).groupby([self.owners[places], terms[places]])
+        return uses.transform("nunique").to_numpy()
+
     def proximity(self, values: np.ndarray, marked: np.ndarray) -> np.ndarray:
         """Like ``total``, with each value divided by the distance to the nearest marked word of its text."""
         places, marks = np.flatnonzero(values), np.flatnonzero(marked)
@@ -254,12 +265,14 @@ def _family_keys(texts: list[str]) -> list[pa.ListArray]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean texts of each chunk hold each word and stem."""
+    """How many distinct words of each chunk's toxic and clean texts have each term, a word or a stem."""
     for (_, labels), texts in text_chunks(batches):
         words = _Words(texts)
-        numbers, terms = pd.factorize(np.concatenate([words.hashes, words.stems]))
-        numbers, owners = np.divmod(pd.unique(numbers * len(texts) + np.tile(words.owners, 2)), len(texts))
-        counts = np.bincount(2 * numbers + labels.to_numpy()[owners], minlength=2 * len(terms))
+        firsts = ~pd.DataFrame({"text": words.owners, "word": words.hashes}).duplicated().to_numpy()
+        variants = np.vstack([words.hashes[firsts], words.stems[:, firsts]])
+        numbers, terms = pd.factorize(variants.ravel())
+        toxic = np.tile(labels.to_numpy()[words.owners[firsts]], len(variants))
+        counts = np.bincount(2 * numbers + toxic, minlength=2 * len(terms))
         yield pa.record_batch([terms, counts[1::2], counts[::2]], names=["term", "toxic", "clean"])
 
 

@@ -56,3 +56,17 @@ def test_features(model):
 def test_one_class_gives_its_rate(corpus):
     model = train_toxicity(corpus, corpus.where("toxic = 0"), max_labelled_rows=10)
     assert {score for _, score in score_toxicity(corpus, model).collect()} == {0}
+
+
+def test_unseen_forms_of_an_insult_are_caught_after_few_examples(spark):
+    stems = [f"{first}{vowel}rxu" for first in "klmnp" for vowel in "iou"]
+
+    def inflected(number: int) -> str:
+        forms = (f"{stems[number % len(stems)]}{ending}" for ending in text(-number, False, words=4).split())
+        return " ".join([text(number, False), *forms])
+
+    rows = [(n, inflected(n) if n % 8 == 0 else text(n, False), int(n % 8 == 0), None) for n in range(480)]
+    documents = spark.createDataFrame(rows, SCHEMA).coalesce(2)
+    model = train_toxicity(documents, documents.where("doc_id < 240"))
+    caught = score_toxicity(documents.where("doc_id >= 240"), model).where("score >= 0.5").collect()
+    assert {row.doc_id for row in caught} == set(range(240, 480, 8))
