@@ -23,11 +23,13 @@ from starload.scratch import discarding_work_tables, written
 
 BLOCK_BREAK = "\n\n"
 
-# Every combination of values of these attributes has a weight.
+# Every combination of values of these attributes has a weight. Only the first has a prior other than 0.
 _CROSSINGS = (
+    ("in_furniture",),
     ("kind", "tag"),
     ("kind", "size"),
     ("kind", "links"),
+    ("kind", "tag", "links"),
     ("kind", "in_furniture", "headline"),
     ("kind", "zone", "nesting"),
     ("named_furniture", "named_article", "zone"),
@@ -37,8 +39,14 @@ _CROSSINGS = (
     ("article", "in_furniture", "headline"),
     ("article", "nesting", "links"),
     ("notice", "nesting", "article"),
+    ("notice", "zone", "nesting"),
+    ("notice", "tag"),
+    ("build", "zone", "nesting"),
+    ("build", "kind", "runs", "notice"),
 )
 _WEIGHTS = sum(math.prod(ATTRIBUTES[name] for name in crossing) for crossing in _CROSSINGS)
+# The log odds of content outside furniture, in what a name suggests to be some, and in what a tag declares to be.
+_FURNITURE_PRIOR = (0.0, -5.0, -10.0)
 
 
 class Forest:
@@ -94,7 +102,10 @@ def train_content_model(
     pages = written(labelled.select("html", "main_text").dropna(), "snappy")
     tags = max_nodes // max(min(pages.count(), max_pages), 1)
     modest = pages.where((F.regexp_count("html", F.lit("<[A-Za-z]")) <= tags) & (F.length("html") <= 100 * tags))
-    examples = bounded_sample(modest, "html", max_pages).collect()
+    return _fit(bounded_sample(modest, "html", max_pages).collect(), steps, penalty)
+
+
+def _fit(examples: Sequence[tuple[str, str]], steps: int, penalty: float) -> ContentModel:
     trees = [parse(html) for html, _ in examples]
     forest = Forest(trees)
     truth = np.array([label for tree, (_, text) in zip(trees, examples) for label in _labels(tree, text)], float)
@@ -102,12 +113,14 @@ def train_content_model(
     has_parent[forest.bounds[:-1]] = 0
 
     # Adam (Kingma and Ba 2015) on the penalised log likelihood, which is concave.
-    parameters, momentum, variance = np.zeros((3, _WEIGHTS + ATTRIBUTES["kind"]))
+    prior, momentum, variance = np.zeros((3, _WEIGHTS + ATTRIBUTES["kind"]))
+    prior[: len(_FURNITURE_PRIOR)] = _FURNITURE_PRIOR
+    parameters = prior.copy()
     for step in range(1, steps + 1):
         content, both = ContentModel(*np.split(parameters, [_WEIGHTS])).marginals(forest)
         of_weights = sum(np.bincount(slot, truth - content, _WEIGHTS) for slot in forest.features)
         of_couplings = np.bincount(forest.kinds, truth * has_parent - both, ATTRIBUTES["kind"])
-        gradient = np.concatenate([of_weights, of_couplings]) - penalty * parameters
+        gradient = np.concatenate([of_weights, of_couplings]) - penalty * (parameters - prior)
         momentum, variance = 0.8 * momentum + 0.2 * gradient, 0.9 * variance + 0.1 * gradient**2
         rate = 0.3 * (1 - step / (steps + 1))
         parameters += rate * (momentum / (1 - 0.8**step)) / (np.sqrt(variance / (1 - 0.9**step)) + 1e-8)
@@ -143,7 +156,7 @@ def label_by_markup(
 ) -> DataFrame:
     """The ``html`` and ``main_text`` of those among ``max_pages`` sampled pages whose markup leaves no doubt.
 
-    Such a page has an ``<article>`` in which everything is named as furniture or is plain prose at its top level.
+    Such a page has an ``<article>`` or ``<main>`` in which all is named as furniture or is prose at its top level.
     """
     sample = bounded_sample(pages.select(id_column, F.col(html_column).alias("html")), id_column, max_pages)
     labelled = map_texts(sample, ["html"], "html", lambda chunk: [list(map(_marked_text, chunk))], "main_text string")
@@ -164,10 +177,13 @@ def _marked_text(html: str) -> str | None:
 
 
 def _labels(nodes: list[Node], main_text: str) -> list[bool]:
+    """Which nodes hold the main text. Of equal runs, as a title and its menu entry, that nearest to the rest does."""
     wanted = Counter(" ".join(block.split()) for block in main_text.split(BLOCK_BREAK))
+    matches = [(number, node) for number, node in enumerate(nodes) if node.text and wanted[node.text]]
+    middle = sum(number * node.size for number, node in matches) / max(sum(node.size for _, node in matches), 1)
     labels = [False] * len(nodes)
-    for number, node in enumerate(nodes):
-        if node.text and wanted[node.text]:
+    for number, node in sorted(matches, key=lambda match: abs(match[0] - middle)):
+        if wanted[node.text]:
             wanted[node.text] -= 1
             while number >= 0 and not labels[number]:
                 labels[number], number = True, nodes[number].parent

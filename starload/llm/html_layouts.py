@@ -35,7 +35,7 @@ _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu an el is or um".split
 _NOTICES = ("We use cookies.", "© All rights reserved.", "Subscribe to our newsletter.", "Advertisement", "Sponsored")
 
 
-def layout_examples(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
+def layout_examples(spark: SparkSession, count: int = 1000, seed: int = 0) -> DataFrame:
     """``count`` pages with their ``html`` and ``main_text``, the same ones for the same seed."""
 
     def compose(batches):
@@ -53,9 +53,12 @@ class _Page:
         self._blocks: list[str] = []
 
     def compose(self) -> tuple[str, str]:
+        if self._chance(0.03):
+            return self._block("body", 3, 150), self._blocks[0]
         top = self._some(0.6, self._header, self._menu) + self._some(0.3, self._notice, self._advert, self._form)
-        middle = self._some(0.2, self._menu) + self._some(0.96, self._article)
+        middle = self._some(0.2, self._menu) + self._some(0.93, self._article)
         middle += self._some(0.35, self._tools, self._advert, self._thread, self._sidebar)
+        middle += self._some(0.15, self._teasers)
         if self._chance(0.5):
             middle = self._part("main", middle)
         middle = self._some(0.25, self._sidebar) + middle + self._some(0.4, self._sidebar)
@@ -67,22 +70,34 @@ class _Page:
         return f"<html><body>{body}</body></html>", BLOCK_BREAK.join(self._blocks)
 
     def _article(self) -> str:
-        title = self._block("h1" if self._chance(0.85) else "h2", 2, 12) if self._chance(0.9) else ""
+        title = self._block("h1" if self._chance(0.7) else "h2", 2, 12) if self._chance(0.9) else ""
         if title and self._chance(0.25):
             title = self._part("title", title + self._some(0.5, self._byline))
         elif self._naming != "none":
             title += self._some(0.15, self._byline)
         if self._chance(0.15):
-            tag = self._random.choice(("section", "div"))
-            prose = "".join(f"<{tag}>{self._block('h2', 1, 6)}{self._prose(4)}</{tag}>" for _ in self._times(2, 4))
+            lead = self._prose(1) if self._chance(0.5) else ""
+            prose = lead + self._sections(self._random.choice(("section", "div")), 2)
+        elif self._chance(0.1):
+            depth = self._random.randint(1, 3)
+            prose = "".join(f"{'<div>' * depth}{self._block('p', 2, 90)}{'</div>' * depth}" for _ in self._times(2, 8))
         else:
             prose = self._prose(self._random.choice((2, 8, 16)))
         if self._chance(0.3):
             prose = self._part("prose", prose)
+            if self._naming != "none" and self._chance(0.3):
+                prose += self._advert() + self._part("prose", self._prose(3))
         if self._chance(0.1):
             return title + (prose if self._chance(0.4) else self._part("article", prose))
         return self._part("article", title + prose + self._some(0.15, self._tools, self._sidebar, self._thread))
 
+    def _sections(self, tag: str, level: int) -> str:
+        def section() -> str:
+            own = self._block(f"h{level}", 1, 6) + self._prose(3)
+            return f"<{tag}>{own}{self._sections(tag, 3) if level == 2 and self._chance(0.2) else ''}</{tag}>"
+
+        return "".join(section() for _ in self._times(2, 3))
+
     def _prose(self, most: int) -> str:
         paragraph = "div" if self._chance(0.06) else "p"
         pieces = {
@@ -110,11 +125,12 @@ class _Page:
             words.append(self._random.choice(_NOTICES))
         self._blocks.append(" ".join(words))
         if len(words) > 5 and self._chance(0.2):
-            words[1], words[3] = f'<a href="/">{words[1]}', f"{words[3]}</a>"
+            last = self._random.randint(2, min(len(words) - 1, 25))
+            words[1], words[last] = f'<a href="/">{words[1]}', f"{words[last]}</a>"
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
     def _header(self) -> str:
-        tag, name = self._random.choice(("h1", "div", "p")), self._link(3) if self._chance(0.6) else self._words(1, 3)
+        tag, name = self._random.choice(("h1", "div", "p")), self._link(3) if self._chance(0.4) else self._words(1, 3)
         return self._part("header", f"<{tag}>{name}</{tag}>" + self._some(0.4, self._line, self._menu, self._form))
 
     def _menu(self) -> str:
@@ -128,13 +144,22 @@ class _Page:
         text = self._link(12) if self._chance(0.4) else self._words(3, 25)
         if self._naming == "none" or self._chance(0.2):
             text = f"{self._random.choice(_NOTICES[3:])} {text}"
+        if self._naming != "none" and self._chance(0.2):
+            tag = self._random.choice(("p", "ins", "span"))
+            return f'<{tag} class="{self._random.choice(_PARTS["advert"][1].split())}">{text}</{tag}>'
         return self._part("advert", f"<p>{text}</p>" if self._chance(0.3) else text)
 
     def _sidebar(self) -> str:
-        headings = [f"<h3>{self._words(1, 3)}</h3>" for _ in self._times(1, 2)]
+        headings = [self._heading(self._words(1, 3)) for _ in self._times(1, 2)]
         boxes = [heading + self._some(0.4, self._line) + self._links(8) for heading in headings]
         return self._part("sidebar", "".join(f"<div>{box}</div>" if self._chance(0.5) else box for box in boxes))
 
+    def _teasers(self) -> str:
+        def teaser() -> str:
+            return self._part("article", f"{self._heading(self._link(8))}<p>{self._words(5, 25)}</p>")
+
+        return self._several("div" if self._naming == "none" else "section", teaser) if self._blocks else ""
+
     def _form(self) -> str:
         return f"<form>{self._some(0.5, self._line)}<label>{self._words(1, 4)}</label><input></form>"
 
@@ -149,7 +174,10 @@ class _Page:
             name = self._link(2) if self._chance(0.5) else self._words(1, 4)
             return self._part("comment", f"<div>{name}</div>" * self._chance(0.8) + f"<p>{self._words(3, 90)}</p>")
 
-        heading = f"<h3>{'Comments' if self._chance(0.6) else self._words(1, 2)}</h3>"
+        if self._naming != "none" and self._chance(0.2):
+            entries = "".join(f"<li>{self._words(3, 90)}</li>" for _ in self._times(1, 6))
+            return f'<ol class="comments">{entries}</ol>'
+        heading = self._heading("Comments" if self._chance(0.6) else self._words(1, 2))
         return self._part("thread", heading * self._chance(0.7) + "".join(comment() for _ in self._times(1, 6)))
 
     def _footer(self) -> str:
@@ -174,6 +202,10 @@ class _Page:
     def _link(self, most_words: int) -> str:
         return f'<a href="/">{self._words(1, most_words)}</a>'
 
+    def _heading(self, text: str) -> str:
+        level = self._random.randint(2, 4)
+        return f"<h{level}>{text}</h{level}>"
+
     def _line(self) -> str:
         return f"<p>{self._words(3, 45)}</p>"
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -40,10 +42,18 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post prose story text".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Words that are often glued to those, as in "sitefooter" or "adbox".
+_GLUED = re.compile(
+    r"(?:top|bottom|left|right|site|page|main|sub|user)?(.+?)(?:bar|box|list|area|block|wrap|wrapper|links|slot|unit)?"
+)
+# Classes that tell the state or topic of an element and not what it is, as "has-sidebar" does.
+_MODIFIER = re.compile(r"(?:has|with|without|no|is|tag|category)[-_]")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Wording of notices, adverts and comment threads.
 _NOTICE = re.compile(r"©|cookie|rights reserved|privacy|advertis|sponsor|subscri|newsletter|sign up|comment|reply")
 _NOTICE_LENGTH = 300
+# Beyond this many characters, more prose says ever less about where the article is.
+_AMPLE_PROSE = 1000
 
 # The attributes that ``describe`` gives each node, with the number of values of each.
 ATTRIBUTES = {
@@ -51,7 +61,7 @@ ATTRIBUTES = {
     "tag": len(_KINDS),
     "named_furniture": 2,
     "named_article": 2,
-    "in_furniture": 2,
+    "in_furniture": 3,
     "size": 13,
     "links": 5,
     "share": 5,
@@ -60,6 +70,8 @@ ATTRIBUTES = {
     "article": 3,
     "headline": 2,
     "notice": 2,
+    "runs": 3,
+    "build": 3,
 }
 _AROUND_CORE, _CORE, _IN_CORE, _BEFORE_CORE, _AFTER_CORE = 0, 1, 2, 3, 6
 NO_ARTICLE, IN_ARTICLE, OUTSIDE_ARTICLE = range(3)
@@ -78,6 +90,7 @@ class Node:
     text: str = ""
     size: int = 0
     link_size: int = 0
+    runs: int = 0
 
 
 def parse(html: str) -> list[Node]:
@@ -90,6 +103,7 @@ def parse(html: str) -> list[Node]:
     for node in reversed(nodes[1:]):
         nodes[node.parent].size += node.size
         nodes[node.parent].link_size += node.link_size
+        nodes[node.parent].runs += node.runs
     return nodes
 
 
@@ -97,7 +111,7 @@ def describe(nodes: list[Node]) -> list[tuple[int, ...]]:
     """The ``ATTRIBUTES`` of each node. Most place it against the core, the element with the most prose of its own."""
     core = _core(nodes)
     spine = _ancestry(nodes, core)
-    article = next((number for number in spine if nodes[number].tag == "article"), None)
+    article = next((number for tag in ("article", "main") for number in spine if nodes[number].tag == tag), None)
     titles = [number for number, node in enumerate(nodes) if node.kind == RUN and node.tag == "h1"]
     headline = _ancestry(nodes, min(titles, key=lambda number: abs(number - core))) if titles else {}
     notices = [bool(node.text and _NOTICE.search(node.text[:_NOTICE_LENGTH].lower())) for node in nodes]
@@ -105,19 +119,23 @@ def describe(nodes: list[Node]) -> list[tuple[int, ...]]:
         notices[nodes[number].parent] |= notices[number]
 
     prose = max(nodes[0].size - nodes[0].link_size, 1)
+    build = _build(nodes, core)
     places, rows = [], []
     for number, node in enumerate(nodes):
-        above = places[node.parent] if number else (False, 0, 0, NO_ARTICLE if article is None else OUTSIDE_ARTICLE)
+        above = places[node.parent] if number else (0, 0, 0, NO_ARTICLE if article is None else OUTSIDE_ARTICLE)
         in_furniture, zone, nesting, in_article = above
         if number in spine:
             zone = _CORE if number == core else _AROUND_CORE
-            in_furniture = number == core and node.named_furniture and not node.named_article
+            # What wraps the headline too, or a whole page as forms do, is no furniture whatever its name.
+            is_wrapper = number != core and (number in headline or node.tag == "form")
+            if not is_wrapper and not node.named_article:
+                in_furniture = max(in_furniture, _furniture(node, in_article))
             in_article = IN_ARTICLE if number == article else in_article
         else:
             if (steps_up := spine.get(node.parent)) is not None:
                 side = _BEFORE_CORE if number < core else _AFTER_CORE
                 zone = side + min(steps_up, 3) - 1 if steps_up else _IN_CORE
-            in_furniture |= node.named_furniture
+            in_furniture = max(in_furniture, _furniture(node, in_article))
             nesting = min(nesting + (node.kind == CONTAINER), 3)
         places.append((in_furniture, zone, nesting, in_article))
         rows.append(
@@ -133,22 +151,66 @@ def describe(nodes: list[Node]) -> list[tuple[int, ...]]:
                 zone,
                 nesting,
                 in_article,
-                number in headline,
+                number in headline and not (in_furniture and in_article == OUTSIDE_ARTICLE),
                 notices[number] and node.size <= _NOTICE_LENGTH,
+                min(node.runs, 2),
+                build,
             )
         )
     return rows
 
 
+def _build(nodes: list[Node], core: int) -> int:
+    """Where the core has most of its prose: in blocks of its own (0), in wrapped blocks (1) or in groups (2)."""
+    sizes = [0, 0, 0]
+    for node in nodes:
+        if node.parent == core and not node.named_furniture:
+            sizes[min(node.runs, 2) if node.kind == CONTAINER else 0] += node.size - node.link_size
+    return sizes.index(max(sizes))
+
+
+def _furniture(node: Node, in_article: int) -> int:
+    """2 if a node's tag leaves no doubt, 1 if a name only suggests furniture, and else 0."""
+    declared = node.tag in ("nav", "aside", "footer") or node.tag == "header" and in_article == OUTSIDE_ARTICLE
+    return 2 if declared else int(node.named_furniture)
+
+
 def _core(nodes: list[Node]) -> int:
-    trust, holders, prose = [1.0], [0], [0.0] * len(nodes)
+    """The container whose prose counts most. Names weigh more than length, or a long thread would beat its article."""
+    trust, holders, prose, trusted = [1.0], [0], Counter(), Counter()
     for number, node in enumerate(nodes[1:], 1):
         change = 0.05 if node.named_furniture else 1.5 if node.named_article else 1
         trust.append(min(trust[node.parent] * change, 5))
-        holders.append(number if node.kind == CONTAINER else holders[node.parent])
-        if node.kind == RUN:
-            prose[holders[number]] += trust[number] * (node.size - node.link_size + 200 * (node.tag == "h1"))
-    return max(range(len(nodes)), key=prose.__getitem__)
+        holders.append(number if _stands_alone(node, nodes[node.parent]) else holders[node.parent])
+        if node.kind == RUN and (size := node.size - node.link_size + 200 * (node.tag == "h1")):
+            prose[holders[number]] += size * min(trust[number] / (trust[holders[number]] or 1), 1)
+            trusted[holders[number]] += size * trust[number]
+
+    def weight(number: int) -> float:
+        return trusted[number] / (prose[number] or 1) * math.log1p(prose[number] / _AMPLE_PROSE)
+
+    return max(prose, key=weight, default=0)
+
+
+def _stands_alone(node: Node, parent: Node) -> bool:
+    """Whether a node could hold an article, unlike a section of one or the wrapping of a single paragraph."""
+    is_part = node.runs == 1 or node.tag == "section" and parent.tag in ("section", "article", "main")
+    return node.kind == CONTAINER and (node.named_furniture or node.named_article or not is_part)
+
+
+@lru_cache(maxsize=4096)
+def _naming(tag: str, labels: str) -> tuple[bool, bool]:
+    """Whether a tag with some classes, ids and roles is named as furniture, and as an article.
+
+    On an ``<article>`` or ``<main>``, a plain label such as "post" overrules compounds such as "comments-open".
+    """
+    names = [_NAME_WORD.findall(label) for label in labels.split() if not _MODIFIER.match(label)]
+    plain = [name for name in names if len(name) == 1]
+    if tag in _ARTICLE_WORDS and any(word.lower() in _ARTICLE_WORDS for (word,) in plain):
+        names = plain
+    words = {tag, *(word.lower() for name in names for word in name)}
+    words |= {_GLUED.fullmatch(word)[1] for word in words}
+    return not _FURNITURE_WORDS.isdisjoint(words), not _ARTICLE_WORDS.isdisjoint(words)
 
 
 def _ancestry(nodes: list[Node], number: int) -> dict[int, int]:
@@ -181,20 +243,19 @@ class _Builder(HTMLParser):
             elif tag == "hr":
                 self.end_run()
             return
-        names, hidden = {tag}, tag in _UNREAD
+        labels, hidden = "", tag in _UNREAD
         for name, value in attrs:
             if name in ("class", "id", "role", "itemprop"):
-                names.update(map(str.lower, _NAME_WORD.findall(value or "")))
+                labels += f" {value or ''}"
             elif name == "hidden" or name == "style" and _HIDING.search(value or ""):
                 hidden = True
-        furniture = not _FURNITURE_WORDS.isdisjoint(names)
+        furniture, article = _naming(tag, labels)
         is_block = tag in _KINDS and self._stack[-1].tag not in _UNREAD
         while is_block and (current := self.nodes[self._stack[-1].node].tag) in _ENDS.get(tag, ("p",)):
             self.handle_endtag(current)
         _, node, unread, linked = self._stack[-1]
         if is_block and not unread:
             self.end_run()
-            article = not _ARTICLE_WORDS.isdisjoint(names)
             self.nodes.append(Node(node, self.nodes[node].depth + 1, tag, _KINDS[tag], furniture, article))
             self._push(_Open(tag, len(self.nodes) - 1, hidden, linked))
         elif tag == "a" or furniture or hidden or unread or self._open_tags[tag]:
@@ -222,7 +283,7 @@ class _Builder(HTMLParser):
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 number = self._stack[-1].node
-                run = Node(number, self.nodes[number].depth + 1, self.nodes[number].tag, RUN)
+                run = Node(number, self.nodes[number].depth + 1, self.nodes[number].tag, RUN, runs=1)
                 run.text, run.size, run.link_size = text, len(text), min(self._link_size, len(text))
                 self.nodes.append(run)
             self._pieces, self._link_size = [], 0

@@ -33,6 +33,17 @@ PAGES = {
     "table": f"""<form><table><tr><td><ul>{LINKS}</ul><td><h1>A new wall</h1>{BODY}
         <tr><td>© The Gazette. <a href=/>Privacy</a></table></form>""",
     "deep": f"<nav>{'<div>' * 3000}Home</nav><article><h1>A new wall</h1>{BODY}",
+    "long thread": f"<div class=content><h1>A new wall</h1>{BODY}</div><div id=comments>{f'<p>{COMMENT}' * 300}</div>",
+    "site name": f"<header><h1>The Gazette</h1></header><main><h2>A new wall</h2>{BODY}</main>",
+    "wrapped paragraphs": "<article><h1>A new wall</h1>"
+    + "".join(f"<div><div><p>{block}</p></div></div>" for block in ARTICLE[1:]),
+    "nested sections": f"""<main><h1>A new wall</h1><section><p>{FIRST}</p></section>
+        <section><h2>Yes.</h2><section><p>{SECOND}</p></section></section></main><footer>{COMMENT}</footer>""",
+    "state classes": f"""<div class=has-sidebar><article class="post tag-social comments-open"><h1>A new wall</h1>
+        {BODY}</article><div class=sidebar><p>{COMMENT}</p></div></div><div>© The Gazette, printed on the quay</div>""",
+    "glued names": f"""<div id=topnav><ul>{LINKS}</ul></div><div id=maincontent><h1>A new wall</h1>{BODY}
+        <div class=adbox>Fine ropes at half the price</div></div><ol class=commentlist>{f"<li>{COMMENT}" * 9}</ol>
+        <div id=sitefooter>{COMMENT}</div>""",
 }
 
 
@@ -88,5 +99,12 @@ def test_odd_pages(spark, model):
 
 def test_only_clear_markup_labels_a_page(spark):
     pages = spark.createDataFrame([*enumerate(PAGES.values()), (None, None)], "page_id int, html string")
-    expected = {PAGES[name]: "\n\n".join(ARTICLE) for name in ("semantic", "deep")}
+    expected = {PAGES[name]: "\n\n".join(ARTICLE) for name in ("semantic", "deep", "site name", "state classes")}
     assert dict(label_by_markup(pages.coalesce(1)).collect()) == expected
+
+
+def test_a_title_that_the_menu_repeats_is_learned_from_the_article(spark):
+    page = f"<div class=breadcrumbs>A new wall</div><div><ul>{LINKS}</ul></div><div><h1>A new wall</h1>{BODY}</div>"
+    examples = spark.createDataFrame([(page, "\n\n".join(ARTICLE))] * 5, "html string, main_text string")
+    unseen = page.replace("A new wall", "Home", 1)
+    assert extracted(spark, train_content_model(examples.coalesce(1)), [unseen]) == ["\n\n".join(ARTICLE)]
