@@ -71,7 +71,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder. Each result is written to the shared folder and reread."""
-    docs, latest = read_table(spark, sf_dir, "documents"), WorkTable("snappy")
+    docs, latest = read_table(spark, sf_dir, "documents"), WorkTable()
     for _, stage in STAGES:
         docs = latest.save(stage(spark, docs, sf_dir))
     return docs

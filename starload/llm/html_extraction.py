@@ -99,7 +99,7 @@ def train_content_model(
     or more than a hundred characters per allowed tag are not among them, nor are pages with a null. A model that saw
     no page keeps nothing.
     """
-    pages = written(labelled.select("html", "main_text").dropna(), "snappy")
+    pages = written(labelled.select("html", "main_text").dropna())
     tags = max_nodes // max(min(pages.count(), max_pages), 1)
     modest = pages.where((F.regexp_count("html", F.lit("<[A-Za-z]")) <= tags) & (F.length("html") <= 100 * tags))
     return _fit(bounded_sample(modest, "html", max_pages).collect(), steps, penalty)

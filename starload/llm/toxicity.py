@@ -105,7 +105,7 @@ def train_toxicity(
     sample = bounded_sample(known.dropna(), "doc_id", max_labelled_rows)
     sample = sample.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    labelled = written(texts.join(F.broadcast(sample), "doc_id").repartition("doc_id"), "snappy")
+    labelled = written(texts.join(F.broadcast(sample), "doc_id").repartition("doc_id"))
 
     keyed = map_texts(labelled, ["doc_id", "label"], "text", _family_keys, "keys array<bigint>")
     families = keyed.select("doc_id", "label", F.posexplode("keys")).groupBy("label", "pos", "col")

@@ -28,9 +28,9 @@ def frequent_pairs(
     """
     basket = list(basket)
     frequent = contents.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
-    contents = written(lookup(contents, written(frequent), "item", "semi"), "snappy")
+    contents = written(lookup(contents, written(frequent), "item", "semi"))
     sizes = contents.groupBy(*basket).agg(F.count("*").alias("size")).where("size > 1")
-    sized = written(lookup(contents, sizes, basket), "snappy")
+    sized = written(lookup(contents, sizes, basket))
     contents = sized.drop("size")
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), *basket)
     sat_out = written(

@@ -94,7 +94,7 @@ def _join_all(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str) -> Dat
         raise ValueError(f"a lookup cannot be a {how} join")
     large = [key for key, table in tables.items() if not fits_broadcast(table)]
     if large and _has_join(rows):
-        rows = written(rows, "snappy")
+        rows = written(rows)
     hot = hot_keys(rows, large)
     for key, table in tables.items():
         if key not in hot:

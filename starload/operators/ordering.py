@@ -74,7 +74,7 @@ def _number_in_place(ordered: DataFrame, name: str) -> DataFrame:
 
 
 def _fix_ranges(ranged: DataFrame) -> DataFrame:
-    return written(ranged.withColumn("_range", F.spark_partition_id()), compression="snappy")
+    return written(ranged.withColumn("_range", F.spark_partition_id()))
 
 
 def _totals_of_earlier_ranges(ranged: DataFrame, aggregates: Sequence[Column]) -> list[Column]:

@@ -52,7 +52,7 @@ def write_manifest(meta: Source, warehouse: Warehouse, anchored: bool = True) ->
     active = written(active_dags(meta))
     dags = active.selectExpr("id_dag", "dag_id", "dag_start_date AS start_date", "nk AS template", "template_src_dag")
     templates = meta.read(META_TEMPLATE).selectExpr("id AS id_template", "nk AS template", "template_src")
-    tasks = written(lookup(dag_nodes(meta), templates.drop("template_src"), "id_template"), "snappy")
+    tasks = written(lookup(dag_nodes(meta), templates.drop("template_src"), "id_template"))
     used = lookup(tasks.select("id_dag", "id_template").distinct(), templates, "id_template")
     lists = {
         "schedules": (active, F.struct("schedule_name", F.col("execute_at").alias("schedule_interval"))),

@@ -81,7 +81,7 @@ def load_star_history(source: Source, warehouse: Warehouse, load_time: datetime,
     ids = (F.expr(f"max(IF(role = {n}, id, NULL)) AS {member.dimension_id}") for n, member in enumerate(MEMBERS))
     orphan = F.expr(" OR ".join(f"{member.dimension_id} IS NULL" for member in MEMBERS))
     reason = F.when(F.col("sale_date").isNull(), "no_date").when(orphan, "orphan")
-    facts = written(sales.join(tied.groupBy("nk").agg(*ids), "nk", "left").withColumn("reason", reason), "snappy")
+    facts = written(sales.join(tied.groupBy("nk").agg(*ids), "nk", "left").withColumn("reason", reason))
     commit_load(warehouse, table, partial(table.replace, accepted(facts)), rejected(facts), "nk", run)
 
 
@@ -129,4 +129,4 @@ def _current_sales(source: Source, warehouse: Warehouse, run: Run) -> DataFrame:
     current = log.groupBy("nk").agg(
         F.min_by("sale_date", order).alias("sale_date"), F.max_by(F.struct(*last), order).alias("last")
     )
-    return written(current.select("nk", "sale_date", "last.*").withColumnRenamed("price", "value"), "snappy")
+    return written(current.select("nk", "sale_date", "last.*").withColumnRenamed("price", "value"))

@@ -16,7 +16,7 @@ from starload.operators.joins import matching
 from starload.plans.loading import apply_log, run_summary
 from starload.plans.staging import highest_named_ids, resolve_sale_keys, stage_members
 from starload.plans.star import load_sale_star
-from starload.scratch import checkpoint, discarding_work_tables, written
+from starload.scratch import discarding_work_tables, written
 from starload.session import side_by_side
 from starload.sources.extracts import Source
 from starload.sources.inbox import claim_rows
@@ -108,7 +108,7 @@ def _stage(
     held = warehouse.table(HELD_SALES)
     if not held.has_finished(run):
         stage_members(master_rows, warehouse, run, named_ids)
-        sales = checkpoint(resolve_sale_keys(sale_rows.unionByName(held.read()), warehouse))
+        sales = written(resolve_sale_keys(sale_rows.unionByName(held.read()), warehouse))
         is_early = F.coalesce(F.col("reason").startswith("unknown_"), F.lit(False))
         apply_log(warehouse, STAGE_SALE, sales.where(~is_early), run)
         held.replace(sales.where(is_early)).commit(run)

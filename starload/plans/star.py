@@ -53,6 +53,8 @@ def load_sale_star(
     if fact.has_finished(run):
         return
 
+    tables = {member: warehouse.table(member.dimension) for member in MEMBERS}
+
     def read_sales() -> DataFrame:
         rows = staging.read(STAGE_SALE) if only_sales is None else only_sales
         enforce_required(rows, STAGE_SALE)
@@ -64,16 +66,16 @@ def load_sale_star(
         return rows
 
     def load_members(member: Member, rows: DataFrame) -> DataFrame:
-        table = warehouse.table(member.dimension)
+        table = tables[member]
         if not table.has_finished(run):
             write_dimension(member, rows, table, run).commit(run)
         return _id_map(member, rows, table.read(), match_on)
 
     spark = warehouse.spark
-    sales, *staged = side_by_side(spark, [read_sales, *(partial(read_members, member) for member in MEMBERS)])
-    dimensions = (partial(load_members, *pair) for pair in zip(MEMBERS, staged, strict=True))
-    # The table remembers its highest id, so looking it up now spares the fact load the wait.
-    _, *id_maps = side_by_side(spark, [fact.highest_id, *dimensions])
+    checks = partial(side_by_side, spark, [read_sales, *(partial(read_members, member) for member in MEMBERS)])
+    # A table remembers its highest id, so looking them all up during the checks spares the loads the wait.
+    (sales, *staged), *_ = side_by_side(spark, [checks, *(table.highest_id for table in (fact, *tables.values()))])
+    id_maps = side_by_side(spark, (partial(load_members, *pair) for pair in zip(MEMBERS, staged, strict=True)))
     screened = screen_sales(sales, dict(zip(MEMBERS, id_maps, strict=True)), zone)
     if strict:
         fail_on_faulty_sales(screened)

@@ -48,11 +48,11 @@ class WorkTable:
     """The state of a loop, written out after every step; each ``save`` replaces the one before.
 
     A checkpoint keeps the optimizer's size estimate, which multiplies with every join until it is
-    useless. A table written without dictionaries or compression shows its true size, so the joins of the
-    next step can tell whether it is safe to broadcast.
+    useless. A written table has a real size, by which the joins of the next step can tell whether it is safe to
+    broadcast. Dictionaries could hide any amount of data and are left out; Snappy shrinks nothing below a 22nd.
     """
 
-    def __init__(self, compression: str = "none") -> None:
+    def __init__(self, compression: str = "snappy") -> None:
         self._compression = compression
         self._folder: TemporaryFolder | None = None
 
@@ -68,7 +68,7 @@ class WorkTable:
         return spark.read.schema(rows.schema).parquet(self._folder.location)
 
 
-def written(rows: DataFrame, compression: str = "none") -> DataFrame:
+def written(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once into a table of known size, from which later steps read only the columns they use."""
     return WorkTable(compression).save(rows)
 

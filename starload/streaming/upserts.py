@@ -71,7 +71,7 @@ def stream_fact_sale(
         table = warehouse.table(FACT_SALE)
         if table.has_finished(run):
             return
-        keyed = written(key_sales(batch, id_maps or dimension_ids(warehouse, warehouse), zone), compression="snappy")
+        keyed = written(key_sales(batch, id_maps or dimension_ids(warehouse, warehouse), zone))
 
         def write() -> None:
             write_facts(table, last_per_key(keyed.withColumnRenamed("id", "seq"), "seq"), run)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.cooccurrence import frequent_pairs
-from starload.operators.joins import absent_from, join_many, lookup, star_join
+from starload.operators.joins import absent_from, fits_broadcast, join_many, lookup, star_join
 from starload.operators.ordering import mark_crowded, number_by_key, number_rows, running_total
 from starload.scratch import written
 from tests.builders import MANY_PARTITIONS, NO_BROADCAST, frame, plan_of, records, settings
@@ -104,3 +104,10 @@ def test_a_huge_basket_is_not_paired_up(spark):
     small = frame(spark, "basket bigint, item bigint", [(1, 4), (1, 9), (2, 4), (2, 9), (3, 4), (3, 5)])
     contents = written(spark.range(200_000).selectExpr("0L AS basket", "id AS item").union(small))
     assert records(frequent_pairs(contents, ["basket"], 3)) == [(4, 9, 3)]
+
+
+def test_work_tables_are_compressed_but_cannot_hide_their_size(spark):
+    repetitive = written(spark.range(20_000).selectExpr("repeat('x', 1000) AS text"))
+    for limit, fits in (("2m", True), ("880k", False)):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            assert fits_broadcast(repetitive) == fits
