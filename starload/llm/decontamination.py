@@ -1,8 +1,9 @@
 """Finding test items in training documents: BM25 retrieval, then a check of question and answer overlap.
 
 The items are indexed and every passage of every document is a query. Terms are pairs of words by default, which
-keeps the lists short, and an item's score is given as a share of what it scores against itself. Passages overlap
-by the length of the longest item, so any copy of an item lies whole in one of them.
+keeps the lists short, and an item's score is given as a share of what it scores against itself. A long item is
+indexed as overlapping sections and scores as its best one, or a quote would be too small a share of it to be
+retrieved. Passages overlap by the length of the longest item, so any copy of an item lies whole in one of them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +37,8 @@ class Matching:
     Items that reach ``min_score`` are retrieved. The overlap of a question or answer is the share of its words in
     runs of ``run_words`` that the passage has too. A part has leaked at ``min_overlap``, provided that the leaked
     parts match ``min_words`` words together or the whole item. It has also leaked, however long it is, if it has
-    ``quote_words`` such words in a row.
+    ``quote_words`` such words in a row. Sections have ``section_words`` words, few enough for a quote to reach
+    ``min_score`` unless its words are common to many items, as those of a shared prompt are.
     """
 
     min_score: float = 0.15
@@ -44,6 +47,7 @@ class Matching:
     quote_words: int = 13
     run_words: int = 4
     term_words: int = 2
+    section_words: int = 64
     passage_words: int = 256
     k1: float = 1.2
     b: float = 0.75
@@ -51,6 +55,8 @@ class Matching:
     def __post_init__(self) -> None:
         if self.min_score <= 0 or min(self.run_words, self.term_words, self.passage_words) < 1:
             raise ValueError("min_score and all lengths must be positive")
+        if not self.term_words <= self.quote_words <= self.section_words:
+            raise ValueError("a quote must hold a term and fit into a section")
 
 
 def split_items(items: DataFrame, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
@@ -86,8 +92,9 @@ def find_contamination(
     parts = items.select(F.col("item_id").cast("bigint"), F.coalesce("question", F.lit("")), utf8("answer")).distinct()
     analysed = parts.mapInArrow(partial(_analyse_items, term_words=matching.term_words), columns)
     analysed = written(analysed.where("size(terms) > 0").withColumn("entry", F.monotonically_increasing_id()))
-    count, terms, longest = analysed.agg(F.count("*"), F.sum(F.size("terms")), F.max(F.size("words"))).fillna(0).first()
-    postings = written(_postings(analysed, count, terms / max(count, 1), matching))
+    sections = _sections(analysed, matching)
+    count, terms, longest = sections.agg(F.count("*"), F.sum(F.size("terms")), F.max("item_words")).fillna(0).first()
+    postings = written(_postings(sections, count, terms / max(count, 1), matching))
 
     texts = documents.select(F.col(id_column).alias("doc_id"), utf8(text_column))
     shards, matches = terms // index_words + 1, []
@@ -111,16 +118,24 @@ def _analyse_items(batches: Iterator[pa.RecordBatch], term_words: int) -> Iterat
         yield pa.record_batch(columns, names=["item_id", "words", "question_words", "terms"])
 
 
-def _postings(items: DataFrame, count: int, mean_length: float, matching: Matching) -> DataFrame:
-    """The BM25 ``impact`` of each ``term`` in each ``entry``, scaled so that an entry's add up to the whole score."""
-    occurrences = items.select("entry", F.size("terms").alias("length"), F.explode("terms").alias("term"))
-    counted = occurrences.groupBy("entry", "length", "term").agg(F.count("*").alias("tf"))
+def _sections(items: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``entry``'s terms in sections that overlap so far that any quote lies whole in one. The last is full too."""
+    width, quote = (words - matching.term_words + 1 for words in (matching.section_words, matching.quote_words))
+    starts = f"sequence(0, greatest(size(terms) - {quote}, 0), {width - quote + 1})"
+    cut = f"transform({starts}, start -> slice(terms, least(start, greatest(size(terms) - {width}, 0)) + 1, {width}))"
+    return items.selectExpr("entry", "size(words) AS item_words", f"posexplode({cut}) AS (section, terms)")
+
+
+def _postings(sections: DataFrame, count: int, mean_length: float, matching: Matching) -> DataFrame:
+    """The BM25 ``impact`` of each ``term`` in each section, scaled so that a section's add up to the whole score."""
+    occurrences = sections.selectExpr("entry", "section", "size(terms) AS length", "explode(terms) AS term")
+    counted = occurrences.groupBy("entry", "section", "length", "term").agg(F.count("*").alias("tf"))
     holders = counted.groupBy("term").agg(F.count("*").alias("df"))
     idf = F.log1p((count - F.col("df") + 0.5) / (F.col("df") + 0.5))
     saturation = matching.k1 * (1 - matching.b + matching.b * F.col("length") / (mean_length or 1))
     weight = idf * F.col("tf") * (matching.k1 + 1) / (F.col("tf") + saturation)
-    impact = F.ceil(weight * _WHOLE_SCORE / F.sum(weight).over(Window.partitionBy("entry")))
-    return lookup(counted, holders, "term").select("term", "entry", impact.alias("impact"))
+    impact = F.ceil(weight * _WHOLE_SCORE / F.sum(weight).over(Window.partitionBy("entry", "section")))
+    return lookup(counted, holders, "term").select("term", "entry", "section", impact.alias("impact"))
 
 
 class _Searcher:
@@ -129,7 +144,9 @@ class _Searcher:
     def __init__(self, items: pa.Table, postings: pa.Table, longest_item: int, matching: Matching) -> None:
         items = items.sort_by("entry")
         numbers = np.searchsorted(items["entry"].to_numpy(), postings["entry"].to_numpy())
-        self._index = InvertedIndex(postings["term"].to_numpy(), numbers, postings["impact"].to_numpy())
+        keys, sections = np.unique(numbers << 32 | postings["section"].to_numpy(), return_inverse=True)
+        self._item_of_section = keys >> 32
+        self._index = InvertedIndex(postings["term"].to_numpy(), sections, postings["impact"].to_numpy())
         self._ids, self._words = items["item_id"].combine_chunks(), items["words"].combine_chunks()
         self._question_words = items["question_words"].to_numpy()
         self._matching = matching
@@ -141,7 +158,7 @@ class _Searcher:
             words, bounds = hashed_words(texts)
             owners, starts, stops = self._passages(bounds)
             best = {}
-            for passage, item, score in zip(*self._retrieve(words, starts, stops)):
+            for (passage, item), score in self._retrieve(words, starts, stops).items():
                 matched, *verdict = self._verify(words[starts[passage] : stops[passage]], item)
                 if matched > best.get((owners[passage], item), [0])[0]:
                     best[owners[passage], item] = matched, min(score / _WHOLE_SCORE, 1.0), *verdict
@@ -159,11 +176,14 @@ class _Searcher:
         starts = bounds[owners] + numbers * self._stride
         return owners, starts, np.minimum(starts + self._width, bounds[owners + 1])
 
-    def _retrieve(self, words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _retrieve(self, words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pd.Series:
+        """By passage and item, the score of the best section that reaches the threshold."""
         length = self._matching.term_words
         passages, offsets = enumerate_groups(np.maximum(stops - starts - length + 1, 0))
         terms = run_hashes(words, length)[starts[passages] + offsets]
-        return self._index.search(passages, terms, max(int(self._matching.min_score * _WHOLE_SCORE), 1))
+        threshold = max(int(self._matching.min_score * _WHOLE_SCORE), 1)
+        passages, sections, scores = self._index.search(passages, terms, threshold)
+        return pd.Series(scores).groupby([passages, self._item_of_section[sections]]).max()
 
     def _verify(self, passage: np.ndarray, item: int) -> tuple[int, float | None, float | None, str | None]:
         """The number of matched words, which is 0 unless something leaked, both overlaps, and what leaked."""

@@ -56,3 +56,12 @@ def test_planted_items_are_found_and_nothing_else(spark, index_words):
     expected = [(n, item, leaked) for n, (_, item, leaked) in enumerate(cases) if item]
     assert sorted((row.doc_id, row.item_id, row.leaked) for row in found) == expected
     assert {tuple(row[2:5]) for row in found if row.item_id == 2} == {(1, 1, None)}
+
+
+def test_a_quote_from_anywhere_in_a_long_item_is_found(spark):
+    words = [f"w{n}" for n in range(500)]
+    items = spark.createDataFrame([(7, " ".join(words), "yes")], "item_id long, question string, answer string")
+    quotes = [(start, f"as they say {' '.join(words[start : start + 13])} and so on") for start in range(488)]
+    harmless = [(-1, " ".join(words[100:112])), (-2, " ".join(reversed(words)))]
+    found = find_contamination(spark.createDataFrame(quotes + harmless, "doc_id long, text string"), items).collect()
+    assert sorted((row.doc_id, row.item_id, row.leaked) for row in found) == [(n, 7, "question") for n in range(488)]
