@@ -10,9 +10,12 @@ Spark adds up the load of each position. The walk sees only those sums, whose nu
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -22,6 +25,8 @@ from starload.operators.ordering import number_rows
 
 # A position counts as crowded if it holds this many times the average load.
 _CROWDED = 4
+# 2^64 over the golden ratio: any number of steps of this length lie about evenly around the range of a draw.
+_GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def assign_shards(
@@ -34,6 +39,7 @@ def assign_shards(
     virtual_nodes: int = 256,
     positions: int = 65_536,
     seed: int = 0,
+    space_copies: bool = False,
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, which counts from 0 in a seeded order without gaps.
 
@@ -45,6 +51,10 @@ def assign_shards(
     spread over the ring by their ids; rows that repeat both key and id stay together even then. A null is a key
     or id like any other, and a null or negative size counts as 0. Input columns named ``shard`` or ``slot`` are
     replaced. No rows give no rows.
+
+    Rows that repeat both key and id get slots next to each other. With ``space_copies``, those that follow each other
+    in the input, as the epochs of a mix do, get slots far apart in their shard. The input must then come in the same
+    order whenever it is read, as a stored table does.
     """
     if min(shards, virtual_nodes, positions) < 1 or slack < 0:
         raise ValueError("shards, virtual_nodes and positions must be positive, and slack at least 0")
@@ -68,6 +78,8 @@ def assign_shards(
         owners = ring.place(loads, capacity)
 
     sharded = packed.select("row", "draw", F.get(long_array(owners.tolist()), "position").cast("int").alias("shard"))
+    if space_copies:
+        sharded = sharded.mapInArrow(_redraw_copies, sharded.schema)
     rows_before = accumulate(np.bincount(owners, counts, shards).astype(int).tolist(), initial=0)
     slot = F.col("number") - 1 - F.get(long_array(list(rows_before)), "shard")
     return number_rows(sharded, ["shard", "draw"], "number").select("row.*", "shard", slot.alias("slot"))
@@ -100,6 +112,17 @@ class Ring:
         return placed
 
 
+def _redraw_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move each ``draw`` on by one step for every earlier row with the same, in its batch or in a run leading to it."""
+    last_draw, seen = 0, 0
+    for batch in filter(len, batches):
+        draws = batch["draw"].to_numpy()
+        copies = pd.Series(draws).groupby(draws).cumcount().to_numpy() + seen * (draws == last_draw)
+        last_draw, seen = draws[-1], copies[-1] + 1
+        moved = (draws.view(np.uint64) + copies.astype(np.uint64) * _GOLDEN_STEP).view(np.int64)
+        yield batch.set_column(batch.schema.get_field_index("draw"), batch.schema.field("draw"), pa.array(moved))
+
+
 def _position_totals(packed: DataFrame, positions: int) -> tuple[np.ndarray, np.ndarray, int]:
     """The load and the number of rows of each position, and the size of the largest row."""
     totals = packed.groupBy("position").agg(F.sum("size"), F.count("*"), F.max("size")).toArrow()

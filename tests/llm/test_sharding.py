@@ -57,3 +57,13 @@ def test_odd_rows_and_clashing_columns(spark):
     result = placed(spark.createDataFrame(rows, schema).coalesce(1), 3)
     assert list(result.columns) == ["doc_id", "key", "size", "position", "a.b", "shard", "slot"]
     assert result["position"].tolist() == ["a"] * 4
+
+
+def test_copies_share_a_shard_but_lie_far_apart_in_it(spark):
+    rows = spark.range(0, 12_000, numPartitions=1).select(F.expr("id DIV 3 AS doc_id"))
+    options = {"shards": 4, "key": F.col("doc_id"), "size": F.lit(1)}
+    together = assign_shards(rows, **options).toPandas()
+    apart = assign_shards(rows, **options, space_copies=True).toPandas()
+    for columns in (["doc_id", "shard"], ["shard", "slot"]):
+        assert sorted(apart[columns].values.tolist()) == sorted(together[columns].values.tolist())
+    assert apart.sort_values("slot").groupby("doc_id")["slot"].diff().min() > 500
