@@ -56,8 +56,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents into shards of nearly equal bytes, in a seeded order."""
-    return assign_shards(docs, SHARDS, key=F.col("doc_id"), size=stored_size("text"))
+    """Deal the documents into shards of nearly equal bytes, in a seeded order that keeps their epochs apart."""
+    return assign_shards(docs, SHARDS, key=F.col("doc_id"), size=stored_size("text"), space_copies=True)
 
 
 STAGES = [
