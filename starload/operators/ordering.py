@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.literals import long_array
 from starload.operators.frequencies import hot_keys
+from starload.operators.joins import fits_broadcast
 from starload.scratch import written
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -28,9 +29,10 @@ def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str = "
 def mark_crowded(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``is_shared``, true for the rows of keys that are too frequent for one task.
 
-    This only prepares ``number_by_key``, which finds all other shared keys.
+    This only prepares ``number_by_key``, which finds all other shared keys. Rows that are few enough to broadcast,
+    as those of a quiet night or a micro-batch are, cannot crowd a task and are not read.
     """
-    (hashes,) = hot_keys(rows, [tuple(key)]).values()
+    hashes = {} if fits_broadcast(rows) else hot_keys(rows, [tuple(key)])[tuple(key)]
     if not hashes:
         return rows.withColumn("is_shared", F.lit(False))
     # A few hundred hashes at most. Their keys are counted exactly, in case a rare key has a hot one's hash.

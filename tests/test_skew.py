@@ -14,7 +14,7 @@ from starload.operators.cooccurrence import frequent_pairs
 from starload.operators.joins import absent_from, fits_broadcast, join_many, lookup, star_join
 from starload.operators.ordering import mark_crowded, number_by_key, number_rows, running_total
 from starload.scratch import written
-from tests.builders import MANY_PARTITIONS, NO_BROADCAST, frame, plan_of, records, settings
+from tests.builders import MANY_PARTITIONS, NO_BROADCAST, frame, plan_of, records, settings, work_done
 
 ROWS = 60_000
 
@@ -111,3 +111,12 @@ def test_work_tables_are_compressed_but_cannot_hide_their_size(spark):
     for limit, fits in (("2m", True), ("880k", False)):
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
             assert fits_broadcast(repetitive) == fits
+
+
+def test_a_small_table_is_not_searched_for_crowded_keys(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        rows = written(spark.range(5000).withColumn("key", F.greatest("id", F.lit(2999))))
+        with work_done(spark) as work:
+            marked = mark_crowded(rows, ["key"])
+        assert work["rows_read"] == 0
+        assert records(number_by_key(marked, ["key"], row_id="id").where("is_shared"), "id") == list(range(3000))
