@@ -36,9 +36,10 @@ class Matching:
 
     Items that reach ``min_score`` are retrieved. The overlap of a question or answer is the share of its words in
     runs of ``run_words`` that the passage has too. A part has leaked at ``min_overlap``, provided that the leaked
-    parts match ``min_words`` words together or the whole item. It has also leaked, however long it is, if it has
-    ``quote_words`` such words in a row. Sections have ``section_words`` words, few enough for a quote to reach
-    ``min_score`` unless its words are common to many items, as those of a shared prompt are.
+    parts match ``min_words`` words together or the whole item. A quote is ``quote_words`` such words in a row anywhere
+    in the item, also from the question into the answer. All its words count, and the part with its middle word has
+    leaked, however long it is. Sections have ``section_words`` words, few enough for a quote to reach ``min_score``
+    unless its words are common to many items, as those of a shared prompt are.
     """
 
     min_score: float = 0.15
@@ -192,10 +193,14 @@ class _Searcher:
         covered = np.convolve(np.isin(run_hashes(words, run), run_hashes(passage, run)), np.ones(run, bool))
         parts = covered[:question_words], covered[question_words:]
         overlaps = [float(part.mean()) if len(part) else None for part in parts]
-        quote = bytes([True]) * self._matching.quote_words
+        quote = self._matching.quote_words
+        starts = np.flatnonzero(np.convolve(covered, np.ones(quote, int)) == quote) - quote + 1
+        in_answer = starts + quote // 2 >= question_words
         leaked = tuple(
-            overlap is not None and (overlap >= self._matching.min_overlap or quote in part.tobytes())
-            for part, overlap in zip(parts, overlaps)
+            overlap is not None and (overlap >= self._matching.min_overlap or bool(quotes.any()))
+            for quotes, overlap in zip((~in_answer, in_answer), overlaps)
         )
-        matched = sum(int(part.sum()) for part, has_leaked in zip(parts, leaked) if has_leaked)
+        counted = covered & np.repeat(leaked, [len(part) for part in parts])
+        counted[starts[:, None] + np.arange(quote)] = True
+        matched = int(counted.sum())
         return matched if matched >= min(self._matching.min_words, len(words)) else 0, *overlaps, _LEAKS.get(leaked)

@@ -65,3 +65,22 @@ def test_a_quote_from_anywhere_in_a_long_item_is_found(spark):
     harmless = [(-1, " ".join(words[100:112])), (-2, " ".join(reversed(words)))]
     found = find_contamination(spark.createDataFrame(quotes + harmless, "doc_id long, text string"), items).collect()
     assert sorted((row.doc_id, row.item_id, row.leaked) for row in found) == [(n, 7, "question") for n in range(488)]
+
+
+def test_a_quote_across_the_border_of_question_and_answer_is_found(spark):
+    items, quotes, harmless = [], [], []
+    for item, answer_words in enumerate((8, 30)):
+        words = [f"i{item}w{n}" for n in range(30 + answer_words)]
+        items.append((item, " ".join(words[:30]), " ".join(words[30:])))
+        quotes += [(start, " ".join(words[start : start + 13])) for start in range(len(words) - 12)]
+        harmless += [(-1, " ".join(words[start : start + 12])) for start in range(len(words) - 11)]
+    found = find_contamination(
+        spark.createDataFrame(quotes + harmless, "doc_id long, text string").coalesce(1),
+        spark.createDataFrame(items, "item_id long, question string, answer string").coalesce(1),
+    ).collect()
+    assert len(found) == len(quotes)
+    assert {(row.item_id, row.doc_id): row.leaked for row in found} == {
+        **{(0, start): "question" if start < 21 else "question_and_answer" for start in range(24)},
+        **{(0, start): "answer" for start in (24, 25)},
+        **{(1, start): "question" if start < 24 else "answer" for start in range(48)},
+    }
