@@ -2,8 +2,9 @@
 
 The items are indexed and every passage of every document is a query. Terms are pairs of words by default, which
 keeps the lists short, and an item's score is given as a share of what it scores against itself. A long item is
-indexed as overlapping sections and scores as its best one, or a quote would be too small a share of it to be
-retrieved. Passages overlap by the length of the longest item, so any copy of an item lies whole in one of them.
+indexed as overlapping sections and scores as its best one. No section asks for a higher score than the weakest match
+that the check accepts would have, so retrieval only saves work. Passages overlap by the length of the longest item,
+so any copy of an item lies whole in one of them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.batches import enumerate_groups, text_chunks, utf8
@@ -34,12 +35,13 @@ _LEAKS = {(True, True): "question_and_answer", (True, False): "question", (False
 class Matching:
     """When a passage counts as holding an item.
 
-    Items that reach ``min_score`` are retrieved. The overlap of a question or answer is the share of its words in
-    runs of ``run_words`` that the passage has too. A part has leaked at ``min_overlap``, provided that the leaked
-    parts match ``min_words`` words together or the whole item. A quote is ``quote_words`` such words in a row anywhere
-    in the item, also from the question into the answer. All its words count, and the part with its middle word has
-    leaked, however long it is. Sections have ``section_words`` words, few enough for a quote to reach ``min_score``
-    unless its words are common to many items, as those of a shared prompt are.
+    The overlap of a question or answer is the share of its words in runs of ``run_words`` that the passage has too.
+    A part has leaked at ``min_overlap``, provided that the leaked parts match ``min_words`` words together or the
+    whole item. A quote is ``quote_words`` such words in a row anywhere in the item, also from the question into the
+    answer. All its words count, and the part with its middle word has leaked, however long it is.
+
+    Sections have ``section_words`` words. One is retrieved at ``min_score``, or lower if a leak could score lower.
+    A prompt that many items share is thus a quote from each of them; leave it out of the items if it is harmless.
     """
 
     min_score: float = 0.15
@@ -58,6 +60,8 @@ class Matching:
             raise ValueError("min_score and all lengths must be positive")
         if not self.term_words <= self.quote_words <= self.section_words:
             raise ValueError("a quote must hold a term and fit into a section")
+        if self.term_words > self.run_words:
+            raise ValueError("a run must hold a term")
 
 
 def split_items(items: DataFrame, id_column: str = "item_id", text_column: str = "text") -> DataFrame:
@@ -127,16 +131,39 @@ def _sections(items: DataFrame, matching: Matching) -> DataFrame:
     return items.selectExpr("entry", "size(words) AS item_words", f"posexplode({cut}) AS (section, terms)")
 
 
+def _fewest_terms(matching: Matching) -> Column:
+    """How many terms, with their repeats, any accepted match has in at least one section of its item."""
+    step = matching.section_words - matching.quote_words + 1
+    # The end of a section may cut a quote's last run.
+    of_quote = matching.quote_words - matching.run_words + 1
+    # A short part lies whole in the first or last section. A longer one lies in three, and one more for each step.
+    of_long_part = matching.min_overlap * min(matching.section_words / 3, step)
+    words = F.least("item_words", F.lit(min(matching.min_words, of_quote, of_long_part)))
+    return F.greatest(F.ceil(words * (matching.run_words - matching.term_words + 1) / matching.run_words), F.lit(1))
+
+
 def _postings(sections: DataFrame, count: int, mean_length: float, matching: Matching) -> DataFrame:
-    """The BM25 ``impact`` of each ``term`` in each section, scaled so that a section's add up to the whole score."""
-    occurrences = sections.selectExpr("entry", "section", "size(terms) AS length", "explode(terms) AS term")
-    counted = occurrences.groupBy("entry", "section", "length", "term").agg(F.count("*").alias("tf"))
+    """The BM25 ``impact`` of each ``term`` in each section, scaled so that a section's add up to the whole score.
+
+    A section's ``lowest_score`` is that of a match with the fewest and lightest terms.
+    """
+    needed = _fewest_terms(matching).alias("needed")
+    occurrences = sections.select(
+        "entry", "section", needed, F.size("terms").alias("length"), F.explode("terms").alias("term")
+    )
+    counted = occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("tf"))
     holders = counted.groupBy("term").agg(F.count("*").alias("df"))
     idf = F.log1p((count - F.col("df") + 0.5) / (F.col("df") + 0.5))
     saturation = matching.k1 * (1 - matching.b + matching.b * F.col("length") / (mean_length or 1))
     weight = idf * F.col("tf") * (matching.k1 + 1) / (F.col("tf") + saturation)
-    impact = F.ceil(weight * _WHOLE_SCORE / F.sum(weight).over(Window.partitionBy("entry", "section")))
-    return lookup(counted, holders, "term").select("term", "entry", "section", impact.alias("impact"))
+    section = Window.partitionBy("entry", "section")
+    impact = F.ceil(weight * _WHOLE_SCORE / F.sum(weight).over(section))
+    each = F.col("impact") / F.col("tf")
+    lighter = F.sum("tf").over(section.orderBy(each, "term")) - F.col("tf")
+    taken = F.least("tf", F.greatest(F.col("needed") - lighter, F.lit(0)))
+    weighed = lookup(counted, holders, "term").withColumn("impact", impact).withColumn("least", each * taken)
+    lowest_score = F.floor(F.sum("least").over(section))
+    return weighed.select("term", "entry", "section", "impact", lowest_score.alias("lowest_score"))
 
 
 class _Searcher:
@@ -147,7 +174,13 @@ class _Searcher:
         numbers = np.searchsorted(items["entry"].to_numpy(), postings["entry"].to_numpy())
         keys, sections = np.unique(numbers << 32 | postings["section"].to_numpy(), return_inverse=True)
         self._item_of_section = keys >> 32
-        self._index = InvertedIndex(postings["term"].to_numpy(), sections, postings["impact"].to_numpy())
+        # The index knows one threshold, so a section with a lower one has its impacts raised in proportion.
+        self._threshold = max(int(matching.min_score * _WHOLE_SCORE), 1)
+        thresholds = np.clip(postings["lowest_score"].to_numpy(), 1, self._threshold)
+        impacts = -(-postings["impact"].to_numpy() * self._threshold // thresholds)
+        self._raised_by = np.ones(len(keys))
+        self._raised_by[sections] = self._threshold / thresholds
+        self._index = InvertedIndex(postings["term"].to_numpy(), sections, impacts)
         self._ids, self._words = items["item_id"].combine_chunks(), items["words"].combine_chunks()
         self._question_words = items["question_words"].to_numpy()
         self._matching = matching
@@ -178,13 +211,12 @@ class _Searcher:
         return owners, starts, np.minimum(starts + self._width, bounds[owners + 1])
 
     def _retrieve(self, words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pd.Series:
-        """By passage and item, the score of the best section that reaches the threshold."""
+        """By passage and item, the score of the best section that reaches its threshold."""
         length = self._matching.term_words
         passages, offsets = enumerate_groups(np.maximum(stops - starts - length + 1, 0))
         terms = run_hashes(words, length)[starts[passages] + offsets]
-        threshold = max(int(self._matching.min_score * _WHOLE_SCORE), 1)
-        passages, sections, scores = self._index.search(passages, terms, threshold)
-        return pd.Series(scores).groupby([passages, self._item_of_section[sections]]).max()
+        passages, sections, scores = self._index.search(passages, terms, self._threshold)
+        return pd.Series(scores / self._raised_by[sections]).groupby([passages, self._item_of_section[sections]]).max()
 
     def _verify(self, passage: np.ndarray, item: int) -> tuple[int, float | None, float | None, str | None]:
         """The number of matched words, which is 0 unless something leaked, both overlaps, and what leaked."""

@@ -84,3 +84,22 @@ def test_a_quote_across_the_border_of_question_and_answer_is_found(spark):
         **{(0, start): "answer" for start in (24, 25)},
         **{(1, start): "question" if start < 24 else "answer" for start in range(48)},
     }
+
+
+def test_the_weakest_leaks_of_long_items_are_retrieved(spark):
+    def text(prefix: str, stop: int, start: int = 0) -> str:
+        return " ".join(f"{prefix}{n}" for n in range(start, stop))
+
+    items = [(0, text("a", 90), text("b", 10)), (1, text("c", 10), text("d", 200)), (2, text("e", 90), text("f", 20))]
+    items.append((3, text("g", 90), "no " * 10))
+    items += [(item, f"{text('shared', 13)} {text(f'i{item}w', 80)}", "yes") for item in range(4, 24)]
+    documents = [text("b", 10), text("c", 10), f"{text('f', 5)} and {text('f', 20, 15)}", "no " * 10]
+    documents += [text("shared", 13), text("b", 9), text("shared", 12)]
+    found = find_contamination(
+        spark.createDataFrame(list(enumerate(documents)), "doc_id long, text string").coalesce(1),
+        spark.createDataFrame(items, "item_id long, question string, answer string").coalesce(1),
+    ).collect()
+    expected = [(0, 0, "answer"), (1, 1, "question"), (2, 2, "answer"), (3, 3, "answer")]
+    expected += [(4, item, "question") for item in range(4, 24)]
+    assert sorted((row.doc_id, row.item_id, row.leaked) for row in found) == expected
+    assert all(0 < row.score < 0.25 for row in found)
