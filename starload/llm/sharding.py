@@ -16,7 +16,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -47,10 +47,10 @@ def assign_shards(
     one that fits nowhere goes to the lightest shard, so a shard exceeds the mean by at most the slack or one
     position. Use a few hundred ``positions`` per shard or more, and keep their number when adding shards.
 
-    Rows of one key stay together as long as the bound allows it. Otherwise the rows of crowded positions are
-    spread over the ring by their ids; rows that repeat both key and id stay together even then. A null is a key
-    or id like any other, and a null or negative size counts as 0. Input columns named ``shard`` or ``slot`` are
-    replaced. No rows give no rows.
+    Rows of one key stay together as long as the bound allows it. Only keys that fit no shard are spread over the
+    ring by their ids, heaviest first until the bound holds; rows that repeat both key and id stay together even
+    then. A null is a key or id like any other, and a null or negative size counts as 0. Input columns named
+    ``shard`` or ``slot`` are replaced. No rows give no rows.
 
     Rows that repeat both key and id get slots next to each other. With ``space_copies``, those that follow each other
     in the input, as the epochs of a mix do, get slots far apart in their shard. The input must then come in the same
@@ -60,6 +60,7 @@ def assign_shards(
         raise ValueError("shards, virtual_nodes and positions must be positive, and slack at least 0")
     packed = rows.select(
         F.struct(*(rows[f"`{name}`"] for name in rows.drop("shard", "slot").columns)).alias("row"),
+        F.xxhash64(key).alias("key_hash"),
         F.pmod(F.xxhash64(key), F.lit(positions)).cast("int").alias("position"),
         F.xxhash64(F.lit(seed), id_column, key).alias("draw"),
         F.greatest(size, F.lit(0)).cast("bigint").alias("size"),
@@ -67,17 +68,19 @@ def assign_shards(
     ring = Ring(shards, virtual_nodes, positions)
     loads, counts, largest_row = _position_totals(packed, positions)
     capacity = math.ceil(loads.sum() * (1 + slack) / shards)
-    owners = ring.place(loads, capacity)
-
     ordinary = max(largest_row, _CROWDED * loads.mean())
-    if np.bincount(owners, loads).max() > capacity + ordinary:
-        crowded = F.get(long_array((loads > ordinary).astype(int).tolist()), "position") == 1
-        spread = F.pmod("draw", F.lit(positions)).cast("int")
-        packed = packed.withColumn("position", F.when(crowded, spread).otherwise(F.col("position")))
-        loads, counts, _ = _position_totals(packed, positions)
-        owners = ring.place(loads, capacity)
 
-    sharded = packed.select("row", "draw", F.get(long_array(owners.tolist()), "position").cast("int").alias("shard"))
+    moved, unspread, spread_keys = packed, loads.copy(), []
+    while misfits := _misfits(ring, loads, unspread, capacity, ordinary):
+        for position, load, key_hash in _heaviest_keys(packed.where(~F.col("key_hash").isin(spread_keys)), misfits):
+            unspread[position] -= load
+            spread_keys.append(key_hash)
+        by_id = F.when(F.col("key_hash").isin(spread_keys), F.pmod("draw", F.lit(positions)).cast("int"))
+        moved = packed.withColumn("position", by_id.otherwise(F.col("position")))
+        loads, counts, _ = _position_totals(moved, positions)
+    owners = ring.place(loads, capacity)
+
+    sharded = moved.select("row", "draw", F.get(long_array(owners.tolist()), "position").cast("int").alias("shard"))
     if space_copies:
         sharded = sharded.mapInArrow(_redraw_copies, sharded.schema)
     rows_before = accumulate(np.bincount(owners, counts, shards).astype(int).tolist(), initial=0)
@@ -112,6 +115,35 @@ class Ring:
         return placed
 
 
+def _misfits(ring: Ring, loads: np.ndarray, unspread: np.ndarray, capacity: int, ordinary: float) -> list[int]:
+    """The crowded positions that fit no shard, heaviest first until the others keep the bound.
+
+    Only the ``unspread`` part of a load can be taken away. Ordinary positions come last and never break the bound.
+    """
+    loads, movable, misfits = loads.copy(), unspread > ordinary, []
+    while movable.any():
+        loads[loads <= ordinary] = 0
+        owners = ring.place(loads, capacity)
+        suspects = np.flatnonzero(movable & (np.bincount(owners, loads) > capacity + ordinary)[owners])
+        if not len(suspects):
+            break
+        # A shard's lightest position is the one that came last and overfilled it.
+        last = pd.Series(loads[suspects], suspects).groupby(owners[suspects]).idxmin().to_numpy()
+        position = int(last[loads[last].argmax()])
+        misfits.append(position)
+        loads[position] -= unspread[position]
+        movable[position] = False
+    return misfits
+
+
+def _heaviest_keys(packed: DataFrame, positions: list[int]) -> list[Row]:
+    """Each of some positions with the load and the hash of its heaviest key."""
+    keys = packed.where(F.col("position").isin(positions)).groupBy("position", "key_hash")
+    loads = keys.agg(F.sum("size").alias("load"))
+    heaviest = loads.groupBy("position").agg(F.max(F.struct("load", "key_hash")).alias("heaviest"))
+    return heaviest.select("position", "heaviest.*").collect()
+
+
 def _redraw_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Move each ``draw`` on by one step for every earlier row with the same, in its batch or in a run leading to it."""
     last_draw, seen = 0, 0

@@ -36,6 +36,22 @@ def test_a_key_too_large_for_any_shard_is_spread(spark):
     assert spread(placed(rows, 8)) < 0.01
 
 
+def test_groups_that_fit_stay_together_beside_one_that_does_not(spark):
+    same_position = "pmod(xxhash64(id), 65536) = pmod(xxhash64(-1L), 65536)"
+    neighbour = spark.range(100_000, 2_000_000).where(same_position).first().id
+    key = f"CASE WHEN id < 9000 THEN -1 WHEN id < 9500 THEN {neighbour} WHEN id < 15000 THEN id DIV 500 ELSE id END"
+    result = placed(spark.range(30_000).selectExpr("id AS doc_id", f"{key} AS key", "10 AS size"), 8)
+    shards = result.groupby("key")["shard"].nunique()
+    assert shards.index[shards > 1].tolist() == [-1]
+    assert spread(result) < 0.01
+
+
+def test_of_nine_large_groups_on_eight_shards_only_one_is_spread(spark):
+    result = placed(spark.range(27_000).selectExpr("id AS doc_id", "id % 9 AS key", "10 AS size"), 8)
+    assert (result.groupby("key")["shard"].nunique() > 1).sum() == 1
+    assert spread(result) < 0.01
+
+
 def test_without_a_bound_a_new_shard_only_takes():
     loads = np.ones(4096, int)
     before, after = (Ring(shards, 64, 4096).place(loads, capacity=4096) for shards in (5, 6))
