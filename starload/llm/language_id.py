@@ -2,7 +2,8 @@
 
 Spark counts the n-grams of all training texts and derives the continuation counts of the lower orders. Each
 language's model is then two sorted arrays of hashes: one with the discounted probability of each n-gram, and one
-with the weight that each context leaves to the next lower order.
+with the weight that each context leaves to the next lower order. Models too large for a task stay in a table, and
+texts are scored against one range of their contexts at a time.
 
 Models see lower-cased words with one space after each; digits and punctuation only part words. A very long text is
 read whole but in pieces, each of which starts like a text of its own.
@@ -12,19 +13,20 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.batches import bounded_sample, list_array, map_texts, text_chunks, utf8
 from starload.llm.words import Characters, fold, piece_groups, run_hashes
 from starload.operators.joins import lookup
-from starload.scratch import discarding_work_tables, written
+from starload.operators.ordering import number_rows
+from starload.scratch import WorkTable, checkpoint, discarding_work_tables, written
 
 UNDETERMINED = "und"
 
@@ -35,6 +37,7 @@ _PENDING_COUNTS = 1 << 20
 _PROBE_FOLDS, _LEAST_PROBES = 16, 20
 # The cross-entropy of longer texts varies by topic rather than by chance.
 _SETTLED_LENGTH = 200
+_VERDICT_COLUMNS = "language string, closest_language string, score double, cross_entropy double"
 
 
 @dataclass(frozen=True)
@@ -53,11 +56,16 @@ class HashArray:
 
 @dataclass(frozen=True)
 class CharacterModels:
-    """For each of the ``languages``, the arrays of its n-grams and of their contexts."""
+    """For each of the ``languages``, the arrays of its n-grams and of their contexts.
+
+    A part of larger models scores only the characters whose context, read backwards, is from ``start`` up to ``stop``.
+    """
 
     order: int
     languages: tuple[str, ...]
     arrays: tuple[tuple[HashArray, HashArray], ...]
+    start: str = ""
+    stop: str | None = None
 
     def probabilities(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         """Per language, the probability of the last character of each row of codes after those before it."""
@@ -76,27 +84,81 @@ class CharacterModels:
         for owners, pieces in piece_groups(texts):
             grams, occurrences, bounds = _ngrams(pieces, self.order)
             np.add.at(lengths, owners, np.diff(bounds))
-            filled = np.flatnonzero(np.diff(bounds))
-            for language, probability in enumerate(self.probabilities(grams)):
-                per_piece = np.add.reduceat(-np.log2(probability)[occurrences], bounds[filled])
+            filled, own = np.flatnonzero(np.diff(bounds)), self._in_range(grams)
+            gram_bits = np.zeros(len(grams))
+            for language, probability in enumerate(self.probabilities(grams[own])):
+                gram_bits[own] = -np.log2(probability)
+                per_piece = np.add.reduceat(gram_bits[occurrences], bounds[filled])
                 np.add.at(bits[:, language], owners[filled], per_piece)
         return bits / np.maximum(lengths, 1)[:, None], lengths
 
+    def score(self, rows: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
+        """The ``keep`` columns of each row, and the ``entropies`` and ``length`` of its ``text``."""
+
+        def compute(texts):
+            entropies, lengths = self.cross_entropies(texts)
+            return [list_array(entropies), lengths]
+
+        return map_texts(rows, keep, "text", compute, "entropies array<double>, length bigint")
+
+    def _in_range(self, grams: np.ndarray) -> np.ndarray | slice:
+        if not self.start and self.stop is None:
+            return slice(None)
+        backwards = np.ascontiguousarray(grams[:, -2::-1]).view(f"U{self.order - 1}")[:, 0]
+        return (backwards >= self.start) & (self.stop is None or backwards < self.stop)
+
+
+@dataclass(frozen=True)
+class StoredModels:
+    """Models in a table of ``ngrams`` that lasts as long as the application, and the ``starts`` of their parts.
+
+    Read ``backwards``, the shorter forms of a context are its prefixes. These lie in the same range or are prefixes
+    of its start, so a part needs little more than its own n-grams.
+    """
+
+    order: int
+    languages: tuple[str, ...]
+    ngrams: DataFrame
+    starts: tuple[str, ...]
+    count: str = "count"
+    total: str = "total"
+
+    def parts(self) -> Iterator[CharacterModels]:
+        backwards = F.col("backwards")
+        for start, stop in zip(self.starts, [*self.starts[1:], None]):
+            inside = (backwards >= start) & (F.lit(True) if stop is None else backwards < stop)
+            own = self.ngrams.where(inside | F.lit(start).startswith(backwards)).drop("backwards")
+            models = _assemble(own.toArrow().to_pandas(), self.order, self.count, self.total)
+            yield replace(models, start=start, stop=stop)
+
+    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Like ``CharacterModels.score``, in one pass over the texts per part."""
+        rows, latest = rows.withColumn("entropies", F.array_repeat(F.lit(0.0), len(self.languages))), WorkTable("zstd")
+        added = F.zip_with("so_far", "entropies", lambda so_far, more: so_far + more).alias("entropies")
+        for part in self.parts():
+            scored = part.score(rows, [*keep, utf8("text").alias("text"), F.col("entropies").alias("so_far")])
+            scored = scored.select(*keep, F.col("text").cast("string"), added, "length")
+            rows = latest.save(scored.drop("text") if part.stop is None else scored)
+        return rows
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """The models, each language's ``usual`` cross-entropy with its ``tolerance``, and the scores' ``sharpness``."""
 
-    models: CharacterModels
+    models: CharacterModels | StoredModels
     usual: np.ndarray
     tolerance: np.ndarray
     sharpness: float
 
     def identify(self, texts: Sequence[str]) -> list[Sequence]:
-        """The columns that ``identify_languages`` adds."""
+        """The columns that ``identify_languages`` adds, for models that are held in memory."""
         if not self.models.languages:
             return [[value] * len(texts) for value in (UNDETERMINED, UNDETERMINED, 0.0, None)]
-        entropies, lengths = self.models.cross_entropies(texts)
+        return self.judge(*self.models.cross_entropies(texts))
+
+    def judge(self, entropies: np.ndarray, lengths: np.ndarray) -> list[Sequence]:
+        """The same columns for texts that have been scored."""
         best, lowest, blank = entropies.argmin(axis=1), entropies.min(axis=1), lengths == 0
         rejected = _surprise(lowest - self.usual[best], lengths) > self.tolerance[best]
         closest = np.where(blank, UNDETERMINED, np.array(self.models.languages, object)[best])
@@ -111,33 +173,38 @@ def train_language_identifier(
     language_column: str = "lang",
     order: int = 4,
     false_rejections: float = 0.01,
-    max_ngrams: int = 2_000_000,
+    max_ngrams: int | None = None,
     max_probes: int = 20_000,
+    part_ngrams: int = 2_000_000,
 ) -> LanguageIdentifier:
     """Count every text that has a language and a letter; repeated rows count again.
 
-    Tasks need the models in memory, so beyond ``max_ngrams`` in all the rarest n-grams give their probability to
-    the next lower order. For calibration, a sixteenth of the texts is scored by models built without them. At most
-    ``max_probes`` of these scores set the sharpness, and tolerances that ``false_rejections`` of them exceed. A
-    language with fewer than 20 such probes rejects nothing.
+    All n-grams are kept, and tasks get them in parts of about ``part_ngrams``. Only if ``max_ngrams`` asks for one
+    small model, and there are more than that in all, do the rarest give their probability to the next lower order.
+
+    For calibration, a sixteenth of the texts is scored by models built without them. At most ``max_probes`` of these
+    scores set the sharpness, and tolerances that ``false_rejections`` of them exceed. A language with fewer than 20
+    such probes rejects nothing.
     """
-    if order < 1 or not 0 <= false_rejections < 1:
-        raise ValueError("order must be positive, and false_rejections a share below 1")
+    if min(order, part_ngrams) < 1 or not 0 <= false_rejections < 1:
+        raise ValueError("order and part_ngrams must be positive, and false_rejections a share below 1")
     labelled = documents.select(F.col(language_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
     labelled = labelled.dropna().withColumn("is_probe", F.pmod(F.xxhash64("text"), F.lit(_PROBE_FOLDS)) == 0)
     counted = labelled.select("lang", "is_probe", utf8("text")).mapInArrow(
         partial(_count_ngrams, order=order), "lang string, gram string, count bigint, count_apart bigint"
     )
-    kept = _most_frequent(written(_all_orders(counted, order), "zstd"), max_ngrams).toArrow().to_pandas()
-    models = _assemble(kept, order, "count", "total")
-    models_apart = _assemble(kept, order, "count_apart", "total_apart")
-
-    def score(texts):
-        entropies, lengths = models_apart.cross_entropies(texts)
-        return [list_array(entropies), lengths]
-
-    keep = ["lang", F.xxhash64("text").alias("probe")]
-    scored = map_texts(labelled.where("is_probe"), keep, "text", score, "entropies array<double>, length bigint")
+    ngrams = written(_all_orders(counted, order), "zstd")
+    size = ngrams.count()
+    kept = _discounted(ngrams, max_ngrams if max_ngrams is not None and size > max_ngrams else None)
+    if max_ngrams is None and size > part_ngrams:
+        models = _store(kept, order, part_ngrams)
+        models_apart = replace(models, count="count_apart", total="total_apart")
+    else:
+        kept = kept.toArrow().to_pandas()
+        models = _assemble(kept, order, "count", "total")
+        models_apart = _assemble(kept, order, "count_apart", "total_apart")
+
+    scored = models_apart.score(labelled.where("is_probe").withColumn("probe", F.xxhash64("text")), ["lang", "probe"])
     probes = bounded_sample(written(scored.where("length > 0").distinct()), "probe", max_probes)
     return _calibrate(models, probes.toArrow(), false_rejections)
 
@@ -152,8 +219,21 @@ def identify_languages(
     for that one. A null text or one without a letter is ``und`` in both, with score 0 and no cross-entropy, and so
     is every text if nothing was learned. Repeated rows and null ids are kept as they are.
     """
-    columns = "language string, closest_language string, score double, cross_entropy double"
-    return map_texts(documents, [F.col(id_column).alias("doc_id")], text_column, identifier.identify, columns)
+    models, doc_id = identifier.models, F.col(id_column).alias("doc_id")
+    if isinstance(models, CharacterModels):
+        return map_texts(documents, [doc_id], text_column, identifier.identify, _VERDICT_COLUMNS)
+    scored = models.score(documents.select(doc_id, F.col(text_column).alias("text")), ["doc_id"])
+    without_ngrams = replace(identifier, models=CharacterModels(models.order, models.languages, ()))
+    columns = f"{scored.select('doc_id').schema.toDDL()}, {_VERDICT_COLUMNS}"
+    return scored.mapInArrow(partial(_judge_scores, identifier=without_ngrams), columns)
+
+
+def _judge_scores(batches: Iterator[pa.RecordBatch], identifier: LanguageIdentifier) -> Iterator[pa.RecordBatch]:
+    names = ["doc_id", "language", "closest_language", "score", "cross_entropy"]
+    for batch in filter(len, batches):
+        entropies = batch["entropies"].flatten().to_numpy().reshape(len(batch), -1)
+        verdicts = identifier.judge(entropies, batch["length"].to_numpy())
+        yield pa.record_batch([batch["doc_id"], *map(pa.array, verdicts)], names=names)
 
 
 def _letter_or_space(character: str) -> int:
@@ -219,8 +299,8 @@ def _all_orders(counted: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _most_frequent(ngrams: DataFrame, limit: int) -> DataFrame:
-    """The n-grams of the highest bands of counts that fit an equal share of the limit, with their ``discount``."""
+def _discounted(ngrams: DataFrame, limit: int | None) -> DataFrame:
+    """The n-grams with their ``discount``; under a limit, the highest bands of counts that fit an equal share of it."""
     table = Window.partitionBy("lang", "n")
     once, twice = (F.sum(F.when(F.col("band") == band, F.col("size")).otherwise(0)).over(table) for band in (0, 1))
     bands = written(
@@ -229,9 +309,17 @@ def _most_frequent(ngrams: DataFrame, limit: int) -> DataFrame:
         .withColumn("discount", (once + 1) / (once + 2 * twice + 2))
         .withColumn("needed", F.sum("size").over(table.orderBy(F.desc("band"))))
     )
-    share = limit // max(bands.where("needed = size").count(), 1)
-    kept = lookup(ngrams, bands.where(F.col("needed") <= share), ["lang", "n", "band"])
-    return kept.drop("band", "size", "needed")
+    if limit is not None:
+        bands = bands.where(F.col("needed") <= limit // max(bands.where("needed = size").count(), 1))
+    return lookup(ngrams, bands, ["lang", "n", "band"]).drop("band", "size", "needed")
+
+
+def _store(ngrams: DataFrame, order: int, part_ngrams: int) -> StoredModels:
+    ngrams = checkpoint(ngrams.withColumn("backwards", F.expr("reverse(left(gram, n - 1))")))
+    numbered = number_rows(ngrams.select("backwards"), ["backwards"], "number")
+    starts = {"", *(row.backwards for row in numbered.where(F.col("number") % part_ngrams == 0).collect())}
+    languages = sorted(row.lang for row in ngrams.select("lang").distinct().collect())
+    return StoredModels(order, tuple(languages), ngrams, tuple(sorted(starts)))
 
 
 def _assemble(ngrams: pd.DataFrame, order: int, count: str, total: str) -> CharacterModels:
@@ -260,7 +348,7 @@ def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float
     return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
 
 
-def _calibrate(models: CharacterModels, probes: pa.Table, false_rejections: float) -> LanguageIdentifier:
+def _calibrate(models: CharacterModels | StoredModels, probes: pa.Table, false_rejections: float) -> LanguageIdentifier:
     usual, tolerance = np.zeros(len(models.languages)), np.full(len(models.languages), np.inf)
     if not probes.num_rows or not models.languages:
         return LanguageIdentifier(models, usual, tolerance, 1.0)

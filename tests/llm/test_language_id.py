@@ -58,6 +58,28 @@ def test_pruned_models_are_small_and_still_distributions(corpus):
     assert [chances.sum() for chances in models.probabilities(followers)] == pytest.approx([1, 1, 1])
 
 
+def ngram_count(models) -> int:
+    return sum(len(ngrams.hashes) for ngrams, _ in models.arrays)
+
+
+def test_nothing_is_pruned_while_the_total_is_within_the_limit(corpus, identifier):
+    total = ngram_count(identifier.models)
+    assert ngram_count(train_language_identifier(corpus, order=3, max_ngrams=total).models) == total
+
+
+def test_models_in_parts_give_the_results_of_whole_ones(spark, corpus, identifier):
+    total = ngram_count(identifier.models)
+    parted = train_language_identifier(corpus, order=3, part_ngrams=total // 3 + 1)
+    sizes = [ngram_count(part) for part in parted.models.parts()]
+    assert len(sizes) == 3 and max(sizes) < 0.6 * total
+    assert [*parted.tolerance, parted.sharpness] == pytest.approx([*identifier.tolerance, identifier.sharpness])
+
+    texts = [*(prose(language, 1000) for language in SYLLABLES), "taка schло xyta", None, "", "12"]
+    documents = spark.createDataFrame(list(enumerate(texts)) * 2, "doc_id bigint, text string").coalesce(1)
+    found, expected = (sorted(identify_languages(documents, each).collect()) for each in (parted, identifier))
+    assert [tuple(row) for row in found] == [pytest.approx(tuple(row)) for row in expected]
+
+
 def test_unseen_texts_are_named_or_rejected(spark, identifier):
     cases = [
         *((prose(language, 1000).upper(), language) for language in ("aa", "bb", "cc")),
