@@ -33,8 +33,9 @@ from starload.session import no_rows, union_all
 from starload.sources.buckets import read_bucketed, write_bucketed
 from starload.specs import TableSpec
 
-# Beyond this many folders, an append merges the latest ones.
+# Beyond this many small folders, an append merges them.
 _FEW_FOLDERS = 8
+_SMALL_FOLDER_ROWS = 1_000_000
 _FOLDER_OF_FILE = r"/(v\d{8}-\w{8}(?:/[^/]+)?)/[^/]+$"
 
 _log = logging.getLogger(__name__)
@@ -201,8 +202,7 @@ class Table:
     def append(self, rows: DataFrame) -> Table:
         """Add rows without looking at their keys. No rows add no folder.
 
-        Once there are many folders, the latest are merged with all before them that are no larger. Their number,
-        and how often a row is rewritten, thus grow only with the logarithm of the table's size.
+        Once there are many small folders, they are rewritten as one with the new rows. Large ones stay as they are.
         """
         if self.spec.division:
             raise ValueError(f"{self.spec.name} is divided into parts and cannot be appended to")
@@ -210,11 +210,12 @@ class Table:
             return self
         folders = self._version.folders
         if len(folders) >= _FEW_FOLDERS:
-            counts = self._row_counts(folders)
-            first = next((n for n, count in enumerate(counts) if count <= sum(counts[n + 1 :])), len(folders))
-            rows = rows.unionByName(self._scan(folders[first:]).drop("action", "version"), allowMissingColumns=True)
-            del folders[first:]
-        folders.append(self._write(rows))
+            small = [name for name, count in zip(folders, self._row_counts(folders)) if count < _SMALL_FOLDER_ROWS]
+            if len(small) >= _FEW_FOLDERS:
+                stored = self._scan(small).drop("action", "version")
+                rows = rows.unionByName(stored, allowMissingColumns=True).hint("rebalance")
+                folders = [name for name in folders if name not in small]
+        self._version.folders = [*folders, self._write(rows)]
         return self
 
     def commit(self, run: Run | None = None, **notes: str) -> None:

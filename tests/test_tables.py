@@ -118,6 +118,14 @@ def test_appended_folders_do_not_pile_up(warehouse, rows):
     assert len(stored) == 2 * 18 and len(stored - set(warehouse.unused_paths())) == len(table.folders) + 2
 
 
+def test_small_folders_of_any_sizes_are_merged_into_one_file(warehouse, rows):
+    for size in (256, 128, 64, 32, 16, 8, 4, 2, 1):
+        warehouse.table(PLAIN).append(rows(*((n, JANUARY, 0) for n in range(size, 2 * size)))).commit()
+    table = warehouse.table(PLAIN)
+    assert len(table.folders) == 1 and records(table.read(), "id") == list(range(1, 512))
+    assert len(list(Path(table.location, table.folders[0]).glob("*.parquet"))) == 1
+
+
 def test_a_stale_hint_hides_no_version(spark, warehouse):
     for _ in range(3):
         warehouse.table(PLAIN).commit()
