@@ -58,8 +58,9 @@ def count_tokens(
         "inline(transform(ends, (stop, n) -> named_struct("
         "'ordinal', documents_before + n, 'start', coalesce(get(ends, n - 1), end_before) + 1, 'stop', stop)))"
     )
+    # The separators' positions compress so well that Spark would take them for small enough to broadcast.
     terminated = (
-        searched.join(carried, ["path", "block"])
+        searched.join(carried.hint("merge"), ["path", "block"])
         .selectExpr("path", stitch)
         .selectExpr("path", "ordinal", "start", "stop - start AS n_tokens", "true AS terminated")
     )
