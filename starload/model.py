@@ -173,6 +173,7 @@ STAGE_SALE = TableSpec(
     key=("nk",),
     update=("id_customer", "id_store", "id_article", "price", "amount", "created_by"),
     division=by_month("sale_date", follows_from_key=False),
+    compact=True,
 )
 
 # The star: three dimensions that are overwritten in place, and one fact per customer, article,
@@ -222,6 +223,7 @@ FACT_SALE = TableSpec(
     key=("nk",),
     update=("amount", "value", "created_at", "created_by"),
     division=Division("yearmonth", "id_dim_date", month_key),
+    compact=True,
 )
 
 # Job metadata. A dag is a named job, a link (``dag_task``) puts a task into a dag, and the closure

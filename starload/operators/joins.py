@@ -67,16 +67,23 @@ def matching(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
     Keys that are too many to broadcast are first reduced to a bitmap of bounded size. Only the rows that it lets
     through, which up to some tens of millions of keys are hardly more than the matches, go on to the exact join.
     """
+    wanted = wanted.select(*key)
+    candidates, _ = split_by_keys(table, wanted, key)
+    return candidates if fits_broadcast(wanted) else candidates.join(wanted, list(key), "semi")
+
+
+def split_by_keys(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table that may have a key of ``wanted``, and the rest, which surely do not. Neither is shuffled."""
     key = list(key)
     wanted = wanted.select(*key)
     if fits_broadcast(wanted):
-        return table.join(F.broadcast(wanted), key, "semi")
+        return table.join(F.broadcast(wanted), key, "semi"), table.join(F.broadcast(wanted), key, "anti")
     digest = F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in key))
     word = F.shiftrightunsigned(digest, 64 - _BITMAP_WORD_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return table.join(F.broadcast(bitmap), is_marked, "semi").join(wanted, key, "semi")
+    return table.join(F.broadcast(bitmap), is_marked, "semi"), table.join(F.broadcast(bitmap), is_marked, "anti")
 
 
 def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:

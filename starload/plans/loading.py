@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.constraints import accepted, enforce, rejected, screen
-from starload.operators.joins import absent_from, matching
+from starload.operators.joins import absent_from, matching, split_by_keys
 from starload.operators.upsert import collapse_changes, upsert
 from starload.scratch import discarding_work_tables, written
 from starload.session import side_by_side, union_all
@@ -39,7 +39,8 @@ def write_upsert(
 
     That rewrites the table, or the parts that the changes touch, and nothing if there are none. ``set_on_all``
     overwrites columns of every row that is written. New ids exceed ``ids_after`` and all stored ones.
-    ``is_sorted`` says that the changes come part by part, which spares a first load its shuffle.
+    ``is_sorted`` says that the changes come part by part, which spares a first load its shuffle. Where most
+    rows of large parts stay as they are, those are copied without being shuffled.
     """
     spec, parts, ids_after = table.spec, None, max(table.highest_id(), ids_after)
     if table.exists and not set_on_all:
@@ -47,8 +48,12 @@ def write_upsert(
         parts = table.parts_of(changes, *([matching(table.read(), changes, spec.key)] if is_elsewhere else []))
         if not parts and changes.isEmpty():
             return table
-    rows = upsert(table.tracked(parts), changes, spec, run.load_time, id_order, ids_after)
-    return table.replace(rows.withColumns(dict(set_on_all or {})), parts, is_sorted and not table.exists)
+    stored, unchanged, overwritten = table.tracked(parts), None, dict(set_on_all or {})
+    if table.is_costly_to_gather(stored) and 2 * changes.count() < stored.count():
+        stored, unchanged = split_by_keys(stored, changes, spec.key)
+        unchanged = unchanged.withColumn("action", F.lit("kept")).withColumns(overwritten)
+    rows = upsert(stored, changes, spec, run.load_time, id_order, ids_after)
+    return table.replace(rows.withColumns(overwritten), parts, is_sorted and not table.exists, unchanged)
 
 
 def upsert_or_fail(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, load_time: datetime) -> None:

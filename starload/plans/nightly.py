@@ -16,7 +16,7 @@ from starload.operators.joins import matching
 from starload.plans.loading import apply_log, run_summary
 from starload.plans.staging import highest_named_ids, resolve_sale_keys, stage_members
 from starload.plans.star import load_sale_star
-from starload.scratch import discarding_work_tables, written
+from starload.scratch import discarding_work_tables, written, written_compactly
 from starload.session import side_by_side
 from starload.sources.extracts import Source
 from starload.sources.inbox import claim_rows
@@ -108,7 +108,7 @@ def _stage(
     held = warehouse.table(HELD_SALES)
     if not held.has_finished(run):
         stage_members(master_rows, warehouse, run, named_ids)
-        sales = written(resolve_sale_keys(sale_rows.unionByName(held.read()), warehouse))
+        sales = written_compactly(resolve_sale_keys(sale_rows.unionByName(held.read()), warehouse))
         is_early = F.coalesce(F.col("reason").startswith("unknown_"), F.lit(False))
         apply_log(warehouse, STAGE_SALE, sales.where(~is_early), run)
         held.replace(sales.where(is_early)).commit(run)
@@ -124,8 +124,9 @@ def _sales_affected_by_last_commit(staged: Table, zone: str) -> DataFrame:
     sold = F.col("sale_date")
     # Undated sales count as one minute of their own, so that new ones still reach the quarantine.
     minute = F.coalesce(epoch_minute(sold, zone), F.lit(2**62))
-    changed = written(staged.last_written().where("action IN ('inserted', 'updated')"))
-    both = changed.unionByName(matching(staged.last_superseded(), changed, ["nk"]))
-    keys = written(both.withColumn("minute", minute).select(*key, sold))
+    columns = ["nk", "sale_date", *(member.stage_id for member in MEMBERS)]
+    changed = written(staged.last_written().where("action IN ('inserted', 'updated')").select(*columns))
+    before = written(matching(staged.last_superseded(), changed, ["nk"]).select(*columns))
+    keys = changed.union(before).withColumn("minute", minute)
     months = staged.parts_of(*(keys.withColumn("sale_date", sold + shift) for shift in (-_CLOCK_SHIFT, _CLOCK_SHIFT)))
-    return written(matching(staged.read(months).withColumn("minute", minute), keys, key).drop("minute"))
+    return written_compactly(matching(staged.read(months).withColumn("minute", minute), keys, key).drop("minute"))

@@ -26,7 +26,7 @@ from starload.operators.constraints import accepted, reject_where, rejected, scr
 from starload.operators.joins import lookup, star_join
 from starload.operators.upsert import UNREACHABLE_ID, assign_ids, highest_id
 from starload.plans.loading import apply_log, load_summary
-from starload.scratch import written
+from starload.scratch import written, written_compactly
 from starload.session import side_by_side, union_all
 from starload.sources.extracts import Source
 from starload.sources.tables import Run
@@ -117,7 +117,7 @@ def stage_sales(sale_feed: DataFrame, warehouse: Warehouse, run: Run) -> DataFra
 
     A correction replaces a sale's members and measures, but never its date.
     """
-    screened = written(resolve_sale_keys(sale_feed, warehouse))
+    screened = written_compactly(resolve_sale_keys(sale_feed, warehouse))
     apply_log(warehouse, STAGE_SALE, screened, run)
     return screened
 

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.errors import LoadError
 from starload.filesystem import TemporaryFolder
+from starload.session import using_setting
+
+# Without dictionaries, version 2 of Parquet stores each value as its difference from the one before.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 _SETTING_FOLDER = threading.Lock()
 _FOLDERS_OF_STEP: ContextVar[list[TemporaryFolder] | None] = ContextVar("folders_of_step", default=None)
@@ -58,9 +62,7 @@ class WorkTable:
 
     def save(self, rows: DataFrame) -> DataFrame:
         spark = rows.sparkSession
-        previous, self._folder = self._folder, TemporaryFolder(spark, shared_folder(spark))
-        if (of_step := _FOLDERS_OF_STEP.get()) is not None:
-            of_step.append(self._folder)
+        previous, self._folder = self._folder, _work_folder(spark)
         writer = rows.write.option("parquet.enable.dictionary", "false")
         writer.parquet(self._folder.location, mode="append", compression=self._compression)
         if previous is not None:
@@ -73,6 +75,26 @@ def written(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     return WorkTable(compression).save(rows)
 
 
+def written_compactly(rows: DataFrame) -> DataFrame:
+    """``written`` by ``write_compactly``, for the large side of joins: its size no longer bounds a broadcast."""
+    location = _work_folder(rows.sparkSession).location
+    write_compactly(rows, location, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def write_compactly(rows: DataFrame, location: str, partition_by: str | None = None, mode: str | None = None) -> None:
+    """Write Parquet in the encodings that suit long tables of ids, times and amounts."""
+    with using_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        rows.write.options(**_COMPACT).parquet(location, mode=mode, partitionBy=partition_by)
+
+
+def _work_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if (of_step := _FOLDERS_OF_STEP.get()) is not None:
+        of_step.append(folder)
+    return folder
+
+
 @contextmanager
 def discarding_work_tables() -> Iterator[None]:
     """Remove the work tables written within the block at its end, and not only when the application ends.

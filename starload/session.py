@@ -5,8 +5,10 @@ Results do not depend on any of these settings, so an existing session works as
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
@@ -17,6 +19,10 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_CHANGING_SETTING = threading.Lock()
+# By session and name of a setting: how many blocks are using it, and its value before the first.
+_SETTINGS_IN_USE: dict[tuple[str, str], tuple[int, str]] = {}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -48,6 +54,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def using_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a block. Blocks may overlap in several threads; the last to end restores it."""
+    slot = (spark._jsparkSession.sessionUUID(), name)
+    with _CHANGING_SETTING:
+        users, before = _SETTINGS_IN_USE.get(slot) or (0, spark.conf.get(name))
+        spark.conf.set(name, value)
+        _SETTINGS_IN_USE[slot] = (users + 1, before)
+    try:
+        yield
+    finally:
+        with _CHANGING_SETTING:
+            users, _ = _SETTINGS_IN_USE.pop(slot)
+            if users > 1:
+                _SETTINGS_IN_USE[slot] = (users - 1, before)
+            else:
+                spark.conf.set(name, before)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
     columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.model import number
 from starload.operators.joins import absent_from, matching
-from starload.scratch import written
+from starload.scratch import written_compactly
 from starload.sources.tables import Run
 from starload.sources.warehouse import Warehouse
 from starload.specs import TableSpec
@@ -38,14 +38,14 @@ def claim_rows(
     if not (was_begun and ledger.has_finished(run)):
         new = rows.where(is_due).drop("_file")
         if ledger.folders:
-            new = written(absent_from(written(new), ledger.read(), [row_id]))
+            new = written_compactly(absent_from(written_compactly(new), ledger.read(), [row_id]))
         ledger.append(new.select(row_id, F.lit(batch).cast("bigint").alias("batch")))
         files = rows.groupBy("_file").agg(F.bool_and(F.coalesce(is_due, F.lit(False))).alias("is_spent"))
         emptied = {str(file): batch for file, _ in files.where("is_spent AND _file IS NOT NULL").collect()}
         ledger.commit(run, **{_LAST_BATCH: str(batch), _SPENT_FILES: json.dumps(emptied | spent)})
         if not was_begun:
             return new
-    return written(matching(rows.drop("_file"), ledger.read().where(F.col("batch") == batch), [row_id]))
+    return written_compactly(matching(rows.drop("_file"), ledger.read().where(F.col("batch") == batch), [row_id]))
 
 
 def _with_file(rows: DataFrame) -> DataFrame:

@@ -28,8 +28,10 @@ from pyspark.sql.types import LongType, StringType
 from starload import filesystem
 from starload.errors import ConcurrentWrite, MissingTable
 from starload.functions.literals import quoted_name, quoted_text
+from starload.operators.joins import fits_broadcast, split_by_keys
 from starload.operators.upsert import SEQUENCE_COLUMNS, highest_id
-from starload.session import no_rows, union_all
+from starload.scratch import write_compactly
+from starload.session import no_rows, union_all, union_by_name
 from starload.sources.buckets import read_bucketed, write_bucketed
 from starload.specs import TableSpec
 
@@ -168,17 +170,31 @@ class Table:
         self._row_counts(self.folders)
         return self._version.highest_id
 
-    def replace(self, rows: DataFrame, parts: Collection[int] | None = None, is_sorted: bool = False) -> Table:
+    def is_costly_to_gather(self, stored: DataFrame) -> bool:
+        """Whether ``replace`` would need a large shuffle to gather these rows of the table by part again."""
+        has_rows = bool(self.folders) or self._is_seed()
+        return has_rows and self.spec.division is not None and not self._version.buckets and not fits_broadcast(stored)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        parts: Collection[int] | None = None,
+        is_sorted: bool = False,
+        unchanged: DataFrame | None = None,
+    ) -> Table:
         """Write ``rows`` as the whole table or, if it is divided, as ``parts`` and those that they fall into.
 
-        Rows are first gathered by part, unless ``is_sorted`` says that they are.
+        Rows are first gathered by part, unless ``is_sorted`` says that they are. Stored rows that are given as
+        ``unchanged`` are written with them, straight from the tasks that read them.
         """
         version, division = self._version, self.spec.division
+        sides = [rows] if unchanged is None else [rows, unchanged]
         if division is None:
-            version.folders = [self._write(rows)]
+            version.folders = [self._write(union_by_name(sides))]
             return self
-        rows = rows.withColumn(division.name, division.part())
-        folder = self._write(rows if is_sorted or version.buckets else rows.hint("rebalance", division.name))
+        rows, *copied = (side.withColumn(division.name, division.part()) for side in sides)
+        gathered = rows if is_sorted or version.buckets else rows.hint("rebalance", division.name)
+        folder = self._write(union_by_name([gathered, *copied]))
         names = filesystem.matching_names(self.spark, f"{self.location}/{folder}/{division.name}=*")
         replaced = {*(parts or ()), *map(_part_of, names)}
         untouched = [name for name in version.folders if _part_of(name) not in replaced]
@@ -331,6 +347,8 @@ class Table:
         rows = rows.selectExpr(*self._columns(), *bookkeeping, *filter(None, [partition_by]), f"{number}L AS version")
         if self._version.buckets:
             write_bucketed(rows, self._glob([folder]), self.spec.key, self._version.buckets, partition_by)
+        elif self.spec.compact:
+            write_compactly(rows, f"{self.location}/{folder}", partition_by)
         else:
             rows.write.parquet(f"{self.location}/{folder}", partitionBy=partition_by)
         return folder

@@ -53,6 +53,7 @@ class TableSpec:
         update: the columns that an upsert overwrites. All others keep their first value.
         unique: further columns that may each hold a value only once.
         division: the parts in which a large table is stored.
+        compact: whether the files are made as small as can be. Not for tables that lookups broadcast by their size.
     """
 
     namespace: str
@@ -62,6 +63,7 @@ class TableSpec:
     update: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     division: Division | None = None
+    compact: bool = False
 
     @property
     def short_name(self) -> str:

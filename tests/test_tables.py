@@ -14,8 +14,8 @@ from starload.errors import ConcurrentWrite, ConstraintViolation, LoadError, Mis
 from starload.functions.keys import month_key
 from starload.model import META_LINK, STAGE_STORE, number
 from starload.operators.joins import matching
-from starload.plans.loading import upsert_or_fail
-from starload.scratch import WorkTable, discarding_work_tables, shared_folder, written
+from starload.plans.loading import upsert_or_fail, write_upsert
+from starload.scratch import WorkTable, discarding_work_tables, shared_folder, written, written_compactly
 from starload.session import side_by_side
 from starload.sources.tables import Run, Table
 from starload.specs import Division, TableSpec
@@ -202,3 +202,31 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(LoadError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.fixture
+def long_table(spark, warehouse):
+    """20,000 rows in two months, in a session to which no table is small."""
+    stored = spark.range(20_000).selectExpr("id", f"{JANUARY} + id % 2 * 100 AS day", "id AS value")
+    spec = replace(MONTHLY, update=("value",), compact=True)
+    warehouse.table(spec).replace(stored.selectExpr("*", "'inserted' AS action")).commit()
+    with settings(spark, NO_BROADCAST):
+        yield warehouse.table(spec)
+
+
+def test_an_upsert_does_not_shuffle_the_rows_that_it_keeps(spark, long_table, rows):
+    changes = rows((2, JANUARY, -2), (-1, FEBRUARY, -1)).drop("action")
+    with work_done(spark) as work:
+        write_upsert(long_table, changes, Run("test", NIGHT_1)).commit()
+    assert work["rows_shuffled"] < 1000
+    kept = [(n, n, "kept") for n in range(20_000) if n != 2]
+    expected = sorted([(-1, -1, "inserted"), (2, -2, "updated"), *kept])
+    assert records(long_table.tracked(), "id", "value", "action") == expected
+
+
+def test_a_compact_work_table_holds_the_same_rows_in_less_space(spark):
+    extreme = "IF(id % 2 = 0, 9223372036854775807, -9223372036854775807 - 1) AS extreme"
+    source = spark.range(50_000).selectExpr("id", "timestamp_micros(nullif(id, 7) * 1001) AS moment", extreme)
+    plain, compact = written(source), written_compactly(source)
+    sizes = [sum(Path(name[5:]).stat().st_size for name in table.inputFiles()) for table in (plain, compact)]
+    assert records(compact) == records(source) and sizes[1] < sizes[0] / 2
