@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starload.errors import ConstraintViolation
 from starload.operators.joins import absent_from, fits_broadcast
 from starload.operators.ordering import number_rows
+from starload.session import union_by_name
 from starload.specs import TableSpec
 
 # The lowest and highest feed position that a row has seen.
@@ -35,6 +36,7 @@ def upsert(
     load_time: datetime,
     id_order: Sequence[str] = (),
     ids_after: int | None = None,
+    in_key_ranges: bool = False,
 ) -> DataFrame:
     """The target after ``changes``, with an ``action`` per row: ``inserted``, ``updated`` or ``kept``.
 
@@ -46,9 +48,12 @@ def upsert(
     than what the row has seen undoes nothing.
 
     A small set of changes is broadcast, so that the target is never shuffled. A large one that brings its
-    ids meets the target in a single full outer join.
+    ids meets the target in a single full outer join. With ``in_key_ranges``, such a join is used at any size and
+    leaves each task a range of keys; the target must then hold each key once too, and no key may be null.
     """
     needs_ids = "id" in spec.columns and "id" not in changes.columns
+    if not needs_ids and in_key_ranges:
+        return _merge(target, changes, spec, load_time, "ranges")
     if not needs_ids and not fits_broadcast(changes):
         return _merge(target, changes, spec, load_time, "full")
 
@@ -61,7 +66,7 @@ def upsert(
 
 
 def _merge(target: DataFrame, changes: DataFrame, spec: TableSpec, load_time: datetime, how: str) -> DataFrame:
-    """The stored rows after their changes and, if ``how`` is ``full``, the new rows as well."""
+    """The stored rows after their changes and, if ``how`` is ``full`` or ``ranges``, the new rows as well."""
     columns = [*spec.columns, *(name for name in SEQUENCE_COLUMNS if name in target.columns)]
     supplied = [name for name in columns if name in changes.columns and name not in spec.key]
     incoming = changes.selectExpr(*spec.key, *(f"{name} AS _new_{name}" for name in supplied), "true AS _supplied")
@@ -77,10 +82,18 @@ def _merge(target: DataFrame, changes: DataFrame, spec: TableSpec, load_time: da
         return F.col(name)
 
     action = F.when(is_new, "inserted").when(F.col("_supplied"), "updated").otherwise("kept")
-    joined = target.withColumn("_stored", F.lit(True)).join(incoming, list(spec.key), how)
+    stored, key = target.withColumn("_stored", F.lit(True)), list(spec.key)
+    joined = _pair_in_ranges(stored, incoming, key) if how == "ranges" else stored.join(incoming, key, how)
     return joined.select(*map(merged, columns), action.alias("action"))
 
 
+def _pair_in_ranges(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The full outer join of two tables with distinct keys, shuffled by ranges of the key and not by its hash."""
+    both = union_by_name([left, right])
+    values = (F.first(name, ignorenulls=True).alias(name) for name in both.columns if name not in key)
+    return both.repartitionByRange(*key).groupBy(*key).agg(*values)
+
+
 def _overwrite_conditions(spec: TableSpec, supplied: Sequence[str]) -> dict[str, str]:
     """For each column of a stored row that a change can overwrite, the condition under which it does."""
     if "last_seq" not in supplied:

@@ -28,6 +28,7 @@ from starload.sources.extracts import Source
 from starload.sources.inbox import claim_rows
 from starload.sources.tables import Run, Table
 from starload.sources.warehouse import Warehouse
+from starload.specs import Grain
 
 # The parts of the fact key, date first: facts are numbered and stored in this order.
 FACT_GRAIN = ("id_dim_date", "id_dim_time", "id_dim_store", "id_dim_customer", "id_dim_article")
@@ -101,10 +102,11 @@ def write_facts(table: Table, numbered: DataFrame, run: Run) -> Table:
     refused sales go unused, which spares sorting the new facts a second time.
     """
     parts = (F.col(name) for name in (*(member.dimension_id for member in MEMBERS), "id_dim_date", "id_dim_time"))
+    grain = Grain(FACT_GRAIN, fact_key(*parts))
     facts = numbered.withColumns(
-        {"id": F.col("position") + table.highest_id(), "nk": fact_key(*parts), "value": F.col("price")}
+        {"id": F.col("position") + table.highest_id(), "nk": grain.text, "value": F.col("price")}
     )
-    return write_upsert(table, stamp(facts, run.load_time), run, is_sorted=True)
+    return write_upsert(table, stamp(facts, run.load_time), run, is_sorted=True, grain=grain)
 
 
 def left_out(keyed: DataFrame, *extra: str) -> DataFrame:

@@ -16,7 +16,7 @@ from starload.scratch import discarding_work_tables, written
 from starload.session import side_by_side, union_all
 from starload.sources.tables import Run, Table
 from starload.sources.warehouse import Warehouse
-from starload.specs import TableSpec
+from starload.specs import Grain, TableSpec
 
 _RECORD_FORMAT = {
     "ignoreNullFields": "false",
@@ -34,13 +34,15 @@ def write_upsert(
     set_on_all: Mapping[str, Column] | None = None,
     ids_after: int = 0,
     is_sorted: bool = False,
+    grain: Grain | None = None,
 ) -> Table:
     """Write, but do not commit, the table after ``changes``.
 
     That rewrites the table, or the parts that the changes touch, and nothing if there are none. ``set_on_all``
     overwrites columns of every row that is written. New ids exceed ``ids_after`` and all stored ones.
     ``is_sorted`` says that the changes come part by part, which spares a first load its shuffle. Where most
-    rows of large parts stay as they are, those are copied without being shuffled.
+    rows of large parts stay as they are, those are copied without being shuffled. Given its ``grain``, a large table
+    meets changes that bring their ids in one shuffle, which carries no key text and also gathers the rows by part.
     """
     spec, parts, ids_after = table.spec, None, max(table.highest_id(), ids_after)
     if table.exists and not set_on_all:
@@ -49,11 +51,15 @@ def write_upsert(
         if not parts and changes.isEmpty():
             return table
     stored, unchanged, overwritten = table.tracked(parts), None, dict(set_on_all or {})
-    if table.is_costly_to_gather(stored) and 2 * changes.count() < stored.count():
-        stored, unchanged = split_by_keys(stored, changes, spec.key)
+    is_large = table.is_costly_to_gather(stored)
+    by_grain = is_large and grain is not None
+    if is_large and 2 * changes.count() < stored.count():
+        stored, unchanged = split_by_keys(stored, changes, grain.columns if by_grain else spec.key)
         unchanged = unchanged.withColumn("action", F.lit("kept")).withColumns(overwritten)
-    rows = upsert(stored, changes, spec, run.load_time, id_order, ids_after)
-    return table.replace(rows.withColumns(overwritten), parts, is_sorted and not table.exists, unchanged)
+    if by_grain:
+        spec, overwritten = spec.keyed_by(grain), {spec.key[0]: grain.text, **overwritten}
+    rows = upsert(stored, changes, spec, run.load_time, id_order, ids_after, in_key_ranges=by_grain)
+    return table.replace(rows.withColumns(overwritten), parts, by_grain or (is_sorted and not table.exists), unchanged)
 
 
 def upsert_or_fail(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, load_time: datetime) -> None:

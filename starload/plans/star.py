@@ -94,8 +94,8 @@ def _id_map(member: Member, staged: DataFrame, dimension: DataFrame, match_on: M
     return same_ids(member, dimension) if match_on == "id" else ids_by_number(member, staged, dimension)
 
 
-def describe_facts(warehouse: Warehouse, *attributes: str) -> DataFrame:
-    """The facts with their members' numbers, and any attributes asked for, such as ``article_name``."""
+def describe_facts(warehouse: Warehouse, *attributes: str, facts: DataFrame | None = None) -> DataFrame:
+    """All facts, or the given ones, with their members' numbers and any attributes such as ``article_name``."""
 
     def columns_of(member: Member) -> DataFrame:
         labels = {name: f"{member.role}_{name}" for name in member.attributes}
@@ -103,4 +103,5 @@ def describe_facts(warehouse: Warehouse, *attributes: str) -> DataFrame:
         dimension = warehouse.read(member.dimension)
         return dimension.select(F.col("id").alias(member.dimension_id), F.col("nk").alias(member.feed_key), *wanted)
 
-    return star_join(warehouse.read(FACT_SALE), {member.dimension_id: columns_of(member) for member in MEMBERS})
+    facts = warehouse.read(FACT_SALE) if facts is None else facts
+    return star_join(facts, {member.dimension_id: columns_of(member) for member in MEMBERS})

@@ -172,11 +172,13 @@ def refresh_sale_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after loading the star, applying the sale feed to staging, and loading again."""
     source, warehouse = trial(spark, data_dir)
     star.load_sale_star(warehouse, warehouse, FIRST_LOAD)
-    first_ids = warehouse.read(FACT_SALE).select("nk", F.col("id").alias("first_run_id"))
+    first_ids = warehouse.read(FACT_SALE).select(*facts.FACT_GRAIN, F.col("id").alias("first_run_id"))
     stage_sales(source.read(SALE_FEED), warehouse, Run("load_stage", SECOND_LOAD))
     star.load_sale_star(warehouse, warehouse, SECOND_LOAD)
-    rows = star.describe_facts(warehouse).join(first_ids, "nk", "left")
-    return rows.select(*_FACT_GRAIN, "amount", "value", "created_at", "id", "first_run_id")
+    compared = warehouse.read(FACT_SALE).join(first_ids.hint("merge"), list(facts.FACT_GRAIN), "left")
+    details = ("amount", "value", "created_at", "id", "first_run_id")
+    rows = star.describe_facts(warehouse, facts=compared.select(*facts.FACT_GRAIN, *details))
+    return rows.select(*_FACT_GRAIN, *details)
 
 
 RELOADED_FACTS_SQL = f"""

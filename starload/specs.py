@@ -6,7 +6,7 @@ Parquet enforces none of these, so the loads read them from here and enforce the
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +44,14 @@ class Division:
         return F.coalesce(self.rule(F.col(self.column)), F.lit(0)).cast("bigint")
 
 
+@dataclass(frozen=True)
+class Grain:
+    """The ``columns`` that a table's key spells out as ``text``, led by the one that decides a row's part."""
+
+    columns: tuple[str, ...]
+    text: Column
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """One table.
@@ -86,6 +94,11 @@ class TableSpec:
     def schema(self) -> StructType:
         return StructType([StructField(field.name, field.type) for field in self.fields])
 
+    def keyed_by(self, grain: Grain) -> TableSpec:
+        """The table without its key, identified by the columns of which that is made."""
+        fields = tuple(field for field in self.fields if field.name not in self.key)
+        return replace(self, fields=fields, key=grain.columns)
+
     def check_schema(self, found: StructType) -> None:
         """Raise unless ``found`` has every declared column with its declared type."""
         types = {field.name: field.dataType.simpleString() for field in found}
