@@ -19,7 +19,7 @@ from starload.functions.clock import epoch_minute, local_day, minute_of_day
 from starload.functions.keys import date_key, fact_key, month_key, month_label, time_key
 from starload.model import FACT_SALE, MEMBERS, STAGE_SALE, Member
 from starload.operators.constraints import EXAMPLES_IN_ERROR, accepted, reject_where, rejected
-from starload.operators.joins import lookup, star_join
+from starload.operators.joins import lookup, matching, star_join
 from starload.operators.ordering import mark_crowded, number_by_key, number_rows
 from starload.operators.upsert import stamp
 from starload.plans.loading import commit_load, write_upsert
@@ -172,7 +172,9 @@ def retire_stale_facts(
     """
     table = warehouse.table(FACT_SALE)
     backed = accepted(screen_sales(staging.read(STAGE_SALE), id_maps, zone))
-    stale = written(table.read().join(backed, list(FACT_GRAIN), "anti").select(*FACT_SALE.columns))
+    # Only keys are compared; the few facts that turn out stale are fetched whole afterwards.
+    unbacked = written(table.read().select(*FACT_GRAIN).join(backed.hint("merge"), list(FACT_GRAIN), "anti"))
+    stale = written(matching(table.read(), unbacked, FACT_GRAIN).select(*FACT_SALE.columns))
 
     def remove() -> None:
         # Noted first, so that the ids of retired facts are not given out again.

@@ -212,8 +212,11 @@ class Table:
         parts = self.parts_of(*changed) if self.folders else None
         if self.exists and not parts and keys.isEmpty():
             return self
-        kept = self.tracked(parts).drop("action").join(keys, keys.columns, "anti")
-        return self.replace(kept.unionByName(rows, allowMissingColumns=True), parts)
+        stored, unchanged = self.tracked(parts).drop("action"), None
+        if self.is_costly_to_gather(stored):
+            stored, unchanged = split_by_keys(stored, keys, keys.columns)
+        kept = stored.join(keys, keys.columns, "anti")
+        return self.replace(kept.unionByName(rows, allowMissingColumns=True), parts, unchanged=unchanged)
 
     def append(self, rows: DataFrame) -> Table:
         """Add rows without looking at their keys. No rows add no folder.

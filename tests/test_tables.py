@@ -230,3 +230,10 @@ def test_a_compact_work_table_holds_the_same_rows_in_less_space(spark):
     plain, compact = written(source), written_compactly(source)
     sizes = [sum(Path(name[5:]).stat().st_size for name in table.inputFiles()) for table in (plain, compact)]
     assert records(compact) == records(source) and sizes[1] < sizes[0] / 2
+
+
+def test_a_removal_does_not_shuffle_the_rows_that_it_keeps(spark, long_table, rows):
+    with work_done(spark) as work:
+        long_table.merge(rows(), removed=rows((0, JANUARY, 0), (1, FEBRUARY, 1))).commit()
+    assert work["rows_shuffled"] < 1000
+    assert records(long_table.read(), "id") == list(range(2, 20_000))
