@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from starload.scratch import written
 _SLICES_PER_PARTITION = 16
 # A bitmap of keys has at most 2^22 words of 64 bits.
 _BITMAP_WORD_BITS = 22
+# An id map is broadcast as arrays if its numbers take at most so many bytes.
+_PACKED_BYTES = 1 << 27
+_IDS_PER_ARRAY = 64
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -38,8 +41,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 
 def star_join(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
-    """``lookup`` in several tables, each on the column of ``rows`` under which it is listed."""
-    return _join_all(rows, {(column,): table for column, table in tables.items()}, how)
+    """``lookup`` in several tables, each on the column of ``rows`` under which it is listed.
+
+    A table that only maps one id to another takes a fraction of the memory as arrays that it takes as rows. Up to
+    a counted, fixed size it is broadcast in that form, unless broadcasts are off, which spares ``rows`` a shuffle.
+    """
+    packed = {column: find for column, table in tables.items() if (find := _packed_lookup(rows, table, column, how))}
+    joined = _join_all(rows, {(column,): table for column, table in tables.items() if column not in packed}, how)
+    if not packed:
+        return joined
+    for find in packed.values():
+        joined = find(joined)
+    added = (name for table in tables.values() for name in table.columns)
+    return joined.select(*dict.fromkeys([*reversed(list(tables)), *rows.columns, *added]))
 
 
 def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -114,6 +128,39 @@ def _join_all(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str) -> Dat
     return rows
 
 
+def _packed_lookup(rows: DataFrame, table: DataFrame, column: str, how: str) -> Callable[[DataFrame], DataFrame] | None:
+    """A join with ``table`` that broadcasts it as short arrays; none unless it is an id map for which that pays."""
+    is_id_map = [kind for _, kind in table.dtypes] == ["bigint"] * 2 and (column, "bigint") in rows.dtypes
+    may_broadcast = table.sparkSession._jconf.autoBroadcastJoinThreshold() > 0
+    if not (is_id_map and may_broadcast and how in ("inner", "left")) or fits_broadcast(table) or _has_join(table):
+        return None
+    (target,) = set(table.columns) - {column}
+    pairs = table.select(column, target).toDF("key", "value").where("key IS NOT NULL")
+    needs_long = (f"any({name} IS DISTINCT FROM try_cast({name} AS int))" for name in pairs.columns)
+    count, *is_long = pairs.selectExpr("count(*)", *needs_long).first()
+    if count * sum(8 if long else 4 for long in is_long) > _PACKED_BYTES:
+        return None
+    key_type, value_type = ("bigint" if long else "int" for long in is_long)
+    slots = count // _IDS_PER_ARRAY + 1
+    pair = F.struct(F.col("key").cast(key_type).alias("key"), F.col("value").cast(value_type).alias("value"))
+    arrays = written(
+        pairs.groupBy(F.pmod(F.xxhash64("key"), slots).alias("_slot"))
+        .agg(F.collect_list(pair).alias("pairs"))
+        .selectExpr("_slot", "pairs.key AS _keys", "pairs.value AS _values")
+    )
+    # A repeated key has several matches, which only a plain join returns.
+    if not arrays.where("size(array_distinct(_keys)) < size(_keys)").isEmpty():
+        return None
+    place = F.array_position("_keys", F.col(column).try_cast(key_type)).cast("int")
+
+    def find(source: DataFrame) -> DataFrame:
+        found = source.join(F.broadcast(arrays), F.pmod(F.xxhash64(column), slots) == F.col("_slot"), "left")
+        found = found.where(place > 0) if how == "inner" else found
+        return found.withColumn(target, F.get("_values", place - 1).cast("bigint")).drop(*arrays.columns)
+
+    return find
+
+
 def _has_join(rows: DataFrame) -> bool:
     return re.search(r"^[ :+-]*Join ", rows._jdf.queryExecution().optimizedPlan().toString(), re.MULTILINE) is not None
 

@@ -6,7 +6,7 @@ Each range then needs only one number from the others: the total of the ranges b
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starload.functions.literals import long_array
 from starload.operators.frequencies import hot_keys
 from starload.operators.joins import fits_broadcast
-from starload.scratch import written
+from starload.scratch import written, written_compactly
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
@@ -56,7 +56,7 @@ def number_by_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame
         .withColumn("is_shared", F.col("is_shared") | (F.count("*").over(Window.partitionBy(*group)) > 1))
         .sortWithinPartitions(*group)
     )
-    return _number_in_place(flagged.drop("_apart"), "position")
+    return _number_in_place(flagged.drop("_apart"), "position", written_compactly)
 
 
 def running_total(rows: DataFrame, order_by: Sequence[str | Column], **amounts: Column) -> DataFrame:
@@ -68,15 +68,15 @@ def running_total(rows: DataFrame, order_by: Sequence[str | Column], **amounts:
     return ranged.withColumns(totals).drop("_range")
 
 
-def _number_in_place(ordered: DataFrame, name: str) -> DataFrame:
+def _number_in_place(ordered: DataFrame, name: str, write: Callable[[DataFrame], DataFrame] = written) -> DataFrame:
     in_range = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
-    ranged = _fix_ranges(ordered.withColumn(name, in_range))
+    ranged = _fix_ranges(ordered.withColumn(name, in_range), write)
     (before,) = _totals_of_earlier_ranges(ranged, [F.count("*")])
     return ranged.withColumn(name, before + F.col(name)).drop("_range")
 
 
-def _fix_ranges(ranged: DataFrame) -> DataFrame:
-    return written(ranged.withColumn("_range", F.spark_partition_id()))
+def _fix_ranges(ranged: DataFrame, write: Callable[[DataFrame], DataFrame] = written) -> DataFrame:
+    return write(ranged.withColumn("_range", F.spark_partition_id()))
 
 
 def _totals_of_earlier_ranges(ranged: DataFrame, aggregates: Sequence[Column]) -> list[Column]:

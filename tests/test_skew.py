@@ -120,3 +120,16 @@ def test_a_small_table_is_not_searched_for_crowded_keys(spark):
             marked = mark_crowded(rows, ["key"])
         assert work["rows_read"] == 0
         assert records(number_by_key(marked, ["key"], row_id="id").where("is_shared"), "id") == list(range(3000))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize(
+    ("key", "is_shuffled"), [("id * 3", False), ("IF(id = 5, 1L << 40, nullif(id, 7))", False), ("id DIV 2", True)]
+)
+def test_an_id_map_beyond_the_broadcast_limit_spares_the_rows_a_shuffle(spark, how, key, is_shuffled):
+    rows = spark.range(ROWS).selectExpr("id", "IF(id = 5, 1L << 40, nullif(id, 9)) AS key")
+    ids = spark.range(2000).selectExpr(f"{key} AS key", f"nullif(-({key}), -3) AS found")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}), work_done(spark) as work:
+        found = records(star_join(rows, {"key": ids}, how))
+    assert found == records(rows.join(ids, "key", how))
+    assert (work["rows_shuffled"] >= ROWS) == is_shuffled
