@@ -56,6 +56,13 @@ def star_join(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inne
     return joined.select(*dict.fromkeys([*reversed(list(tables)), *rows.columns, *added]))
 
 
+def lookup_each(
+    rows: DataFrame, tables: Mapping[str, DataFrame], condense: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
+    """A left ``lookup`` on each listed column. ``condense`` then reduces what it found, before the next shuffle."""
+    return _join_all(rows, {(column,): table for column, table in tables.items()}, "left", condense)
+
+
 def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which a key may be hot on either side or on both, as at the hub of a graph.
 
@@ -110,7 +117,9 @@ def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFr
     return rows.join(stored if fits_broadcast(stored) else matching(stored, rows, key), list(key), "anti")
 
 
-def _join_all(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str) -> DataFrame:
+def _join_all(
+    rows: DataFrame, tables: Mapping[Key, DataFrame], how: str, condense: Callable[..., DataFrame] | None = None
+) -> DataFrame:
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     large = [key for key, table in tables.items() if not fits_broadcast(table)]
@@ -125,6 +134,8 @@ def _join_all(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str) -> Dat
             rows = spread.join(repeated, [*key, "_salt"], how).drop("_salt")
         else:
             rows = rows.join(table, list(key), how)
+        if condense:
+            rows = condense(rows, *key)
     return rows
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.joins import lookup
+from starload.operators.joins import lookup, lookup_each
 from starload.operators.ordering import number_rows, running_total
+from starload.scratch import written, written_compactly
 from starload.session import union_by_name
 
+# Up to this many versions of a key are kept in one row.
+_SHORT_HISTORY = 64
+
 
 def versions(states: DataFrame, key: str, order: str, attributes: Sequence[str]) -> DataFrame:
     """The states that differ from their key's previous one, numbered, each valid until the next.
@@ -40,16 +44,57 @@ def versions(states: DataFrame, key: str, order: str, attributes: Sequence[str])
     )
 
 
-def valid_at(events: DataFrame, periods: DataFrame, key: Sequence[str], moment: str, event_id: str) -> DataFrame:
-    """Add to each event the ``id`` of its key's version that was valid at a ``moment``; null if the key has none.
+def valid_at(events: DataFrame, periods: Mapping[str, DataFrame], moment: str, event_id: str) -> DataFrame:
+    """Add to each event, as ``<key>_id`` for every listed key column, the version that was valid at a ``moment``.
+
+    ``periods`` are ``versions`` of that key with a positive ``id``; a first version counts from the beginning of time.
+    The id is null if the key has no version or the event no moment. Each version adds its id where it starts and takes
+    it back where it ends, so the sum up to the moment is the answer. An event looks up a short history whole. From
+    its first change on, a long one is summed by a running total, which never pairs a key's events with all versions.
 
-    ``periods`` are ``versions`` with a positive ``id``; a first version counts from the beginning of time. Each
-    version adds its id where it starts and takes it back where it ends, so a running total in order of key and time
-    is the answer. Unlike a range join, that never pairs a busy key's events with all of its versions.
+    The result is written out, so it may be read several times.
     """
-    starts = periods.select(*key, F.expr("IF(version > 1, valid_from, NULL)").alias(moment), F.col("id").alias("_step"))
-    ends = periods.select(*key, F.col("valid_to").alias(moment), (-F.col("id")).alias("_step"))
+    spans = {
+        key: rows.selectExpr(key, "id", "IF(version > 1, valid_from, NULL) AS valid_from", "valid_to")
+        for key, rows in periods.items()
+    }
+    outline = (
+        (F.count("*") > _SHORT_HISTORY).alias("_busy"),
+        F.sum(F.when(F.col("valid_from").isNull(), F.col("id"))).alias("_first_id"),
+        F.min(F.least("valid_from", "valid_to")).alias("_first_change"),
+    )
+    busy = {key: written(rows.groupBy(key).agg(*outline).where("_busy")) for key, rows in spans.items()}
+
+    def histories(key: str) -> DataFrame:
+        history = F.collect_list(F.struct("id", "valid_from", "valid_to")).alias("_history")
+        return written(union_by_name([lookup(spans[key], busy[key], key, "anti").groupBy(key).agg(history), busy[key]]))
+
+    def add_span(total: Column, span: Column) -> Column:
+        begun = F.when(span["valid_from"] > F.col(moment), 0).otherwise(span["id"])
+        return total + begun - F.when(span["valid_to"] <= F.col(moment), span["id"]).otherwise(0)
+
+    def pick(found: DataFrame, key: str) -> DataFrame:
+        # Null stands for a sum that the running total has yet to give.
+        total = F.coalesce(F.aggregate("_history", F.lit(0).cast("bigint"), add_span), F.lit(0))
+        total = F.when(F.col(moment).isNull(), 0).when(F.col("_busy").isNull(), total)
+        total = total.when(F.col(moment) < F.col("_first_change"), F.col("_first_id"))
+        return found.withColumn(f"{key}_id", total).drop("_history", "_busy", "_first_id", "_first_change")
+
+    tied = written_compactly(lookup_each(events, {key: histories(key) for key in spans}, pick))
+    for key, rows in spans.items():
+        if not busy[key].isEmpty():
+            name = f"{key}_id"
+            waiting = tied.where(F.col(name).isNull()).drop(name)
+            summed = _running_ids(waiting, lookup(rows, busy[key], key, "semi"), key, moment, event_id)
+            tied = tied.where(F.col(name).isNotNull()).unionByName(written_compactly(summed))
+    return tied.withColumns({f"{key}_id": F.nullif(f"{key}_id", F.lit(0)) for key in spans})
+
+
+def _running_ids(events: DataFrame, spans: DataFrame, key: str, moment: str, event_id: str) -> DataFrame:
+    starts = spans.select(key, F.col("valid_from").alias(moment), F.col("id").alias("_step"))
+    ends = spans.select(key, F.col("valid_to").alias(moment), (-F.col("id")).alias("_step"))
+    # A version that never ends is taken back after all events of its key, so that the next key starts from zero.
     never = F.col(moment).isNull() & (F.col("_step") < 0)
-    order = [*key, never, moment, F.col("_step").isNull(), event_id]
-    totals = running_total(union_by_name([events, starts, ends]), order, id=F.coalesce("_step", F.lit(0)))
-    return totals.where("_step IS NULL").select(*events.columns, F.nullif("id", F.lit(0)).alias("id"))
+    order = [key, never, moment, F.col("_step").isNull(), event_id]
+    steps = {f"{key}_id": F.coalesce("_step", F.lit(0))}
+    return running_total(union_by_name([events, starts, ends]), order, **steps).where("_step IS NULL").drop("_step")

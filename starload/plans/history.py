@@ -19,8 +19,8 @@ from starload.operators.joins import star_join
 from starload.operators.versions import valid_at, versions
 from starload.plans.loading import commit_load, set_aside, write_upsert
 from starload.plans.staging import screen_sale_rows
-from starload.scratch import discarding_work_tables, written
-from starload.session import side_by_side, union_all, union_by_name
+from starload.scratch import discarding_work_tables, written, written_compactly
+from starload.session import side_by_side, union_by_name
 from starload.sources.extracts import Source
 from starload.sources.tables import Run
 from starload.sources.warehouse import Warehouse
@@ -37,6 +37,7 @@ SALE_HISTORY = TableSpec(
         number("value"),
     ),
     key=("nk",),
+    compact=True,
 )
 
 
@@ -70,18 +71,18 @@ def load_star_history(source: Source, warehouse: Warehouse, load_time: datetime,
     dimensions = (partial(_load_versions, member, source, warehouse, run) for member in MEMBERS)
     sales, *_ = side_by_side(warehouse.spark, [partial(_current_sales, source, warehouse, run), *dimensions])
 
-    periods = union_all(
-        warehouse.read(versioned_dimension(member)).selectExpr(
-            f"{role} AS role", "nk AS member", "id", "version_number AS version", "valid_from", "valid_to"
+    periods = {
+        member.feed_key: warehouse.read(versioned_dimension(member)).selectExpr(
+            f"nk AS {member.feed_key}", "id", "version_number AS version", "valid_from", "valid_to"
         )
-        for role, member in enumerate(MEMBERS)
-    )
-    roles = F.posexplode(F.array(*(member.feed_key for member in MEMBERS))).alias("role", "member")
-    tied = valid_at(sales.select("nk", "sale_date", roles).dropna(), periods, ["role", "member"], "sale_date", "nk")
-    ids = (F.expr(f"max(IF(role = {n}, id, NULL)) AS {member.dimension_id}") for n, member in enumerate(MEMBERS))
+        for member in MEMBERS
+    }
+    # A sale without a number is tied to nothing.
+    ids = (f"IF(nk IS NULL, NULL, {member.feed_key}_id) AS {member.dimension_id}" for member in MEMBERS)
+    tied = valid_at(sales, periods, "sale_date", "nk").selectExpr(*sales.columns, *ids)
     orphan = F.expr(" OR ".join(f"{member.dimension_id} IS NULL" for member in MEMBERS))
     reason = F.when(F.col("sale_date").isNull(), "no_date").when(orphan, "orphan")
-    facts = written(sales.join(tied.groupBy("nk").agg(*ids), "nk", "left").withColumn("reason", reason))
+    facts = tied.withColumn("reason", reason)
     commit_load(warehouse, table, partial(table.replace, accepted(facts)), rejected(facts), "nk", run)
 
 
@@ -129,4 +130,4 @@ def _current_sales(source: Source, warehouse: Warehouse, run: Run) -> DataFrame:
     current = log.groupBy("nk").agg(
         F.min_by("sale_date", order).alias("sale_date"), F.max_by(F.struct(*last), order).alias("last")
     )
-    return written(current.select("nk", "sale_date", "last.*").withColumnRenamed("price", "value"))
+    return written_compactly(current.select("nk", "sale_date", "last.*").withColumnRenamed("price", "value"))

@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from starload.model import FACT_SALE, STAGE_SALE
+from starload.operators.versions import valid_at
 from starload.plans import facts
 from starload.sources.tables import Run
 from tests.builders import NIGHT_1, NIGHT_2, at, members, records, sale, settings, work_done
@@ -37,3 +38,30 @@ def test_a_reload_shuffles_stored_and_incoming_facts_once(spark, extracts, wareh
         *((*fact, 2, NIGHT_2, "updated") for fact in others),
         (2 * SALES, "1.1.1.20090728.0800", 2, NIGHT_2, "inserted"),
     ]
+
+
+def test_events_find_their_versions_in_one_shuffle_unless_the_history_is_long(spark):
+    lengths = {-1: 70, 0: 200, 1: 1, 2: 3}
+    periods = spark.createDataFrame(
+        [(key, n, n == length) for key, length in lengths.items() for n in range(1, length + 1)],
+        "key bigint, version int, is_last boolean",
+    ).selectExpr(
+        "*",
+        "(key + 1) * 1000 + version AS id",
+        "timestamp_seconds(version * 20) AS valid_from",
+        "IF(is_last, NULL, timestamp_seconds(version * 20 + 20)) AS valid_to",
+    )
+    events = [(n, n % 3 + 1 if n % 100 else -(n // 100 % 2), n) for n in range(SALES)]
+    events += [(-1, 0, None), (-2, 2, None), (-3, None, 5), (-4, 0, 39), (-5, 0, 40)]
+    rows = spark.createDataFrame(events, "event bigint, key bigint, second bigint")
+    with work_done(spark) as work:
+        tied = valid_at(rows.selectExpr("*", "timestamp_seconds(second) AS at"), {"key": periods}, "at", "event")
+        found = records(tied, "event", "key_id")
+
+    def expected(key: int | None, second: int | None) -> int | None:
+        if key not in lengths or second is None:
+            return None
+        return (key + 1) * 1000 + min(max(second // 20, 1), lengths[key])
+
+    assert found == sorted((event, expected(key, second)) for event, key, second in events)
+    assert work["rows_shuffled"] < 1.6 * SALES
