@@ -19,6 +19,15 @@ from starload.scratch import written, written_compactly
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
+_ROWS_PER_RANGE = 1_000_000
+
+
+def in_ranges(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    """Divide about ``row_count`` rows by ranges of a key: more than the session's, if those would be large to sort."""
+    needed = row_count // _ROWS_PER_RANGE
+    if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartitionByRange(needed, *key)
+    return rows.repartitionByRange(*key)
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str | Column], name: str = "position") -> DataFrame:
@@ -43,16 +52,16 @@ def mark_crowded(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return marked.drop("_key").fillna({"is_shared": False})
 
 
-def number_by_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+def number_by_key(rows: DataFrame, key: Sequence[str], row_id: str, row_count: int = 0) -> DataFrame:
     """Sort by ``key``, add each row's ``position``, and set ``is_shared`` where another row has the same key.
 
     One shuffle does all three. Rows that arrive with ``is_shared`` set, as from ``mark_crowded``, need not
-    meet the others of their key, and are spread by ``row_id`` instead of making one huge window.
+    meet the others of their key, and are spread by ``row_id`` instead of making one huge window. A rough
+    ``row_count`` keeps the ranges small.
     """
     group = [*key, "_apart"]
     flagged = (
-        rows.withColumn("_apart", F.when(F.col("is_shared"), F.col(row_id)))
-        .repartitionByRange(*group)
+        in_ranges(rows.withColumn("_apart", F.when(F.col("is_shared"), F.col(row_id))), group, row_count)
         .withColumn("is_shared", F.col("is_shared") | (F.count("*").over(Window.partitionBy(*group)) > 1))
         .sortWithinPartitions(*group)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starload.errors import ConstraintViolation
 from starload.operators.joins import absent_from, fits_broadcast
-from starload.operators.ordering import number_rows
+from starload.operators.ordering import in_ranges, number_rows
 from starload.session import union_by_name
 from starload.specs import TableSpec
 
@@ -91,7 +91,7 @@ def _pair_in_ranges(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Da
     """The full outer join of two tables with distinct keys, shuffled by ranges of the key and not by its hash."""
     both = union_by_name([left, right])
     values = (F.first(name, ignorenulls=True).alias(name) for name in both.columns if name not in key)
-    return both.repartitionByRange(*key).groupBy(*key).agg(*values)
+    return in_ranges(both, key, both.count()).groupBy(*key).agg(*values)
 
 
 def _overwrite_conditions(spec: TableSpec, supplied: Sequence[str]) -> dict[str, str]:

@@ -19,7 +19,7 @@ from starload.functions.clock import epoch_minute, local_day, minute_of_day
 from starload.functions.keys import date_key, fact_key, month_key, month_label, time_key
 from starload.model import FACT_SALE, MEMBERS, STAGE_SALE, Member
 from starload.operators.constraints import EXAMPLES_IN_ERROR, accepted, reject_where, rejected
-from starload.operators.joins import lookup, matching, star_join
+from starload.operators.joins import fits_broadcast, lookup, matching, star_join
 from starload.operators.ordering import mark_crowded, number_by_key, number_rows
 from starload.operators.upsert import stamp
 from starload.plans.loading import commit_load, write_upsert
@@ -84,7 +84,8 @@ def screen_sales(sales: DataFrame, id_maps: IdMaps, zone: str = "UTC", within: S
     keyed = key_sales(probed, id_maps, zone, keep=["is_shared", *within])
     # Sales that lack a part of their key all look alike, so they too are kept from meeting in one task.
     keyed = keyed.withColumn("is_shared", F.expr("is_shared OR reason IS NOT NULL"))
-    numbered = number_by_key(keyed, [*FACT_GRAIN, *within], row_id="id")
+    row_count = 0 if fits_broadcast(sales) else sales.count()
+    numbered = number_by_key(keyed, [*FACT_GRAIN, *within], row_id="id", row_count=row_count)
     return reject_where(numbered, F.col("is_shared"), "collision").drop("is_shared")
 
 

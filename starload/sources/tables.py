@@ -31,13 +31,15 @@ from starload.functions.literals import quoted_name, quoted_text
 from starload.operators.joins import fits_broadcast, split_by_keys
 from starload.operators.upsert import SEQUENCE_COLUMNS, highest_id
 from starload.scratch import write_compactly
-from starload.session import no_rows, union_all, union_by_name
+from starload.session import no_rows, union_all, union_by_name, using_setting
 from starload.sources.buckets import read_bucketed, write_bucketed
 from starload.specs import TableSpec
 
 # Beyond this many small folders, an append merges them.
 _FEW_FOLDERS = 8
 _SMALL_FOLDER_ROWS = 1_000_000
+# A task writes up to this many parts side by side. Only with more does it have to sort its rows by part.
+_OPEN_PARTS = 16
 _FOLDER_OF_FILE = r"/(v\d{8}-\w{8}(?:/[^/]+)?)/[^/]+$"
 
 _log = logging.getLogger(__name__)
@@ -194,7 +196,8 @@ class Table:
             return self
         rows, *copied = (side.withColumn(division.name, division.part()) for side in sides)
         gathered = rows if is_sorted or version.buckets else rows.hint("rebalance", division.name)
-        folder = self._write(union_by_name([gathered, *copied]))
+        with using_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_PARTS)):
+            folder = self._write(union_by_name([gathered, *copied]))
         names = filesystem.matching_names(self.spark, f"{self.location}/{folder}/{division.name}=*")
         replaced = {*(parts or ()), *map(_part_of, names)}
         untouched = [name for name in version.folders if _part_of(name) not in replaced]

@@ -113,7 +113,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[dict[str, int]]:
-    """After the block, the ``rows_read`` from storage and the ``rows_shuffled`` by the stages that ran in it."""
+    """After the block, the ``rows_read`` from storage, the ``rows_shuffled`` and the ``memory`` of its stages."""
     context, work, tag = spark.sparkContext, {}, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -127,3 +127,4 @@ def work_done(spark: SparkSession) -> Iterator[dict[str, int]]:
     stages = [scheduler.statusStore().lastStageAttempt(number) for number in numbers]
     work["rows_read"] = sum(stage.inputRecords() for stage in stages)
     work["rows_shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    work["memory"] = sum(stage.peakExecutionMemory() for stage in stages)

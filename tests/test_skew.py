@@ -133,3 +133,10 @@ def test_an_id_map_beyond_the_broadcast_limit_spares_the_rows_a_shuffle(spark, h
         found = records(star_join(rows, {"key": ids}, how))
     assert found == records(rows.join(ids, "key", how))
     assert (work["rows_shuffled"] >= ROWS) == is_shuffled
+
+
+def test_many_rows_are_sorted_in_more_ranges_than_the_session_has(spark):
+    rows = spark.range(ROWS).selectExpr("id", "id % 1000 = 0 AS is_shared")
+    numbered = number_by_key(rows, ["id"], row_id="id", row_count=40_000_000)
+    assert largest_share(numbered, F.input_file_name()) < 0.06
+    assert records(numbered, "id", "position") == [(n, n + 1) for n in range(ROWS)]

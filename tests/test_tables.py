@@ -237,3 +237,12 @@ def test_a_removal_does_not_shuffle_the_rows_that_it_keeps(spark, long_table, ro
         long_table.merge(rows(), removed=rows((0, JANUARY, 0), (1, FEBRUARY, 1))).commit()
     assert work["rows_shuffled"] < 1000
     assert records(long_table.read(), "id") == list(range(2, 20_000))
+
+
+def test_rows_that_come_part_by_part_are_written_without_being_held_in_memory(spark, warehouse):
+    stored = spark.range(20_000).selectExpr("id", f"{JANUARY} + id DIV 7000 * 100 AS day", "id AS value")
+    with work_done(spark) as work:
+        warehouse.table(MONTHLY).replace(stored, is_sorted=True).commit()
+    assert work["memory"] == 0
+    assert records(warehouse.table(MONTHLY).read([200902]), "id") == list(range(7000, 14_000))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
