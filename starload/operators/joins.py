@@ -107,14 +107,23 @@ def split_by_keys(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tu
     return table.join(F.broadcast(bitmap), is_marked, "semi"), table.join(F.broadcast(bitmap), is_marked, "anti")
 
 
-def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+def has_about_as_many_keys(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> bool:
+    """Whether the keys of ``rows`` take at least half the space of a table's, by an estimate that no join inflates."""
+    own, stored = (side.select(*key)._jdf.queryExecution().optimizedPlan().stats() for side in (rows, table))
+    return not _has_join(rows) and 2 * own.sizeInBytes() >= stored.sizeInBytes()
+
+
+def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str], pick_first: bool = True) -> DataFrame:
     """The rows whose key a table lacks.
 
     Spark can only broadcast the right side of an anti join. So when the table is large, the rows first pick out
-    their matches, and it is scanned but not shuffled.
+    their matches, and it is scanned but not shuffled. That reads the rows up to three times; turn off ``pick_first``
+    where the table is not much larger than they are.
     """
     stored = table.select(*key)
-    return rows.join(stored if fits_broadcast(stored) else matching(stored, rows, key), list(key), "anti")
+    if pick_first and not fits_broadcast(stored):
+        stored = matching(stored, rows, key)
+    return rows.join(stored, list(key), "anti")
 
 
 def _join_all(

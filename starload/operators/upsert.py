@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.errors import ConstraintViolation
-from starload.operators.joins import absent_from, fits_broadcast
+from starload.operators.joins import absent_from, fits_broadcast, has_about_as_many_keys
 from starload.operators.ordering import in_ranges, number_rows
 from starload.session import union_by_name
 from starload.specs import TableSpec
@@ -37,6 +37,7 @@ def upsert(
     id_order: Sequence[str] = (),
     ids_after: int | None = None,
     in_key_ranges: bool = False,
+    row_count: int | None = None,
 ) -> DataFrame:
     """The target after ``changes``, with an ``action`` per row: ``inserted``, ``updated`` or ``kept``.
 
@@ -49,23 +50,26 @@ def upsert(
 
     A small set of changes is broadcast, so that the target is never shuffled. A large one that brings its
     ids meets the target in a single full outer join. With ``in_key_ranges``, such a join is used at any size and
-    leaves each task a range of keys; the target must then hold each key once too, and no key may be null.
+    leaves each task a range of keys; the target must then hold each key once too, and no key may be null. The ranges
+    are sized by the ``row_count`` of both sides together, which takes a pass over them unless it is given.
     """
     needs_ids = "id" in spec.columns and "id" not in changes.columns
     if not needs_ids and in_key_ranges:
-        return _merge(target, changes, spec, load_time, "ranges")
+        return _merge(target, changes, spec, load_time, "ranges", row_count)
     if not needs_ids and not fits_broadcast(changes):
         return _merge(target, changes, spec, load_time, "full")
 
     stored = _merge(target, changes, spec, load_time, "left")
-    new = absent_from(changes, target, spec.key)
+    new = absent_from(changes, target, spec.key, pick_first=not has_about_as_many_keys(changes, target, spec.key))
     if needs_ids:
         new = assign_ids(new, [*id_order, *spec.key], highest_id(target) if ids_after is None else ids_after)
     new = apply_defaults(new, spec, load_time).withColumn("action", F.lit("inserted"))
     return stored.unionByName(new.drop(*set(new.columns) - set(stored.columns)), allowMissingColumns=True)
 
 
-def _merge(target: DataFrame, changes: DataFrame, spec: TableSpec, load_time: datetime, how: str) -> DataFrame:
+def _merge(
+    target: DataFrame, changes: DataFrame, spec: TableSpec, load_time: datetime, how: str, row_count: int | None = None
+) -> DataFrame:
     """The stored rows after their changes and, if ``how`` is ``full`` or ``ranges``, the new rows as well."""
     columns = [*spec.columns, *(name for name in SEQUENCE_COLUMNS if name in target.columns)]
     supplied = [name for name in columns if name in changes.columns and name not in spec.key]
@@ -83,15 +87,15 @@ def _merge(target: DataFrame, changes: DataFrame, spec: TableSpec, load_time: da
 
     action = F.when(is_new, "inserted").when(F.col("_supplied"), "updated").otherwise("kept")
     stored, key = target.withColumn("_stored", F.lit(True)), list(spec.key)
-    joined = _pair_in_ranges(stored, incoming, key) if how == "ranges" else stored.join(incoming, key, how)
+    joined = _pair_in_ranges(stored, incoming, key, row_count) if how == "ranges" else stored.join(incoming, key, how)
     return joined.select(*map(merged, columns), action.alias("action"))
 
 
-def _pair_in_ranges(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+def _pair_in_ranges(left: DataFrame, right: DataFrame, key: Sequence[str], row_count: int | None) -> DataFrame:
     """The full outer join of two tables with distinct keys, shuffled by ranges of the key and not by its hash."""
     both = union_by_name([left, right])
     values = (F.first(name, ignorenulls=True).alias(name) for name in both.columns if name not in key)
-    return in_ranges(both, key, both.count()).groupBy(*key).agg(*values)
+    return in_ranges(both, key, both.count() if row_count is None else row_count).groupBy(*key).agg(*values)
 
 
 def _overwrite_conditions(spec: TableSpec, supplied: Sequence[str]) -> dict[str, str]:

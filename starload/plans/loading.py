@@ -53,12 +53,19 @@ def write_upsert(
     stored, unchanged, overwritten = table.tracked(parts), None, dict(set_on_all or {})
     is_large = table.is_costly_to_gather(stored)
     by_grain = is_large and grain is not None
-    if is_large and 2 * changes.count() < stored.count():
-        stored, unchanged = split_by_keys(stored, changes, grain.columns if by_grain else spec.key)
-        unchanged = unchanged.withColumn("action", F.lit("kept")).withColumns(overwritten)
+    row_count = None
+    if is_large:
+        change_count, stored_count = sum(parts.values()) if parts else changes.count(), table.row_count(parts)
+        if 2 * change_count < stored_count:
+            affected, unchanged = split_by_keys(stored, changes, grain.columns if by_grain else spec.key)
+            # The upsert reads these rows more than once, and would search the whole table for them each time.
+            stored = written(affected)
+            unchanged = unchanged.withColumn("action", F.lit("kept")).withColumns(overwritten)
+        else:
+            row_count = change_count + stored_count
     if by_grain:
         spec, overwritten = spec.keyed_by(grain), {spec.key[0]: grain.text, **overwritten}
-    rows = upsert(stored, changes, spec, run.load_time, id_order, ids_after, in_key_ranges=by_grain)
+    rows = upsert(stored, changes, spec, run.load_time, id_order, ids_after, by_grain, row_count)
     return table.replace(rows.withColumns(overwritten), parts, by_grain or (is_sorted and not table.exists), unchanged)
 
 

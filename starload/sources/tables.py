@@ -158,12 +158,18 @@ class Table:
         untouched = [name for name in self.folders if _version_of(name) < self.version]
         return self.read().count() if self._is_seed() else sum(self._row_counts(untouched))
 
-    def parts_of(self, *tables: DataFrame) -> set[int] | None:
-        """The parts that some rows fall into; none if the table is not divided."""
+    def row_count(self, parts: Collection[int] | None = None) -> int:
+        """The number of rows in the whole table or in some parts, from the counts that it keeps per folder."""
+        folders = [name for name in self.folders if parts is None or _part_of(name) in parts]
+        return self.read().count() if self._is_seed() else sum(self._row_counts(folders))
+
+    def parts_of(self, rows: DataFrame, *others: DataFrame) -> dict[int, int] | None:
+        """The parts that any given row falls into, each with its number of ``rows``; none if the table is undivided."""
         if self.spec.division is None:
             return None
-        parts = union_all(rows.select(self.spec.division.part()) for rows in tables)
-        return {part for (part,) in parts.distinct().collect()}
+        part = self.spec.division.part()
+        sides = [rows.select(part, F.lit(1)), *(other.select(part, F.lit(0)) for other in others)]
+        return dict(union_all(sides).toDF("part", "counted").groupBy("part").sum("counted").collect())
 
     def highest_id(self) -> int:
         """The highest id ever stored."""

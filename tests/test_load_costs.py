@@ -1,4 +1,4 @@
-"""How often large loads shuffle their sales. All names are made up."""
+"""How often large loads read and shuffle their sales. All names are made up."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ from datetime import timedelta
 
 import pytest
 
-from starload.model import FACT_SALE, STAGE_SALE
+from starload.model import CUSTOMER, FACT_SALE, SALE_FEED, STAGE_SALE
 from starload.operators.versions import valid_at
 from starload.plans import facts
+from starload.plans.dimensions import write_dimension
+from starload.plans.staging import stage_sales
 from starload.sources.tables import Run
-from tests.builders import NIGHT_1, NIGHT_2, at, members, records, sale, settings, work_done
+from tests.builders import NIGHT_1, NIGHT_2, at, fed_sale, members, records, sale, settings, work_done
 
 SALES = 5000
 
@@ -40,6 +42,44 @@ def test_a_reload_shuffles_stored_and_incoming_facts_once(spark, extracts, wareh
     ]
 
 
+def test_a_reload_does_not_count_its_facts_in_extra_passes(spark, extracts, warehouse):
+    source = extracts(**members(), stage_sale=hourly_sales())
+    facts.load_fact_sale(source, warehouse, NIGHT_1)
+    with work_done(spark) as work:
+        facts.load_fact_sale(source, warehouse, NIGHT_2)
+    assert work["rows_read"] < 13.5 * SALES
+    assert records(warehouse.table(FACT_SALE).tracked(), "action") == ["updated"] * SALES
+
+
+def test_a_full_extract_is_not_reread_to_find_its_new_members(spark, extracts, warehouse):
+    first, second = (extracts(**members(customers=count)).read(CUSTOMER.stage) for count in (SALES, SALES + 1))
+    table = warehouse.table(CUSTOMER.dimension)
+    write_dimension(CUSTOMER, first, table, Run("load", NIGHT_1)).commit()
+    with work_done(spark) as work:
+        write_dimension(CUSTOMER, second, table, Run("load", NIGHT_2)).commit()
+    assert work["rows_read"] < 7 * SALES
+    assert records(table.tracked().where("action != 'updated'"), "id", "nk") == [(SALES + 1, SALES + 101)]
+
+
+def test_a_few_corrections_are_searched_for_once(spark, extracts, seeded):
+    staged = [*hourly_sales(price=1), sale(None, nk=1, price=1), sale(None, nk=None, price=1)]
+    source = extracts(**members(), stage_sale=staged, sale_feed=[fed_sale(1), fed_sale(-1, None), fed_sale(None)])
+    warehouse = seeded(source)
+    with work_done(spark) as work:
+        stage_sales(source.read(SALE_FEED), warehouse, Run("load_stage", NIGHT_1))
+    assert work["rows_read"] < 4.5 * SALES
+    table = warehouse.table(STAGE_SALE)
+    assert records(table.tracked().where("action != 'kept' OR nk IS NULL"), "id", "nk", "price", "action") == [
+        (1, 1, 10, "updated"),
+        (SALES + 1, 1, 10, "updated"),
+        (SALES + 2, None, 1, "kept"),
+        (SALES + 3, -1, 10, "inserted"),
+    ]
+    parts = table.parts_of(table.read().where("sale_date IS NULL"), table.read().where("id = 1"))
+    assert parts == {0: 3, 200901: 0}
+    assert (table.row_count(parts), table.row_count()) == (3 + 31 * 24, SALES + 3)
+
+
 def test_events_find_their_versions_in_one_shuffle_unless_the_history_is_long(spark):
     lengths = {-1: 70, 0: 200, 1: 1, 2: 3}
     periods = spark.createDataFrame(
