load_star_history: stop rereading sales that already have their versions

Symptom: All sales were read again to find the few that wait for a long history or go to quarantine.
Evidence: Of 3.7 million sales, about 0.2 million waited for a store's versions, yet that step read 7.5 million rows and the quarantine another 3.9 million.
Fix: Fully tied sales are written to files of their own, which both steps now skip, and the starts and ends of long histories come from one scan instead of two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1597 -> 1305 s, shuffle 8.74 -> 8.73 GB, spill 0.00 -> 0.00 GB, read 9.64 -> 5.16 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 519 -> 519 MB; at 6 GB of input CPU 6387 -> 5890 s, shuffle 59.71 -> 59.69 GB, spill 0.00 -> 0.00 GB, read 58.40 -> 33.64 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1300 -> 1395 s, shuffle 8.50 -> 8.49 GB, spill 0.00 -> 0.00 GB, read 9.36 -> 5.21 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 519 -> 519 MB.

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.joins import lookup, lookup_each
 from starload.operators.ordering import number_rows, running_total
-from starload.scratch import written, written_compactly
+from starload.scratch import written, written_apart, written_compactly
 from starload.session import union_by_name
 
 # Up to this many versions of a key are kept in one row.
@@ -52,7 +54,8 @@ def valid_at(events: DataFrame, periods: Mapping[str, DataFrame], moment: str, e
     it back where it ends, so the sum up to the moment is the answer. An event looks up a short history whole. From
     its first change on, a long one is summed by a running total, which never pairs a key's events with all versions.
 
-    The result is written out, so it may be read several times.
+    The result is written out, so it may be read several times. Events whose lookups gave every id lie in files of
+    their own, which neither the running totals nor a search for null ids have to read.
     """
     spans = {
         key: rows.selectExpr(key, "id", "IF(version > 1, valid_from, NULL) AS valid_from", "valid_to")
@@ -80,21 +83,23 @@ def valid_at(events: DataFrame, periods: Mapping[str, DataFrame], moment: str, e
         total = total.when(F.col(moment) < F.col("_first_change"), F.col("_first_id"))
         return found.withColumn(f"{key}_id", total).drop("_history", "_busy", "_first_id", "_first_change")
 
-    tied = written_compactly(lookup_each(events, {key: histories(key) for key in spans}, pick))
+    looked_up = lookup_each(events, {key: histories(key) for key in spans}, pick)
+    has_ids = reduce(and_, (F.coalesce(f"{key}_id", F.lit(0)) != 0 for key in spans), F.lit(True))
+    tied = written_apart(looked_up.withColumn("_settled", has_ids), "_settled")
+    settled, rest = (tied.where(side).drop("_settled") for side in ("_settled", "NOT _settled"))
     for key, rows in spans.items():
-        if not busy[key].isEmpty():
-            name = f"{key}_id"
-            waiting = tied.where(F.col(name).isNull()).drop(name)
+        name = f"{key}_id"
+        waiting = rest.where(F.col(name).isNull()).drop(name)
+        if not waiting.isEmpty():
             summed = _running_ids(waiting, lookup(rows, busy[key], key, "semi"), key, moment, event_id)
-            tied = tied.where(F.col(name).isNotNull()).unionByName(written_compactly(summed))
-    return tied.withColumns({f"{key}_id": F.nullif(f"{key}_id", F.lit(0)) for key in spans})
+            rest = rest.where(F.col(name).isNotNull()).unionByName(written_compactly(summed))
+    return settled.unionByName(rest.withColumns({f"{key}_id": F.nullif(f"{key}_id", F.lit(0)) for key in spans}))
 
 
 def _running_ids(events: DataFrame, spans: DataFrame, key: str, moment: str, event_id: str) -> DataFrame:
-    starts = spans.select(key, F.col("valid_from").alias(moment), F.col("id").alias("_step"))
-    ends = spans.select(key, F.col("valid_to").alias(moment), (-F.col("id")).alias("_step"))
+    starts_and_ends = spans.select(key, F.expr("stack(2, valid_from, id, valid_to, -id)").alias(moment, "_step"))
     # A version that never ends is taken back after all events of its key, so that the next key starts from zero.
     never = F.col(moment).isNull() & (F.col("_step") < 0)
     order = [key, never, moment, F.col("_step").isNull(), event_id]
     steps = {f"{key}_id": F.coalesce("_step", F.lit(0))}
-    return running_total(union_by_name([events, starts, ends]), order, **steps).where("_step IS NULL").drop("_step")
+    return running_total(union_by_name([events, starts_and_ends]), order, **steps).where("_step IS NULL").drop("_step")

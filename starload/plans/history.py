@@ -77,13 +77,19 @@ def load_star_history(source: Source, warehouse: Warehouse, load_time: datetime,
         )
         for member in MEMBERS
     }
+    tied = valid_at(sales, periods, "sale_date", "nk")
+    # Unlike a reason, plain tests for null let a scan skip the files in which no sale is left out.
+    has_gap = " OR ".join(f"{name} IS NULL" for name in ("nk", "sale_date", *(f"{key}_id" for key in periods)))
     # A sale without a number is tied to nothing.
-    ids = (f"IF(nk IS NULL, NULL, {member.feed_key}_id) AS {member.dimension_id}" for member in MEMBERS)
-    tied = valid_at(sales, periods, "sale_date", "nk").selectExpr(*sales.columns, *ids)
+    ids = [f"IF(nk IS NULL, NULL, {member.feed_key}_id) AS {member.dimension_id}" for member in MEMBERS]
     orphan = F.expr(" OR ".join(f"{member.dimension_id} IS NULL" for member in MEMBERS))
     reason = F.when(F.col("sale_date").isNull(), "no_date").when(orphan, "orphan")
-    facts = tied.withColumn("reason", reason)
-    commit_load(warehouse, table, partial(table.replace, accepted(facts)), rejected(facts), "nk", run)
+
+    def judged(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*sales.columns, *ids).withColumn("reason", reason)
+
+    facts, left_out = accepted(judged(tied)), rejected(judged(tied.where(has_gap)))
+    commit_load(warehouse, table, partial(table.replace, facts), left_out, "nk", run)
 
 
 def describe_history(warehouse: Warehouse) -> DataFrame:

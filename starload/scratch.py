@@ -17,6 +17,8 @@ from starload.session import using_setting
 
 # Without dictionaries, version 2 of Parquet stores each value as its difference from the one before.
 _COMPACT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+# With room for this many open files, a task writes rows apart without sorting them first.
+_OPEN_FILES = 16
 
 _SETTING_FOLDER = threading.Lock()
 _FOLDERS_OF_STEP: ContextVar[list[TemporaryFolder] | None] = ContextVar("folders_of_step", default=None)
@@ -75,13 +77,19 @@ def written(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     return WorkTable(compression).save(rows)
 
 
-def written_compactly(rows: DataFrame) -> DataFrame:
+def written_compactly(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """``written`` by ``write_compactly``, for the large side of joins: its size no longer bounds a broadcast."""
     location = _work_folder(rows.sparkSession).location
-    write_compactly(rows, location, mode="append")
+    write_compactly(rows, location, partition_by, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def written_apart(rows: DataFrame, flag: str) -> DataFrame:
+    """``written_compactly`` in a folder per value of a boolean column, so that a filter on it reads only its side."""
+    with using_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
+        return written_compactly(rows, flag)
+
+
 def write_compactly(rows: DataFrame, location: str, partition_by: str | None = None, mode: str | None = None) -> None:
     """Write Parquet in the encodings that suit long tables of ids, times and amounts."""
     with using_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
