@@ -7,6 +7,7 @@ Each range then needs only one number from the others: the total of the ranges b
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from starload.functions.literals import long_array
 from starload.operators.frequencies import hot_keys
 from starload.operators.joins import fits_broadcast
-from starload.scratch import written, written_compactly
+from starload.scratch import written, written_apart
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
@@ -57,7 +58,7 @@ def number_by_key(rows: DataFrame, key: Sequence[str], row_id: str, row_count: i
 
     One shuffle does all three. Rows that arrive with ``is_shared`` set, as from ``mark_crowded``, need not
     meet the others of their key, and are spread by ``row_id`` instead of making one huge window. A rough
-    ``row_count`` keeps the ranges small.
+    ``row_count`` keeps the ranges small. Shared rows are written apart, so either kind can be read alone.
     """
     group = [*key, "_apart"]
     flagged = (
@@ -65,7 +66,7 @@ def number_by_key(rows: DataFrame, key: Sequence[str], row_id: str, row_count: i
         .withColumn("is_shared", F.col("is_shared") | (F.count("*").over(Window.partitionBy(*group)) > 1))
         .sortWithinPartitions(*group)
     )
-    return _number_in_place(flagged.drop("_apart"), "position", written_compactly)
+    return _number_in_place(flagged.drop("_apart"), "position", partial(written_apart, flag="is_shared"))
 
 
 def running_total(rows: DataFrame, order_by: Sequence[str | Column], **amounts: Column) -> DataFrame:

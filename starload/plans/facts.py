@@ -77,7 +77,8 @@ def key_sales(sales: DataFrame, id_maps: IdMaps, zone: str = "UTC", keep: Sequen
 def screen_sales(sales: DataFrame, id_maps: IdMaps, zone: str = "UTC", within: Sequence[str] = ()) -> DataFrame:
     """``key_sales``, also refusing sales that share their key and the columns ``within``.
 
-    The result is written out, sorted by fact key, and has each sale's ``position`` in that order.
+    The result is written out, sorted by fact key, and has each sale's ``position`` in that order. Refused sales
+    lie in files of their own, so setting them aside does not read the others.
     """
     minutes = sales.withColumn("minute", epoch_minute(F.col("sale_date"), zone))
     probed = mark_crowded(minutes, [*(member.stage_id for member in MEMBERS), "minute", *within])
@@ -86,7 +87,9 @@ def screen_sales(sales: DataFrame, id_maps: IdMaps, zone: str = "UTC", within: S
     keyed = keyed.withColumn("is_shared", F.expr("is_shared OR reason IS NOT NULL"))
     row_count = 0 if fits_broadcast(sales) else sales.count()
     numbered = number_by_key(keyed, [*FACT_GRAIN, *within], row_id="id", row_count=row_count)
-    return reject_where(numbered, F.col("is_shared"), "collision").drop("is_shared")
+    # Exactly the shared rows are refused. Testing that first lets a filter on the reason pick their files.
+    refused = reject_where(numbered, F.lit(True), "collision")
+    return refused.withColumn("reason", F.when(F.col("is_shared"), F.col("reason"))).drop("is_shared")
 
 
 def last_per_key(keyed: DataFrame, order: str) -> DataFrame:

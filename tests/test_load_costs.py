@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from starload.model import CUSTOMER, FACT_SALE, SALE_FEED, STAGE_SALE
+from starload.operators.constraints import accepted
 from starload.operators.versions import valid_at
 from starload.plans import facts
 from starload.plans.dimensions import write_dimension
@@ -80,6 +81,19 @@ def test_a_few_corrections_are_searched_for_once(spark, extracts, seeded):
     assert (table.row_count(parts), table.row_count()) == (3 + 31 * 24, SALES + 3)
 
 
+def test_refused_sales_are_read_without_the_others(spark, extracts):
+    odd = [sale(None), sale(customer=None), sale(customer=9), *[sale("2009-03-14 09:30", id=-1)] * 2]
+    source = extracts(**members(), stage_sale=[*odd, *hourly_sales()])
+    sales, id_maps = source.read(STAGE_SALE), facts.staging_ids(source)
+    screened = facts.screen_sales(sales, id_maps)
+    with work_done(spark) as work:
+        refused = records(facts.left_out(screened), "id", "reason")
+    assert refused == [(-1, "collision"), (-1, "collision"), (1, "no_date"), (2, "orphan"), (3, "orphan")]
+    assert records(accepted(screened), "count(*)", "count(DISTINCT position)") == [(SALES, SALES)]
+    assert work["rows_read"] == len(odd)
+    assert records(facts.screen_sales(sales.where("id = 0"), id_maps), "reason") == []
+
+
 def test_events_find_their_versions_in_one_shuffle_unless_the_history_is_long(spark):
     lengths = {-1: 70, 0: 200, 1: 1, 2: 3}
     periods = spark.createDataFrame(
